@@ -25,6 +25,7 @@ class Cells(NamedTuple):
     points: DataFrame
     point_count: int
     summary: DataFrame
+    summary_count: int
 
     @property
     def exact(self) -> bool:
@@ -37,10 +38,11 @@ def condense(customers: DataFrame, keep: Sequence[str] = ()) -> Cells:
     grouped = customers.groupBy(*keep, *FEATURES).agg(F.count("*").alias("weight"))
     points = materialize(grouped.withColumn("spread", F.lit(0.0)))
     count = points.count()
-    return Cells(points, count, points if count <= MAX_CELLS else _fitting_grid(points, keep))
+    summary, summary_count = (points, count) if count <= MAX_CELLS else _fitting_grid(points, keep)
+    return Cells(points, count, summary, summary_count)
 
 
-def _fitting_grid(points: DataFrame, keep: Sequence[str]) -> DataFrame:
+def _fitting_grid(points: DataFrame, keep: Sequence[str]) -> tuple[DataFrame, int]:
     """Adjust the box width until the occupied boxes use a fair part of the budget, but no more.
 
     Halving the width splits a box in eight at most, so refining from a sixteenth never overshoots.
@@ -54,7 +56,7 @@ def _fitting_grid(points: DataFrame, keep: Sequence[str]) -> DataFrame:
         elif boxes < MAX_CELLS / 16 and _FINEST_WIDTH < width <= _FIRST_WIDTH:
             width /= 2
         else:
-            return grid
+            return grid, boxes
     raise ValueError(f"{', '.join(keep)} has too many values to fit in {MAX_CELLS} cells")
 
 

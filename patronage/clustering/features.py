@@ -8,10 +8,9 @@ from fractions import Fraction
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from patronage.functions.money import repeatable_sum
 from patronage.schema import FEATURES, METRICS, SCORES
 
-_EXACT = "decimal(38, 14)"
-
 
 @dataclass(frozen=True)
 class Scaling:
@@ -22,15 +21,15 @@ class Scaling:
 
     @classmethod
     def fit(cls, customers: DataFrame, sources: Sequence[str] = SCORES) -> "Scaling":
-        """Measure the columns in one pass. The sums are decimal, so partitioning cannot change the result."""
+        """Measure the columns in one pass. Partitioning cannot change the result."""
         moments = [
             F.struct(
                 F.count(value).alias("count"),
-                F.sum(value.cast(_EXACT)).alias("total"),
-                F.sum((value * value).cast(_EXACT)).alias("squares"),
+                repeatable_sum(value).alias("total"),
+                repeatable_sum(value * value).alias("squares"),
                 (F.min(value) < F.max(value)).alias("varies"),
             )
-            for value in (F.col(source) * F.lit(1).cast("long") for source in sources)
+            for value in (F.col(source).cast("double") for source in sources)
         ]
         means, deviations = [], []
         for count, total, squares, varies in customers.agg(*moments).first():

@@ -18,6 +18,7 @@ from patronage.clustering import kernels
 from patronage.clustering.cells import MAX_CELLS, Cells, condense
 from patronage.clustering.features import standardize_cells
 from patronage.clustering.model import Centroid, centroids_from_table, merit, nearest_centre
+from patronage.functions.money import repeatable_sum
 from patronage.schema import FEATURES, RANKED_LABELS, SCORES
 from patronage.support.joins import lookup
 from patronage.support.scratch import checkpoint
@@ -145,7 +146,7 @@ def cluster_within_groups(
 def _iterate(points: DataFrame, centroids: Sequence[Centroid], iterations: int, settled_share: float) -> list[Centroid]:
     """Lloyd's iterations over any number of points, until at most `settled_share` of the customers move."""
     weight, previous = F.col("weight"), None
-    totals = [F.sum((weight * F.col(feature)).cast("decimal(38, 14)")).cast("double") for feature in FEATURES]
+    totals = [repeatable_sum(weight * F.col(feature)) for feature in FEATURES]
     for _ in range(iterations):
         assigned = points.withColumn("cluster", nearest_centre(centroids)["cluster"])
         stayed = F.col("cluster") == nearest_centre(previous)["cluster"] if previous else F.lit(False)

@@ -2,6 +2,7 @@
 
 from collections.abc import Sequence
 from dataclasses import dataclass
+from itertools import chain
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -28,15 +29,10 @@ def centroids_from_table(table: DataFrame, id_column: str = "cluster") -> list[C
     return sorted(Centroid(cluster, tuple(centre)) for cluster, *centre in rows)
 
 
-def squared_distance(centre: Sequence[float]) -> Column:
-    """From a row's features to a centre."""
-    gaps = [F.col(feature) - coordinate for feature, coordinate in zip(FEATURES, centre)]
-    return sum(gap * gap for gap in gaps)
-
-
 def distance_moved(start: Sequence[Centroid]) -> Column:
     """In a table of centres: how far each row's centre lies from where its `cluster` started."""
-    return F.sqrt(F.coalesce(*[F.when(F.col("cluster") == cluster, squared_distance(centre)) for cluster, centre in start]))
+    cases = " ".join(f"WHEN {cluster} THEN {_squared_distance(centre)}" for cluster, centre in start)
+    return F.expr(f"sqrt(CASE cluster {cases} END)")
 
 
 def nearest_centre(centroids: Sequence[Centroid]) -> Column:
@@ -44,7 +40,7 @@ def nearest_centre(centroids: Sequence[Centroid]) -> Column:
     if not centroids:
         raise ValueError("a model needs at least one cluster centre")
     options = [
-        F.struct(squared_distance(centre).alias("squared_distance"), F.lit(cluster).cast("long").alias("cluster"))
+        F.expr(f"struct({_squared_distance(centre)} AS squared_distance, {cluster:d}L AS cluster)")
         for cluster, centre in centroids
     ]
     return F.array_min(F.array(*options))
@@ -74,8 +70,8 @@ def cluster_names(centroids: Sequence[Centroid], labels: Sequence[str] = RANKED_
 
 def label_clusters(clustered: DataFrame, centroids: Sequence[Centroid], labels: Sequence[str] = RANKED_LABELS) -> DataFrame:
     """Add `segment`, the name of the row's `cluster`."""
-    named = [F.when(F.col("cluster") == cluster, label) for cluster, label in cluster_names(centroids, labels).items()]
-    return clustered.withColumn("segment", F.coalesce(*named, F.lit(None).cast("string")))
+    names = F.create_map(*map(F.lit, chain(*cluster_names(centroids, labels).items()))).cast("map<bigint, string>")
+    return clustered.withColumn("segment", F.try_element_at(names, F.col("cluster")))
 
 
 @dataclass(frozen=True)
@@ -105,3 +101,7 @@ class ClusterModel:
         ranked = [rows[centroid.cluster] for centroid in rank_centroids(centroids)]
         labels = tuple(row.segment for row in ranked if row.segment is not None)
         return cls(Scaling(ranked[0].means, ranked[0].deviations), centroids, labels)
+
+
+def _squared_distance(centre: Sequence[float]) -> str:
+    return " + ".join(f"pow({feature} - double('{float(place)!r}'), 2)" for feature, place in zip(FEATURES, centre))

@@ -12,9 +12,10 @@ from pyspark.sql.types import DoubleType
 from patronage.clustering import kernels
 from patronage.clustering.cells import MAX_CELLS, Cells, condense
 from patronage.clustering.kmeans import best_start, fit_starts, fitted_centres, require_points
-from patronage.functions.money import ratio
+from patronage.functions.money import ratio, repeatable_sum
 from patronage.schema import FEATURES
 from patronage.support.scratch import materialize
+from patronage.support.small import small_table
 
 _CELLS_PER_BLOCK = 1_000
 
@@ -74,15 +75,17 @@ def _require_exact(cells: Cells) -> Cells:
 
 
 def _per_cluster(cells: Cells, label: str) -> DataFrame:
-    return (
-        _cell_silhouettes(cells.summary, min(cells.point_count, MAX_CELLS), label)
-        .rollup(label)
-        .agg(
-            F.sum("weight").alias("customers"),
-            _mean_silhouette(),
-            F.sum(F.when(F.col("silhouette") < 0, F.col("weight")).otherwise(0)).alias("misplaced"),
-        )
+    """A weightless extra cell makes sure of the overall row when there are no customers."""
+    measured = _cell_silhouettes(cells.summary, cells.summary_count, label)
+    nobody = small_table(measured.sparkSession, [(0,)], "weight bigint")
+    levels = measured.unionByName(nobody, allowMissingColumns=True).rollup(label)
+    described = levels.agg(
+        F.sum("weight").alias("customers"),
+        _mean_silhouette(),
+        F.sum(F.when(F.col("silhouette") < 0, F.col("weight")).otherwise(0)).alias("misplaced"),
+        F.grouping(label).alias("overall"),
     )
+    return described.where((F.col("customers") > 0) | (F.col("overall") == 1)).drop("overall")
 
 
 def _cell_silhouettes(cells: DataFrame, cell_count: int, label: str, by: Sequence[str] = ()) -> DataFrame:
@@ -102,8 +105,7 @@ def _cell_silhouettes(cells: DataFrame, cell_count: int, label: str, by: Sequenc
 
 
 def _mean_silhouette() -> Column:
-    total = F.sum((F.col("weight") * F.col("silhouette")).cast("decimal(38, 18)"))
-    return ratio(total, F.sum("weight")).alias("silhouette")
+    return ratio(repeatable_sum(F.col("weight") * F.col("silhouette")), F.sum("weight")).alias("silhouette")
 
 
 def _adjusted_rand(compared: DataFrame) -> DataFrame:

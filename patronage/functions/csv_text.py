@@ -33,9 +33,10 @@ def records(text: Column) -> Column:
 
 
 def fields(record: Column, padded: bool) -> Column:
-    """The fields of a well-quoted record, still in their quotes."""
+    """The fields of a well-quoted record, still in their quotes. Unquoted fields may keep their padding."""
     field = f"{_PADDING if padded else ''}({_FIELD}),"
-    return F.regexp_extract_all(F.concat(record, F.lit(",")), F.lit(field), 1)
+    matched = F.regexp_extract_all(F.concat(record, F.lit(",")), F.lit(field), 1)
+    return F.when(record.contains('"'), matched).otherwise(F.split(record, ","))
 
 
 def unquote(field: Column) -> Column:

@@ -1,31 +1,55 @@
 """Exact arithmetic on amounts.
 
 Amounts travel as doubles but are added as decimals, so a total never depends on how the rows
-were partitioned and a half cent is recognised as one.
+were partitioned and a half cent is recognised as one. Arguments given as text are SQL expressions,
+usually just a column name.
 """
 
-import math
-
 from pyspark.sql import Column
 from pyspark.sql import functions as F
-from pyspark.sql.types import DecimalType
 
-EXACT = DecimalType(38, 10)
+EXACT = "decimal(38, 10)"
+
+# Below this, nine trillion amounts can be added as cents before a 64-bit sum overflows.
+_EVERYDAY_LIMIT = 10_000
 
 
 def is_finite(amount: str) -> Column:
-    """Whether the column holds a number other than NaN or infinity; false for null."""
-    return F.coalesce(F.abs(amount) < math.inf, F.lit(False))
+    """Whether the amount is a number other than NaN or infinity; false for null."""
+    return F.expr(f"coalesce({_finite(amount)}, false)")
 
 
 def exact(amount: str) -> Column:
-    """The column as a decimal, or null where it is not finite."""
-    return F.when(is_finite(amount), F.col(amount).cast(EXACT))
+    """The amount as a decimal, or null where it is not finite."""
+    return F.expr(_exact(amount))
+
+
+def exact_sum(amount: str, empty: int | None = 0) -> Column:
+    """The decimal sum of a group's finite amounts, or `empty` if there is none."""
+    return F.coalesce(join_amount(*map(F.sum, split_amount(amount))), F.lit(empty))
+
+
+def split_amount(amount: str) -> tuple[Column, Column]:
+    """An amount as either integer cents or a decimal, the other being null, to be summed side by side.
 
+    Converting a double to a decimal is slow, and everyday amounts in whole cents do not need it.
+    """
+    cents = f"rint({amount} * 100)"
+    everyday = f"abs({amount}) < {_EVERYDAY_LIMIT} AND {cents} / 100 = {amount}"
+    return F.expr(f"if({everyday}, cast({cents} AS bigint), NULL)"), F.expr(f"if({everyday}, NULL, {_exact(amount)})")
+
+
+def join_amount(cents: Column, rest: Column) -> Column:
+    """The decimal total of the two sums of `split_amount`; null if both are."""
+    everyday = (cents * F.expr("0.01BD")).cast(EXACT)
+    return F.coalesce(everyday + rest, everyday, rest)
 
-def exact_sum(amount: str) -> Column:
-    """The decimal sum of the finite amounts of a group, 0 if there is none."""
-    return F.coalesce(F.sum(exact(amount)), F.lit(0))
+
+def repeatable_sum(value: Column) -> Column:
+    """The sum of moderate doubles to 13 places, whatever their order: it adds two columns of whole numbers."""
+    coarse = F.rint(value * 2**16)
+    fine = F.rint((value * 2**16 - coarse) * 2**28)
+    return (F.sum(coarse) + F.sum(fine) / 2**28) / 2**16
 
 
 def rounded(value: Column, places: int = 2, half_even: bool = False) -> Column:
@@ -36,19 +60,14 @@ def rounded(value: Column, places: int = 2, half_even: bool = False) -> Column:
 def rounded_ratio(numerator: Column, denominator: Column, places: int, half_even: bool = False) -> Column:
     """A quotient of whole numbers or decimals, rounded once from its exact value; null over zero.
 
-    Dividing first would round to six places and could turn a near half into a half, so the
-    decision is taken from the remainder.
+    Decimal division rounds, and could turn a near half into a half. So the quotient is cut off one
+    place further, and any remainder is recorded in a last, sticky digit.
     """
-    scale = 10**places
-    top = F.abs(numerator).cast(EXACT) * scale
-    bottom = F.when(denominator != 0, F.abs(denominator).cast(EXACT))
+    scale = 10 ** (places + 1)
+    top, bottom = numerator.cast(EXACT) * scale, F.nullifzero(denominator.cast(EXACT))
     remainder = top % bottom
-    whole = (top - remainder) / bottom
-    past_half = remainder * 2 - bottom
-    half_goes_up = whole % 2 == 1 if half_even else F.lit(True)
-    magnitude = whole + ((past_half > 0) | ((past_half == 0) & half_goes_up)).cast("int")
-    sign = F.when((numerator < 0) != (denominator < 0), -1).otherwise(1)
-    return (magnitude * sign / scale).cast("double")
+    sticky = (F.signum(remainder) * F.signum(bottom)).cast("int")
+    return rounded(((top - remainder) / bottom * 10 + sticky) / (scale * 10), places, half_even)
 
 
 def ratio(numerator: Column, denominator: Column) -> Column:
@@ -61,6 +80,9 @@ def percent(part: Column, whole: Column) -> Column:
     return ratio(part, whole) * 100
 
 
-def quotient(dividend: Column, divisor: Column | int) -> Column:
-    """Division of whole numbers, without a detour through floating point."""
-    return F.call_function("div", dividend, F.lit(divisor))
+def _finite(amount: str) -> str:
+    return f"abs({amount}) < double('infinity')"
+
+
+def _exact(amount: str) -> str:
+    return f"if({_finite(amount)}, cast({amount} AS {EXACT}), NULL)"

@@ -11,7 +11,7 @@ WHITE_SPACE = "".join(
     map(chr, [*range(0x09, 0x0E), 0x20, 0x85, 0xA0, 0x1680, *range(0x2000, 0x200B), 0x2028, 0x2029, 0x202F, 0x205F, 0x3000])
 )
 
-_NUMBER = r"\A\p{IsWhite_Space}*+([+-]?(?:[0-9]++\.?[0-9]*+|\.[0-9]++)(?:[eE][+-]?[0-9]++)?)\z"
+_NUMBER = r"\A\p{IsWhite_Space}*+[+-]?(?:[0-9]++\.?[0-9]*+|\.[0-9]++)(?:[eE][+-]?[0-9]++)?\z"
 _END_OF_CASED_PLANES = 0x20000
 
 
@@ -27,8 +27,8 @@ def non_empty(text: Column) -> Column:
 
 def parse_number(text: Column) -> Column:
     """The finite decimal number that the text holds after optional leading white space, else null."""
-    number = non_empty(F.regexp_extract(text, _NUMBER, 1)).try_cast("double")
-    return F.when(F.abs(number) < math.inf, number)
+    number = F.coalesce(text.try_cast("double"), strip(text).try_cast("double"))
+    return F.when(text.rlike(_NUMBER) & (F.abs(number) < math.inf), number)
 
 
 def equals_ignoring_case(text: Column, wanted: str) -> Column:

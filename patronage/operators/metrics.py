@@ -9,15 +9,16 @@ an account with a third of the ledger is spread over all tasks.
 """
 
 from collections.abc import Mapping, Sequence
-from dataclasses import dataclass, field
-from datetime import date, datetime
+from dataclasses import dataclass
+from datetime import date, datetime, timedelta
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from patronage.functions.dates import calendar_days, elapsed_days, purchased_by
-from patronage.functions.money import exact, rounded
+from patronage.functions.dates import calendar_days, elapsed_days, purchased_by, purchased_within
+from patronage.functions.money import exact_sum, is_finite, join_amount, rounded, split_amount
 from patronage.functions.text import non_empty
+from patronage.schema import METRICS
 from patronage.support.scratch import materialize
 
 TOTALS = ("last_purchase", "frequency", "spend")
@@ -61,37 +62,17 @@ def dated(metrics: DataFrame) -> DataFrame:
 
 def purchase_totals(purchases: DataFrame, **extra: Column) -> DataFrame:
     """Per customer: the last purchase, the distinct orders and the exact, unrounded spend."""
-    return purchases.groupBy("customer_id").agg(
-        F.max("purchase_date").alias("last_purchase"),
-        F.count_distinct("order_id").alias("frequency"),
-        F.sum(exact("order_value")).alias("spend"),
-        *[aggregate.alias(name) for name, aggregate in extra.items()],
-    )
+    return purchases.groupBy("customer_id").agg(*_totals(F.count_distinct("order_id"), extra))
 
 
-def increments(purchases: DataFrame, new_orders: DataFrame, *carried: str) -> DataFrame:
-    """Purchases and first sightings of orders as rows that `summed_totals` adds up to totals.
+def additive_totals(purchases: DataFrame, new_orders: DataFrame, by: Sequence[str] = (), **extra: Column) -> DataFrame:
+    """Totals per customer and `by` group in which only `new_orders`, one row per order, count as orders.
 
     A distinct count cannot be added across batches or months. Counting each order only where it is
-    first seen makes it additive. `new_orders` has one row per such order.
+    first seen makes it additive.
     """
-    amounts = purchases.select(
-        "customer_id",
-        F.col("purchase_date").alias("last_purchase"),
-        F.lit(0).alias("frequency"),
-        exact("order_value").alias("spend"),
-        *carried,
-    )
-    return amounts.unionByName(new_orders.drop("order_id").withColumn("frequency", F.lit(1)), allowMissingColumns=True)
-
-
-def summed_totals() -> list[Column]:
-    """The aggregates that merge increments, or earlier totals, into totals."""
-    return [
-        F.max("last_purchase").alias("last_purchase"),
-        F.sum("frequency").alias("frequency"),
-        F.sum("spend").alias("spend"),
-    ]
+    rows = purchases.drop("order_id").unionByName(new_orders, allowMissingColumns=True)
+    return rows.groupBy("customer_id", *by).agg(*_totals(F.count("order_id"), extra))
 
 
 def distinct_orders(purchases: DataFrame) -> DataFrame:
@@ -101,26 +82,23 @@ def distinct_orders(purchases: DataFrame) -> DataFrame:
 
 def as_calendar_metrics(totals: DataFrame, as_of: date | Column) -> DataFrame:
     """Replace the totals of each row by calendar metrics."""
-    return _replace_totals(totals, _calendar_columns(*map(F.col, TOTALS), as_of))
+    return _replace_totals(totals, calendar_days(F.col("last_purchase"), as_of), rounded(F.col("spend")))
 
 
 def as_elapsed_metrics(totals: DataFrame, as_of: date | datetime) -> DataFrame:
     """Replace the totals of each known customer by elapsed metrics."""
-    metrics = [
-        elapsed_days(F.col("last_purchase"), as_of).alias("recency"),
-        F.col("frequency"),
-        F.coalesce(rounded(F.col("spend"), half_even=True), F.lit(0.0)).alias("monetary"),
-    ]
-    return _replace_totals(totals.where(F.col("customer_id").isNotNull()), metrics)
+    known = totals.where(F.col("customer_id").isNotNull())
+    monetary = F.coalesce(rounded(F.col("spend"), half_even=True), F.lit(0.0))
+    return _replace_totals(known, elapsed_days(F.col("last_purchase"), as_of), monetary)
 
 
 @dataclass(frozen=True)
 class LedgerView:
-    """One way to look at the ledger: which rows count, as of which day, and what a row is worth."""
+    """One way to look at the ledger: which rows count, as of which day, and how many times each amount counts."""
 
     includes: Column
     as_of: date
-    amount: Column = field(default_factory=lambda: exact("order_value"))
+    copies: Column | int = 1
 
     @classmethod
     def on(cls, day: date) -> "LedgerView":
@@ -128,27 +106,55 @@ class LedgerView:
         return cls(purchased_by(day), day)
 
 
-def metrics_per_view(purchases: DataFrame, views: Mapping[str, LedgerView], **sums: Column) -> DataFrame:
+def metrics_per_view(purchases: DataFrame, views: Mapping[str, LedgerView]) -> DataFrame:
     """Calendar metrics under several views of the ledger, side by side, from a single pass.
 
-    Each view becomes a struct column that is null for a customer with no row in the view. Each of
-    `sums` is added up over all the customer's rows.
+    Each view gives `<view>_recency`, `<view>_frequency` and `<view>_monetary`, the unrounded
+    `<view>_spend`, and `<view>_present`, which says whether the customer has any row in it.
     """
-    per_order = [F.sum(value).alias(name) for name, value in sums.items()]
-    per_customer = [F.sum(name).alias(name) for name in sums]
+    per_order, per_customer = [], []
     for name, view in views.items():
-        seen, last, spend = f"{name}_seen", f"{name}_last", f"{name}_spend"
+        present, last, cents, rest = (f"{name}_{part}" for part in ("present", "last", "cents", "rest"))
+        amounts = [F.sum(F.when(view.includes, part * view.copies)) for part in split_amount("order_value")]
         per_order += [
-            F.bool_or(view.includes).alias(seen),
+            F.bool_or(F.coalesce(view.includes, F.lit(False))).alias(present),
             F.max(F.when(view.includes, F.col("purchase_date"))).alias(last),
-            F.sum(F.when(view.includes, view.amount)).alias(spend),
+            *[amount.alias(part) for amount, part in zip(amounts, (cents, rest))],
+        ]
+        spend = join_amount(F.sum(cents), F.sum(rest))
+        per_customer += [
+            F.bool_or(present).alias(present),
+            calendar_days(F.max(last), view.as_of).alias(f"{name}_recency"),
+            F.count(F.when(F.col(present), F.col("order_id"))).alias(f"{name}_frequency"),
+            rounded(spend).alias(f"{name}_monetary"),
+            spend.alias(f"{name}_spend"),
         ]
-        orders = F.count(F.when(F.col(seen), F.col("order_id")))
-        metrics = F.struct(*_calendar_columns(F.max(last), orders, F.sum(spend), view.as_of))
-        per_customer.append(F.when(F.bool_or(seen), metrics).alias(name))
     return purchases.groupBy("customer_id", "order_id").agg(*per_order).groupBy("customer_id").agg(*per_customer)
 
 
+def metrics_and_outcomes(purchases: DataFrame, cutoffs: Sequence[date], horizon_days: int) -> list[DataFrame]:
+    """For each cut-off day, its customers' calendar metrics and what they did next, all from a single pass.
+
+    `repurchased` says whether a positive amount followed within the horizon, and `later_amount` is
+    the exact sum of all that followed, refunds included.
+    """
+    views, tables = {}, []
+    for no, day in enumerate(cutoffs):
+        later = purchased_within(day + timedelta(days=1), day + timedelta(days=horizon_days))
+        views[f"known{no}"] = LedgerView.on(day)
+        views[f"later{no}"] = LedgerView(later, day)
+        views[f"bought{no}"] = LedgerView(later & is_finite("order_value") & (F.col("order_value") > 0), day)
+        columns = F.struct(
+            *[F.col(f"known{no}_{metric}").alias(metric) for metric in METRICS],
+            F.col(f"bought{no}_present").alias("repurchased"),
+            F.coalesce(f"later{no}_spend", F.lit(0)).alias("later_amount"),
+        )
+        tables.append(F.when(F.col(f"known{no}_present"), columns).alias(f"cutoff{no}"))
+    relevant = purchases.where(purchased_by(max(cutoffs) + timedelta(days=horizon_days)))
+    customers = materialize(metrics_per_view(relevant, views).select("customer_id", *tables))
+    return [customers.dropna(subset=name).select("customer_id", f"{name}.*") for name in customers.columns[1:]]
+
+
 def metrics_per_day(purchases: DataFrame, days: Sequence[date]) -> DataFrame:
     """Calendar metrics at the end of each of `days`, one row per `snapshot_date` and customer.
 
@@ -160,7 +166,7 @@ def metrics_per_day(purchases: DataFrame, days: Sequence[date]) -> DataFrame:
     rows = purchases.where(purchased_by(days[-1])).withColumn("step", step)
     with_order = rows.where(F.col("order_id").isNotNull())
     new_orders = with_order.groupBy("customer_id", "order_id").agg(F.min("step").alias("step"))
-    changes = increments(rows, new_orders, "step").groupBy("customer_id", "step").agg(*summed_totals())
+    changes = additive_totals(rows, new_orders, by=["step"])
 
     history = Window.partitionBy("customer_id").orderBy("step")
     standing = changes.select(
@@ -175,13 +181,11 @@ def metrics_per_day(purchases: DataFrame, days: Sequence[date]) -> DataFrame:
     return as_calendar_metrics(daily, F.col("snapshot_date"))
 
 
-def _calendar_columns(last_purchase: Column, orders: Column, spend: Column, as_of: date | Column) -> list[Column]:
-    return [
-        calendar_days(last_purchase, as_of).alias("recency"),
-        orders.alias("frequency"),
-        rounded(spend).alias("monetary"),
-    ]
+def _totals(orders: Column, extra: Mapping[str, Column]) -> list[Column]:
+    totals = dict(zip(TOTALS, (F.max("purchase_date"), orders, exact_sum("order_value", empty=None))))
+    return [aggregate.alias(name) for name, aggregate in {**totals, **extra}.items()]
 
 
-def _replace_totals(totals: DataFrame, metrics: Sequence[Column]) -> DataFrame:
-    return totals.select(*[name for name in totals.columns if name not in TOTALS], *metrics)
+def _replace_totals(totals: DataFrame, recency: Column, monetary: Column) -> DataFrame:
+    others = [name for name in totals.columns if name not in TOTALS]
+    return totals.select(*others, recency.alias("recency"), "frequency", monetary.alias("monetary"))

@@ -4,41 +4,38 @@ Each comparison aggregates the ledger once and keeps both sides in one row per c
 runs never have to be joined.
 """
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 from datetime import date, timedelta
 
 import numpy as np
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from patronage.functions.dates import moment, purchased_by, purchased_within
-from patronage.functions.money import exact, exact_sum, is_finite, percent, ratio, rounded
-from patronage.operators.metrics import LedgerView, metrics_per_view
+from patronage.functions.dates import moment, purchased_by
+from patronage.functions.money import exact_sum, percent, ratio, rounded
+from patronage.operators.metrics import LedgerView, metrics_and_outcomes, metrics_per_view
 from patronage.operators.ranking import with_position
-from patronage.operators.rules import RULE_LABELS, rule_label
+from patronage.operators.rules import RULE_LABELS, rule_label, rule_segments
 from patronage.operators.summaries import share_of_total
-from patronage.operators.tiles import ntile_scores_per_view
+from patronage.operators.tiles import ntile_scores, ntile_scores_per_view
 from patronage.schema import PURCHASES
+from patronage.support.scratch import materialize
 from patronage.support.small import collect_small, small_table
 
 BEST_SEGMENTS = ("Champions", "Loyal")
 QUIET_RECENCY_SCORE = 2
 
 
-def segments_per_view(purchases: DataFrame, views: Mapping[str, LedgerView], **sums: Column) -> DataFrame:
-    """`metrics_per_view`, with tile scores and the rule `segment` added to each view's struct."""
-    scored = ntile_scores_per_view(metrics_per_view(purchases, views, **sums), list(views))
-    return scored.withColumns(
-        {view: F.col(view).withField("segment", rule_label(column=F.col(view).getField)) for view in views}
-    )
+def segment_views(metrics: DataFrame, views: Sequence[str]) -> DataFrame:
+    """Add tile scores and `<view>_segment`, null for an absent customer, for views of `metrics_per_view`."""
+    labels = {f"{view}_segment": F.when(F.col(f"{view}_present"), rule_label(prefix=f"{view}_")) for view in views}
+    return ntile_scores_per_view(metrics.drop(*[f"{view}_spend" for view in views]), views).withColumns(labels)
 
 
 def segment_migration(purchases: DataFrame, earlier: date, later: date) -> DataFrame:
     """Customers and change in spend per pair of earlier and later segment; newcomers come from null."""
-    moves = _then_and_now(purchases, earlier, later).groupBy(
-        F.col("then.segment").alias("from_segment"), F.col("now.segment").alias("to_segment")
-    )
-    change = (exact_sum("now.monetary") - exact_sum("then.monetary")).cast("double")
+    change = (exact_sum("to_monetary") - exact_sum("from_monetary")).cast("double")
+    moves = _from_and_to(purchases, earlier, later).groupBy("from_segment", "to_segment")
     counted = moves.agg(F.count("*").alias("customers"), change.alias("revenue_change"))
     shares = share_of_total(counted, "customers", "pct_of_from", by=["from_segment"])
     return shares.select("from_segment", "to_segment", "customers", "pct_of_from", "revenue_change")
@@ -68,34 +65,24 @@ def segment_share_forecast(migration: DataFrame, steps: int = 8) -> DataFrame:
 
 def winback_targets(purchases: DataFrame, earlier: date, later: date) -> DataFrame:
     """Known customers who were among the best on the earlier day and have gone quiet, biggest spender first."""
-    quiet = _then_and_now(purchases, earlier, later).where(
+    quiet = _from_and_to(purchases, earlier, later).where(
         F.col("customer_id").isNotNull()
-        & F.col("then.segment").isin(*BEST_SEGMENTS)
-        & (F.col("now.r_score") <= QUIET_RECENCY_SCORE)
-    )
-    targets = quiet.select(
-        "customer_id", F.col("then.segment").alias("past_segment"), "now.segment", "now.recency", "now.monetary"
+        & (F.col("to_r_score") <= QUIET_RECENCY_SCORE)
+        & F.col("from_segment").isin(*BEST_SEGMENTS)
     )
+    today = [F.col(f"to_{name}").alias(name) for name in ("segment", "recency", "monetary")]
+    targets = materialize(quiet.select("customer_id", F.col("from_segment").alias("past_segment"), *today))
     return with_position(targets, [F.desc_nulls_last("monetary"), "customer_id"])
 
 
-def later_outcomes(cutoff: date, horizon_days: int) -> tuple[Column, Column]:
-    """What a ledger row adds to the purchases, and to the spend, of the days after a cut-off."""
-    later = purchased_within(cutoff + timedelta(days=1), cutoff + timedelta(days=horizon_days))
-    bought = later & is_finite("order_value") & (F.col("order_value") > 0)
-    return F.when(bought, 1).otherwise(0), F.when(later, exact("order_value"))
-
-
 def segment_backtest(purchases: DataFrame, cutoff: date, horizon_days: int = 90) -> DataFrame:
     """Per segment at the cut-off: how many known customers bought again within the horizon, and for how much."""
-    bought, spent = later_outcomes(cutoff, horizon_days)
-    relevant = purchases.where(purchased_by(cutoff + timedelta(days=horizon_days)))
-    customers = segments_per_view(relevant, {"then": LedgerView.on(cutoff)}, bought=bought, spent=spent)
-    segments = customers.dropna(subset=["customer_id", "then"]).groupBy(F.col("then.segment").alias("segment"))
-    counted = segments.agg(
+    (customers,) = metrics_and_outcomes(purchases, [cutoff], horizon_days)
+    segments = rule_segments(ntile_scores(customers)).dropna(subset="customer_id")
+    counted = segments.groupBy("segment").agg(
         F.count("*").alias("customers"),
-        F.count_if(F.col("bought") > 0).alias("repurchasers"),
-        rounded(exact_sum("spent")).alias("later_revenue"),
+        F.count_if("repurchased").alias("repurchasers"),
+        rounded(F.sum("later_amount")).alias("later_revenue"),
     )
     all_segments = Window.partitionBy()
     rate = percent(F.col("repurchasers"), F.col("customers"))
@@ -114,32 +101,25 @@ def late_row_restatement(ledger: DataFrame, closing_day: date) -> DataFrame:
     """Customers whose spend or segment at a closing day was changed by rows loaded after that day."""
     on_time = F.col("loaded_at") < moment(closing_day + timedelta(days=1))
     views = {"reported": LedgerView(on_time, closing_day), "restated": LedgerView(F.lit(True), closing_day)}
-    return _differences(segments_per_view(ledger.where(purchased_by(closing_day)), views), *views)
+    return _differences(ledger.where(purchased_by(closing_day)), views)
 
 
 def repeated_row_impact(purchases: DataFrame, as_of: date) -> DataFrame:
     """Customers whose spend or segment would change if identical purchase rows were counted once."""
     distinct = purchases.groupBy(*PURCHASES.names).agg(F.count("*").alias("copies"))
-    views = {
-        "raw": LedgerView(F.lit(True), as_of, exact("order_value") * F.col("copies")),
-        "clean": LedgerView(F.lit(True), as_of),
-    }
-    return _differences(segments_per_view(distinct, views), *views)
+    views = {"raw": LedgerView(F.lit(True), as_of, F.col("copies")), "clean": LedgerView(F.lit(True), as_of)}
+    return _differences(distinct, views)
 
 
-def _then_and_now(purchases: DataFrame, earlier: date, later: date) -> DataFrame:
+def _from_and_to(purchases: DataFrame, earlier: date, later: date) -> DataFrame:
     if earlier > later:
         raise ValueError(f"the earlier day {earlier} lies after the later day {later}")
-    views = {"then": LedgerView.on(earlier), "now": LedgerView.on(later)}
-    return segments_per_view(purchases.where(purchased_by(later)), views)
+    views = {"from": LedgerView.on(earlier), "to": LedgerView.on(later)}
+    return segment_views(metrics_per_view(purchases.where(purchased_by(later)), views), list(views))
 
 
-def _differences(customers: DataFrame, first: str, second: str) -> DataFrame:
-    """A customer missing from one view has a null segment there, and so always differs."""
-    compared = customers.select(
-        "customer_id",
-        *[F.col(view)[name].alias(f"{view}_{name}") for name in ("monetary", "segment") for view in (first, second)],
-    )
-    same_spend = F.col(f"{first}_monetary").eqNullSafe(F.col(f"{second}_monetary"))
-    same_segment = F.col(f"{first}_segment").eqNullSafe(F.col(f"{second}_segment"))
-    return compared.where(~(same_spend & same_segment))
+def _differences(purchases: DataFrame, views: Mapping[str, LedgerView]) -> DataFrame:
+    """The customers on whom two views disagree. One who is absent from a view has a null segment there."""
+    customers = segment_views(metrics_per_view(purchases, views), list(views))
+    spends, segments = ([F.col(f"{view}_{name}") for view in views] for name in ("monetary", "segment"))
+    return customers.where(~(F.equal_null(*spends) & F.equal_null(*segments))).select("customer_id", *spends, *segments)

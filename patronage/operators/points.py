@@ -24,7 +24,7 @@ def sample_points(points: DataFrame, size: int = 500, seed: int = 42) -> DataFra
     gap divided by the number still waiting, so at most `size` of them are ever produced. The
     randomness is a hash of the values, so the draw does not depend on how the data is partitioned.
     """
-    distinct = materialize(points.dropna(subset=list(METRICS)).groupBy(*REPORT_INPUT).agg(F.count("*").alias("copies")))
+    distinct = materialize(points.groupBy(*REPORT_INPUT).agg(F.count("*").alias("copies"))).dropna()
     entrants = distinct.withColumn("copy", F.explode(F.sequence(F.lit(0), F.least("copies", F.lit(size)) - 1)))
     bits = F.shiftrightunsigned(F.xxhash64(F.lit(seed), *REPORT_INPUT, "copy"), 64 - _FRACTION_BITS)
     gap = -F.log((bits + 1) / 2**_FRACTION_BITS) / (F.col("copies") - F.col("copy"))

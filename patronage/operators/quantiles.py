@@ -7,7 +7,6 @@ from itertools import pairwise
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from patronage.functions.money import quotient
 from patronage.operators.ranking import values_at
 from patronage.operators.tiles import require_tiles
 from patronage.schema import METRICS, SCORES
@@ -111,23 +110,14 @@ def interpolated_quantiles(values: DataFrame, tile_counts: Sequence[int], by: Se
     group, `tiles`, `edge_no`, `edge` and `customers_up_to`. Spark's `percentile` would instead gather
     all distinct values of a group in one task.
     """
-
-    def neighbours(size: Column) -> Column:
-        def of_tiles(tiles: Column) -> Column:
-            def of_slot(slot: Column) -> Column:
-                edge_no = F.shiftright(slot, 1)
-                scaled = (size - 1) * edge_no
-                return F.struct(
-                    quotient(scaled + slot % 2 * (tiles - 1), tiles).alias("position"),
-                    tiles.alias("tiles"),
-                    edge_no.alias("edge_no"),
-                    (scaled % tiles).alias("part"),
-                )
-
-            return F.transform(F.sequence(F.lit(0), tiles * 2 + 1), of_slot)
-
-        return F.flatten(F.transform(F.lit(list(tile_counts)), of_tiles))
-
+    neighbours = F.expr(f"""
+        flatten(transform(array({", ".join(f"{tiles:d}" for tiles in tile_counts)}), tiles ->
+            flatten(transform(sequence(0, tiles), edge_no ->
+                transform(array(0, tiles - 1), lift -> named_struct(
+                    'position', ((rank_total - 1) * edge_no + lift) div tiles,
+                    'part', (rank_total - 1) * edge_no % tiles,
+                    'tiles', tiles,
+                    'edge_no', edge_no))))))""")
     found = values_at(values.where(F.col("value").isNotNull()), neighbours, by)
     pairs = found.groupBy(*by, "tiles", "edge_no", "part").agg(
         F.min("value").alias("low"), F.max("value").alias("high"), F.min("rank").alias("customers_up_to")

@@ -6,7 +6,7 @@ and windows only ever run within a piece.
 """
 
 import math
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Mapping, Sequence
 from itertools import accumulate
 
 from pyspark.sql import Column, DataFrame, Window
@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from patronage.support.joins import lookup
 from patronage.support.scratch import checkpoint, materialize
 
-MAX_ROWS_PER_SORT = 500_000
+MAX_ROWS_PER_SORT = 100_000
 _BUCKETS_PER_LOG_UNIT = 128
 _TOP_SHARDS = 256
 _ROW_NUMBER_BITS = 33
@@ -51,19 +51,19 @@ def running_totals(
 
 def values_at(
     rows: DataFrame,
-    wanted: Callable[[Column], Column],
+    wanted: Column,
     by: Sequence[str] = (),
     tiebreak: str | None = None,
     amounts: Mapping[str, Column] | None = None,
 ) -> DataFrame:
     """Find what stands at chosen positions of each group, were it sorted by its numeric `value` column.
 
-    `wanted` maps a group's size to an array of structs with a zero-based `position` field. Nulls
-    sort first. Ties are ordered by the unique column `tiebreak`; without one, equal values form
-    one step that covers several positions.
+    `wanted` is an array of structs with a zero-based `position` field, computed from the group's size
+    `rank_total`. Nulls sort first. Ties are ordered by the unique column `tiebreak`; without one, equal
+    values form one step that covers several positions.
 
     The result has a row per wanted position that exists: the group, the struct's fields, `value`,
-    the tiebreak, `rank` (the rows up to and including this step), `rank_total` (the group's size),
+    the tiebreak, `rank` (the rows up to and including this step), `rank_total`,
     and each of `amounts` summed as in `running_totals`.
 
     A histogram on a logarithmic scale shows which buckets hold the positions, and only the rows
@@ -74,7 +74,7 @@ def values_at(
     piece = [*by, "_bucket"]
     rows = rows.withColumns({"_bucket": _log_bucket(F.col("value")), **amounts}).select(*piece, *order, *amounts)
 
-    inside = _covered(wanted(F.col("rank_total")), F.col("_rank_before"), F.col("_rank_own"))
+    inside = _covered(wanted, F.col("_rank_before"), F.col("_rank_own"))
     buckets = materialize(_offsets(rows, piece, amounts).withColumn("_wanted", inside).where(F.size("_wanted") > 0))
 
     steps = lookup(rows, buckets, piece, "left_semi")

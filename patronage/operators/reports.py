@@ -9,7 +9,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from patronage.functions.money import percent
+from patronage.functions.money import exact_sum, percent
 from patronage.functions.text import equals_ignoring_case, parse_number, strip
 from patronage.operators.actions import report_actions
 from patronage.operators.ranking import with_position
@@ -19,6 +19,7 @@ from patronage.support.scratch import materialize
 
 SUMS = ("customers", "recency_sum", "frequency_sum", "revenue_exact", "revenue_rest")
 TOTAL_LABEL = "TOTAL"
+_FITS_DECIMAL = "abs(monetary) < 1e15 AND rint(monetary * 1e4) / 1e4 = monetary"
 
 
 def clean_labels(segments: DataFrame) -> DataFrame:
@@ -38,7 +39,7 @@ def parse_metrics(segments: DataFrame) -> DataFrame:
 
 def coerce_metrics(segments: DataFrame) -> DataFrame:
     """Turn the three metrics from text into numbers, 0 where unreadable."""
-    return parse_metrics(segments).fillna(0.0, list(METRICS))
+    return parse_metrics(segments).withColumns({metric: F.coalesce(metric, F.lit(0.0)) for metric in METRICS})
 
 
 def label_sums(segments: DataFrame, name: str | None = None, by: Sequence[str] = ()) -> DataFrame:
@@ -48,13 +49,12 @@ def label_sums(segments: DataFrame, name: str | None = None, by: Sequence[str] =
     cannot hold of a freely typed number, such as 1e300, is added beside it as a double.
     """
     rows = coerce_metrics(filter_segment(clean_labels(segments), name))
-    rows = rows.withColumn("held", F.coalesce(F.col("monetary").try_cast("decimal(28, 10)"), F.lit(0)))
     return rows.groupBy(*by, "segment").agg(
         F.count("*").alias("customers"),
         F.sum("recency").alias("recency_sum"),
         F.sum("frequency").alias("frequency_sum"),
-        F.sum("held").alias("revenue_exact"),
-        F.sum(F.col("monetary") - F.col("held").cast("double")).alias("revenue_rest"),
+        exact_sum(f"if({_FITS_DECIMAL}, monetary, 0)").alias("revenue_exact"),
+        F.sum(F.expr(f"if({_FITS_DECIMAL}, 0, monetary)")).alias("revenue_rest"),
     )
 
 

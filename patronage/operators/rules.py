@@ -1,6 +1,6 @@
 """Segments from ordered business rules on the three scores."""
 
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 from dataclasses import dataclass, fields
 from functools import reduce
 from operator import and_
@@ -25,12 +25,12 @@ class Rule:
     m_min: int | None = None
     m_max: int | None = None
 
-    def matches(self, column: Callable[[str], Column] = F.col) -> Column:
-        """Whether a row's scores, found by name through `column`, satisfy the rule."""
+    def matches(self, prefix: str = "") -> Column:
+        """Whether a row's scores, whose column names start with `prefix`, satisfy the rule."""
         lowest = zip(SCORES, (self.r_min, self.f_min, self.m_min))
         highest = zip(SCORES, (self.r_max, self.f_max, self.m_max))
-        tests = [column(score) >= limit for score, limit in lowest if limit is not None]
-        tests += [column(score) <= limit for score, limit in highest if limit is not None]
+        tests = [F.col(prefix + score) >= limit for score, limit in lowest if limit is not None]
+        tests += [F.col(prefix + score) <= limit for score, limit in highest if limit is not None]
         return reduce(and_, tests) if tests else F.lit(True)
 
 
@@ -52,9 +52,9 @@ def rules_from_table(table: DataFrame) -> list[Rule]:
     return sorted((Rule(*row) for row in rows), key=lambda rule: rule.rule_id)
 
 
-def rule_label(rules: Sequence[Rule] = DEFAULT_RULES, column: Callable[[str], Column] = F.col) -> Column:
+def rule_label(rules: Sequence[Rule] = DEFAULT_RULES, prefix: str = "") -> Column:
     """The label of the first rule that matches, else `FALLBACK_SEGMENT`."""
-    return F.coalesce(*[F.when(rule.matches(column), rule.segment) for rule in rules], F.lit(FALLBACK_SEGMENT))
+    return F.coalesce(*[F.when(rule.matches(prefix), rule.segment) for rule in rules], F.lit(FALLBACK_SEGMENT))
 
 
 def rule_segments(scores: DataFrame, rules: Sequence[Rule] = DEFAULT_RULES) -> DataFrame:

@@ -62,7 +62,7 @@ def cluster_summary(segments: DataFrame) -> DataFrame:
     The revenue share is taken from the rounded revenues, so it can be checked from the table alone.
     """
     revenue = F.bround("monetary_sum", 1)
-    summary = _sums(segments.where(F.col("segment").isNotNull())).select(
+    summary = _sums(segments, counted="segment").where(F.col("customers") > 0).select(
         "segment",
         "customers",
         _rounded_share(F.col("customers"), half_even=True).alias("pct_customers"),
@@ -101,10 +101,12 @@ def segment_monthly_revenue(purchases: DataFrame, segments: DataFrame) -> DataFr
     return share_of_total(monthly, "revenue", "pct_of_month", by=["purchase_month"])
 
 
-def _sums(segments: DataFrame) -> DataFrame:
+def _sums(segments: DataFrame, counted: str = "*") -> DataFrame:
     return segments.groupBy("segment").agg(
-        F.count("*").alias("customers"),
-        *[F.sum(exact(metric)).alias(f"{metric}_sum") for metric in METRICS],
+        F.count(counted).alias("customers"),
+        F.sum("recency").alias("recency_sum"),
+        F.sum("frequency").alias("frequency_sum"),
+        exact_sum("monetary", empty=None).alias("monetary_sum"),
         *[F.count(metric).alias(f"{metric}_count") for metric in METRICS],
     )
 

@@ -4,22 +4,22 @@ Only the first customer of each tile has to be found. Everyone's tile then follo
 their (metric, id) with those few, so the customer table is neither shuffled nor joined to itself.
 """
 
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Sequence
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from patronage.functions.money import quotient
 from patronage.operators.ranking import values_at
-from patronage.schema import METRICS, SCORES
+from patronage.schema import SCORES
 from patronage.support.joins import lookup
 from patronage.support.scratch import materialize
 
 
 class _Ranking(NamedTuple):
-    """What to sort by, worst first, and which customers take part."""
+    """A score column to add, what to sort by for it (worst first) and which customers take part."""
 
+    score: str
     value: Column
     member: Column
 
@@ -30,21 +30,13 @@ def ntile_scores(metrics: DataFrame, tiles: int = 5, by: Sequence[str] = ()) ->
     Tiles are equal in size, except that the lowest ones share the remainder. Null metrics rank
     worst, and ties go by `customer_id`, so equal values can land in neighbouring tiles.
     """
-    return _with_tiles(metrics, dict(zip(SCORES, _rankings(F.col, F.lit(True)))), tiles, by)
+    return _with_tiles(metrics, _rankings("", F.lit(True)), tiles, by)
 
 
 def ntile_scores_per_view(metrics: DataFrame, views: Sequence[str], tiles: int = 5) -> DataFrame:
-    """Add the three scores to each view struct of `metrics_per_view`, cut among that view's customers."""
-    rankings = {
-        f"{view}_{score}": ranking
-        for view in views
-        for score, ranking in zip(SCORES, _rankings(F.col(view).getField, F.col(view).isNotNull()))
-    }
-    scored = {view: F.col(view) for view in views}
-    for view in views:
-        for score in SCORES:
-            scored[view] = scored[view].withField(score, F.col(f"{view}_{score}"))
-    return _with_tiles(metrics, rankings, tiles, by=()).withColumns(scored).drop(*rankings)
+    """Add `<view>_r_score` and so on for views of `metrics_per_view`, each cut among the view's customers."""
+    rankings = [ranking for view in views for ranking in _rankings(f"{view}_", F.col(f"{view}_present"))]
+    return _with_tiles(metrics, rankings, tiles, by=())
 
 
 def require_tiles(tiles: int) -> None:
@@ -53,47 +45,59 @@ def require_tiles(tiles: int) -> None:
         raise ValueError(f"scores need at least two tiles, not {tiles}")
 
 
-def _rankings(column: Callable[[str], Column], member: Column) -> list[_Ranking]:
-    recency, frequency, monetary = map(column, METRICS)
-    return [_Ranking(value.cast("double"), member) for value in (-recency, frequency, monetary)]
+def _rankings(prefix: str, member: Column) -> list[_Ranking]:
+    values = (f"-{prefix}recency", f"{prefix}frequency", f"{prefix}monetary")
+    return [
+        _Ranking(prefix + score, F.expr(f"coalesce(double({value}), double('-infinity'))"), member)
+        for score, value in zip(SCORES, values)
+    ]
 
 
-def _with_tiles(customers: DataFrame, rankings: Mapping[str, _Ranking], tiles: int, by: Sequence[str]) -> DataFrame:
+def _with_tiles(customers: DataFrame, rankings: Sequence[_Ranking], tiles: int, by: Sequence[str]) -> DataFrame:
     require_tiles(tiles)
     customers = materialize(customers)
-    starts = _tile_starts(customers, list(rankings.values()), tiles, by)
+    found = _tile_starts(customers, rankings, tiles, by)
+    columns = customers.columns
     if by:
-        start = F.struct("value", "customer_id")
-        lists = [F.collect_list(F.when(F.col("ranking") == no, start)).alias(name) for no, name in enumerate(rankings)]
-        customers = lookup(customers, starts.groupBy(*by).agg(*lists), by, "left")
-        limits = [[F.get(name, tile) for tile in range(tiles - 1)] for name in rankings]
+        customers, starts = _starts_as_columns(customers, found, len(rankings), tiles, by)
     else:
-        id_type = customers.schema["customer_id"].dataType
-        limits = [[] for _ in rankings]
-        for no, value, customer_id in starts.select("ranking", "value", "customer_id").collect():
-            limits[no].append(_sort_key(F.lit(value).cast("double"), F.lit(customer_id).cast(id_type)))
+        starts = [(row.ranking, F.lit(row.value), F.lit(row.customer_id)) for row in found.collect()]
+    scores = {
+        ranking.score: _tile(ranking, [start for of_ranking, *start in starts if of_ranking == no])
+        for no, ranking in enumerate(rankings)
+    }
+    return customers.withColumns(scores).select(*dict.fromkeys([*columns, *scores]))
 
-    def tile(ranking: _Ranking, tile_starts: Sequence[Column]) -> Column:
-        own = _sort_key(ranking.value, F.col("customer_id"))
-        return sum((F.when(own >= start, 1).otherwise(0) for start in tile_starts), F.lit(1))
 
-    return customers.withColumns(dict(zip(rankings, map(tile, rankings.values(), limits))))
+def _starts_as_columns(
+    customers: DataFrame, found: DataFrame, ranking_count: int, tiles: int, by: Sequence[str]
+) -> tuple[DataFrame, list[tuple[int, Column, Column]]]:
+    """Attach each group's tile starts to its customers, and list them as (ranking, value, id)."""
+    slots = {f"_start_{no}_{below}": (no, below) for no in range(ranking_count) for below in range(1, tiles)}
+    picks = [
+        F.expr(f"max(struct(value, customer_id)) FILTER (WHERE ranking = {no} AND below = {below})").alias(name)
+        for name, (no, below) in slots.items()
+    ]
+    starts = [(no, F.col(f"{name}.value"), F.col(f"{name}.customer_id")) for name, (no, _) in slots.items()]
+    return lookup(customers, found.groupBy(*by).agg(*picks), by, "left"), starts
 
 
 def _tile_starts(customers: DataFrame, rankings: Sequence[_Ranking], tiles: int, by: Sequence[str]) -> DataFrame:
-    """The first customer of the second and every later tile, per group and ranking."""
-
-    def positions(size: Column) -> Column:
-        return F.transform(
-            F.sequence(F.lit(1), F.lit(tiles - 1)),
-            lambda below: F.struct((below * quotient(size, tiles) + F.least(below, size % tiles)).alias("position")),
-        )
-
-    cells = [cell for no, ranking in enumerate(rankings) for cell in (F.lit(no), *ranking)]
+    """The first customer of the second and every later tile, per group and ranking, with the tiles `below` it."""
+    positions = F.expr(f"""
+        transform(sequence(1, {tiles - 1}), below -> named_struct(
+            'position', below * (rank_total div {tiles}) + least(below, rank_total % {tiles}),
+            'below', below))""")
+    cells = [cell for no, ranking in enumerate(rankings) for cell in (F.lit(no), ranking.value, ranking.member)]
     entries = F.stack(F.lit(len(rankings)), *cells).alias("ranking", "value", "member")
     rows = customers.select(*by, "customer_id", entries).where("member")
     return values_at(rows, positions, by=[*by, "ranking"], tiebreak="customer_id")
 
 
-def _sort_key(value: Column, customer_id: Column) -> Column:
-    return F.struct(value.alias("value"), customer_id.alias("customer_id"))
+def _tile(ranking: _Ranking, starts: Sequence[Sequence[Column]]) -> Column:
+    """One more than the number of tile starts that the customer has reached."""
+    tile = F.lit(1)
+    for value, customer_id in starts:
+        wins_tie = customer_id.isNull() | (F.col("customer_id") >= customer_id)
+        tile += F.when((ranking.value > value) | ((ranking.value == value) & wins_tie), 1).otherwise(0)
+    return tile

@@ -1,9 +1,9 @@
 """Where the revenue comes from: concentration, the vital few and each segment's best customers."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from patronage.functions.money import exact, percent, quotient
+from patronage.functions.money import exact, percent
 from patronage.operators.ranking import running_totals, top_per_group, values_at
 from patronage.schema import METRICS
 from patronage.support.scratch import materialize
@@ -11,13 +11,9 @@ from patronage.support.scratch import materialize
 
 def revenue_concentration(metrics: DataFrame) -> DataFrame:
     """For the top 1% to 100% of customers by spend: their number, revenue, lowest spend and revenue share."""
-
-    def last_of_each_percent(size: Column) -> Column:
-        return F.transform(
-            F.sequence(F.lit(1), F.lit(100)),
-            lambda top: F.struct(quotient(size * top - 1, 100).alias("position"), top.alias("top_percent")),
-        )
-
+    last_of_each_percent = F.expr(
+        "transform(sequence(1, 100), top -> named_struct('position', (rank_total * top - 1) div 100, 'top_percent', top))"
+    )
     spends = materialize(metrics.select("monetary")).withColumn("value", -F.col("monetary"))
     found = values_at(spends, last_of_each_percent, amounts={"spend": exact("monetary")})
     customers = F.col("position") + 1

@@ -13,13 +13,15 @@ from pyspark.sql import functions as F
 
 from patronage.functions.dates import moment, month_ends, month_start
 from patronage.operators.ledger import is_known_change, winning_changes
-from patronage.operators.metrics import as_calendar_metrics, distinct_orders, increments, summed_totals
+from patronage.operators.metrics import additive_totals, as_calendar_metrics, distinct_orders
 from patronage.schema import PURCHASES, SCORE_TABLE
 from patronage.sources.stored import KeyedTable
 from patronage.support.joins import join_null_safe
 from patronage.support.scratch import materialize
 from patronage.support.small import collect_small, log_table
 
+_MERGES = {"last_purchase": F.max, "frequency": F.sum, "spend": F.sum, "last_loaded_at": F.max}
+
 log = logging.getLogger(__name__)
 
 
@@ -36,17 +38,15 @@ def run_metrics_refresh(batch: DataFrame, output: str, batch_id: str) -> bool:
         log.info("The batch %s is already in %s", batch_id, output)
         return False
 
-    def totals(rows: DataFrame) -> DataFrame:
-        return rows.groupBy("customer_id").agg(*summed_totals(), F.max("last_loaded_at").alias("last_loaded_at"))
-
     orders = materialize(distinct_orders(batch))
     if applied:
         known = join_null_safe(table.read_part("orders"), orders, orders.columns, "left_semi")
         orders = materialize(join_null_safe(orders, known, orders.columns, "left_anti"))
-    changed = totals(increments(batch.withColumnRenamed("loaded_at", "last_loaded_at"), orders, "last_loaded_at"))
+    changed = additive_totals(batch, orders, last_loaded_at=F.max("loaded_at"))
     if applied:
         changed = materialize(changed)
-        changed = totals(changed.unionByName(join_null_safe(table.read(), changed, ["customer_id"], "left_semi")))
+        both = changed.unionByName(table.read(only=changed))
+        changed = both.groupBy("customer_id").agg(*[merge(name).alias(name) for name, merge in _MERGES.items()])
     table.upsert(changed, batch_id, orders=orders)
     return True
 
@@ -66,7 +66,7 @@ def run_monthly_refreshes(ledger: DataFrame, output: str, first_month: date) ->
 
 
 def stored_metrics(spark: SparkSession, path: str, as_of: date) -> DataFrame:
-    """Calendar metrics as of any day, from customer totals kept by a refresh or by a stream."""
+    """Calendar metrics as of any day, from the customer totals that refreshes keep at `path`."""
     return as_calendar_metrics(KeyedTable(spark, path, ["customer_id"]).read(), as_of)
 
 

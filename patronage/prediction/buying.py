@@ -1,29 +1,30 @@
 """Predicting whether, and for how much, a customer buys in the days ahead.
 
 A model learns at one cut-off day and is tested one horizon later, so all that it learns from was
-known on the day it predicts from.
+known on the day it predicts from. MLlib fits the models, and their coefficients are applied as
+plain column expressions.
 """
 
+from collections.abc import Sequence
 from datetime import date, timedelta
 from typing import NamedTuple
 
+from pyspark.ml import Estimator
+from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.functions import array_to_vector
-from pyspark.ml.regression import GeneralizedLinearRegression
+from pyspark.ml.regression import LinearRegression
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from patronage.clustering.features import log_scale
-from patronage.functions.dates import purchased_by
-from patronage.functions.money import rounded
-from patronage.operators.metrics import LedgerView, metrics_per_view
-from patronage.operators.movement import later_outcomes
+from patronage.functions.money import exact_sum, ratio, rounded
+from patronage.operators.metrics import metrics_and_outcomes
 from patronage.schema import METRICS
-from patronage.support.scratch import materialize
 
-# Recencies in days at which buying habits tend to change: a month, a quarter and half a year.
-RECENCY_STEPS = (30, 90, 180)
+# Recencies in days at which buying habits tend to change: a month, a quarter, half a year and a year.
+RECENCY_STEPS = (30, 90, 180, 365)
 _RIDGE = 1e-4
-_TOLERANCE = 1e-3
+_LEAST_SIZE = 0.25
 
 
 class Periods(NamedTuple):
@@ -35,60 +36,58 @@ class Periods(NamedTuple):
 
 def split_periods(purchases: DataFrame, cutoff: date, horizon_days: int = 90) -> Periods:
     """Build the test period at `cutoff` and the learning period one horizon before, in one ledger pass."""
-    days = {"learning": cutoff - timedelta(days=horizon_days), "testing": cutoff}
-    outcomes = {
-        f"{period}_{name}": outcome
-        for period, day in days.items()
-        for name, outcome in zip(("bought", "spent"), later_outcomes(day, horizon_days))
-    }
-    known = purchases.where(F.col("customer_id").isNotNull() & purchased_by(cutoff + timedelta(days=horizon_days)))
-    views = {period: LedgerView.on(day) for period, day in days.items()}
-    customers = materialize(metrics_per_view(known, views, **outcomes))
-
-    def at(period: str) -> DataFrame:
-        return customers.where(F.col(period).isNotNull()).select(
-            "customer_id",
-            f"{period}.*",
-            (F.col(f"{period}_bought") > 0).alias("repurchased"),
-            F.greatest(rounded(F.col(f"{period}_spent")), F.lit(0.0)).alias("later_spend"),
-        )
-
-    return Periods(at("learning"), at("testing"))
+    known = purchases.where(F.col("customer_id").isNotNull())
+    periods = metrics_and_outcomes(known, [cutoff - timedelta(days=horizon_days), cutoff], horizon_days)
+    later_spend = F.greatest(rounded(F.col("later_amount")), F.lit(0.0))
+    return Periods(*[customers.withColumn("later_spend", later_spend) for customers in periods])
 
 
 def predict_repurchase(periods: Periods) -> DataFrame:
     """The test period with each customer's `probability` of buying again, by logistic regression."""
-    probability = _fit(periods.learning, F.col("repurchased").cast("double"), "binomial")
+    examples = periods.learning.withColumns({"label": F.col("repurchased").cast("double"), "size": F.lit(1.0)})
+    features = [*map(log_scale, METRICS), *_recency_steps()]
+    log_odds, mean = _fit(LogisticRegression(regParam=_RIDGE, tol=1e-4), examples, features)
+    probability = F.lit(mean) if log_odds is None else 1 / (1 + F.exp(-log_odds))
     return periods.testing.select("customer_id", *METRICS, "repurchased", probability.alias("probability"))
 
 
 def predict_spend(periods: Periods) -> DataFrame:
-    """The test period with each customer's `predicted_spend`.
+    """The test period with each customer's `predicted_spend`: their size times a rate of spending.
 
-    Poisson regression copes with the many zeros, never predicts less than zero, and its predictions
-    add up to the learning period's spend, which a model of log spend would miss.
+    Size is past spend relative to the period's mean, so it does not creep up as the ledger gets
+    longer. The rate is fitted by least squares weighted by size. That has a closed form, which an
+    account with a third of all spend cannot upset, and it keeps the learning period's total.
     """
-    spend = _fit(periods.learning, F.col("later_spend"), "poisson")
-    return periods.testing.select("customer_id", *METRICS, "later_spend", spend.alias("predicted_spend"))
+    examples = _with_size(periods.learning).withColumn("label", F.col("later_spend") / F.col("size"))
+    smallness = 1 / F.col("size")
+    features = [smallness, *_recency_steps(), *[step * smallness for step in _recency_steps()]]
+    rate, mean = _fit(LinearRegression(solver="normal", regParam=_RIDGE, weightCol="size"), examples, features)
+    spend = F.col("size") * F.greatest(F.lit(mean) if rate is None else rate, F.lit(0.0))
+    return _with_size(periods.testing).select("customer_id", *METRICS, "later_spend", spend.alias("predicted_spend"))
 
 
-def _fit(learning: DataFrame, outcome: Column, family: str) -> Column:
-    """Fit a generalised linear model and return its prediction as a plain expression on the metrics.
+def _recency_steps() -> list[Column]:
+    return [(F.col("recency") > days).cast("double") for days in RECENCY_STEPS]
 
-    Features are held to the range that was learned from, so an unusual customer cannot get an
-    absurd prediction. With nothing to learn from, the mean outcome is predicted.
+
+def _with_size(customers: DataFrame) -> DataFrame:
+    spend = "greatest(monetary, 0)"
+    mean = customers.agg(ratio(exact_sum(spend), F.count("*"))).first()[0]
+    return customers.withColumn("size", F.expr(spend) / (mean or 1.0) + _LEAST_SIZE)
+
+
+def _fit(estimator: Estimator, examples: DataFrame, candidates: Sequence[Column]) -> tuple[Column | None, float]:
+    """A linear model of `label` as an expression, or None with nothing to learn from, and the mean label by `size`.
+
+    Constant features are left out, and the others are held to the range that was learned from, so
+    an unusual customer cannot get an absurd prediction.
     """
-    candidates = [*map(log_scale, METRICS), *[(F.col("recency") > days).cast("double") for days in RECENCY_STEPS]]
-    mean, (least, most), *ranges = learning.agg(
-        F.avg(outcome), *[F.array(F.min(value), F.max(value)) for value in (outcome, *candidates)]
-    ).first()
-    features = [
-        F.least(F.greatest(value, F.lit(low)), F.lit(high)) for value, (low, high) in zip(candidates, ranges) if low != high
-    ]
-    if least == most or not features:
-        return F.lit(mean or 0.0)
-
-    examples = materialize(learning.select(outcome.alias("label"), array_to_vector(F.array(*features)).alias("features")))
-    model = GeneralizedLinearRegression(family=family, regParam=_RIDGE, tol=_TOLERANCE).fit(examples)
-    linear = sum((value * float(weight) for value, weight in zip(features, model.coefficients)), F.lit(model.intercept))
-    return 1 / (1 + F.exp(-linear)) if family == "binomial" else F.least(F.exp(linear), F.lit(most))
+    spans = [F.array(F.min(value), F.max(value)) for value in (F.col("label"), *candidates)]
+    mean, (least, most), *ranges = examples.agg(ratio(F.expr("sum(label * size)"), F.sum("size")), *spans).first()
+    varying = [(value, low, high) for value, (low, high) in zip(candidates, ranges) if low != high]
+    if least == most or not varying:
+        return None, mean or 0.0
+    features = [F.least(F.greatest(value, F.lit(low)), F.lit(high)) for value, low, high in varying]
+    model = estimator.fit(examples.select("label", "size", array_to_vector(F.array(*features)).alias("features")))
+    terms = [value * float(weight) for value, weight in zip(features, model.coefficients)]
+    return sum(terms, F.lit(model.intercept)), mean

@@ -1,17 +1,24 @@
-"""A Spark session for running the jobs on one machine."""
+"""Spark sessions for the jobs. The library itself works in any session and changes none of its settings."""
 
 from collections.abc import Mapping
 
 from pyspark.sql import SparkSession
 
+# Jobs build many columns and run many small plans: skip recording call sites, and keep compiled code.
+_JOB_SETTINGS = {
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    "spark.ui.enabled": "false",
+    "spark.ui.showConsoleProgress": "false",
+}
+
+
+def job_session(settings: Mapping[str, str] | None = None) -> SparkSession:
+    """Start or reuse a session. Master, memory and `spark.checkpoint.dir` come from `spark-submit`."""
+    return SparkSession.builder.appName("patronage").config(map={**_JOB_SETTINGS, **(settings or {})}).getOrCreate()
+
 
 def local_session(cores: int = 8, memory: str = "8g", settings: Mapping[str, str] | None = None) -> SparkSession:
-    """Start or reuse a local session with one shuffle partition per core and no web page."""
-    defaults = {
-        "spark.driver.memory": memory,
-        "spark.sql.shuffle.partitions": str(cores),
-        "spark.ui.enabled": "false",
-        "spark.ui.showConsoleProgress": "false",
-    }
-    builder = SparkSession.builder.master(f"local[{cores}]").appName("patronage")
-    return builder.config(map={**defaults, **(settings or {})}).getOrCreate()
+    """Start or reuse a session on this machine, with one shuffle partition per core."""
+    local = {"spark.master": f"local[{cores}]", "spark.driver.memory": memory, "spark.sql.shuffle.partitions": cores}
+    return job_session({**local, **(settings or {})})

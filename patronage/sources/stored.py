@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from patronage.support import filesystem
-from patronage.support.joins import lookup
+from patronage.support.joins import join_null_safe, lookup
 
 _MARKER = "_COMMITTED"
 _FULL, _CHANGES = "full", "changes"
@@ -96,20 +96,25 @@ class KeyedTable(CommitLog):
         if len(self._live()) > self.compact_after:
             self.replace(self.read(), tag)
 
-    def read(self) -> DataFrame:
-        """The table as of now. Later commits do not affect the returned DataFrame."""
+    def read(self, only: DataFrame | None = None) -> DataFrame:
+        """The table as of now, or its rows with the keys in `only`. Later commits do not affect the result."""
+
+        def rows_of(commits: Sequence[Commit]) -> DataFrame:
+            rows = self.read_part("rows", commits)
+            return rows if only is None else join_null_safe(rows, only.select(*self.key), self.key, "left_semi")
+
         live = self._live()
         changes = [commit for commit in live if commit.kind == _CHANGES]
         if not changes:
-            return self.read_part("rows", live)
-        changed = newest = self.read_part("rows", changes)
+            return rows_of(live)
+        changed = newest = rows_of(changes)
         if len(changes) > 1:
             age = F.rank().over(Window.partitionBy(*self.key).orderBy(F.desc("_commit")))
             newest = changed.withColumn("_age", age).where(F.col("_age") == 1)
         newest = newest.where(~F.col("_deleted")).drop("_commit", "_deleted", "_age")
         if live[0].kind == _CHANGES:
             return newest
-        untouched = lookup(self.read_part("rows", live[:1]), changed.select(*self.key).distinct(), self.key, "left_anti")
+        untouched = lookup(rows_of(live[:1]), changed.select(*self.key).distinct(), self.key, "left_anti")
         return untouched.unionByName(newest)
 
     def superseded(self) -> list[str]:

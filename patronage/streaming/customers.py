@@ -9,12 +9,11 @@ from pyspark.sql.streaming import StreamingQuery
 from patronage.functions.dates import purchased_by
 from patronage.operators.actions import default_catalog, rule_actions
 from patronage.operators.metrics import (
+    additive_totals,
     as_calendar_metrics,
     as_elapsed_metrics,
     dated,
     distinct_orders,
-    increments,
-    summed_totals,
     without_empty_ids,
 )
 from patronage.operators.quantiles import ScoreEdges
@@ -29,7 +28,7 @@ def running_customer_totals(purchases: DataFrame) -> DataFrame:
     State is one small entry per order and one per customer. No entry grows with a customer's
     purchases, and a busy account's orders are spread over all partitions.
     """
-    return increments(purchases, distinct_orders(purchases)).groupBy("customer_id").agg(*summed_totals())
+    return additive_totals(purchases, distinct_orders(purchases))
 
 
 def start_customer_totals(purchases: DataFrame, output: str, every: str | None = None) -> StreamingQuery:

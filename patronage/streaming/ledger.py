@@ -7,7 +7,7 @@ from pyspark.sql.streaming import StreamingQuery
 from patronage.functions.dates import loaded_late
 from patronage.functions.money import exact_sum, rounded
 from patronage.functions.text import non_empty
-from patronage.schema import PURCHASES
+from patronage.schema import LEDGER, PURCHASES
 from patronage.sources.stored import KeyedTable
 from patronage.streaming.runner import start_appends, start_upserts, table_folder
 
@@ -29,7 +29,7 @@ def read_clean_ledger(spark: SparkSession, output: str) -> DataFrame:
 def start_daily_profile(ledger: DataFrame, output: str, every: str | None = None) -> list[StreamingQuery]:
     """Keep each purchase day's rows, exact buyers, revenue and late rows current.
 
-    A second query appends the undated rows to the table of the job folder `<output>/undated`.
+    A second query quarantines the undated rows.
     """
     rows = ledger.where(F.col("purchase_date").isNotNull()).withColumn("purchase_day", F.to_date("purchase_date"))
     buyers = rows.select("purchase_day", non_empty(F.col("customer_id")).alias("new_buyer")).dropna().dropDuplicates()
@@ -50,3 +50,8 @@ def start_daily_profile(ledger: DataFrame, output: str, every: str | None = None
 def read_daily_profile(spark: SparkSession, output: str) -> DataFrame:
     """The days of `start_daily_profile`."""
     return KeyedTable(spark, table_folder(output), ["purchase_day"]).read()
+
+
+def read_undated_rows(spark: SparkSession, output: str) -> DataFrame:
+    """The rows that `start_daily_profile` quarantined."""
+    return spark.read.schema(LEDGER).parquet(table_folder(f"{output}/undated"))
