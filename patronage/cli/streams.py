@@ -38,11 +38,11 @@ def stream_segments(spark: SparkSession, options: Namespace) -> None:
     finish(customers.start_customer_segments(purchases, options.output, edges, options.as_of, catalog, options.every))
 
 
-@COMMANDS.taking(*_STREAM, AS_OF, argument("--quiet-days", "the longest harmless pause", type=int, default=90))
+@COMMANDS.taking(*_STREAM, argument("--quiet-days", "the longest harmless pause", type=int, default=90))
 def stream_alerts(spark: SparkSession, options: Namespace) -> None:
     """Open, close and withdraw win-back alerts."""
     purchases = _stream(spark, options, PURCHASES)
-    finish(customers.start_lapse_alerts(purchases, options.output, options.as_of, options.quiet_days, options.every))
+    finish(customers.start_lapse_alerts(purchases, options.output, options.quiet_days, options.every))
 
 
 @COMMANDS.taking(*_STREAM)

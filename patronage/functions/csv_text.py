@@ -1,45 +1,80 @@
 """Strict RFC 4180 checks and splitting for CSV that is held in a column.
 
-Spark's own `from_csv` reads one record with a fixed layout and forgives bad quoting, whereas a
-delivered file has its own header and must be refused when it is damaged. All patterns are
-possessive, so they run in linear time and constant stack on texts of any length.
+Spark's own CSV reader takes one layout for all files and forgives bad quoting, whereas a delivered
+file has its own header and must be refused when it is damaged. All patterns are possessive, so they
+run in linear time and constant stack on texts of any length.
 """
 
-from pyspark.sql import Column
+from collections.abc import Sequence
+from dataclasses import dataclass
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from patronage.functions.text import non_empty, strip
+
 _FIELD = r'"(?:[^"]++|"")*+"|[^",\n]*+'
 _PADDING = r"[\p{IsWhite_Space}&&[^\n]]*+"
 _RECORD = r'(?:[^"\r\n]++|\r(?!\n|\z)|"[^"]*+")++'
 
 
-def is_well_quoted(text: Column, padded: bool) -> Column:
-    """Whether every quote opens a field, closes one or is doubled inside one.
-
-    With `padded`, white space may stand before a field.
-    """
-    field = f"{_PADDING if padded else ''}(?:{_FIELD})"
-    return ~text.contains('"') | text.rlike(rf"\A{field}(?:(?:,|\r?\n){field})*+\r?\z")
-
-
 def quote_count(text: Column) -> Column:
     """How many double quotes the text holds."""
     return F.octet_length(text) - F.octet_length(F.replace(text, F.lit('"')))
 
 
-def records(text: Column) -> Column:
+def split_records(text: Column) -> Column:
     """The records of a well-quoted file, without line ends and empty lines."""
     return F.regexp_extract_all(text, F.lit(_RECORD), 0)
 
 
-def fields(record: Column, padded: bool) -> Column:
-    """The fields of a well-quoted record, still in their quotes. Unquoted fields may keep their padding."""
-    field = f"{_PADDING if padded else ''}({_FIELD}),"
-    matched = F.regexp_extract_all(F.concat(record, F.lit(",")), F.lit(field), 1)
-    return F.when(record.contains('"'), matched).otherwise(F.split(record, ","))
+@dataclass(frozen=True)
+class CsvColumns:
+    """The columns to take from CSV files that each have their own header.
+
+    Header names must match exactly, and the first of a repeated name wins. In `hand_kept` files, white
+    space may stand before a quoted field, names are trimmed and lower-cased, and the last repeat wins.
+    """
+
+    names: Sequence[str]
+    hand_kept: bool = False
+
+    def is_well_quoted(self, text: Column) -> Column:
+        """Whether every quote of a file or record opens a field, closes one or is doubled inside one."""
+        return ~text.contains('"') | text.rlike(rf"\A{self._field}(?:(?:,|\r?\n){self._field})*+\r?\z")
+
+    def with_layout(self, files: DataFrame, header: Column) -> DataFrame:
+        """Add what a header record says: its `width`, each name's `slots` and the first `missing_column`."""
+        titled = files.withColumn("titles", F.transform(self._fields(header), _unquote))
+        slots = F.array(*[self._slot(F.col("titles"), name) for name in self.names])
+        missing = F.coalesce(*[F.when(F.col("slots")[no].isNull(), name) for no, name in enumerate(self.names)])
+        located = titled.withColumns({"width": F.size("titles"), "slots": slots})
+        return located.withColumn("missing_column", missing).drop("titles")
+
+    def with_values(self, records: DataFrame) -> DataFrame:
+        """To rows with a `record` and its file's layout, add the named fields as text, null if bare and empty.
+
+        `ragged` says that the record does not have as many fields as the header.
+        """
+        split = records.withColumn("fields", self._fields(F.col("record")))
+        values = {name: _unquote(F.expr(f"get(fields, slots[{no}])")) for no, name in enumerate(self.names)}
+        ragged = F.col("record").isNotNull() & (F.size("fields") != F.col("width"))
+        return split.withColumns({**values, "ragged": ragged}).drop("fields", "slots", "width")
+
+    @property
+    def _field(self) -> str:
+        return f"{_PADDING if self.hand_kept else ''}({_FIELD})"
+
+    def _fields(self, record: Column) -> Column:
+        matched = F.regexp_extract_all(F.concat(record, F.lit(",")), F.lit(f"{self._field},"), 1)
+        return F.when(record.contains('"'), matched).otherwise(F.split(record, ","))
+
+    def _slot(self, titles: Column, name: str) -> Column:
+        if self.hand_kept:
+            return F.array_max(F.transform(titles, lambda title, no: F.when(F.lower(strip(title)) == name, no)))
+        return F.array_min(F.transform(titles, lambda title, no: F.when(title == name, no)))
 
 
-def unquote(field: Column) -> Column:
-    """The value of a field."""
+def _unquote(field: Column) -> Column:
     inner = F.substring(field, 2, F.length(field) - 2)
-    return F.when(field.startswith('"'), F.replace(inner, F.lit('""'), F.lit('"'))).otherwise(field)
+    return F.when(field.startswith('"'), F.replace(inner, F.lit('""'), F.lit('"'))).otherwise(non_empty(field))

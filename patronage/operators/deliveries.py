@@ -4,19 +4,22 @@ A file is only checked and cut into records where it is read. The records are th
 tasks in blocks, so the costly field parsing is balanced however uneven the file sizes are.
 """
 
-from collections.abc import Callable, Sequence
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from patronage.functions import csv_text
-from patronage.functions.text import non_empty, strip
+from patronage.functions.csv_text import CsvColumns, split_records
+from patronage.functions.text import non_empty
 from patronage.operators.reports import SUMS, label_sums
 from patronage.schema import PURCHASES, REPORT_INPUT
+from patronage.support.joins import lookup, shuffle_partitions
 from patronage.support.scratch import materialize
 
 OK = "ok"
+SHOP_COLUMNS = CsvColumns(PURCHASES.names)
+SEGMENT_COLUMNS = CsvColumns(REPORT_INPUT, hand_kept=True)
+
 _RECORDS_PER_BLOCK = 1_000
 _BYTE_ORDER_MARK = r"\A\x{FEFF}"
 _DATE = r"\A(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2}(?:[ T](?:[01][0-9]|2[0-3]):[0-5][0-9]:[0-5][0-9])?\z"
@@ -37,10 +40,10 @@ class BranchLists(NamedTuple):
     verdicts: DataFrame
     sums: DataFrame
 
-    @property
-    def refused(self) -> DataFrame:
-        """The verdicts on the files that were not accepted."""
-        return self.verdicts.where(F.col("status") != OK).drop("records")
+    def refused(self, files: DataFrame) -> DataFrame:
+        """The verdicts on the files that were not accepted, each with its text from `files`."""
+        refusals = self.verdicts.where(F.col("status") != OK).drop("records")
+        return lookup(files.select("file_id", "csv_text"), refusals, ["file_id"]).select(*refusals.columns, "csv_text")
 
 
 def read_shop_exports(files: DataFrame) -> ShopExports:
@@ -51,7 +54,7 @@ def read_shop_exports(files: DataFrame) -> ShopExports:
     fields, an impossible date or an amount that is not a plain decimal number.
     """
     unmarked = files.withColumn("csv_text", F.regexp_replace("csv_text", _BYTE_ORDER_MARK, ""))
-    records = _records(unmarked, PURCHASES.names, padded=False, locate=F.array_position)
+    records = _records(unmarked, SHOP_COLUMNS)
     texts = records.withColumns({name: non_empty(F.col(name)) for name in PURCHASES.names})
     date, amount = F.col("purchase_date"), F.col("order_value")
     typed = texts.withColumns(
@@ -67,10 +70,10 @@ def read_shop_exports(files: DataFrame) -> ShopExports:
         .when(date.isNotNull() & F.col("when").isNull(), "bad_date")
         .when(amount.isNotNull() & F.col("value").isNull(), "bad_amount")
     )
-    judged = typed.withColumns({"reason": reason, "purchase_date": F.col("when"), "order_value": F.col("value")})
+    decided = typed.withColumns({"reason": reason, "purchase_date": F.col("when"), "order_value": F.col("value")})
     evidence = F.when(F.col("reason").isNotNull(), F.col("record")).alias("record")
     outcomes = materialize(
-        judged.select("file_id", "file_name", "status", "record_no", *PURCHASES.names, "reason", evidence)
+        decided.select("file_id", "file_name", "status", "record_no", *PURCHASES.names, "reason", evidence)
     )
 
     accepted = F.col("reason").isNull() & F.col("record_no").isNotNull()
@@ -85,12 +88,12 @@ def read_shop_exports(files: DataFrame) -> ShopExports:
 
 
 def read_branch_lists(files: DataFrame) -> BranchLists:
-    """Judge segment lists as the report does, and sum the accepted ones per file and label.
+    """Check segment lists as the report does, and sum the accepted ones per file and label.
 
     Header names are trimmed and lower-cased, and the last of a repeated name wins. The status is the
     first that applies of unreadable, malformed, no_data, missing_column and ok.
     """
-    records = _records(files, REPORT_INPUT, padded=True, locate=_last_position_ignoring_style)
+    records = _records(files, SEGMENT_COLUMNS)
     records = records.withColumn("has_data", F.col("record_no").isNotNull())
     sums = label_sums(records, by=["file_id", "file_name", "damage", "missing_column", "has_data", "ragged"])
     status = (
@@ -100,53 +103,28 @@ def read_branch_lists(files: DataFrame) -> BranchLists:
         .when(F.col("missing_column").isNotNull(), "missing_column")
         .otherwise(OK)
     )
-    judged = materialize(sums.withColumn("status", status))
+    decided = materialize(sums.withColumn("status", status))
 
     ok = F.col("status") == OK
     named = F.when(F.col("status") == "missing_column", F.col("missing_column")).alias("missing_column")
     return BranchLists(
-        verdicts=judged.groupBy("file_id", "file_name", "status", named).agg(
+        verdicts=decided.groupBy("file_id", "file_name", "status", named).agg(
             F.sum(F.when(ok, F.col("customers"))).alias("records")
         ),
-        sums=judged.where(ok).select("file_id", "file_name", "segment", *SUMS),
+        sums=decided.where(ok).select("file_id", "file_name", "segment", *SUMS),
     )
 
 
-def _records(files: DataFrame, names: Sequence[str], padded: bool, locate: Callable[[Column, str], Column]) -> DataFrame:
-    """One row per data record with the `names` fields as text, and one with a null `record_no` per file without any.
-
-    `locate` finds a name in the header, counting from 1, or gives 0. Every row carries its file's
-    `damage` and first `missing_column`; `ragged` says that its field count is not the header's.
-    """
+def _records(files: DataFrame, columns: CsvColumns) -> DataFrame:
+    """One row per data record with its values and its file's `damage`; a null `record_no` for a file without any."""
     text = F.col("csv_text")
-    damage = F.when(text.isNull(), "unreadable").when(~csv_text.is_well_quoted(text, padded), "malformed")
-    checked = files.select("file_id", "file_name", "csv_text", damage.alias("damage"))
-    split = checked.withColumn("lines", F.when(F.col("damage").isNull(), csv_text.records(text)))
-    headed = split.withColumn("header", F.transform(csv_text.fields(F.get("lines", 0), padded), csv_text.unquote))
-    described = headed.withColumns(
-        {
-            "width": F.size("header"),
-            "slots": F.array(*[F.coalesce(locate(F.col("header"), name), F.lit(0)).cast("int") for name in names]),
-        }
-    )
-    body = F.posexplode_outer(F.slice("lines", 2, F.greatest(F.size("lines"), F.lit(0)))).alias("index", "record")
-    records = described.select("file_id", "file_name", "damage", "width", "slots", body)
-    tasks = int(files.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    spread = records.repartition(tasks, "file_id", F.floor(F.col("index") / _RECORDS_PER_BLOCK))
-
-    slots = [F.col("slots")[no] for no in range(len(names))]
-    parsed = spread.withColumn("fields", csv_text.fields(F.col("record"), padded))
-    return parsed.select(
-        "file_id",
-        "file_name",
-        "damage",
-        F.coalesce(*[F.when(slot == 0, name) for slot, name in zip(slots, names)]).alias("missing_column"),
-        (F.col("index") + 1).cast("long").alias("record_no"),
-        "record",
-        (F.col("record").isNotNull() & (F.size("fields") != F.col("width"))).alias("ragged"),
-        *[csv_text.unquote(F.get("fields", slot - 1)).alias(name) for slot, name in zip(slots, names)],
-    )
-
-
-def _last_position_ignoring_style(header: Column, name: str) -> Column:
-    return F.array_max(F.transform(header, lambda title, no: F.when(F.lower(strip(title)) == name, no + 1)))
+    damage = F.when(text.isNull(), "unreadable").when(~columns.is_well_quoted(text), "malformed")
+    checked = files.withColumn("damage", damage)
+    split = checked.withColumn("records", F.when(F.col("damage").isNull(), split_records(text)))
+    described = columns.with_layout(split, F.get("records", 0))
+
+    body = F.posexplode_outer(F.slice("records", 2, F.array_size("records"))).alias("index", "record")
+    records = described.select("file_id", "file_name", "damage", "width", "slots", "missing_column", body)
+    block = F.floor(F.col("index") / _RECORDS_PER_BLOCK)
+    spread = records.repartition(shuffle_partitions(files.sparkSession), "file_id", block)
+    return columns.with_values(spread).withColumn("record_no", (F.col("index") + 1).cast("long"))

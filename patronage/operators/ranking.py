@@ -5,6 +5,7 @@ group is cut into ordered pieces; a small table of piece totals says what lies b
 and windows only ever run within a piece.
 """
 
+import json
 import math
 from collections.abc import Mapping, Sequence
 from itertools import accumulate
@@ -27,12 +28,12 @@ def with_position(rows: DataFrame, order: Order, name: str = "sort_position") ->
     """Sort the rows and number them from 1, with one range shuffle. They come out in that order."""
     runs = checkpoint(rows.orderBy(*order))
     sizes = dict(runs.groupBy(F.spark_partition_id()).count().collect())
-    starts = accumulate((sizes.get(run, 0) for run in range(max(sizes, default=0))), initial=1)
+    starts = list(accumulate((sizes.get(run, 0) for run in range(max(sizes, default=0))), initial=1))
     # An increasing id holds the partition in its upper bits and the row within it in the lower ones.
     run = F.shiftright(name, _ROW_NUMBER_BITS).cast("int")
     within_run = F.col(name).bitwiseAND(2**_ROW_NUMBER_BITS - 1)
     numbered = runs.withColumn(name, F.monotonically_increasing_id())
-    return numbered.withColumn(name, F.lit(list(starts))[run] + within_run)
+    return numbered.withColumn(name, F.from_json(F.lit(json.dumps(starts)), "array<bigint>")[run] + within_run)
 
 
 def running_totals(

@@ -17,11 +17,24 @@ from patronage.support.scratch import materialize
 
 
 class _Ranking(NamedTuple):
-    """A score column to add, what to sort by for it (worst first) and which customers take part."""
+    """A score column to add, with SQL for what to sort by (worst first) and for which customers take part."""
 
     score: str
-    value: Column
-    member: Column
+    value: str
+    member: str
+
+    def start(self, tile: int) -> tuple[str, str]:
+        """The names of the columns that hold the value and the id of a tile's first customer."""
+        return f"_{self.score}_{tile}_value", f"_{self.score}_{tile}_id"
+
+    def tile(self, tiles: int) -> Column:
+        """The highest tile whose first customer does not rank above this one."""
+        reached = [
+            f"WHEN {self.value} > {value} OR {self.value} = {value} AND ({key} IS NULL OR customer_id >= {key}) THEN {tile}"
+            for tile in range(tiles, 1, -1)
+            for value, key in [self.start(tile)]
+        ]
+        return F.expr(f"CASE {' '.join(reached)} ELSE 1 END")
 
 
 def ntile_scores(metrics: DataFrame, tiles: int = 5, by: Sequence[str] = ()) -> DataFrame:
@@ -30,12 +43,12 @@ def ntile_scores(metrics: DataFrame, tiles: int = 5, by: Sequence[str] = ()) ->
     Tiles are equal in size, except that the lowest ones share the remainder. Null metrics rank
     worst, and ties go by `customer_id`, so equal values can land in neighbouring tiles.
     """
-    return _with_tiles(metrics, _rankings("", F.lit(True)), tiles, by)
+    return _with_tiles(metrics, _rankings("", "true"), tiles, by)
 
 
 def ntile_scores_per_view(metrics: DataFrame, views: Sequence[str], tiles: int = 5) -> DataFrame:
     """Add `<view>_r_score` and so on for views of `metrics_per_view`, each cut among the view's customers."""
-    rankings = [ranking for view in views for ranking in _rankings(f"{view}_", F.col(f"{view}_present"))]
+    rankings = [ranking for view in views for ranking in _rankings(f"{view}_", f"{view}_present")]
     return _with_tiles(metrics, rankings, tiles, by=())
 
 
@@ -45,10 +58,10 @@ def require_tiles(tiles: int) -> None:
         raise ValueError(f"scores need at least two tiles, not {tiles}")
 
 
-def _rankings(prefix: str, member: Column) -> list[_Ranking]:
+def _rankings(prefix: str, member: str) -> list[_Ranking]:
     values = (f"-{prefix}recency", f"{prefix}frequency", f"{prefix}monetary")
     return [
-        _Ranking(prefix + score, F.expr(f"coalesce(double({value}), double('-infinity'))"), member)
+        _Ranking(prefix + score, f"coalesce(double({value}), double('-infinity'))", member)
         for score, value in zip(SCORES, values)
     ]
 
@@ -56,48 +69,28 @@ def _rankings(prefix: str, member: Column) -> list[_Ranking]:
 def _with_tiles(customers: DataFrame, rankings: Sequence[_Ranking], tiles: int, by: Sequence[str]) -> DataFrame:
     require_tiles(tiles)
     customers = materialize(customers)
-    found = _tile_starts(customers, rankings, tiles, by)
-    columns = customers.columns
+    starts = _tile_starts(customers, rankings, tiles, by)
     if by:
-        customers, starts = _starts_as_columns(customers, found, len(rankings), tiles, by)
+        bounded = lookup(customers, starts, by, "left")
     else:
-        starts = [(row.ranking, F.lit(row.value), F.lit(row.customer_id)) for row in found.collect()]
-    scores = {
-        ranking.score: _tile(ranking, [start for of_ranking, *start in starts if of_ranking == no])
-        for no, ranking in enumerate(rankings)
-    }
-    return customers.withColumns(scores).select(*dict.fromkeys([*columns, *scores]))
-
-
-def _starts_as_columns(
-    customers: DataFrame, found: DataFrame, ranking_count: int, tiles: int, by: Sequence[str]
-) -> tuple[DataFrame, list[tuple[int, Column, Column]]]:
-    """Attach each group's tile starts to its customers, and list them as (ranking, value, id)."""
-    slots = {f"_start_{no}_{below}": (no, below) for no in range(ranking_count) for below in range(1, tiles)}
-    picks = [
-        F.expr(f"max(struct(value, customer_id)) FILTER (WHERE ranking = {no} AND below = {below})").alias(name)
-        for name, (no, below) in slots.items()
-    ]
-    starts = [(no, F.col(f"{name}.value"), F.col(f"{name}.customer_id")) for name, (no, _) in slots.items()]
-    return lookup(customers, found.groupBy(*by).agg(*picks), by, "left"), starts
+        bounded = customers.withColumns({name: F.lit(value) for name, value in starts.first().asDict().items()})
+    scores = {ranking.score: ranking.tile(tiles) for ranking in rankings}
+    return bounded.withColumns(scores).drop(*starts.columns[len(by) :])
 
 
 def _tile_starts(customers: DataFrame, rankings: Sequence[_Ranking], tiles: int, by: Sequence[str]) -> DataFrame:
-    """The first customer of the second and every later tile, per group and ranking, with the tiles `below` it."""
+    """One row per group with the `start` columns of every ranking's second and later tiles; null for an empty tile."""
+    entries = ", ".join(f"{no}, {ranking.value}, {ranking.member}" for no, ranking in enumerate(rankings))
+    rows = customers.select(*by, "customer_id", F.expr(f"stack({len(rankings)}, {entries}) AS (ranking, value, member)"))
     positions = F.expr(f"""
-        transform(sequence(1, {tiles - 1}), below -> named_struct(
-            'position', below * (rank_total div {tiles}) + least(below, rank_total % {tiles}),
-            'below', below))""")
-    cells = [cell for no, ranking in enumerate(rankings) for cell in (F.lit(no), ranking.value, ranking.member)]
-    entries = F.stack(F.lit(len(rankings)), *cells).alias("ranking", "value", "member")
-    rows = customers.select(*by, "customer_id", entries).where("member")
-    return values_at(rows, positions, by=[*by, "ranking"], tiebreak="customer_id")
-
-
-def _tile(ranking: _Ranking, starts: Sequence[Sequence[Column]]) -> Column:
-    """One more than the number of tile starts that the customer has reached."""
-    tile = F.lit(1)
-    for value, customer_id in starts:
-        wins_tie = customer_id.isNull() | (F.col("customer_id") >= customer_id)
-        tile += F.when((ranking.value > value) | ((ranking.value == value) & wins_tie), 1).otherwise(0)
-    return tile
+        transform(sequence(2, {tiles}), tile -> named_struct(
+            'position', (tile - 1) * (rank_total div {tiles}) + least(tile - 1, rank_total % {tiles}),
+            'tile', tile))""")
+    found = values_at(rows.where("member"), positions, by=[*by, "ranking"], tiebreak="customer_id")
+    picks = [
+        F.expr(f"max({column}) FILTER (WHERE ranking = {no} AND tile = {tile}) AS {name}")
+        for no, ranking in enumerate(rankings)
+        for tile in range(2, tiles + 1)
+        for column, name in zip(("value", "customer_id"), ranking.start(tile))
+    ]
+    return found.groupBy(*by).agg(*picks)

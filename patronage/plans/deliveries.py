@@ -39,9 +39,9 @@ def loaded_exports(spark: SparkSession, path: str) -> ShopExports:
 
 
 def run_list_validation(files: DataFrame, quarantine: str) -> BranchLists:
-    """Judge every branch list, and store the refused ones with their status and text at `quarantine`."""
+    """Check every branch list, and store the refused ones with their status and text at `quarantine`."""
     lists = read_branch_lists(files)
-    refused = lists.refused.join(files.select("file_id", "csv_text"), "file_id")
+    refused = lists.refused(files)
     stored = CommitLog(files.sparkSession, quarantine).commit("validation", refused=refused)
     log_table(log, f"Branch lists; the refused ones are in {stored.folder}", lists.verdicts.groupBy("status").count())
     return lists

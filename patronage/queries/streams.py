@@ -34,8 +34,8 @@ def stream_customer_segments(spark: SparkSession, sf_dir: str) -> DataFrame:
 def stream_lapse_alerts(spark: SparkSession, sf_dir: str) -> DataFrame:
     """A win-back alert whenever a customer has bought nothing for 90 days, closed when they return."""
     output = scratch_path(spark, "lapse-alerts")
-    finish(customers.start_lapse_alerts(replay(retailer.ledger(spark, sf_dir), PURCHASES), output, AS_OF))
-    return customers.read_lapse_alerts(spark, output)
+    finish(customers.start_lapse_alerts(replay(retailer.ledger(spark, sf_dir), PURCHASES), output))
+    return customers.read_lapse_alerts(spark, output, AS_OF)
 
 
 def stream_dedup_transactions(spark: SparkSession, sf_dir: str) -> DataFrame:

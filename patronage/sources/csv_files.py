@@ -9,9 +9,10 @@ from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
-from patronage.functions.csv_text import quote_count
+from patronage.functions.csv_text import CsvColumns, quote_count
 from patronage.functions.text import non_empty
 from patronage.schema import PURCHASES, SCORE_FILE, SCORE_TABLE, SEGMENT_FILE
+from patronage.sources.csv_lines import read_records
 from patronage.sources.tables import require_columns
 
 MAX_ROWS_PER_PART = 2_000_000
@@ -41,9 +42,17 @@ def csv_reader(spark: SparkSession, multiline: bool) -> DataFrameReader:
 
 
 def read_csv(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
-    """Read the columns of `schema` by name. A missing column, or a value that is not of its type, is an error."""
-    texts = csv_reader(spark, multiline=not _worth_splitting(spark, path)).csv(path, enforceSchema=False)
+    """Read the columns of `schema` by name. A missing column, or a value that is not of its type, is an error.
+
+    Spark's reader takes each file whole, which allows quoted line breaks. If a file is too large for
+    that, it is split: by the same reader where every line is a record, and otherwise by `read_records`.
+    """
+    lines = spark.read.text(path)
+    are_small = lines.where(F.col("_metadata.file_size") > MAX_UNSPLIT_BYTES).isEmpty()
+    texts = csv_reader(spark, multiline=are_small).csv(path, enforceSchema=False)
     require_columns(texts.columns, schema.names, path)
+    if not are_small and not lines.where(quote_count(F.col("value")) % 2 == 1).isEmpty():
+        texts = read_records(spark, path, CsvColumns(schema.names))
     return texts.select(*map(_typed, schema))
 
 
@@ -67,14 +76,6 @@ def write_segments(segments: DataFrame, path: str) -> None:
     write_csv(segments.select(*SEGMENT_FILE.names), path)
 
 
-def _worth_splitting(spark: SparkSession, path: str) -> bool:
-    """Whether some file is too large for one task, and every line is a whole record so that it can be split."""
-    lines = spark.read.text(path)
-    if lines.where(F.col("_metadata.file_size") > MAX_UNSPLIT_BYTES).isEmpty():
-        return False
-    return lines.where(quote_count(F.col("value")) % 2 == 1).isEmpty()
-
-
 def _typed(field: StructField) -> Column:
     text = F.col(field.name)
     if field.dataType == StringType():

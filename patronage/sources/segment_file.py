@@ -1,90 +1,24 @@
 """The report's strict reading of a segment file of any size."""
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from patronage.functions.csv_text import is_well_quoted, quote_count
-from patronage.functions.text import WHITE_SPACE, strip
-from patronage.operators.ranking import running_totals
-from patronage.schema import REPORT_INPUT
-from patronage.sources.csv_files import csv_reader
-from patronage.support.scratch import materialize
-
-
-class SegmentFileError(ValueError):
-    """A segment file was refused. `status` is unreadable, malformed, no_data or missing_column."""
-
-    def __init__(self, path: str, status: str, detail: str):
-        super().__init__(f"{path}: {status}: {detail}")
-        self.status = status
+from patronage.operators.deliveries import SEGMENT_COLUMNS
+from patronage.sources.csv_lines import RefusedFile, read_records
 
 
 def read_segments(spark: SparkSession, path: str) -> DataFrame:
-    """Validate a segment file and return its label and three metrics as text.
+    """Validate a segment file, or a folder of its parts, and return the label and the three metrics as text.
 
-    Header names are trimmed and lower-cased, may stand in any order, and the last of a repeated
-    name wins. White space before a field is skipped.
+    The rules are those for delivered branch lists: header names are trimmed and lower-cased, may
+    stand in any order, and the last of a repeated name wins. A bad file raises `RefusedFile`.
     """
-    multiline = _check_lines(spark, path)
-    reader = csv_reader(spark, multiline).options(ignoreLeadingWhiteSpace=True, columnPruning=False)
-    header = reader.csv(path, header=False).first() or ()
-    names = [(name or "").strip(WHITE_SPACE).lower() for name in header]
-    slots = {name: f"field_{no}" for no, name in enumerate(names)}
-
-    layout = ", ".join([*[f"field_{no} string" for no in range(len(names))], "ragged string"])
-    records = reader.csv(path, layout, header=True, columnNameOfCorruptRecord="ragged")
-    wanted = [F.col(slots[name]).alias(name) for name in REPORT_INPUT if name in slots]
-    rows = materialize(records.select(*wanted, F.col("ragged").isNotNull().alias("ragged")))
-
-    count, ragged = rows.agg(F.count("*"), F.count_if("ragged")).first()
+    rows = read_records(spark, path, SEGMENT_COLUMNS)
+    count, ragged, missing = rows.agg(F.count("*"), F.count_if("ragged"), F.min("missing_column")).first()
     if ragged:
-        raise SegmentFileError(path, "malformed", f"{ragged} records do not have {len(names)} fields")
+        raise RefusedFile(path, "malformed", f"{ragged} records do not have as many fields as their header")
     if not count:
-        raise SegmentFileError(path, "no_data", "a header and at least one record are needed")
-    for name in REPORT_INPUT:
-        if name not in slots:
-            raise SegmentFileError(path, "missing_column", name)
-    return rows.drop("ragged")
-
-
-def _check_lines(spark: SparkSession, path: str) -> bool:
-    """Refuse what Spark's CSV reader would forgive, and tell whether any quoted field spans lines."""
-    try:
-        text = spark.read.text(path)
-    except AnalysisException as error:
-        raise SegmentFileError(path, "unreadable", error.getCondition()) from error
-    lines = text.select(
-        "value",
-        F.col("_metadata.file_path").alias("file"),
-        F.struct("_metadata.file_block_start", F.monotonically_increasing_id()).alias("place"),
-    ).where(F.col("value") != "")
-
-    irregular = ~is_well_quoted(F.col("value"), padded=True) | (strip(F.col("value")) == "")
-    files = lines.groupBy("file").agg(F.min_by("value", "place").alias("header"), F.bool_or(irregular).alias("irregular"))
-    headers, any_irregular = files.agg(F.count_distinct("header"), F.bool_or("irregular")).first()
-    if not headers:
-        raise SegmentFileError(path, "no_data", "the file is empty")
-    if headers > 1:
-        raise SegmentFileError(path, "malformed", "its parts have different headers")
-    if any_irregular and not _broken_lines(lines).isEmpty():
-        raise SegmentFileError(path, "malformed", "a stray quote, an unclosed quote or a line of only white space")
-    return any_irregular
-
-
-def _broken_lines(lines: DataFrame) -> DataFrame:
-    """The lines that stay irregular once it is known which of them start or end inside a quoted field.
-
-    That follows from the number of quotes before a line, so only lines with quotes, and blank ones,
-    are ranked. Each is then checked with the quotes that its neighbours supply.
-    """
-    line, blank = F.col("value"), strip(F.col("value")) == ""
-    suspects = lines.where(line.contains('"') | blank)
-    counted = running_totals(suspects, ["place"], {"quotes": quote_count(line)}, by=["file"])
-    opening = F.repeat(F.lit('"'), ((F.col("quotes") - quote_count(line)) % 2).cast("int"))
-    closing = F.repeat(F.lit('"'), (F.col("quotes") % 2).cast("int"))
-    return counted.where(
-        ~is_well_quoted(F.concat(opening, line, closing), padded=True)
-        | (blank & (opening == ""))
-        | (F.col("quotes_total") % 2 == 1)
-    )
+        raise RefusedFile(path, "no_data", "a header and at least one record are needed")
+    if missing:
+        raise RefusedFile(path, "missing_column", missing)
+    return rows.select(*SEGMENT_COLUMNS.names)

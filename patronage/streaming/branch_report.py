@@ -27,10 +27,9 @@ def start_branch_report(
             lists = read_branch_lists(batch)
             versions = lists.sums.select("file_name", "file_id")
             if applied:
-                versions = versions.unionByName(counting.read().select("file_name", "file_id"))
+                versions = versions.unionByName(counting.read(only=versions).select("file_name", "file_id"))
             newest = versions.groupBy("file_name").agg(F.max("file_id").alias("file_id"))
-            refused = lists.refused.join(batch.select("file_id", "csv_text"), "file_id")
-            counting.upsert(lists.sums.join(newest, "file_id", "left_semi"), tag, quarantine=refused)
+            counting.upsert(lists.sums.join(newest, "file_id", "left_semi"), tag, quarantine=lists.refused(batch))
         reports.commit(tag, report=segment_report(merge_sums(counting.read()), catalog))
 
     return start_batches(files, output, handle, every)

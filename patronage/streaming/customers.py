@@ -6,7 +6,6 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from patronage.functions.dates import purchased_by
 from patronage.operators.actions import default_catalog, rule_actions
 from patronage.operators.metrics import (
     additive_totals,
@@ -52,25 +51,29 @@ def start_customer_segments(
 
 
 def start_lapse_alerts(
-    purchases: DataFrame, output: str, as_of: date, quiet_days: int = 90, every: str | None = None
+    purchases: DataFrame, output: str, quiet_days: int = 90, every: str | None = None
 ) -> StreamingQuery:
-    """Keep an alert for every gap of more than `quiet_days` after a customer's purchase day, up to `as_of`.
+    """Keep an alert for every pause of more than `quiet_days` after a known customer's purchase day.
 
     The state is each customer's set of purchase days, which the calendar bounds however many rows
     they have. A changed customer's alerts are stored anew as a whole, which opens, closes, amends
-    and withdraws them alike.
+    and withdraws them alike. The alert after the last purchase is stored ahead of its day, so it
+    comes due without a timer or any further row.
     """
-    counted = without_empty_ids(purchases).where(F.col("customer_id").isNotNull() & purchased_by(as_of))
+    counted = without_empty_ids(purchases).dropna(subset=["customer_id", "purchase_date"])
     days = counted.groupBy("customer_id").agg(F.sort_array(F.collect_set(F.to_date("purchase_date"))).alias("days"))
 
-    def gap(day: Column, number: Column) -> Column:
+    def pause(day: Column, number: Column) -> Column:
         return F.struct(
             day.alias("last_purchase_day"),
             F.date_add(day, quiet_days + 1).alias("alert_day"),
             F.get("days", number + 1).alias("returned_day"),
         )
 
-    alerts = F.filter(F.transform("days", gap), lambda gap: gap.alert_day <= F.coalesce(gap.returned_day, F.lit(as_of)))
+    def is_long(pause: Column) -> Column:
+        return pause.returned_day.isNull() | (pause.returned_day >= pause.alert_day)
+
+    alerts = F.filter(F.transform("days", pause), is_long)
     return start_upserts(days.select("customer_id", alerts.alias("alerts")), output, ["customer_id"], every)
 
 
@@ -85,6 +88,7 @@ def read_customer_metrics(spark: SparkSession, output: str, as_of: date) -> Data
     return as_calendar_metrics(totals, as_of).withColumnRenamed("latest", "last_purchase")
 
 
-def read_lapse_alerts(spark: SparkSession, output: str) -> DataFrame:
-    """One row per stored alert. It is open while `returned_day` is null."""
-    return read_customers(spark, output).select("customer_id", F.inline("alerts"))
+def read_lapse_alerts(spark: SparkSession, output: str, as_of: date) -> DataFrame:
+    """The stored alerts that are due by a day. One is open, with a null `returned_day`, until the customer is back."""
+    alerts = read_customers(spark, output).select("customer_id", F.inline("alerts")).where(F.col("alert_day") <= as_of)
+    return alerts.withColumn("returned_day", F.when(F.col("returned_day") <= as_of, F.col("returned_day")))

@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from patronage.support.scratch import materialize, stored_bytes
@@ -13,6 +13,11 @@ MIN_HOT_ROWS = 5_000
 _PROBE_FRACTION = 0.01
 
 
+def shuffle_partitions(spark: SparkSession) -> int:
+    """The number of tasks that the session spreads a shuffle over."""
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
 def join_null_safe(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
     """Join on `keys` with null matching null, and keep one copy of each key column."""
     twins = {key: f"_right_{key}" for key in keys}
@@ -47,7 +52,7 @@ def salted_join(facts: DataFrame, table: DataFrame, keys: Sequence[str], how: st
     probe = facts.select(key.alias("key")).sample(_PROBE_FRACTION, seed=0).groupBy("key").count()
     busiest = probe.where(F.col("count") >= MIN_HOT_ROWS * _PROBE_FRACTION).orderBy(F.desc("count"))
     hot = key.isin([row.key for row in busiest.take(MAX_HOT_KEYS)])
-    salts = F.when(hot, int(facts.sparkSession.conf.get("spark.sql.shuffle.partitions"))).otherwise(1)
+    salts = F.when(hot, shuffle_partitions(facts.sparkSession)).otherwise(1)
     return join_null_safe(
         facts.withColumn("_salt", F.spark_partition_id() % salts),
         table.withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1))),

@@ -92,7 +92,7 @@ def test_commands_on_frozen_edges_and_purchase_streams(run, landing, spark, smal
     purchases = landing("customer_transactions")
     run(f"stream-totals {purchases} %totals")
     run(f"stream-segments {purchases} %segments %edges --as-of {AS_OF}")
-    run(f"stream-alerts {purchases} %alerts --as-of {AS_OF}")
+    run(f"stream-alerts {purchases} %alerts")
     run(f"stream-ledger {purchases} %ledger")
     run(f"stream-days {purchases} %days")
 
@@ -104,7 +104,7 @@ def test_commands_on_frozen_edges_and_purchase_streams(run, landing, spark, smal
         (spark.read.parquet(at("drift")), scoring_sql.SCORE_DRIFT),
         (customers.read_customer_metrics(spark, at("totals"), AS_OF), streams_sql.STREAM_CUSTOMER_METRICS),
         (customers.read_customers(spark, at("segments")).drop("segment", "recommended_action"), scoring_sql.FROZEN_EDGE_SCORES),
-        (customers.read_lapse_alerts(spark, at("alerts")), streams_sql.STREAM_LAPSE_ALERTS),
+        (customers.read_lapse_alerts(spark, at("alerts"), AS_OF), streams_sql.STREAM_LAPSE_ALERTS),
         (ledger.read_clean_ledger(spark, at("ledger")), streams_sql.STREAM_DEDUP_TRANSACTIONS),
         (ledger.read_daily_profile(spark, at("days")), streams_sql.STREAM_DAILY_PROFILE),
     ]:

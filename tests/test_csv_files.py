@@ -9,7 +9,8 @@ from patronage.operators.deliveries import read_branch_lists
 from patronage.operators.reports import SUMS, label_sums
 from patronage.schema import DELIVERIES, PURCHASES
 from patronage.sources import csv_files
-from patronage.sources.segment_file import SegmentFileError, read_segments
+from patronage.sources.csv_lines import RefusedFile
+from patronage.sources.segment_file import read_segments
 from tests.compare import assert_same_rows
 from tests.odd_tables import BRANCH_HEADER, BRANCH_LISTS, BYTE_ORDER_MARK, SHOP_HEADER
 
@@ -43,12 +44,12 @@ def test_a_missing_column_and_a_mistyped_value_are_errors(spark, tmp_path):
         csv_files.read_transactions(spark, file_with(tmp_path, f"{SHOP_HEADER}\nC1,W1,,free\n")).collect()
 
 
-@pytest.mark.parametrize(("customer", "is_split"), [('"C,1"', True), ('"C\n1"', False)])
-def test_a_large_file_is_split_unless_records_span_lines(spark, tmp_path, monkeypatch, small_splits, customer, is_split):
+@pytest.mark.parametrize("customer", ['"C,1"', '"C\r\n\n1"'])
+def test_a_large_file_is_split_even_if_records_span_lines(spark, tmp_path, monkeypatch, small_splits, customer):
     monkeypatch.setattr(csv_files, "MAX_UNSPLIT_BYTES", 1_000)
     path = file_with(tmp_path, SHOP_HEADER + f"\n{customer},W1,2024-01-01,1" * 200)
     purchases = csv_files.read_csv(spark, path, PURCHASES)
-    assert (purchases.rdd.getNumPartitions() > 1) == is_split
+    assert purchases.rdd.getNumPartitions() > 1
     assert purchases.groupBy("customer_id").count().collect() == [(customer.strip('"'), 200)]
 
 
@@ -73,7 +74,7 @@ def test_a_stored_segment_file_is_treated_like_a_delivered_one(spark, tmp_path,
         expected = [[row[name] for name in ("segment", *SUMS)] for row in delivered[1] if row.file_id == no]
         assert_same_rows(label_sums(read_segments(spark, path)), expected)
     else:
-        with pytest.raises(SegmentFileError, match=verdict.missing_column) as refusal:
+        with pytest.raises(RefusedFile, match=verdict.missing_column) as refusal:
             read_segments(spark, path)
         assert refusal.value.status == verdict.status
 
@@ -81,12 +82,12 @@ def test_a_stored_segment_file_is_treated_like_a_delivered_one(spark, tmp_path,
 def test_quotes_are_followed_across_the_splits_of_a_file(spark, tmp_path, small_splits):
     text = BRANCH_HEADER + '\n"a\n \n""b""\nc",1,2,3' * 300
     assert read_segments(spark, file_with(tmp_path, text)).groupBy("segment").count().collect() == [('a\n \n"b"\nc', 300)]
-    with pytest.raises(SegmentFileError, match="malformed"):
+    with pytest.raises(RefusedFile, match="malformed"):
         read_segments(spark, file_with(tmp_path, text + '\nLost,1,2,"3', "cut.csv"))
 
 
-def test_parts_with_different_headers_are_refused(spark, tmp_path):
-    file_with(tmp_path, f"{BRANCH_HEADER}\nLost,1,2,3\n", "one.csv")
-    file_with(tmp_path, "segment,monetary,frequency,recency\nLost,1,2,3\n", "two.csv")
-    with pytest.raises(SegmentFileError, match="different headers"):
-        read_segments(spark, str(tmp_path))
+def test_each_part_is_read_by_its_own_header(spark, tmp_path, small_splits):
+    file_with(tmp_path, BRANCH_HEADER + "\nLost,1,2,3" * 300 + f"\n{BRANCH_HEADER}", "one.csv")
+    file_with(tmp_path, "segment,monetary,frequency,recency\nLost,3,2,1\n", "two.csv")
+    rows = read_segments(spark, str(tmp_path))
+    assert_same_rows(rows.groupBy(*rows.columns).count(), [("Lost", "1", "2", "3", 301), (*rows.columns, 1)])

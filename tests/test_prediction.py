@@ -5,7 +5,6 @@ from datetime import timedelta
 import numpy as np
 import pandas as pd
 import pytest
-from pyspark.sql import functions as F
 
 from patronage.functions.dates import purchased_by
 from patronage.operators.rules import RULE_LABELS
@@ -80,7 +79,7 @@ def test_an_account_with_most_of_the_spend_does_not_upset_the_spend_model(spark)
     assert predicted.predicted_spend["walk-in"] == pytest.approx(7e7, rel=0.05)
     others = predicted.drop("walk-in")
     assert others.predicted_spend.sum() == pytest.approx(others.later_spend.sum(), rel=0.25)
-    assert area_under_roc(others.repurchased, others.predicted_spend) > 0.95
+    assert area_under_roc(others.later_spend > 0, others.predicted_spend) > 0.95
 
 
 def test_rows_after_the_cut_off_do_not_affect_predictions(odd_ledger):

@@ -1,5 +1,6 @@
 """Streams that get their rows out of order, are stopped in mid-batch and restarted still give the batch results."""
 
+from datetime import date, datetime
 from pathlib import Path
 
 import numpy as np
@@ -57,8 +58,18 @@ def test_customer_segments(spark, odd_folder, odd_ledger, tmp_path, out):
 
 
 def test_lapse_alerts(spark, odd_folder, odd_ledger, tmp_path, out):
-    feed_with_restarts(odd_ledger, tmp_path, out, lambda *job: customers.start_lapse_alerts(*job, AS_OF), slices=3)
-    assert_matches_sql(customers.read_lapse_alerts(spark, out), odd_folder, streams_sql.STREAM_LAPSE_ALERTS)
+    feed_with_restarts(odd_ledger, tmp_path, out, customers.start_lapse_alerts, slices=3)
+    assert_matches_sql(customers.read_lapse_alerts(spark, out, AS_OF), odd_folder, streams_sql.STREAM_LAPSE_ALERTS)
+
+
+def test_an_alert_comes_due_and_closes_as_days_pass(spark, out):
+    rows = spark.createDataFrame([("a", "1", datetime(2025, month, 1), 1.0) for month in (1, 6)], PURCHASES)
+    finish(customers.start_lapse_alerts(replay(rows, PURCHASES), out))
+
+    def due(month, day):
+        return customers.read_lapse_alerts(spark, out, date(2025, month, day)).select("returned_day").collect()
+
+    assert [due(4, 1), due(4, 2), due(6, 1)] == [[], [(None,)], [(date(2025, 6, 1),)]]
 
 
 def test_clean_ledger(spark, odd_folder, odd_ledger, tmp_path, out):
