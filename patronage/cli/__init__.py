@@ -8,6 +8,7 @@ from pyspark.sql import SparkSession
 
 from patronage.cli import batch, streams
 from patronage.session import job_session
+from patronage.support.scratch import scratch_scope
 
 log = logging.getLogger("patronage")
 
@@ -22,8 +23,10 @@ def main(arguments: Sequence[str] | None = None, spark: SparkSession | None = No
 
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     log.setLevel(logging.INFO)
+    spark = spark or job_session()
     try:
-        options.run(spark or job_session(), options)
+        with scratch_scope(spark):
+            options.run(spark, options)
     except (ValueError, FileNotFoundError) as error:
         log.error("%s", error)
         return 1

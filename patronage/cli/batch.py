@@ -49,8 +49,8 @@ _RULE_INPUT = (
 @COMMANDS.taking(*_RULE_INPUT, ACTIONS, RESULT)
 def rules(spark: SparkSession, options: Namespace) -> None:
     """Rank customers with tile scores, a rule segment and a recommended action."""
-    catalog = read(spark, options.actions)
-    deliver(warehouse.segment_by_rules(_purchases(spark, options), options.as_of, catalog, options.window_days), options)
+    purchases, catalog = _purchases(spark, options), read(spark, options.actions)
+    deliver(warehouse.segment_by_rules(purchases, options.as_of, catalog, options.window_days), options)
 
 
 @COMMANDS.taking(*_RULE_INPUT, RESULT)
@@ -161,7 +161,8 @@ def branch_reports(spark: SparkSession, options: Namespace) -> None:
 )
 def snapshots(spark: SparkSession, options: Namespace) -> None:
     """Backfill month-end segment snapshots."""
-    history.run_snapshot_backfill(read(spark, options.ledger), options.output, options.first, options.last, options.redo)
+    purchases = read(spark, options.ledger)
+    history.run_snapshot_backfill(purchases, options.output, options.first, options.last, options.redo)
     if options.spells:
         history.run_spell_update(spark, options.output, options.spells)
 

@@ -157,7 +157,8 @@ def _iterate(points: DataFrame, centroids: Sequence[Centroid], iterations: int,
         )
         found = clusters.collect()
         means = {row.cluster: tuple(row.mean) for row in found}
-        previous, centroids = centroids, [Centroid(cluster, means.get(cluster, centre)) for cluster, centre in centroids]
+        previous = centroids
+        centroids = [Centroid(cluster, means.get(cluster, centre)) for cluster, centre in previous]
         if sum(row.moved for row in found) <= settled_share * sum(row.size for row in found):
             break
     return list(centroids)

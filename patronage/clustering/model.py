@@ -68,7 +68,9 @@ def cluster_names(centroids: Sequence[Centroid], labels: Sequence[str] = RANKED_
     return {centroid.cluster: label for centroid, label in zip(rank_centroids(centroids), labels)}
 
 
-def label_clusters(clustered: DataFrame, centroids: Sequence[Centroid], labels: Sequence[str] = RANKED_LABELS) -> DataFrame:
+def label_clusters(
+    clustered: DataFrame, centroids: Sequence[Centroid], labels: Sequence[str] = RANKED_LABELS
+) -> DataFrame:
     """Add `segment`, the name of the row's `cluster`."""
     names = F.create_map(*map(F.lit, chain(*cluster_names(centroids, labels).items()))).cast("map<bigint, string>")
     return clustered.withColumn("segment", F.try_element_at(names, F.col("cluster")))

@@ -46,8 +46,8 @@ def compare_cluster_counts(
     feasible = [k for k in cluster_counts if k <= cells.point_count]
     fits = materialize(best_start(fit_starts(cells.summary, feasible, restarts, seed)))
     overall = _cell_silhouettes(fits, cells.point_count, "cluster", by=["k"]).groupBy("k").agg(_mean_silhouette())
-    judged = overall.withColumn("chosen", F.row_number().over(Window.orderBy(F.desc("silhouette"), "k")) == 1)
-    described = fitted_centres(fits).join(judged, "k")
+    compared = overall.withColumn("chosen", F.row_number().over(Window.orderBy(F.desc("silhouette"), "k")) == 1)
+    described = fitted_centres(fits).join(compared, "k")
     return described.select("k", "cluster", *FEATURES, "customers", "squared_error", "silhouette", "chosen")
 
 
@@ -97,11 +97,15 @@ def _cell_silhouettes(cells: DataFrame, cell_count: int, label: str, by: Sequenc
         group = group.sort_values([label, *FEATURES], ignore_index=True)
         rows = np.arange(group["block"][0], len(group), blocks)
         labels, names = pd.factorize(group[label], use_na_sentinel=False)
-        shape = group[list(FEATURES)].to_numpy(), group["weight"].to_numpy(float), group["spread"].to_numpy()
-        return group.loc[rows, kept].assign(silhouette=kernels.silhouettes(*shape, labels, rows) if len(names) > 1 else None)
+        points, weights = group[list(FEATURES)].to_numpy(), group["weight"].to_numpy(float)
+        if len(names) < 2:
+            return group.loc[rows, kept].assign(silhouette=None)
+        widths = kernels.silhouettes(points, weights, group["spread"].to_numpy(), labels, rows)
+        return group.loc[rows, kept].assign(silhouette=widths)
 
     copies = cells.select(*kept, *FEATURES, "spread", F.explode(F.sequence(F.lit(0), F.lit(blocks - 1))).alias("block"))
-    return copies.groupBy(*by, "block").applyInPandas(measure, cells.select(*kept).schema.add("silhouette", DoubleType()))
+    layout = cells.select(*kept).schema.add("silhouette", DoubleType())
+    return copies.groupBy(*by, "block").applyInPandas(measure, layout)
 
 
 def _mean_silhouette() -> Column:

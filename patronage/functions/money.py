@@ -60,7 +60,7 @@ def rounded(value: Column, places: int = 2, half_even: bool = False) -> Column:
 def rounded_ratio(numerator: Column, denominator: Column, places: int, half_even: bool = False) -> Column:
     """A quotient of whole numbers or decimals, rounded once from its exact value; null over zero.
 
-    Decimal division rounds, and could turn a near half into a half. So the quotient is cut off one
+    Decimal division is inexact and could turn a near half into a half. So the quotient is cut off one
     place further, and any remainder is recorded in a last, sticky digit.
     """
     scale = 10 ** (places + 1)

@@ -1,17 +1,20 @@
 """Cleaning hand-typed labels and numbers."""
 
 import math
+import unicodedata
 from functools import cache
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # The characters with Unicode's White_Space property.
-WHITE_SPACE = "".join(
-    map(chr, [*range(0x09, 0x0E), 0x20, 0x85, 0xA0, 0x1680, *range(0x2000, 0x200B), 0x2028, 0x2029, 0x202F, 0x205F, 0x3000])
+WHITE_SPACE = (
+    "\t\n\v\f\r \x85\xa0\u1680\u2000\u2001\u2002\u2003\u2004\u2005\u2006\u2007\u2008\u2009\u200a"
+    "\u2028\u2029\u202f\u205f\u3000"
 )
 
 _NUMBER = r"\A\p{IsWhite_Space}*+[+-]?(?:[0-9]++\.?[0-9]*+|\.[0-9]++)(?:[eE][+-]?[0-9]++)?\z"
+_ACCENTED_LATIN = range(0xC0, 0x180)
 _END_OF_CASED_PLANES = 0x20000
 
 
@@ -38,6 +41,13 @@ def equals_ignoring_case(text: Column, wanted: str) -> Column:
     return F.translate(text, variants, _fold(variants)) == folded
 
 
+def loosely_spelled(text: Column) -> Column:
+    """The text trimmed, in lower case and without the accents of Latin letters."""
+    accented = "".join(map(chr, _ACCENTED_LATIN))
+    plain = "".join(unicodedata.normalize("NFD", letter)[0] for letter in accented)
+    return F.lower(F.translate(F.regexp_replace(strip(text), r"\p{Mn}", ""), accented, plain))
+
+
 def _fold(text: str) -> str:
     """Fold each letter to exactly one letter, so that a sharp s does not become 'ss'."""
     return "".join(

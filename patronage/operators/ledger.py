@@ -1,4 +1,4 @@
-"""Auditing and profiling the purchase ledger before it is scored."""
+"""Auditing, profiling and correcting the purchase ledger before it is scored."""
 
 from datetime import date
 
@@ -6,9 +6,11 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from patronage.functions.dates import loaded_late, month_start, purchased_by
-from patronage.functions.money import is_finite
-from patronage.operators.metrics import without_empty_ids
+from patronage.functions.money import exact_sum, is_finite, rounded
+from patronage.functions.text import loosely_spelled, non_empty
 from patronage.schema import PURCHASES
+from patronage.support.joins import lookup
+from patronage.support.scratch import materialize
 
 CHANGE_KINDS = ("cancel", "replace")
 
@@ -40,6 +42,21 @@ def transaction_quality(ledger: DataFrame, as_of: date) -> DataFrame:
     return months.fillna(0).select(*plain.columns, repeated, "shared_order_rows")
 
 
+def customer_id_variants(purchases: DataFrame) -> DataFrame:
+    """Ids that differ from a busier one only in case, padding or accents, and so split one customer's history.
+
+    `likely_id` is the spelling with the most rows, ties going to the lowest. `transactions` and
+    `monetary` are what the variant would add to it.
+    """
+    ids = purchases.dropna(subset="customer_id").groupBy("customer_id")
+    counted = ids.agg(F.count("*").alias("transactions"), rounded(exact_sum("order_value")).alias("monetary"))
+    spelled = materialize(counted.withColumn("spelling", loosely_spelled(F.col("customer_id"))))
+    busiest = F.min_by("customer_id", F.struct(-F.col("transactions"), "customer_id")).alias("likely_id")
+    shared = spelled.groupBy("spelling").agg(busiest, F.count("*").alias("ids")).where(F.col("ids") > 1)
+    variants = lookup(spelled, shared, ["spelling"]).where(F.col("customer_id") != F.col("likely_id"))
+    return variants.select("customer_id", "likely_id", "transactions", "monetary")
+
+
 def approx_monthly_profile(purchases: DataFrame, trailing_months: int = 12, precision: int = 14) -> DataFrame:
     """Per purchase month: rows, and estimates of its customers, its orders and the trailing period's customers.
 
@@ -48,9 +65,9 @@ def approx_monthly_profile(purchases: DataFrame, trailing_months: int = 12, prec
     """
 
     def sketch(column: str) -> Column:
-        return F.hll_sketch_agg(F.col(column).cast("string"), precision)
+        return F.hll_sketch_agg(non_empty(F.col(column).cast("string")), precision)
 
-    rows = without_empty_ids(purchases.where(F.col("purchase_date").isNotNull()))
+    rows = purchases.where(F.col("purchase_date").isNotNull())
     monthly = rows.groupBy(month_start("purchase_date").alias("month")).agg(
         F.count("*").alias("transactions"),
         sketch("customer_id").alias("buyers"),
@@ -82,7 +99,9 @@ def winning_changes(corrections: DataFrame) -> DataFrame:
 def _shared_order_rows(rows: DataFrame) -> DataFrame:
     """An order has several customers if its lowest and highest differ. The window spans its load months."""
     per_month = rows.where(F.col("order_id").isNotNull()).groupBy("order_id", "load_month")
-    spans = per_month.agg(F.count("*").alias("rows"), F.min("customer_id").alias("low"), F.max("customer_id").alias("high"))
+    spans = per_month.agg(
+        F.count("*").alias("rows"), F.min("customer_id").alias("low"), F.max("customer_id").alias("high")
+    )
     order = Window.partitionBy("order_id")
     shared = spans.withColumn("shared", F.min("low").over(order) != F.max("high").over(order)).where("shared")
     return shared.groupBy("load_month").agg(F.sum("rows").alias("shared_order_rows"))

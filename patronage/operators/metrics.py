@@ -1,24 +1,23 @@
 """From purchase rows to each customer's recency, frequency and spend.
 
 There are two conventions. *Calendar* metrics count midnights, keep purchases without a customer
-as one customer and round half cents away from zero. *Elapsed* metrics count whole 24-hour periods,
-ignore null and empty ids and round half cents to even.
+as one customer and take half cents away from zero. *Elapsed* metrics count whole 24-hour periods,
+ignore null and empty ids and take half cents to the even cent.
 
 Orders are always made distinct per (customer, order) before anything is gathered per customer, so
-an account with a third of the ledger is spread over all tasks.
+an account with a third of the ledger is spread over all tasks. A ledger that is bucketed by
+`customer_id` is not shuffled at all.
 """
 
 from collections.abc import Mapping, Sequence
-from dataclasses import dataclass
-from datetime import date, datetime, timedelta
+from datetime import date, datetime
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from patronage.functions.dates import calendar_days, elapsed_days, purchased_by, purchased_within
-from patronage.functions.money import exact_sum, is_finite, join_amount, rounded, split_amount
+from patronage.functions.dates import calendar_days, elapsed_days
+from patronage.functions.money import exact_sum, rounded
 from patronage.functions.text import non_empty
-from patronage.schema import METRICS
 from patronage.support.scratch import materialize
 
 TOTALS = ("last_purchase", "frequency", "spend")
@@ -38,21 +37,26 @@ def calendar_metrics(purchases: DataFrame, as_of: date | None = None, **extra: C
 
 def elapsed_metrics(purchases: DataFrame, as_of: date | datetime) -> DataFrame:
     """Elapsed metrics per known customer as of a moment."""
-    return as_elapsed_metrics(purchase_totals(without_empty_ids(purchases)), as_of)
+    return as_elapsed_metrics(purchase_totals(without_empty_orders(purchases)), as_of)
 
 
 def both_conventions(purchases: DataFrame, as_of: date) -> tuple[DataFrame, DataFrame]:
     """Calendar metrics and elapsed metrics from a single pass over the purchases."""
-    totals = materialize(purchase_totals(purchases, has_empty_order=F.count_if(F.col("order_id").cast("string") == "") > 0))
-    known = totals.where(non_empty(F.col("customer_id")).isNotNull())
-    known = known.withColumn("frequency", F.col("frequency") - F.col("has_empty_order").cast("long"))
-    return as_calendar_metrics(totals.drop("has_empty_order"), as_of), as_elapsed_metrics(known.drop("has_empty_order"), as_of)
+    has_empty_order = F.count("order_id") > F.count(non_empty(F.col("order_id")))
+    totals = materialize(purchase_totals(purchases, empty_orders=has_empty_order.cast("long")))
+    stricter = totals.withColumn("frequency", F.col("frequency") - F.col("empty_orders"))
+    calendar, elapsed = as_calendar_metrics(totals, as_of), as_elapsed_metrics(stricter, as_of)
+    return calendar.drop("empty_orders"), elapsed.drop("empty_orders")
 
 
-def without_empty_ids(purchases: DataFrame) -> DataFrame:
-    """Turn empty customer and order ids into nulls."""
-    texts = [name for name, kind in purchases.select("customer_id", "order_id").dtypes if kind == "string"]
-    return purchases.withColumns({name: non_empty(F.col(name)) for name in texts})
+def is_known_customer() -> Column:
+    """Whether `customer_id` is neither null nor empty."""
+    return F.col("customer_id").cast("string") != ""
+
+
+def without_empty_orders(purchases: DataFrame) -> DataFrame:
+    """Turn empty order ids into nulls, so that they do not count as an order."""
+    return purchases.withColumn("order_id", non_empty(F.col("order_id")))
 
 
 def dated(metrics: DataFrame) -> DataFrame:
@@ -61,7 +65,7 @@ def dated(metrics: DataFrame) -> DataFrame:
 
 
 def purchase_totals(purchases: DataFrame, **extra: Column) -> DataFrame:
-    """Per customer: the last purchase, the distinct orders and the exact, unrounded spend."""
+    """Per customer: the last purchase, the distinct orders, the exact unrounded spend and any `extra` aggregates."""
     return purchases.groupBy("customer_id").agg(*_totals(F.count_distinct("order_id"), extra))
 
 
@@ -87,98 +91,8 @@ def as_calendar_metrics(totals: DataFrame, as_of: date | Column) -> DataFrame:
 
 def as_elapsed_metrics(totals: DataFrame, as_of: date | datetime) -> DataFrame:
     """Replace the totals of each known customer by elapsed metrics."""
-    known = totals.where(F.col("customer_id").isNotNull())
     monetary = F.coalesce(rounded(F.col("spend"), half_even=True), F.lit(0.0))
-    return _replace_totals(known, elapsed_days(F.col("last_purchase"), as_of), monetary)
-
-
-@dataclass(frozen=True)
-class LedgerView:
-    """One way to look at the ledger: which rows count, as of which day, and how many times each amount counts."""
-
-    includes: Column
-    as_of: date
-    copies: Column | int = 1
-
-    @classmethod
-    def on(cls, day: date) -> "LedgerView":
-        """The purchases made up to the end of `day`, as of that day."""
-        return cls(purchased_by(day), day)
-
-
-def metrics_per_view(purchases: DataFrame, views: Mapping[str, LedgerView]) -> DataFrame:
-    """Calendar metrics under several views of the ledger, side by side, from a single pass.
-
-    Each view gives `<view>_recency`, `<view>_frequency` and `<view>_monetary`, the unrounded
-    `<view>_spend`, and `<view>_present`, which says whether the customer has any row in it.
-    """
-    per_order, per_customer = [], []
-    for name, view in views.items():
-        present, last, cents, rest = (f"{name}_{part}" for part in ("present", "last", "cents", "rest"))
-        amounts = [F.sum(F.when(view.includes, part * view.copies)) for part in split_amount("order_value")]
-        per_order += [
-            F.bool_or(F.coalesce(view.includes, F.lit(False))).alias(present),
-            F.max(F.when(view.includes, F.col("purchase_date"))).alias(last),
-            *[amount.alias(part) for amount, part in zip(amounts, (cents, rest))],
-        ]
-        spend = join_amount(F.sum(cents), F.sum(rest))
-        per_customer += [
-            F.bool_or(present).alias(present),
-            calendar_days(F.max(last), view.as_of).alias(f"{name}_recency"),
-            F.count(F.when(F.col(present), F.col("order_id"))).alias(f"{name}_frequency"),
-            rounded(spend).alias(f"{name}_monetary"),
-            spend.alias(f"{name}_spend"),
-        ]
-    return purchases.groupBy("customer_id", "order_id").agg(*per_order).groupBy("customer_id").agg(*per_customer)
-
-
-def metrics_and_outcomes(purchases: DataFrame, cutoffs: Sequence[date], horizon_days: int) -> list[DataFrame]:
-    """For each cut-off day, its customers' calendar metrics and what they did next, all from a single pass.
-
-    `repurchased` says whether a positive amount followed within the horizon, and `later_amount` is
-    the exact sum of all that followed, refunds included.
-    """
-    views, tables = {}, []
-    for no, day in enumerate(cutoffs):
-        later = purchased_within(day + timedelta(days=1), day + timedelta(days=horizon_days))
-        views[f"known{no}"] = LedgerView.on(day)
-        views[f"later{no}"] = LedgerView(later, day)
-        views[f"bought{no}"] = LedgerView(later & is_finite("order_value") & (F.col("order_value") > 0), day)
-        columns = F.struct(
-            *[F.col(f"known{no}_{metric}").alias(metric) for metric in METRICS],
-            F.col(f"bought{no}_present").alias("repurchased"),
-            F.coalesce(f"later{no}_spend", F.lit(0)).alias("later_amount"),
-        )
-        tables.append(F.when(F.col(f"known{no}_present"), columns).alias(f"cutoff{no}"))
-    relevant = purchases.where(purchased_by(max(cutoffs) + timedelta(days=horizon_days)))
-    customers = materialize(metrics_per_view(relevant, views).select("customer_id", *tables))
-    return [customers.dropna(subset=name).select("customer_id", f"{name}.*") for name in customers.columns[1:]]
-
-
-def metrics_per_day(purchases: DataFrame, days: Sequence[date]) -> DataFrame:
-    """Calendar metrics at the end of each of `days`, one row per `snapshot_date` and customer.
-
-    A purchase is counted once, at the first day that includes it, and carried forward by a running
-    sum over the customer's days. The ledger is not copied per day.
-    """
-    days = sorted(set(days))
-    step = F.coalesce(*[F.when(purchased_by(day), index) for index, day in enumerate(days)])
-    rows = purchases.where(purchased_by(days[-1])).withColumn("step", step)
-    with_order = rows.where(F.col("order_id").isNotNull())
-    new_orders = with_order.groupBy("customer_id", "order_id").agg(F.min("step").alias("step"))
-    changes = additive_totals(rows, new_orders, by=["step"])
-
-    history = Window.partitionBy("customer_id").orderBy("step")
-    standing = changes.select(
-        "customer_id",
-        F.max("last_purchase").over(history).alias("last_purchase"),
-        F.sum("frequency").over(history).alias("frequency"),
-        F.sum("spend").over(history).alias("spend"),
-        F.sequence("step", F.lead("step", 1, len(days)).over(history) - 1).alias("steps"),
-    )
-    daily = standing.withColumn("step", F.explode("steps"))
-    daily = daily.select(F.lit(days)[F.col("step")].alias("snapshot_date"), "customer_id", *TOTALS)
-    return as_calendar_metrics(daily, F.col("snapshot_date"))
+    return _replace_totals(totals.where(is_known_customer()), elapsed_days(F.col("last_purchase"), as_of), monetary)
 
 
 def _totals(orders: Column, extra: Mapping[str, Column]) -> list[Column]:

@@ -4,7 +4,7 @@ Each comparison aggregates the ledger once and keeps both sides in one row per c
 runs never have to be joined.
 """
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Mapping
 from datetime import date, timedelta
 
 import numpy as np
@@ -13,11 +13,11 @@ from pyspark.sql import functions as F
 
 from patronage.functions.dates import moment, purchased_by
 from patronage.functions.money import exact_sum, percent, ratio, rounded
-from patronage.operators.metrics import LedgerView, metrics_and_outcomes, metrics_per_view
 from patronage.operators.ranking import with_position
 from patronage.operators.rules import RULE_LABELS, rule_label, rule_segments
 from patronage.operators.summaries import share_of_total
 from patronage.operators.tiles import ntile_scores, ntile_scores_per_view
+from patronage.operators.views import LedgerView, metrics_and_outcomes, metrics_per_view
 from patronage.schema import PURCHASES
 from patronage.support.scratch import materialize
 from patronage.support.small import collect_small, small_table
@@ -26,10 +26,11 @@ BEST_SEGMENTS = ("Champions", "Loyal")
 QUIET_RECENCY_SCORE = 2
 
 
-def segment_views(metrics: DataFrame, views: Sequence[str]) -> DataFrame:
-    """Add tile scores and `<view>_segment`, null for an absent customer, for views of `metrics_per_view`."""
+def segments_per_view(purchases: DataFrame, views: Mapping[str, LedgerView]) -> DataFrame:
+    """`metrics_per_view` with each view's tile scores and `<view>_segment`, which is null for an absent customer."""
     labels = {f"{view}_segment": F.when(F.col(f"{view}_present"), rule_label(prefix=f"{view}_")) for view in views}
-    return ntile_scores_per_view(metrics.drop(*[f"{view}_spend" for view in views]), views).withColumns(labels)
+    metrics = metrics_per_view(purchases, views).drop(*[f"{view}_spend" for view in views])
+    return ntile_scores_per_view(metrics, list(views)).withColumns(labels)
 
 
 def segment_migration(purchases: DataFrame, earlier: date, later: date) -> DataFrame:
@@ -115,11 +116,11 @@ def _from_and_to(purchases: DataFrame, earlier: date, later: date) -> DataFrame:
     if earlier > later:
         raise ValueError(f"the earlier day {earlier} lies after the later day {later}")
     views = {"from": LedgerView.on(earlier), "to": LedgerView.on(later)}
-    return segment_views(metrics_per_view(purchases.where(purchased_by(later)), views), list(views))
+    return segments_per_view(purchases.where(purchased_by(later)), views)
 
 
 def _differences(purchases: DataFrame, views: Mapping[str, LedgerView]) -> DataFrame:
     """The customers on whom two views disagree. One who is absent from a view has a null segment there."""
-    customers = segment_views(metrics_per_view(purchases, views), list(views))
+    customers = segments_per_view(purchases, views)
     spends, segments = ([F.col(f"{view}_{name}") for view in views] for name in ("monetary", "segment"))
     return customers.where(~(F.equal_null(*spends) & F.equal_null(*segments))).select("customer_id", *spends, *segments)

@@ -3,13 +3,14 @@
 from collections.abc import Sequence
 from dataclasses import dataclass, fields
 from functools import reduce
+from itertools import product
 from operator import and_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from patronage.schema import SCORES
-from patronage.support.small import collect_small
+from patronage.support.small import collect_small, small_table
 
 
 @dataclass(frozen=True)
@@ -64,5 +65,29 @@ def rule_segments(scores: DataFrame, rules: Sequence[Rule] = DEFAULT_RULES) -> D
 
 def explained_rule_segments(scores: DataFrame, rules: Sequence[Rule]) -> DataFrame:
     """Add `segment`, the `rule_id` that decided it and the number of `matching_rules`."""
-    hits = F.array_compact(F.array(*[F.when(rule.matches(), rule.rule_id) for rule in rules]).cast("array<bigint>"))
+    hits = _matching_ids(rules)
     return scores.withColumns({"rule_id": F.get(hits, 0), "segment": rule_label(rules), "matching_rules": F.size(hits)})
+
+
+def rule_coverage(scores: DataFrame, rules: Sequence[Rule], tiles: int = 5) -> DataFrame:
+    """Per rule: the customers it matches, those it decides, and the possible score triples it would decide.
+
+    A rule that decides no triple is dead: it is impossible, or earlier rules take all that it matches.
+    """
+    spark = scores.sparkSession
+    triples = [(*triple, 0, 1) for triple in product(range(1, tiles + 1), repeat=len(SCORES))]
+    possible = small_table(spark, triples, "r_score int, f_score int, m_score int, customers bigint, triples int")
+    present = scores.groupBy(*SCORES).agg(F.count("*").alias("customers"), F.lit(0).alias("triples"))
+    hits = present.unionByName(possible).select("*", F.posexplode(_matching_ids(rules)).alias("turn", "rule_id"))
+    decides = F.col("turn") == 0
+    counts = hits.groupBy("rule_id").agg(
+        F.sum("customers").alias("matched_customers"),
+        F.sum(F.when(decides, F.col("customers"))).alias("decided_customers"),
+        F.sum(F.when(decides, F.col("triples"))).alias("decided_triples"),
+    )
+    listed = small_table(spark, [(rule.rule_id, rule.segment) for rule in rules], "rule_id bigint, segment string")
+    return listed.join(counts, "rule_id", "left").fillna(0)
+
+
+def _matching_ids(rules: Sequence[Rule]) -> Column:
+    return F.array_compact(F.array(*[F.when(rule.matches(), rule.rule_id) for rule in rules]).cast("array<bigint>"))

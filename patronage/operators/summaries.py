@@ -42,7 +42,7 @@ def order_segments(summary: DataFrame, by: str) -> DataFrame:
 
 
 def segment_distribution(segments: DataFrame) -> DataFrame:
-    """Size, means and revenue share per segment, richest first. Halves round away from zero."""
+    """Size, means and revenue share per segment, richest first. Halves go away from zero."""
     summary = _sums(segments).select(
         "segment",
         "customers",

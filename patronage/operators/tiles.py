@@ -29,12 +29,12 @@ class _Ranking(NamedTuple):
 
     def tile(self, tiles: int) -> Column:
         """The highest tile whose first customer does not rank above this one."""
-        reached = [
-            f"WHEN {self.value} > {value} OR {self.value} = {value} AND ({key} IS NULL OR customer_id >= {key}) THEN {tile}"
-            for tile in range(tiles, 1, -1)
-            for value, key in [self.start(tile)]
-        ]
-        return F.expr(f"CASE {' '.join(reached)} ELSE 1 END")
+        cases = []
+        for tile in range(tiles, 1, -1):
+            value, customer = self.start(tile)
+            wins_tie = f"{customer} IS NULL OR customer_id >= {customer}"
+            cases.append(f"WHEN {self.value} > {value} OR {self.value} = {value} AND ({wins_tie}) THEN {tile}")
+        return F.expr(f"CASE {' '.join(cases)} ELSE 1 END")
 
 
 def ntile_scores(metrics: DataFrame, tiles: int = 5, by: Sequence[str] = ()) -> DataFrame:
@@ -81,12 +81,13 @@ def _with_tiles(customers: DataFrame, rankings: Sequence[_Ranking], tiles: int,
 def _tile_starts(customers: DataFrame, rankings: Sequence[_Ranking], tiles: int, by: Sequence[str]) -> DataFrame:
     """One row per group with the `start` columns of every ranking's second and later tiles; null for an empty tile."""
     entries = ", ".join(f"{no}, {ranking.value}, {ranking.member}" for no, ranking in enumerate(rankings))
-    rows = customers.select(*by, "customer_id", F.expr(f"stack({len(rankings)}, {entries}) AS (ranking, value, member)"))
+    stacked = F.expr(f"stack({len(rankings)}, {entries}) AS (ranking, value, member)")
+    rows = customers.select(*by, "customer_id", stacked).where("member")
     positions = F.expr(f"""
         transform(sequence(2, {tiles}), tile -> named_struct(
             'position', (tile - 1) * (rank_total div {tiles}) + least(tile - 1, rank_total % {tiles}),
             'tile', tile))""")
-    found = values_at(rows.where("member"), positions, by=[*by, "ranking"], tiebreak="customer_id")
+    found = values_at(rows, positions, by=[*by, "ranking"], tiebreak="customer_id")
     picks = [
         F.expr(f"max({column}) FILTER (WHERE ranking = {no} AND tile = {tile}) AS {name}")
         for no, ranking in enumerate(rankings)

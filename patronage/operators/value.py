@@ -11,9 +11,10 @@ from patronage.support.scratch import materialize
 
 def revenue_concentration(metrics: DataFrame) -> DataFrame:
     """For the top 1% to 100% of customers by spend: their number, revenue, lowest spend and revenue share."""
-    last_of_each_percent = F.expr(
-        "transform(sequence(1, 100), top -> named_struct('position', (rank_total * top - 1) div 100, 'top_percent', top))"
-    )
+    last_of_each_percent = F.expr("""
+        transform(sequence(1, 100), top -> named_struct(
+            'position', (rank_total * top - 1) div 100,
+            'top_percent', top))""")
     spends = materialize(metrics.select("monetary")).withColumn("value", -F.col("monetary"))
     found = values_at(spends, last_of_each_percent, amounts={"spend": exact("monetary")})
     customers = F.col("position") + 1

@@ -10,6 +10,7 @@ from patronage.sources.csv_files import csv_reader, write_csv
 from patronage.support.small import log_table
 
 LANGUAGES = ("en", "es")
+_LAYOUT = "customer_id string, action string, segment string, language string"
 
 log = logging.getLogger(__name__)
 
@@ -31,5 +32,5 @@ def run_campaign_export(segments: DataFrame, output: str, catalog: DataFrame | N
 
 def read_campaign_lists(spark: SparkSession, path: str) -> DataFrame:
     """All lists of an export as one table."""
-    lists = csv_reader(spark, multiline=True).csv(path, "customer_id string, action string, segment string, language string")
+    lists = csv_reader(spark, multiline=True).csv(path, _LAYOUT)
     return lists.select("customer_id", "language", "segment", "action")

@@ -32,28 +32,27 @@ def run_chain(
     the same input files and settings. `run_scoring`, `run_clustering` and `run_report` start a stage alone.
     """
     scores, segments = f"{folder}/scores", f"{folder}/segments"
-    _stage(spark, source, scores, as_of, lambda: run_scoring(spark, source, scores, as_of))
-    texts = _digest(catalog) if catalog else None
-    _stage(spark, scores, segments, (settings, texts), lambda: run_clustering(spark, scores, segments, settings, catalog))
-
+    _stage(spark, run_scoring, source, scores, as_of)
+    _stage(spark, run_clustering, scores, segments, settings, catalog)
     report = run_report(spark, segments, catalog=catalog).report
+
     triples = read_csv(spark, segments, SEGMENT_FILE).select("segment", F.concat_ws("", *SCORES).alias("triple"))
-    listed = triples.distinct().groupBy("segment").agg(F.array_join(F.sort_array(F.collect_list("triple")), ",").alias("triples"))
-    return report.join(listed, "segment").orderBy("sort_position")
+    listed = F.array_join(F.sort_array(F.collect_list("triple")), ",").alias("triples")
+    return report.join(triples.distinct().groupBy("segment").agg(listed), "segment").orderBy("sort_position")
 
 
-def _stage(spark: SparkSession, source: str, output: str, settings: object, run: Callable[[], object]) -> None:
+def _stage(spark: SparkSession, run: Callable[..., object], source: str, output: str, *settings: object) -> None:
     """Run a stage unless its output holds the marker for this input and these settings.
 
     The marker is written last and lies inside the output, so replacing the output removes it first.
     """
     files = spark.read.format("binaryFile").load(source).select("path", "length", "modificationTime")
-    recipe = hashlib.sha256(repr((_digest(files), settings)).encode()).hexdigest()
-    marker = f"{output}/_FINISHED-{recipe}"
+    recipe = [_digest(part) if isinstance(part, DataFrame) else part for part in (files, *settings)]
+    marker = f"{output}/_FINISHED-{hashlib.sha256(repr(recipe).encode()).hexdigest()}"
     if filesystem.exists(spark, marker):
         log.info("Keeping the finished stage %s", output)
         return
-    run()
+    run(spark, source, output, *settings)
     filesystem.create_marker(spark, marker)
 
 

@@ -9,8 +9,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from patronage.functions.dates import month_ends
-from patronage.operators.metrics import metrics_per_day
 from patronage.operators.spells import SPELL_KEY, spell_changes, spells_from_snapshots
+from patronage.operators.views import metrics_per_day
 from patronage.plans.warehouse import segment_metrics
 from patronage.sources.stored import KeyedTable
 from patronage.support import filesystem
@@ -75,7 +75,7 @@ def run_spell_update(spark: SparkSession, snapshots: str, output: str) -> DataFr
 def _replace_months(snapshots: DataFrame, path: str, days: Sequence[date]) -> None:
     """Replacing a month's folder takes its marker along. A month without customers is replaced by an empty one."""
     spark = snapshots.sparkSession
-    snapshots.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("snapshot_date").parquet(path)
+    snapshots.write.option("partitionOverwriteMode", "dynamic").parquet(path, "overwrite", partitionBy="snapshot_date")
     untouched = finished_snapshots(spark, path)
     for day in days:
         if day in untouched or not filesystem.exists(spark, _folder(path, day)):

@@ -29,7 +29,9 @@ class ReportRun:
         return revenue_summary(self.sums)
 
 
-def run_report(spark: SparkSession, path: str, segment: str | None = None, catalog: DataFrame | None = None) -> ReportRun:
+def run_report(
+    spark: SparkSession, path: str, segment: str | None = None, catalog: DataFrame | None = None
+) -> ReportRun:
     """Validate the segment file at `path` and report on it, or on the labels that equal `segment` in any case.
 
     A refused file raises `RefusedFile`. A filter that matches nothing gives an empty report.

@@ -7,7 +7,14 @@ from datetime import date, datetime
 from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
-from patronage.operators.metrics import as_elapsed_metrics, dated, elapsed_metrics, purchase_totals, without_empty_ids
+from patronage.operators.metrics import (
+    as_elapsed_metrics,
+    dated,
+    elapsed_metrics,
+    is_known_customer,
+    purchase_totals,
+    without_empty_orders,
+)
 from patronage.operators.quantiles import quantile_scores
 from patronage.operators.scores import rf_code, score_summary, top_customers, total_score
 from patronage.sources.csv_files import read_transactions, write_csv, write_scores
@@ -51,12 +58,12 @@ def run_scoring(spark: SparkSession, source: str, output: str, as_of: date | dat
     set_aside_path = f"{output.rstrip('/')}_set_aside"
     for path in (output, set_aside_path):
         require_apart(spark, source, path)
-    purchases = without_empty_ids(read_transactions(spark, source))
+    purchases = without_empty_orders(read_transactions(spark, source))
     totals = materialize(purchase_totals(purchases, transactions=F.count("*")))
     transactions, customers, undated = totals.agg(
         F.coalesce(F.sum("transactions"), F.lit(0)),
-        F.count("customer_id"),
-        F.count(F.when(F.col("last_purchase").isNull(), F.col("customer_id"))),
+        F.count_if(is_known_customer()),
+        F.count_if(is_known_customer() & F.col("last_purchase").isNull()),
     ).first()
     log.info("Read %d rows of %d customers from %s", transactions, customers, source)
 

@@ -119,7 +119,9 @@ def run_score_upsert(stored: DataFrame, fresh: DataFrame, output: str) -> ScoreM
         return scores.select("customer_id", F.struct(*SCORE_TABLE.names[1:]).alias(name))
 
     old, new = F.col("old"), F.col("new")
-    outcome = F.when(old.isNull(), "inserted").when(new.isNull(), "kept").when(old == new, "unchanged").otherwise("updated")
+    outcome = (
+        F.when(old.isNull(), "inserted").when(new.isNull(), "kept").when(old == new, "unchanged").otherwise("updated")
+    )
     both = packed(table.read(), "old").join(packed(fresh, "new"), "customer_id", "full")
     merged = both.select("customer_id", F.coalesce(new, old).alias("values"), outcome.alias("outcome"))
     merged = materialize(merged.select("customer_id", "values.*", "outcome"))

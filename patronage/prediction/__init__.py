@@ -1 +1 @@
-"""Models that learn from recency, frequency and spend, each judged on rows it has not seen."""
+"""Models that learn from recency, frequency and spend, each tested on rows it has not seen."""

@@ -18,12 +18,13 @@ from pyspark.sql import functions as F
 
 from patronage.clustering.features import log_scale
 from patronage.functions.money import exact_sum, ratio, rounded
-from patronage.operators.metrics import metrics_and_outcomes
+from patronage.operators.views import metrics_and_outcomes
 from patronage.schema import METRICS
 
 # Recencies in days at which buying habits tend to change: a month, a quarter, half a year and a year.
 RECENCY_STEPS = (30, 90, 180, 365)
-_RIDGE = 1e-4
+# The ridge penalty weighs as much as this many customers: it steadies a small base and leaves a large one alone.
+_PRIOR_CUSTOMERS = 2
 _LEAST_SIZE = 0.25
 
 
@@ -46,7 +47,7 @@ def predict_repurchase(periods: Periods) -> DataFrame:
     """The test period with each customer's `probability` of buying again, by logistic regression."""
     examples = periods.learning.withColumns({"label": F.col("repurchased").cast("double"), "size": F.lit(1.0)})
     features = [*map(log_scale, METRICS), *_recency_steps()]
-    log_odds, mean = _fit(LogisticRegression(regParam=_RIDGE, tol=1e-4), examples, features)
+    log_odds, mean = _fit(LogisticRegression(tol=1e-4), examples, features)
     probability = F.lit(mean) if log_odds is None else 1 / (1 + F.exp(-log_odds))
     return periods.testing.select("customer_id", *METRICS, "repurchased", probability.alias("probability"))
 
@@ -61,7 +62,7 @@ def predict_spend(periods: Periods) -> DataFrame:
     examples = _with_size(periods.learning).withColumn("label", F.col("later_spend") / F.col("size"))
     smallness = 1 / F.col("size")
     features = [smallness, *_recency_steps(), *[step * smallness for step in _recency_steps()]]
-    rate, mean = _fit(LinearRegression(solver="normal", regParam=_RIDGE, weightCol="size"), examples, features)
+    rate, mean = _fit(LinearRegression(solver="normal", weightCol="size"), examples, features)
     spend = F.col("size") * F.greatest(F.lit(mean) if rate is None else rate, F.lit(0.0))
     return _with_size(periods.testing).select("customer_id", *METRICS, "later_spend", spend.alias("predicted_spend"))
 
@@ -83,11 +84,13 @@ def _fit(estimator: Estimator, examples: DataFrame, candidates: Sequence[Column]
     an unusual customer cannot get an absurd prediction.
     """
     spans = [F.array(F.min(value), F.max(value)) for value in (F.col("label"), *candidates)]
-    mean, (least, most), *ranges = examples.agg(ratio(F.expr("sum(label * size)"), F.sum("size")), *spans).first()
+    mean_label = ratio(F.sum(F.col("label") * F.col("size")), F.sum("size"))
+    count, mean, (least, most), *ranges = examples.agg(F.count("*"), mean_label, *spans).first()
     varying = [(value, low, high) for value, (low, high) in zip(candidates, ranges) if low != high]
     if least == most or not varying:
         return None, mean or 0.0
     features = [F.least(F.greatest(value, F.lit(low)), F.lit(high)) for value, low, high in varying]
-    model = estimator.fit(examples.select("label", "size", array_to_vector(F.array(*features)).alias("features")))
+    vectors = examples.select("label", "size", array_to_vector(F.array(*features)).alias("features"))
+    model = estimator.fit(vectors, {estimator.regParam: _PRIOR_CUSTOMERS / count})
     terms = [value * float(weight) for value, weight in zip(features, model.coefficients)]
     return sum(terms, F.lit(model.intercept)), mean

@@ -11,7 +11,9 @@ from patronage.support.scratch import materialize
 
 def probability_quality(predictions: DataFrame, outcome: str, probability: str) -> DataFrame:
     """One row: `customers`, `mean_squared_error` and `area_under_roc`, the last null without both outcomes."""
-    levels = predictions.groupBy(probability).agg(F.count_if(outcome).alias("yes"), F.count_if(~F.col(outcome)).alias("no"))
+    levels = predictions.groupBy(probability).agg(
+        F.count_if(outcome).alias("yes"), F.count_if(~F.col(outcome)).alias("no")
+    )
     ranked = running_totals(levels, [probability], {"no_so_far": F.col("no")})
     yes, no, chance = F.col("yes").cast("double"), F.col("no").cast("double"), F.col(probability)
     return ranked.agg(
@@ -32,7 +34,7 @@ def amount_quality(predictions: DataFrame, actual: str, predicted: str) -> DataF
     running = running_totals(counts, ["value"], {"so_far": F.col("count")}, by=["side"])
     ranks = materialize(running.select("side", "value", (F.col("so_far") - (F.col("count") - 1) / 2).alias("rank")))
     for side in pairs.columns:
-        of_side = ranks.where(F.col("side") == side).select(F.col("value").alias(side), F.col("rank").alias(f"{side}_rank"))
+        of_side = ranks.where(F.col("side") == side).drop("side").toDF(side, f"{side}_rank")
         pairs = lookup(pairs, of_side, [side])
     spreads = F.stddev_pop("actual_rank") * F.stddev_pop("predicted_rank")
     return pairs.agg(

@@ -1,4 +1,4 @@
-"""K-means segments: fitting them, applying a saved model and judging the result."""
+"""K-means segments: fitting them, applying a saved model and measuring the result."""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -38,7 +38,8 @@ def fit_kmeans(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def assign_saved_centroids(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Each customer's nearest saved centre, with its name by rank and its actions in two languages."""
-    assigned = _by_saved_model(spark, sf_dir).select("customer_id", F.col("cluster").alias("cluster_id"), "distance", "segment")
+    segments = _by_saved_model(spark, sf_dir)
+    assigned = segments.select("customer_id", F.col("cluster").alias("cluster_id"), "distance", "segment")
     return localized_actions(assigned, retailer.action_catalog(spark, sf_dir))
 
 

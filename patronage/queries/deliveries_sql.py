@@ -19,7 +19,8 @@ def _records(files: str, padding: str) -> str:
     WHERE line <> '' WINDOW file AS (PARTITION BY file_id ORDER BY line_no))"""
 
 
-_SHOP_RECORDS = _records(r"(SELECT file_id, regexp_replace(csv_text, '^\x{FEFF}', '') AS csv_text FROM transaction_files)", "")
+_SHOP_FILES = r"(SELECT file_id, regexp_replace(csv_text, '^\x{FEFF}', '') AS csv_text FROM transaction_files)"
+_SHOP_RECORDS = _records(_SHOP_FILES, padding="")
 _SHOP_FIELDS = ", ".join(f"nullif(fields[list_position(header, '{name}')], '') AS {name}" for name in PURCHASES.names)
 _BRANCH_RECORDS = f"""(
     SELECT * REPLACE ([lower({trimmed("title")}) FOR title IN header] AS header)

@@ -1,8 +1,8 @@
-"""Rule segments over time."""
+"""Customers and their rule segments over time."""
 
 from pyspark.sql import DataFrame, SparkSession
 
-from patronage.operators import movement
+from patronage.operators import movement, retention
 from patronage.plans.history import read_snapshots, run_snapshot_backfill, run_spell_update
 from patronage.queries import retailer
 from patronage.queries.retailer import AS_OF, QUARTER_AGO, SNAPSHOT_MONTHS, YEAR_AGO
@@ -39,6 +39,16 @@ def segment_backtest(spark: SparkSession, sf_dir: str) -> DataFrame:
     return movement.segment_backtest(retailer.ledger(spark, sf_dir), QUARTER_AGO)
 
 
+def cohort_retention(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """How many of the customers won in each month were still buying one, two and more months later."""
+    return retention.cohort_retention(retailer.ledger(spark, sf_dir), AS_OF)
+
+
+def return_curve(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The chance that a buyer is back within a week, a month and so on, to choose when a customer counts as lapsed."""
+    return retention.return_curve(retailer.ledger(spark, sf_dir), AS_OF)
+
+
 def _backfill(spark: SparkSession, sf_dir: str) -> str:
     output = scratch_path(spark, "snapshots")
     run_snapshot_backfill(retailer.ledger(spark, sf_dir), output, *SNAPSHOT_MONTHS)

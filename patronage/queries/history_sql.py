@@ -1,8 +1,9 @@
 """The results of `patronage.queries.history` in DuckDB SQL."""
 
 from patronage.functions.dates import month_ends
+from patronage.operators.retention import WAITING_DAYS
 from patronage.queries.retailer import AS_OF, QUARTER_AGO, SNAPSHOT_MONTHS, YEAR_AGO
-from patronage.queries.shared_sql import AMOUNT, CENTS, RANKED_LABELS, segments_on
+from patronage.queries.shared_sql import AMOUNT, CENTS, RANKED_LABELS, purchases_by, segments_on
 
 MONTHLY_SEGMENT_SNAPSHOTS = "\nUNION ALL ".join(
     f"SELECT DATE '{day}' AS snapshot_date, * EXCLUDE (rfm_score) FROM {segments_on(day)}"
@@ -61,3 +62,26 @@ counts AS (
 SELECT segment, customers, repurchasers, 100 * repurchasers / customers AS pct_repurchasers, later_revenue,
        repurchasers / customers / nullif(sum(repurchasers) OVER () / sum(customers) OVER (), 0) AS lift
 FROM counts"""
+
+COHORT_RETENTION = f"""
+WITH dated AS (
+    SELECT *, date_trunc('month', min(purchase_date) OVER (PARTITION BY customer_id))::DATE AS cohort_month
+    FROM {purchases_by(AS_OF)} WHERE customer_id <> '')
+SELECT cohort_month, date_diff('month', cohort_month, purchase_date)::INT AS months_later,
+       count(DISTINCT customer_id) AS customers, round(coalesce(sum({AMOUNT}), 0), 2)::DOUBLE AS revenue,
+       100 * customers / won AS pct_of_cohort
+FROM dated
+JOIN (SELECT cohort_month, count(DISTINCT customer_id) AS won FROM dated GROUP BY cohort_month) USING (cohort_month)
+GROUP BY cohort_month, months_later, won"""
+
+RETURN_CURVE = f"""
+WITH pauses AS (
+    SELECT lead(day) OVER (PARTITION BY customer_id ORDER BY day) AS next_day,
+           coalesce(next_day, DATE '{AS_OF}') - day AS span
+    FROM (SELECT DISTINCT customer_id, purchase_date::DATE AS day FROM {purchases_by(AS_OF)} WHERE customer_id <> '')),
+spans AS (SELECT span, count(*) AS pauses, count(next_day) AS ended FROM pauses GROUP BY span),
+hazards AS (SELECT *, ended / (SELECT sum(pauses) FROM spans WHERE span >= own.span) AS hazard FROM spans own)
+SELECT days, coalesce(sum(ended) FILTER (span <= days), 0)::BIGINT AS returns,
+       coalesce(sum(pauses) FILTER (span > days), 0)::BIGINT AS longer_pauses,
+       100 - 100 * coalesce(product(1 - hazard) FILTER (span <= days), 1) AS pct_returned
+FROM (SELECT *, unnest({list(WAITING_DAYS)}) AS days FROM hazards) GROUP BY days"""

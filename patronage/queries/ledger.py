@@ -25,6 +25,11 @@ def transaction_quality(spark: SparkSession, sf_dir: str) -> DataFrame:
     return ledger.transaction_quality(retailer.ledger(spark, sf_dir), AS_OF)
 
 
+def customer_id_variants(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Customer ids that look like a mistyped form of another, with the rows and spend they hold."""
+    return ledger.customer_id_variants(retailer.ledger(spark, sf_dir))
+
+
 def approx_monthly_profile(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Estimated customers and orders per month, and the active base of the trailing year."""
     return ledger.approx_monthly_profile(retailer.ledger(spark, sf_dir))

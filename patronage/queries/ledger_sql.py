@@ -1,7 +1,9 @@
 """The results of `patronage.queries.ledger` in DuckDB SQL, except for the estimates."""
 
+from patronage.queries.reports_sql import trimmed
 from patronage.queries.retailer import AS_OF, YEAR_END
 from patronage.queries.shared_sql import (
+    AMOUNT,
     CALENDAR_METRICS,
     QUANTILE_SCORES,
     RULE_SEGMENTS,
@@ -44,6 +46,14 @@ FROM (
     FROM customer_transactions)
 GROUP BY load_month"""
 
+CUSTOMER_ID_VARIANTS = f"""
+SELECT customer_id,
+       first(customer_id) OVER (
+           PARTITION BY lower(strip_accents({trimmed("customer_id")}))
+           ORDER BY count(*) DESC, customer_id) AS likely_id,
+       count(*) AS transactions, round(coalesce(sum({AMOUNT}), 0), 2)::DOUBLE AS monetary
+FROM customer_transactions GROUP BY customer_id QUALIFY customer_id <> likely_id"""
+
 REPEATED_ROW_IMPACT = _differences(
     "raw", RULE_SEGMENTS, "clean", rule_segments(calendar_metrics(DISTINCT_PURCHASES, AS_OF))
 )

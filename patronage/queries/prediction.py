@@ -16,7 +16,8 @@ log = logging.getLogger(__name__)
 def repurchase_model(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Each customer's chance, as seen 90 days ago, of buying again by today, beside what happened."""
     predictions = predict_repurchase(split_periods(retailer.ledger(spark, sf_dir), retailer.QUARTER_AGO))
-    log_table(log, "Repurchase model on the test period", probability_quality(predictions, "repurchased", "probability"))
+    quality = probability_quality(predictions, "repurchased", "probability")
+    log_table(log, "Repurchase model on the test period", quality)
     return predictions
 
 

@@ -97,7 +97,8 @@ def localized_actions(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def share_of_total(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The revenue of each rule segment of the stored scores, and its share."""
-    revenue = rule_segments(spark, sf_dir).groupBy("segment").agg(exact_sum("monetary").cast("double").alias("total_revenue"))
+    segments = rule_segments(spark, sf_dir).groupBy("segment")
+    revenue = segments.agg(exact_sum("monetary").cast("double").alias("total_revenue"))
     return summaries.share_of_total(revenue, "total_revenue", "pct_revenue")
 
 

@@ -4,8 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from patronage.functions.dates import elapsed_days
-from patronage.operators import metrics, scores, summaries, value
-from patronage.operators.rules import explained_rule_segments, rules_from_table
+from patronage.operators import metrics, rules, scores, summaries, value
 from patronage.plans.campaigns import read_campaign_lists, run_campaign_export
 from patronage.plans.warehouse import run_rule_segments, run_segment_distribution, segment_metrics, segment_purchases
 from patronage.queries import retailer
@@ -33,7 +32,8 @@ def segment_distribution(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def orders_segment_distribution(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The segment distribution of the order book, which has its own column names and integer keys."""
-    return run_segment_distribution(spark, register_table(spark, sf_dir, "orders"), retailer.ORDER_COLUMNS, ORDERS_AS_OF)
+    table = register_table(spark, sf_dir, "orders")
+    return run_segment_distribution(spark, table, retailer.ORDER_COLUMNS, ORDERS_AS_OF)
 
 
 def trailing_year_segments(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -45,7 +45,8 @@ def event_purchase_segments(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Rule segments of the event log's buyers, with recency both in calendar days and in elapsed days."""
     events = load_table(spark, sf_dir, "events").where(F.col("event_type") == "purchase")
     elapsed = elapsed_days(F.max("purchase_date"), EVENTS_AS_OF)
-    buyers = metrics.calendar_metrics(as_purchases(events, retailer.EVENT_COLUMNS), EVENTS_AS_OF, elapsed_recency=elapsed)
+    purchases = as_purchases(events, retailer.EVENT_COLUMNS)
+    buyers = metrics.calendar_metrics(purchases, EVENTS_AS_OF, elapsed_recency=elapsed)
     columns = ["customer_id", "recency", "elapsed_recency", "frequency", "monetary", *SCORES, "segment"]
     return segment_metrics(buyers).select(*columns)
 
@@ -55,15 +56,22 @@ def segments_within_nation(spark: SparkSession, sf_dir: str) -> DataFrame:
     nations = load_table(spark, sf_dir, "nation")
     homes = load_table(spark, sf_dir, "customer").join(nations, F.col("c_nationkey") == F.col("n_nationkey"), "left")
     homes = homes.select(F.col("c_custkey").alias("customer_id"), F.col("n_name").alias("nation"))
-    buyers = metrics.calendar_metrics(retailer.order_purchases(spark, sf_dir).dropna(subset="customer_id"), ORDERS_AS_OF)
+    orders = retailer.order_purchases(spark, sf_dir).dropna(subset="customer_id")
+    buyers = metrics.calendar_metrics(orders, ORDERS_AS_OF)
     segments = segment_metrics(buyers.join(homes, "customer_id", "left"), by=["nation"])
     return segments.select("customer_id", "nation", *METRICS, *SCORES, "segment")
 
 
 def custom_rule_segments(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Segments by the marketing team's rule table, with the deciding rule and the number of matching ones."""
-    rules = rules_from_table(load_table(spark, sf_dir, "segment_rules"))
-    return explained_rule_segments(retailer.stored_scores(spark, sf_dir).select("customer_id", *SCORES), rules)
+    customers = retailer.stored_scores(spark, sf_dir).select("customer_id", *SCORES)
+    return rules.explained_rule_segments(customers, rules.rules_from_table(load_table(spark, sf_dir, "segment_rules")))
+
+
+def rule_coverage(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """How many customers each of the marketing team's rules matches and decides, and which rules are dead."""
+    table = load_table(spark, sf_dir, "segment_rules")
+    return rules.rule_coverage(retailer.stored_scores(spark, sf_dir), rules.rules_from_table(table))
 
 
 def rf_grid(spark: SparkSession, sf_dir: str) -> DataFrame:

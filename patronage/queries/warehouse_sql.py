@@ -27,6 +27,9 @@ _METRICS_WITH_NATION = f"""(
     SELECT customer_id, n_name AS nation, recency, frequency, monetary
     FROM {_ORDER_METRICS} LEFT JOIN customer ON c_custkey = customer_id LEFT JOIN nation ON n_nationkey = c_nationkey
     WHERE customer_id IS NOT NULL)"""
+_WITHIN_LIMITS = """r_score BETWEEN coalesce(r_min, r_score) AND coalesce(r_max, r_score)
+    AND f_score BETWEEN coalesce(f_min, f_score) AND coalesce(f_max, f_score)
+    AND m_score BETWEEN coalesce(m_min, m_score) AND coalesce(m_max, m_score)"""
 
 CALENDAR_METRICS = f"SELECT * FROM {shared.CALENDAR_METRICS}"
 
@@ -50,16 +53,22 @@ JOIN (SELECT customer_id, max(purchase_date) AS latest FROM {_PURCHASE_EVENTS} G
 
 SEGMENTS_WITHIN_NATION = f"SELECT * EXCLUDE (rfm_score) FROM {rule_segments(_METRICS_WITH_NATION, within='nation')}"
 
-CUSTOM_RULE_SEGMENTS = """
+CUSTOM_RULE_SEGMENTS = f"""
 SELECT customer_id, r_score, f_score, m_score, min(rule_id) AS rule_id,
        coalesce(arg_min(segment, rule_id), 'Potential') AS segment, count(rule_id)::INT AS matching_rules
-FROM stored_scores
-LEFT JOIN segment_rules
-  ON r_score BETWEEN coalesce(r_min, r_score) AND coalesce(r_max, r_score)
- AND f_score BETWEEN coalesce(f_min, f_score) AND coalesce(f_max, f_score)
- AND m_score BETWEEN coalesce(m_min, m_score) AND coalesce(m_max, m_score)
+FROM stored_scores LEFT JOIN segment_rules ON {_WITHIN_LIMITS}
 GROUP BY customer_id, r_score, f_score, m_score"""
 
+RULE_COVERAGE = f"""
+WITH deciders AS (
+    SELECT min(rule_id) AS rule_id
+    FROM (FROM range(1, 6) r(r_score), range(1, 6) f(f_score), range(1, 6) m(m_score))
+    JOIN segment_rules ON {_WITHIN_LIMITS} GROUP BY r_score, f_score, m_score)
+SELECT rule_id, segment, (SELECT count(*) FROM stored_scores WHERE {_WITHIN_LIMITS}) AS matched_customers,
+       (SELECT count(*) FROM ({CUSTOM_RULE_SEGMENTS}) WHERE rule_id = rules.rule_id) AS decided_customers,
+       (SELECT count(*) FROM deciders WHERE rule_id = rules.rule_id) AS decided_triples
+FROM segment_rules rules"""
+
 RF_GRID = f"""
 SELECT (10 * r_score + f_score)::VARCHAR AS rf_score, r_score, f_score, count(segment) AS customers,
        coalesce(sum({CENTS}), 0)::DOUBLE AS total_revenue, avg({CENTS}) AS avg_monetary

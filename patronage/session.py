@@ -4,8 +4,10 @@ from collections.abc import Mapping
 
 from pyspark.sql import SparkSession
 
-# Jobs build many columns and run many small plans: skip recording call sites, and keep compiled code.
+# Jobs checkpoint, build many columns and run many small plans: let Spark clean up, skip recording
+# call sites, and keep compiled code.
 _JOB_SETTINGS = {
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.sql.codegen.cache.maxEntries": "2000",
     "spark.ui.enabled": "false",

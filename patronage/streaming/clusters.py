@@ -14,7 +14,9 @@ _ASSIGNMENT_LAYOUT = "customer_id string, cluster bigint, distance double, segme
 _CENTRE_LAYOUT = "cluster bigint, segment string, r_z double, f_z double, m_z double, weight double, customers bigint"
 
 
-def start_cluster_assignment(scores: DataFrame, output: str, model: ClusterModel, every: str | None = None) -> StreamingQuery:
+def start_cluster_assignment(
+    scores: DataFrame, output: str, model: ClusterModel, every: str | None = None
+) -> StreamingQuery:
     """Append each arriving customer's cluster, distance and segment under a fixed model. There is no state."""
     return start_appends(model.segment(scores).select("customer_id", "cluster", "distance", "segment"), output, every)
 

@@ -13,7 +13,8 @@ from patronage.operators.metrics import (
     as_elapsed_metrics,
     dated,
     distinct_orders,
-    without_empty_ids,
+    is_known_customer,
+    without_empty_orders,
 )
 from patronage.operators.quantiles import ScoreEdges
 from patronage.operators.rules import RULE_LABELS, rule_segments
@@ -45,7 +46,7 @@ def start_customer_segments(
 ) -> StreamingQuery:
     """Keep each known, dated customer's scores against fixed edges, rule segment and action current."""
     catalog = (catalog or default_catalog(purchases.sparkSession)).where(F.col("segment").isin(*RULE_LABELS))
-    known = without_empty_ids(purchases).where(F.col("customer_id").isNotNull())
+    known = without_empty_orders(purchases).where(is_known_customer())
     scores = edges.score(dated(as_elapsed_metrics(running_customer_totals(known), as_of)))
     return start_upserts(rule_actions(rule_segments(scores), catalog), output, ["customer_id"], every)
 
@@ -60,7 +61,7 @@ def start_lapse_alerts(
     and withdraws them alike. The alert after the last purchase is stored ahead of its day, so it
     comes due without a timer or any further row.
     """
-    counted = without_empty_ids(purchases).dropna(subset=["customer_id", "purchase_date"])
+    counted = purchases.where(is_known_customer() & F.col("purchase_date").isNotNull())
     days = counted.groupBy("customer_id").agg(F.sort_array(F.collect_set(F.to_date("purchase_date"))).alias("days"))
 
     def pause(day: Column, number: Column) -> Column:

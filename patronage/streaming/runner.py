@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from patronage.sources.stored import KeyedTable
+from patronage.support.scratch import scratch_scope
 
 _ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
@@ -24,8 +25,12 @@ def start_batches(
     `every` is the time between batches, such as "5 minutes". Without it, the query works through
     what has arrived and stops.
     """
-    writer = stream.writeStream.outputMode("update").foreachBatch(lambda rows, number: handle(rows, f"batch-{number}"))
-    return _start(stream.sparkSession, writer, output, every)
+
+    def run_batch(rows: DataFrame, number: int) -> None:
+        with scratch_scope(rows.sparkSession):
+            handle(rows, f"batch-{number}")
+
+    return _start(stream.sparkSession, stream.writeStream.outputMode("update").foreachBatch(run_batch), output, every)
 
 
 def start_upserts(stream: DataFrame, output: str, key: Sequence[str], every: str | None = None) -> StreamingQuery:

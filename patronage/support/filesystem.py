@@ -1,4 +1,8 @@
-"""The few file operations that the jobs need, on any storage Spark can reach. Nothing here deletes."""
+"""The few file operations that the jobs need, on any storage Spark can reach."""
+
+import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
@@ -38,6 +42,18 @@ def set_modified(spark: SparkSession, path: str, epoch_millis: int) -> None:
     system.setTimes(location, epoch_millis, -1)
 
 
+@contextmanager
+def temporary_folder(spark: SparkSession, parent: str) -> Iterator[str]:
+    """Make a folder with a random name under `parent`, and remove that folder again after the block."""
+    path = f"{parent}/temporary-{uuid.uuid4().hex}"
+    system, location = _locate(spark, path)
+    system.mkdirs(location)
+    try:
+        yield path
+    finally:
+        system.delete(location, True)
+
+
 def require_apart(spark: SparkSession, source: str, output: str) -> None:
     """Refuse an output folder that is, or holds, the input that it would replace."""
 

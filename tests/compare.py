@@ -31,7 +31,7 @@ def assert_matches_sql(result: DataFrame, folder: str, sql: str) -> None:
     """The result has the columns, types and rows of the SQL statement."""
     with connect(folder) as connection:
         expected = connection.sql(sql)
-        assert result.dtypes == [(name, _DUCKDB_TYPES[str(kind)]) for name, kind in zip(expected.columns, expected.types)]
+        assert result.dtypes == list(zip(expected.columns, [_DUCKDB_TYPES[str(kind)] for kind in expected.types]))
         assert_same_rows(result, expected.fetchall())
 
 

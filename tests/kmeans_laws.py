@@ -19,10 +19,10 @@ def lloyd(points, centres):
     """The centres after plain Lloyd's iterations, in which an empty cluster stays put."""
     for _ in range(300):
         nearest = distances(points, centres).argmin(axis=1)
-        moved = np.array([points[nearest == no].mean(axis=0) if no in nearest else old for no, old in enumerate(centres)])
+        moved = [points[nearest == no].mean(axis=0) if no in nearest else old for no, old in enumerate(centres)]
         if np.array_equal(moved, centres):
             break
-        centres = moved
+        centres = np.array(moved)
     return centres
 
 

@@ -8,7 +8,8 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 
 BYTE_ORDER_MARK = chr(0xFEFF)
-ODD_IDS = [None, "", " C1", "C1 ", "c1", "Ç1", 'C"1', "C,1", "C\n1", "C\r\n1", "C\\", "#1", "null", "\uffee", "\U0001f600"]
+ODD_IDS = [None, "", " C1", "C1 ", "c1", "Ç1", 'C"1', "C,1", "C\n1", "C\r\n1", "C\\", "#1", "null"]
+ODD_IDS += ["\uffee", "\U0001f600"]
 ODD_AMOUNTS = [None, 0.0, float("nan"), float("inf"), -float("inf"), 0.005, 1.015, -2.675, 0.125, 12345678901.23]
 ODD_TIMES = [
     None,
@@ -41,7 +42,8 @@ SHOP_EXPORTS = [
     SHOP_HEADER,
     f"{BYTE_ORDER_MARK}{SHOP_HEADER}\r\n\r\nC1,W1,2024-02-29,1\r\nC2,W2,2023-02-29,1\r\n,,,\r\n \r\n",
     f'\n{SHOP_HEADER},order_value\n" C1 ","W""1\r\n2",2024-01-01T01:02:03,-0.50,x\n"","","","",""\nshort\n1,2,,,5,6',
-    f"{SHOP_HEADER}\nC1,W1,2024-01-01 24:00:00,1\nC1,W1,2024-1-1,1\nC1,W1,2024-01-01 10:00,1\nC1,W1,2025-03-09 02:30:00,1",
+    f"{SHOP_HEADER}\nC1,W1,2024-01-01 24:00:00,1\nC1,W1,2024-1-1,1\nC1,W1,2024-01-01 10:00,1\n"
+    "C1,W1,2025-03-09 02:30:00,1",
     f'{SHOP_HEADER}\nC1,W1,,+1\nC1,W1,,1.\nC1,W1,,.5\nC1,W1,,1e2\nC1,W1,, 1\nC1,W1,,"1\n"\nC1,W1,,007',
     f'{SHOP_HEADER}\nC1,W1,2024-01-01,1\nC"1,W1,2024-01-01,1\n',
     f'{SHOP_HEADER}\nC1,W1,2024-01-01,1\n"C1"x,W1,2024-01-01,1\n',
@@ -98,23 +100,25 @@ def _tables(draw: random.Random) -> dict[str, list]:
                 delay = timedelta(hours=sometimes([48, 49, 2_000, 9_000, -100], 1))
                 ledger.append((customer, order_id, bought, amount(), max(bought or start, start) + delay))
     ledger += [(*row[:4], row[4] + timedelta(days=draw.choice([0, 40]))) for row in draw.sample(ledger, 80)]
-    ledger += [("undated", "T-u", None, 5.0, datetime(2025, 1, 1)), ("bare", None, datetime(2025, 1, 1), None, datetime(2026, 1, 1))]
+    ledger += [("undated", "T-u", None, 5.0, datetime(2025, 1, 1))]
+    ledger += [("bare", None, datetime(2025, 1, 1), None, datetime(2026, 1, 1))]
     ledger += [("walk-in", "T-w", datetime(2025, 10, 1), 0.005, datetime(2025, 10, 2))] * 901
     ledger = [(*row[:4], min(row[4], datetime(2026, 3, 1))) for row in ledger]
     draw.shuffle(ledger)
 
     orders = [row[1] for row in ledger[:40] if row[1] is not None] + ["unknown", "", "shared"]
     kinds = ["cancel", "replace", "replace", "Cancel", "void"]
-    corrections = [
-        (no, draw.choice(orders), draw.choice(kinds), moment(datetime(2026, 1, 1), 2), *draw.choice(ledger)[:4:2], amount())
-        for no in draw.sample(range(1_000), 70)
-    ]
+    corrections = []
+    for no in draw.sample(range(1_000), 70):
+        change = no, draw.choice(orders), draw.choice(kinds), moment(datetime(2026, 1, 1), 2)
+        customer, _, bought, *_ = draw.choice(ledger)
+        corrections.append((*change, customer, bought, amount()))
 
-    def score() -> int:
-        return draw.randint(1, 5)
+    def scores() -> list[int]:
+        return [draw.randint(1, 5) for _ in range(3)]
 
     stored = [
-        (customer, draw.randrange(-5, 900), draw.randrange(40), draw.randrange(-500, 90_000) / 100, score(), score(), score())
+        (customer, draw.randrange(-5, 900), draw.randrange(40), draw.randrange(-500, 90_000) / 100, *scores())
         for customer in [*ODD_IDS[1:], *[f"C{no}" for no in range(60, 260)]]
     ]
     listed = [
@@ -178,7 +182,10 @@ def _order_book(draw: random.Random, sometimes, amount, moment) -> dict[str, lis
             }
             for no in range(1_500)
         ],
-        "lineitem": [{"l_orderkey": sometimes([5], draw.randrange(1_600), 0.3), "l_extendedprice": amount()} for _ in range(5_000)],
+        "lineitem": [
+            {"l_orderkey": sometimes([5], draw.randrange(1_600), 0.3), "l_extendedprice": amount()}
+            for _ in range(5_000)
+        ],
         "events": [
             {
                 "event_id": draw.randrange(300),

@@ -1,7 +1,6 @@
 """Every command runs from its arguments to its output."""
 
 import shlex
-from pathlib import Path
 
 import pytest
 
@@ -82,7 +81,8 @@ def test_upkeep_commands(run, spark, tmp_path):
     run(f"merge-scores @customer_transactions @stored_scores %scores --as-of {AS_OF}")
     assert not loaded_exports(spark, str(tmp_path / "loaded")).purchases.isEmpty()
     assert not stored_metrics(spark, str(tmp_path / "totals"), AS_OF).isEmpty()
-    assert [len(CommitLog(spark, str(tmp_path / name)).commits()) for name in ("spells", "ledger", "scores")] == [2, 2, 2]
+    for name in ("spells", "ledger", "scores"):
+        assert len(CommitLog(spark, str(tmp_path / name)).commits()) == 2
 
 
 def test_commands_on_frozen_edges_and_purchase_streams(run, landing, spark, small_folder, tmp_path):
@@ -97,13 +97,14 @@ def test_commands_on_frozen_edges_and_purchase_streams(run, landing, spark, smal
     run(f"stream-days {purchases} %days")
 
     def at(name):
-        return str(Path(tmp_path, name))
+        return str(tmp_path / name)
 
+    live_scores = customers.read_customers(spark, at("segments")).drop("segment", "recommended_action")
     for result, sql in [
         (spark.read.parquet(at("frozen")), scoring_sql.FROZEN_EDGE_SCORES),
         (spark.read.parquet(at("drift")), scoring_sql.SCORE_DRIFT),
         (customers.read_customer_metrics(spark, at("totals"), AS_OF), streams_sql.STREAM_CUSTOMER_METRICS),
-        (customers.read_customers(spark, at("segments")).drop("segment", "recommended_action"), scoring_sql.FROZEN_EDGE_SCORES),
+        (live_scores, scoring_sql.FROZEN_EDGE_SCORES),
         (customers.read_lapse_alerts(spark, at("alerts"), AS_OF), streams_sql.STREAM_LAPSE_ALERTS),
         (ledger.read_clean_ledger(spark, at("ledger")), streams_sql.STREAM_DEDUP_TRANSACTIONS),
         (ledger.read_daily_profile(spark, at("days")), streams_sql.STREAM_DAILY_PROFILE),
@@ -120,7 +121,9 @@ def test_commands_on_models_and_branch_streams(run, landing, spark, small_folder
     run(f"stream-report {landing('segment_files')} %report --actions @segment_actions")
 
     sizes = dict(spark.read.parquet(str(tmp_path / "segments")).groupBy("cluster").count().collect())
-    assert dict(clusters.read_assignments(spark, str(tmp_path / "labels")).groupBy("cluster").count().collect()) == sizes
-    assert dict(clusters.read_moving_centres(spark, str(tmp_path / "centres")).select("cluster", "customers").collect()) == sizes
+    labelled = clusters.read_assignments(spark, str(tmp_path / "labels"))
+    centres = clusters.read_moving_centres(spark, str(tmp_path / "centres"))
+    assert dict(labelled.groupBy("cluster").count().collect()) == sizes
+    assert dict(centres.select("cluster", "customers").collect()) == sizes
     report = branch_report.read_branch_report(spark, str(tmp_path / "report"))
     assert_matches_sql(report, small_folder, streams_sql.STREAM_SEGMENT_REPORT)

@@ -78,10 +78,9 @@ def test_refining_equals_lloyd_on_single_customers(spark, folder, points, monkey
     ids, start = map(np.array, zip(*retailer.saved_centroids(spark, folder)))
     centres = laws.lloyd(points, start)
     nearest = laws.distances(points, centres).argmin(axis=1)
-    expected = [
-        [cluster, *centre, (nearest == no).sum(), ((points[nearest == no] - centre) ** 2).sum(), np.linalg.norm(centre - old)]
-        for no, (cluster, centre, old) in enumerate(zip(ids, centres, start))
-    ]
+    sizes = np.bincount(nearest, minlength=len(ids))
+    errors = np.bincount(nearest, ((points - centres[nearest]) ** 2).sum(axis=1), len(ids))
+    expected = np.column_stack([ids, centres, sizes, errors, np.linalg.norm(centres - start, axis=1)])
     np.testing.assert_allclose(sorted(clusters.refine_centroids(spark, folder).collect()), expected, atol=1e-9)
 
 
@@ -118,7 +117,7 @@ def test_starts_are_compared_by_the_adjusted_rand_index(spark, folder, points):
 
 
 @pytest.mark.parametrize("max_cells", [cells.MAX_CELLS, 200])
-def test_raw_metrics_cluster_well_with_and_without_merged_cells(spark, folder, stored, metric_points, monkeypatch, max_cells):
+def test_raw_metrics_cluster_well_even_from_merged_cells(spark, folder, stored, metric_points, monkeypatch, max_cells):
     monkeypatch.setattr(cells, "MAX_CELLS", max_cells)
     segments = aligned(clusters.cluster_raw_metrics(spark, folder), stored)
     np.testing.assert_allclose(segments[list(FEATURES)], metric_points, atol=1e-11)

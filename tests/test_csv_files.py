@@ -30,7 +30,8 @@ def test_any_text_survives_writing_and_reading(spark, out):
 
 
 def test_purchases_are_found_by_column_name(spark, tmp_path):
-    text = "order_value,note,purchase_date,order_id,customer_id\r\n1.5,x,2024-01-02T03:04:05,007, C1\r\n,,2024-01-02,,\r\n"
+    text = "order_value,note,purchase_date,order_id,customer_id\r\n"
+    text += "1.5,x,2024-01-02T03:04:05,007, C1\r\n,,2024-01-02,,\r\n"
     assert csv_files.read_transactions(spark, file_with(tmp_path, BYTE_ORDER_MARK + text)).collect() == [
         (" C1", "007", datetime(2024, 1, 2, 3, 4, 5), 1.5),
         (None, None, datetime(2024, 1, 2), None),
@@ -62,7 +63,8 @@ def small_splits(spark):
 
 @pytest.fixture(scope="module")
 def delivered(spark):
-    lists = read_branch_lists(spark.createDataFrame([(no, "list", text) for no, text in enumerate(BRANCH_LISTS)], DELIVERIES))
+    files = spark.createDataFrame([(no, "list", text) for no, text in enumerate(BRANCH_LISTS)], DELIVERIES)
+    lists = read_branch_lists(files)
     return {row.file_id: row for row in lists.verdicts.collect()}, lists.sums.collect()
 
 
@@ -81,7 +83,8 @@ def test_a_stored_segment_file_is_treated_like_a_delivered_one(spark, tmp_path,
 
 def test_quotes_are_followed_across_the_splits_of_a_file(spark, tmp_path, small_splits):
     text = BRANCH_HEADER + '\n"a\n \n""b""\nc",1,2,3' * 300
-    assert read_segments(spark, file_with(tmp_path, text)).groupBy("segment").count().collect() == [('a\n \n"b"\nc', 300)]
+    rows = read_segments(spark, file_with(tmp_path, text))
+    assert rows.groupBy("segment").count().collect() == [('a\n \n"b"\nc', 300)]
     with pytest.raises(RefusedFile, match="malformed"):
         read_segments(spark, file_with(tmp_path, text + '\nLost,1,2,"3', "cut.csv"))
 

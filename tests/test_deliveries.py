@@ -55,8 +55,9 @@ def random_bodies(line, count=600):
     values = ["a", "", " b", "c ", '"d"', '""', '"e,""f"""', '"g\r\nh"', '"\n\n"', "i\rj"]
     noise = ['"', ",", " ", "\n", "\r", "\r\n", "\xa0", '""']
     for _ in range(count):
-        lines = [line.format(*draw.choices(values, k=2)) + draw.choice(["\n", "\r\n"]) for _ in range(draw.randrange(4))]
-        body = "".join(lines)
+        body = ""
+        for _ in range(draw.randrange(4)):
+            body += line.format(*draw.choices(values, k=2)) + draw.choice(["\n", "\r\n"])
         cut = draw.randrange(len(body) + 1)
         yield draw.choice([body, body[:cut], body[:cut] + draw.choice(noise) + body[cut:]])
 

@@ -45,7 +45,8 @@ def test_a_sample_is_a_fair_part_of_its_population(spark, folder):
         assert sorted(drawn.sample_no) == list(range(1, min(len(members), 500) + 1))
         assert drawn.weight.sum() == pytest.approx(len(members))
         for metric in METRICS:
-            shares = [np.searchsorted(np.sort(part[metric]), members[metric], "right") / len(part) for part in (drawn, members)]
+            ordered = np.sort(drawn[metric]), np.sort(members[metric])
+            shares = [np.searchsorted(values, members[metric], "right") / len(values) for values in ordered]
             assert np.abs(shares[0] - shares[1]).max() <= 0.12
 
 

@@ -74,7 +74,8 @@ def test_clustering_recovers_planted_groups_under_given_names(spark, out):
         [(15, *catalog.first()), (9, "Silver", None, None), (3, "Bronze", None, None)],
     )
     assert run.silhouette == 1
-    assert [(row.segment, row.pct_revenue) for row in run.summary] == [("Bronze", 11.1), ("Gold", 55.6), ("Silver", 33.3)]
+    shares = [(row.segment, row.pct_revenue) for row in run.summary]
+    assert shares == [("Bronze", 11.1), ("Gold", 55.6), ("Silver", 33.3)]
     with pytest.raises(ValueError, match="5 clusters need at least 5 distinct points, but there are 3"):
         run_clustering(spark, source, out)
 
@@ -90,7 +91,8 @@ def test_the_report_filter_ignores_case_and_may_match_nothing(spark, tmp_path, c
 
     lost = run_report(spark, str(path), "lost")
     assert lost.totals == (4, 2, 40.0)
-    assert lost.report.select("segment", "pct_revenue", "avg_monetary").collect() == [("Lost", 75, 10), ("LOST", 25, 10)]
+    figures = lost.report.select("segment", "pct_revenue", "avg_monetary")
+    assert figures.collect() == [("Lost", 75, 10), ("LOST", 25, 10)]
     assert lost.revenue().tail(1) == [("TOTAL", True, 40.0, 100.0, 3)]
     assert run_report(spark, str(path), "").totals == (5, 3, 1e300)
     with caplog.at_level(logging.WARNING):

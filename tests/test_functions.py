@@ -72,7 +72,8 @@ def test_elapsed_days_respect_the_time_of_the_as_of_moment(spark):
 
 
 def test_month_ends_cross_years_and_know_leap_days():
-    assert dates.month_ends(date(2023, 12, 5), date(2024, 2, 1)) == [date(2023, 12, 31), date(2024, 1, 31), date(2024, 2, 29)]
+    winter = dates.month_ends(date(2023, 12, 5), date(2024, 2, 1))
+    assert winter == [date(2023, 12, 31), date(2024, 1, 31), date(2024, 2, 29)]
     assert dates.month_ends(date(2024, 2, 1), date(2024, 1, 1)) == []
 
 
@@ -86,13 +87,14 @@ def test_numbers_are_read_strictly(spark):
 
 def test_white_space_is_that_of_unicode():
     separators = set("\x1c\x1d\x1e\x1f")
-    assert set(text.WHITE_SPACE) == {letter for letter in map(chr, range(sys.maxunicode)) if letter.isspace()} - separators
+    assert set(text.WHITE_SPACE) == set(filter(str.isspace, map(chr, range(sys.maxunicode)))) - separators
 
 
 @pytest.mark.parametrize(
     ("wanted", "equal", "different"),
     [
-        ("At Risk", ["AT RISK", "at ri\N{LATIN SMALL LETTER LONG S}\N{KELVIN SIGN}"], ["At Rısk", "AT RİSK", "At  Risk"]),
+        ("At Risk", ["AT RISK", "at ri\N{LATIN SMALL LETTER LONG S}\N{KELVIN SIGN}"], ["At Rısk", "AT RİSK"]),
+        ("At Risk", ["at risk"], ["At  Risk", " At Risk"]),
         ("Straße", ["STRAẞE"], ["STRASSE"]),
         ("οδός", ["ΟΔΌΣ", "οδόσ"], ["οδος"]),
         ("1.*", ["1.*"], ["12"]),

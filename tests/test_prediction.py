@@ -18,7 +18,7 @@ from patronage.queries.shared_sql import AMOUNT, calendar_metrics, purchases_by
 from patronage.schema import METRICS
 from tests.compare import assert_matches_sql, connect
 
-CUSTOMERS = "customer_id string, recency bigint, frequency bigint, monetary double, repurchased boolean, later_spend double"
+CUSTOMERS = "customer_id string, recency long, frequency long, monetary double, repurchased boolean, later_spend double"
 LIST = "customer_id string, segment string, recency string, frequency string, monetary string"
 
 
@@ -46,7 +46,8 @@ def area_under_roc(truth, scores):
 
 def test_repurchase_chances_hold_up_on_the_later_period(spark, folder):
     result = prediction.repurchase_model(spark, folder)
-    assert_matches_sql(result.drop("probability"), folder, f"SELECT * EXCLUDE (later_spend) FROM ({period_sql(QUARTER_AGO)})")
+    facts = f"SELECT * EXCLUDE (later_spend) FROM ({period_sql(QUARTER_AGO)})"
+    assert_matches_sql(result.drop("probability"), folder, facts)
     rows = result.toPandas()
     truth, yardstick = rows.repurchased, band_means(folder, "repurchased", rows.recency)
     error, area = ((rows.probability - truth) ** 2).mean(), area_under_roc(truth, rows.probability)
@@ -57,11 +58,13 @@ def test_repurchase_chances_hold_up_on_the_later_period(spark, folder):
 
 def test_spend_outcomes_and_measures_are_exact(spark, folder):
     result = prediction.spend_model(spark, folder)
-    assert_matches_sql(result.drop("predicted_spend"), folder, f"SELECT * EXCLUDE (repurchased) FROM ({period_sql(QUARTER_AGO)})")
+    facts = f"SELECT * EXCLUDE (repurchased) FROM ({period_sql(QUARTER_AGO)})"
+    assert_matches_sql(result.drop("predicted_spend"), folder, facts)
     rows = result.toPandas()
     truth, predicted = rows.later_spend, rows.predicted_spend
     assert np.isfinite(predicted).all() and (predicted >= 0).all()
-    expected = len(rows), truth.sum(), predicted.sum(), (truth - predicted).abs().mean(), truth.rank().corr(predicted.rank())
+    error, correlation = (truth - predicted).abs().mean(), truth.rank().corr(predicted.rank())
+    expected = len(rows), truth.sum(), predicted.sum(), error, correlation
     assert amount_quality(result, "later_spend", "predicted_spend").first() == pytest.approx(expected)
 
 
@@ -73,7 +76,9 @@ def test_predicted_spend_holds_up_on_the_later_period(spark, medium_folder):
 
 
 def test_an_account_with_most_of_the_spend_does_not_upset_the_spend_model(spark):
-    rows = [(f"C{no}", no % 400, 1 + no % 9, 20.0 + no % 70, no % 400 < 90, 9.0 * (no % 400 < 90)) for no in range(2_000)]
+    rows = [
+        (f"C{no}", no % 400, 1 + no % 9, 20.0 + no % 70, no % 400 < 90, 9.0 * (no % 400 < 90)) for no in range(2_000)
+    ]
     customers = spark.createDataFrame([*rows, ("walk-in", 0, 9_000_000, 5e8, True, 7e7)], CUSTOMERS)
     predicted = predict_spend(Periods(customers, customers)).toPandas().set_index("customer_id")
     assert predicted.predicted_spend["walk-in"] == pytest.approx(7e7, rel=0.05)
@@ -84,7 +89,8 @@ def test_an_account_with_most_of_the_spend_does_not_upset_the_spend_model(spark)
 
 def test_rows_after_the_cut_off_do_not_affect_predictions(odd_ledger):
     def chances(purchases):
-        return dict(predict_repurchase(split_periods(purchases, QUARTER_AGO)).select("customer_id", "probability").collect())
+        predictions = predict_repurchase(split_periods(purchases, QUARTER_AGO))
+        return dict(predictions.select("customer_id", "probability").collect())
 
     assert chances(odd_ledger) == pytest.approx(chances(odd_ledger.where(purchased_by(QUARTER_AGO))), abs=1e-9)
 
@@ -93,14 +99,15 @@ def test_with_nothing_to_learn_the_mean_is_predicted(spark):
     customers = spark.createDataFrame([("a", 1, 1, None, True, 4.0), ("b", 1, 1, None, False, 0.0)], CUSTOMERS)
     assert [row.probability for row in predict_repurchase(Periods(customers, customers)).collect()] == [0.5, 0.5]
     assert [row.predicted_spend for row in predict_spend(Periods(customers, customers)).collect()] == [2.0, 2.0]
-    assert [row.predicted_spend for row in predict_spend(Periods(customers.limit(0), customers)).collect()] == [0.0, 0.0]
+    assert [row.predicted_spend for row in predict_spend(Periods(customers.limit(0), customers)).collect()] == [0, 0]
 
 
 def test_labels_are_predicted_about_as_well_as_by_the_nearest_mean(spark, folder):
     result = prediction.segment_label_model(spark, folder)
     label = f"[name FOR name IN {list(RULE_LABELS)} IF regexp_full_match({trimmed('segment')}, name, 'i')][1]"
     numbers = ", ".join(f"{number(metric)} AS {metric}" for metric in METRICS)
-    readable = f"FROM (SELECT customer_id, {numbers}, {label} AS label FROM segment_rows) WHERE recency + frequency + monetary IS NOT NULL"
+    parsed = f"SELECT customer_id, {numbers}, {label} AS label FROM segment_rows"
+    readable = f"FROM ({parsed}) WHERE recency + frequency + monetary IS NOT NULL"
     assert_matches_sql(result.drop("predicted"), folder, readable)
 
     rows = result.toPandas()

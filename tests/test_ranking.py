@@ -57,7 +57,8 @@ def test_tiles_equal_ntile(customers, any_size, tiles, by):
 
 def test_three_customers_use_the_lowest_tiles(spark):
     three = spark.createDataFrame([("a", 1, 1, 1.0), ("b", 2, 1, 3.0), ("c", 3, 1, 2.0)], LAYOUT)
-    assert_same_rows(ntile_scores(three).select("customer_id", *SCORES), [("a", 3, 1, 1), ("b", 2, 2, 3), ("c", 1, 3, 2)])
+    scores = ntile_scores(three).select("customer_id", *SCORES)
+    assert_same_rows(scores, [("a", 3, 1, 1), ("b", 2, 2, 3), ("c", 1, 3, 2)])
 
 
 def test_positions_count_up_and_rows_arrive_in_order(customers, any_size):

@@ -98,4 +98,5 @@ def test_a_campaign_export_leaves_no_stale_list(spark, out):
         "segment=At Risk/language=en",
         "segment=At Risk/language=es",
     ]
-    assert_same_rows(read_campaign_lists(spark, out).drop("action"), [(" b ", "en", "At Risk"), (" b ", "es", "At Risk")])
+    contacts = read_campaign_lists(spark, out).drop("action")
+    assert_same_rows(contacts, [(" b ", "en", "At Risk"), (" b ", "es", "At Risk")])

@@ -96,7 +96,8 @@ def test_a_score_upsert_counts_its_outcomes_and_can_be_repeated(spark, out):
         upkeep.run_score_upsert(stored, fresh, out)
     assert_same_rows(table.read(), stored)
 
-    assert upkeep.run_score_upsert(stored, fresh, out).outcomes == {"inserted": 1, "updated": 1, "unchanged": 1, "kept": 1}
+    merge = upkeep.run_score_upsert(stored, fresh, out)
+    assert merge.outcomes == {"inserted": 1, "updated": 1, "unchanged": 1, "kept": 1}
     assert upkeep.run_score_upsert(stored, fresh, out).outcomes == {"unchanged": 3, "kept": 1}
     assert_same_rows(table.read(), scores(same=1.0, changed=2.0, old=1.0, OLD=3.0))
 

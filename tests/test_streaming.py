@@ -41,7 +41,8 @@ def feed_with_restarts(table, tmp_path, output, start, slices=2):
 
 def test_customer_totals(spark, odd_folder, odd_ledger, tmp_path, out):
     feed_with_restarts(odd_ledger, tmp_path, out, customers.start_customer_totals)
-    assert_matches_sql(customers.read_customer_metrics(spark, out, AS_OF), odd_folder, streams_sql.STREAM_CUSTOMER_METRICS)
+    stored = customers.read_customer_metrics(spark, out, AS_OF)
+    assert_matches_sql(stored, odd_folder, streams_sql.STREAM_CUSTOMER_METRICS)
     assert spark.conf.get("spark.sql.streaming.stateStore.providerClass", None) is None
 
 

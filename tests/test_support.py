@@ -3,8 +3,8 @@ from types import SimpleNamespace
 import pytest
 from pyspark.sql import functions as F
 
-from patronage.support import joins
-from patronage.support.scratch import checkpoint, materialize, shared_folder
+from patronage.support import filesystem, joins
+from patronage.support.scratch import checkpoint, materialize, scratch_scope, shared_folder
 from patronage.support.small import collect_small
 from tests.compare import assert_same_rows
 
@@ -42,6 +42,15 @@ def test_intermediate_results_go_to_the_configured_folder(spark):
     assert checkpoint(table).count() == 3 and configured in spark.sparkContext.getCheckpointDir()
 
 
+def test_a_scope_removes_its_own_tables_only(spark):
+    before = materialize(spark.range(3))
+    with scratch_scope(spark):
+        inside = materialize(before.where("id > 0"))
+        assert inside.count() == 2
+    assert not filesystem.exists(spark, inside.inputFiles()[0])
+    assert before.count() == materialize(spark.range(3)).count() == 3
+
+
 def test_a_cluster_must_name_a_shared_folder():
     cluster = SimpleNamespace(conf={}, sparkContext=SimpleNamespace(master="yarn", getCheckpointDir=lambda: None))
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
