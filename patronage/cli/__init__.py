@@ -3,6 +3,7 @@
 import argparse
 import logging
 from collections.abc import Sequence
+from contextlib import nullcontext
 
 from pyspark.sql import SparkSession
 
@@ -14,7 +15,7 @@ log = logging.getLogger("patronage")
 
 
 def main(arguments: Sequence[str] | None = None, spark: SparkSession | None = None) -> int:
-    """Run the job that the arguments name. Returns 0, or 1 if its input was refused."""
+    """Run the job that the arguments name, by default in a session of its own. Refused input gives status 1."""
     parser = argparse.ArgumentParser(prog="patronage", description="Score, segment and follow customers on Spark.")
     commands = parser.add_subparsers(required=True, metavar="job")
     for command in (*batch.COMMANDS, *streams.COMMANDS):
@@ -23,10 +24,9 @@ def main(arguments: Sequence[str] | None = None, spark: SparkSession | None = No
 
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     log.setLevel(logging.INFO)
-    spark = spark or job_session()
     try:
-        with scratch_scope(spark):
-            options.run(spark, options)
+        with nullcontext(spark) if spark else job_session() as session, scratch_scope(session):
+            options.run(session, options)
     except (ValueError, FileNotFoundError) as error:
         log.error("%s", error)
         return 1

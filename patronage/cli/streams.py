@@ -54,7 +54,7 @@ def stream_ledger(spark: SparkSession, options: Namespace) -> None:
 @COMMANDS.taking(*_STREAM)
 def stream_days(spark: SparkSession, options: Namespace) -> None:
     """Keep each day's purchases, buyers and revenue current."""
-    finish(*ledger.start_daily_profile(_stream(spark, options, LEDGER), options.output, options.every))
+    finish(ledger.start_daily_profile(_stream(spark, options, LEDGER), options.output, options.every))
 
 
 @COMMANDS.taking(*_STREAM, ACTIONS)

@@ -13,7 +13,7 @@ from itertools import accumulate
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from patronage.support.joins import lookup
+from patronage.support.joins import lookup, shuffle_partitions
 from patronage.support.scratch import checkpoint, materialize
 
 MAX_ROWS_PER_SORT = 100_000
@@ -47,7 +47,9 @@ def running_totals(
     ranged = rows.withColumns(dict(amounts)).repartitionByRange(*by, *order)
     ranged = checkpoint(ranged.withColumn("_range", F.spark_partition_id()))
     piece = [*by, "_range"]
-    return _add_offsets(_sum_within(ranged, piece, order, amounts), _offsets(ranged, piece, amounts), piece, amounts)
+    one_per_task = ranged.repartitionById(shuffle_partitions(rows.sparkSession), "_range")
+    summed = _sum_within(one_per_task, piece, order, amounts)
+    return _add_offsets(summed, _offsets(ranged, piece, amounts), piece, amounts)
 
 
 def values_at(

@@ -1,4 +1,4 @@
-"""The streaming jobs, backfilled from a stored table. Each returns its stored result after the last batch."""
+"""The streaming jobs, run over a stored table. Each returns its stored result after the last batch."""
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -7,17 +7,16 @@ from patronage.plans.baseline import load_edges, run_edge_freeze
 from patronage.queries import retailer
 from patronage.queries.retailer import AS_OF, BASELINE_DAY
 from patronage.schema import DELIVERIES, LEDGER, PURCHASES, SCORE_TABLE, SCORES
-from patronage.sources.file_streams import replay
 from patronage.sources.tables import load_table
 from patronage.streaming import branch_report, clusters, customers, ledger
-from patronage.streaming.runner import finish
+from patronage.streaming.runner import run_on_table
 from patronage.support.scratch import scratch_path
 
 
 def stream_customer_metrics(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Every customer's last purchase, recency, frequency and spend, kept current as purchases stream in."""
     output = scratch_path(spark, "live-metrics")
-    finish(customers.start_customer_totals(replay(retailer.ledger(spark, sf_dir), PURCHASES), output))
+    run_on_table(retailer.ledger(spark, sf_dir), PURCHASES, customers.start_customer_totals, output)
     return customers.read_customer_metrics(spark, output, AS_OF)
 
 
@@ -27,35 +26,35 @@ def stream_customer_segments(spark: SparkSession, sf_dir: str) -> DataFrame:
     saved, output = scratch_path(spark, "edges"), scratch_path(spark, "live-segments")
     run_edge_freeze(purchases, saved, BASELINE_DAY)
     edges = load_edges(spark, saved)
-    finish(customers.start_customer_segments(replay(purchases, PURCHASES), output, edges, AS_OF, catalog))
+    run_on_table(purchases, PURCHASES, customers.start_customer_segments, output, edges, AS_OF, catalog)
     return customers.read_customers(spark, output).select("customer_id", *SCORES, "segment", "recommended_action")
 
 
 def stream_lapse_alerts(spark: SparkSession, sf_dir: str) -> DataFrame:
     """A win-back alert whenever a customer has bought nothing for 90 days, closed when they return."""
     output = scratch_path(spark, "lapse-alerts")
-    finish(customers.start_lapse_alerts(replay(retailer.ledger(spark, sf_dir), PURCHASES), output))
+    run_on_table(retailer.ledger(spark, sf_dir), PURCHASES, customers.start_lapse_alerts, output)
     return customers.read_lapse_alerts(spark, output, AS_OF)
 
 
 def stream_dedup_transactions(spark: SparkSession, sf_dir: str) -> DataFrame:
     """A clean ledger that holds each redelivered row once."""
     output = scratch_path(spark, "clean-ledger")
-    finish(ledger.start_clean_ledger(replay(retailer.ledger(spark, sf_dir), PURCHASES), output))
+    run_on_table(retailer.ledger(spark, sf_dir), PURCHASES, ledger.start_clean_ledger, output)
     return ledger.read_clean_ledger(spark, output)
 
 
 def stream_daily_profile(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Daily purchases, buyers and revenue, with past days revised when late rows come."""
     output = scratch_path(spark, "daily-profile")
-    finish(*ledger.start_daily_profile(replay(retailer.ledger(spark, sf_dir), LEDGER), output))
+    run_on_table(retailer.ledger(spark, sf_dir), LEDGER, ledger.start_daily_profile, output)
     return ledger.read_daily_profile(spark, output)
 
 
 def stream_segment_report(spark: SparkSession, sf_dir: str) -> DataFrame:
     """One company-wide report, kept current as branch lists arrive, are refused or are sent again."""
-    files, output = replay(load_table(spark, sf_dir, "segment_files"), DELIVERIES), scratch_path(spark, "live-report")
-    finish(branch_report.start_branch_report(files, output, retailer.action_catalog(spark, sf_dir)))
+    files, output = load_table(spark, sf_dir, "segment_files"), scratch_path(spark, "live-report")
+    run_on_table(files, DELIVERIES, branch_report.start_branch_report, output, retailer.action_catalog(spark, sf_dir))
     return branch_report.read_branch_report(spark, output)
 
 
@@ -64,7 +63,7 @@ def stream_cluster_assignment(spark: SparkSession, sf_dir: str) -> DataFrame:
     scores = retailer.stored_scores(spark, sf_dir)
     saved, output = scratch_path(spark, "model"), scratch_path(spark, "live-clusters")
     retailer.saved_model(spark, sf_dir, scores).save(spark, saved)
-    finish(clusters.start_cluster_assignment(replay(scores, SCORE_TABLE), output, ClusterModel.load(spark, saved)))
+    run_on_table(scores, SCORE_TABLE, clusters.start_cluster_assignment, output, ClusterModel.load(spark, saved))
     return clusters.read_assignments(spark, output).withColumnRenamed("cluster", "cluster_id")
 
 
@@ -75,6 +74,6 @@ def stream_kmeans(spark: SparkSession, sf_dir: str) -> DataFrame:
     """
     scores, output = retailer.stored_scores(spark, sf_dir), scratch_path(spark, "moving-centres")
     model, half_life = retailer.saved_model(spark, sf_dir, scores), max(scores.count() / 4, 1)
-    finish(clusters.start_moving_centres(replay(scores, SCORE_TABLE, batches=4), output, model, half_life))
+    run_on_table(scores, SCORE_TABLE, clusters.start_moving_centres, output, model, half_life)
     centres = clusters.read_moving_centres(spark, output).withColumn("moved", distance_moved(model.centroids))
     return centres.withColumnRenamed("cluster", "cluster_id")

@@ -1,4 +1,4 @@
-"""Spark sessions for the jobs. The library itself works in any session and changes none of its settings."""
+"""Spark sessions for the jobs. The library itself works in any session."""
 
 from collections.abc import Mapping
 

@@ -18,7 +18,7 @@ def arriving_files(spark: SparkSession, folder: str, schema: StructType, files_p
 
 
 def replay(table: DataFrame, schema: StructType, batches: int = 3) -> DataFrame:
-    """All rows of a stored table as a stream of about `batches` batches, to backfill a streaming job.
+    """All rows of a stored table as a stream of about `batches` batches.
 
     The rows are copied without a shuffle into files of a landing folder, which are stamped in name
     order so that every replay delivers them in the table's own order.

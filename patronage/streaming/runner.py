@@ -1,15 +1,29 @@
-"""Starting streaming queries with a checkpoint, a trigger and settings that suit large state."""
+"""Starting streaming queries with a checkpoint, a trigger and a state store that suits their size."""
 
-from collections.abc import Callable, Iterator, Sequence
+from collections.abc import Callable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
+from pyspark.sql.types import StructType
 
+from patronage.sources.file_streams import replay
 from patronage.sources.stored import KeyedTable
 from patronage.support.scratch import scratch_scope
 
-_ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+Started = StreamingQuery | Sequence[StreamingQuery]
+
+# A row leaves at most two state entries, so this many make a few gigabytes over all executors.
+MAX_ROWS_FOR_HEAP_STATE = 8_000_000
+
+_STATE = "spark.sql.streaming.stateStore"
+_PROVIDERS = "org.apache.spark.sql.execution.streaming.state"
+_STATE_ON_HEAP = {f"{_STATE}.providerClass": f"{_PROVIDERS}.HDFSBackedStateStoreProvider"}
+_STATE_ON_DISK = {
+    f"{_STATE}.providerClass": f"{_PROVIDERS}.RocksDBStateStoreProvider",
+    f"{_STATE}.rocksdb.changelogCheckpointing.enabled": "true",
+    f"{_STATE}.rocksdb.trackTotalNumberOfRows": "false",
+}
 
 
 def table_folder(output: str) -> str:
@@ -44,38 +58,44 @@ def start_appends(stream: DataFrame, output: str, every: str | None = None) -> S
     return _start(stream.sparkSession, writer, output, every)
 
 
-def finish(*queries: StreamingQuery) -> None:
-    """Wait for the queries to end. If one fails, stop the others and raise its error."""
+def finish(started: Started) -> None:
+    """Wait for a job's queries to end. If one fails, stop the others and raise its error."""
+    queries = [started] if isinstance(started, StreamingQuery) else started
+    running = list(queries)
     try:
-        for query in queries:
-            query.awaitTermination()
+        while running:
+            running = [query for query in running if not query.awaitTermination(timeout=1)]
     finally:
         for query in queries:
             query.stop()
 
 
+def run_on_table(table: DataFrame, schema: StructType, start: Callable[..., Started], *arguments: object) -> None:
+    """Run a streaming job once over a stored table, in several batches. `arguments` follow the stream.
+
+    Here the size of the stream is known, so a small one may keep its state on the heap, which is
+    about three times as fast.
+    """
+    with _unless_set(table.sparkSession, _STATE_ON_HEAP if table.count() <= MAX_ROWS_FOR_HEAP_STATE else {}):
+        started = start(replay(table, schema), *arguments)
+    finish(started)
+
+
 def _start(spark: SparkSession, writer: DataStreamWriter, output: str, every: str | None) -> StreamingQuery:
+    """State is never evicted, so by default it lives in RocksDB and only its changes are checkpointed."""
     writer = writer.trigger(processingTime=every) if every else writer.trigger(availableNow=True)
-    with _state_defaults(spark):
+    with _unless_set(spark, _STATE_ON_DISK):
         return writer.option("checkpointLocation", f"{output}/checkpoint").start()
 
 
 @contextmanager
-def _state_defaults(spark: SparkSession) -> Iterator[None]:
-    """Unless the session says otherwise, keep state in RocksDB, off the heap, and checkpoint only its changes.
-
-    A query copies the settings when it starts, so the session gets its own back at once.
-    """
-    defaults = {
-        "spark.sql.streaming.stateStore.providerClass": _ROCKSDB,
-        "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
-        "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
-    }
-    unset = [name for name in defaults if spark.conf.get(name, None) is None]
-    for name in unset:
-        spark.conf.set(name, defaults[name])
+def _unless_set(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
+    """Lend the session the settings that it lacks. A query copies them when it starts."""
+    lent = [name for name in settings if spark.conf.get(name, None) is None]
+    for name in lent:
+        spark.conf.set(name, settings[name])
     try:
         yield
     finally:
-        for name in unset:
+        for name in lent:
             spark.conf.unset(name)

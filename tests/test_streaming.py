@@ -35,8 +35,7 @@ def feed_with_restarts(table, tmp_path, output, start, slices=2):
     for no in range(slices):
         table.where(F.pmod(F.hash(*table.columns), slices) == no).write.mode("append").parquet(landing)
         forget_last_batch(output)
-        started = start(arriving_files(table.sparkSession, landing, table.schema), output)
-        finish(*(started if isinstance(started, list) else [started]))
+        finish(start(arriving_files(table.sparkSession, landing, table.schema), output))
 
 
 def test_customer_totals(spark, odd_folder, odd_ledger, tmp_path, out):
