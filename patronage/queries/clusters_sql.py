@@ -21,7 +21,7 @@ means AS (
     FROM to_cluster GROUP BY ALL),
 widths AS (
     SELECT *, CASE WHEN b IS NOT NULL THEN coalesce((b - a) / nullif(greatest(a, b), 0), 0) END AS width FROM means)
-SELECT {label}, sum(weight)::BIGINT AS customers, sum(weight * width) / sum(weight) AS silhouette,
+SELECT {label}, coalesce(sum(weight), 0)::BIGINT AS customers, sum(weight * width) / sum(weight) AS silhouette,
        coalesce(sum(weight) FILTER (width < 0), 0)::BIGINT AS misplaced
 FROM widths GROUP BY ROLLUP ({label})"""
 

@@ -18,6 +18,12 @@ def exists(spark: SparkSession, path: str) -> bool:
     return system.exists(location)
 
 
+def is_local(spark: SparkSession, path: str) -> bool:
+    """Whether `path` is on a mounted file system, as opposed to HDFS or an object store."""
+    system, _ = _locate(spark, path)
+    return system.getUri().getScheme() == "file"
+
+
 def matching(spark: SparkSession, pattern: str) -> list[str]:
     """The paths that match a glob pattern, in name order."""
     system, location = _locate(spark, pattern)
