@@ -58,7 +58,7 @@ def rank_centroids(centroids: Sequence[Centroid]) -> list[Centroid]:
     return sorted(centroids, key=lambda centroid: (-merit(*centroid.centre), centroid.cluster))
 
 
-def merit[Number: (float, Column)](recency: Number, frequency: Number, monetary: Number) -> Number:
+def merit(recency: float | Column, frequency: float | Column, monetary: float | Column) -> float | Column:
     """How good a centre is, added in the same order whether in Python or in Spark."""
     return recency + frequency + monetary
 

@@ -10,7 +10,7 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from patronage.operators.rules import FALLBACK_SEGMENT
+from patronage.operators.rules import FALLBACK_SEGMENT, RULE_LABELS
 from patronage.support.joins import lookup
 from patronage.support.small import small_table
 
@@ -34,6 +34,11 @@ def default_catalog(spark: SparkSession) -> DataFrame:
     return small_table(spark, rows, layout)
 
 
+def standard_entries(spark: SparkSession, catalog: DataFrame | None = None) -> DataFrame:
+    """The catalog's rows for the standard rule segments, which are always few enough to be applied without a join."""
+    return (catalog or default_catalog(spark)).where(F.col("segment").isin(*RULE_LABELS))
+
+
 def rule_actions(segments: DataFrame, catalog: DataFrame | None = None) -> DataFrame:
     """Add the bilingual `recommended_action`. A segment without one gets that of the fallback segment."""
     catalog = catalog or default_catalog(segments.sparkSession)

@@ -13,6 +13,7 @@ from patronage.support.joins import lookup
 from patronage.support.scratch import materialize
 
 CHANGE_KINDS = ("cancel", "replace")
+_SKETCH_SHARDS = 256
 
 
 def transaction_quality(ledger: DataFrame, as_of: date) -> DataFrame:
@@ -60,22 +61,25 @@ def customer_id_variants(purchases: DataFrame) -> DataFrame:
 def approx_monthly_profile(purchases: DataFrame, trailing_months: int = 12, precision: int = 14) -> DataFrame:
     """Per purchase month: rows, and estimates of its customers, its orders and the trailing period's customers.
 
-    One pass builds a HyperLogLog sketch per month with 2**precision registers, and the trailing
-    figure merges those. At the default precision the standard error is 0.8%.
+    One pass builds HyperLogLog sketches with 2**precision registers. They are merged per shard, then
+    per month, then over the trailing months. At the default precision the standard error is 0.8%.
     """
 
     def sketch(column: str) -> Column:
         return F.hll_sketch_agg(non_empty(F.col(column).cast("string")), precision)
 
     rows = purchases.where(F.col("purchase_date").isNotNull())
-    monthly = rows.groupBy(month_start("purchase_date").alias("month")).agg(
-        F.count("*").alias("transactions"),
-        sketch("customer_id").alias("buyers"),
-        F.hll_sketch_estimate(sketch("order_id")).alias("order_count"),
+    shards = rows.withColumns({"month": month_start("purchase_date"), "shard": F.spark_partition_id() % _SKETCH_SHARDS})
+    sketches = shards.groupBy("month", "shard").agg(
+        F.count("*").alias("rows"), sketch("customer_id").alias("buyers"), sketch("order_id").alias("orders")
     )
-    spread = monthly.withColumn("customers", F.hll_sketch_estimate("buyers")).withColumn(
-        "age", F.explode(F.sequence(F.lit(0), F.lit(trailing_months - 1)))
+    monthly = sketches.groupBy("month").agg(
+        F.sum("rows").alias("transactions"),
+        F.hll_union_agg("buyers").alias("buyers"),
+        F.hll_sketch_estimate(F.hll_union_agg("buyers")).alias("customers"),
+        F.hll_sketch_estimate(F.hll_union_agg("orders")).alias("order_count"),
     )
+    spread = monthly.withColumn("age", F.explode(F.sequence(F.lit(0), F.lit(trailing_months - 1))))
     own = ("transactions", "customers", "order_count")
     merged = spread.groupBy(F.add_months("month", "age").alias("purchase_month")).agg(
         *[F.max(F.when(F.col("age") == 0, F.col(name))).alias(name) for name in own],

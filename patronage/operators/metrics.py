@@ -79,9 +79,9 @@ def additive_totals(purchases: DataFrame, new_orders: DataFrame, by: Sequence[st
     return rows.groupBy("customer_id", *by).agg(*_totals(F.count("order_id"), extra))
 
 
-def distinct_orders(purchases: DataFrame) -> DataFrame:
-    """Each (customer, order) once. On a stream, this emits an order when it is first seen."""
-    return purchases.where(F.col("order_id").isNotNull()).select("customer_id", "order_id").dropDuplicates()
+def order_keys(purchases: DataFrame) -> DataFrame:
+    """The (customer, order) of every row that has an order."""
+    return purchases.where(F.col("order_id").isNotNull()).select("customer_id", "order_id")
 
 
 def as_calendar_metrics(totals: DataFrame, as_of: date | Column) -> DataFrame:

@@ -60,13 +60,12 @@ def quantile_scores(metrics: DataFrame, tiles: int = 5, allow_equal_edges: bool
 def approx_quantile_scores(metrics: DataFrame, tiles: int = 5, rank_error: float = 0.0002) -> DataFrame:
     """Add the three scores from sketched edges, each within `rank_error` of its true rank.
 
-    The edges take one pass and no shuffle of customers. Equal edges are allowed.
+    The edges take one pass, whose sketches are merged in a tree. Equal edges are allowed.
     """
     require_tiles(tiles)
     metrics = materialize(metrics)
     shares = [edge_no / tiles for edge_no in range(tiles + 1)]
-    sketched = metrics.agg(*[F.percentile_approx(metric, shares, round(1 / rank_error)) for metric in METRICS]).first()
-    edges = {metric: found or [] for metric, found in zip(METRICS, sketched)}
+    edges = dict(zip(METRICS, metrics.approxQuantile(list(METRICS), shares, rank_error)))
     return ScoreEdges(tiles, edges, dict.fromkeys(METRICS, ())).score(metrics)
 
 

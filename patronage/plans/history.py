@@ -3,7 +3,6 @@
 import logging
 from collections.abc import Sequence
 from datetime import date
-from itertools import batched
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -31,7 +30,8 @@ def run_snapshot_backfill(
     """
     finished = [] if redo else finished_snapshots(purchases.sparkSession, output)
     missing = [day for day in month_ends(first, last) if day not in finished]
-    for days in batched(missing, months_per_pass):
+    for start in range(0, len(missing), months_per_pass):
+        days = missing[start : start + months_per_pass]
         snapshots = segment_metrics(metrics_per_day(purchases, days), by=["snapshot_date"]).drop("rfm_score")
         _replace_months(snapshots, output, days)
         log.info("Wrote the snapshots from %s to %s", days[0], days[-1])

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from patronage.functions.dates import moment, month_ends, month_start
 from patronage.operators.ledger import is_known_change, winning_changes
-from patronage.operators.metrics import additive_totals, as_calendar_metrics, distinct_orders
+from patronage.operators.metrics import additive_totals, as_calendar_metrics, order_keys
 from patronage.schema import PURCHASES, SCORE_TABLE
 from patronage.sources.stored import KeyedTable
 from patronage.support.joins import join_null_safe
@@ -38,7 +38,7 @@ def run_metrics_refresh(batch: DataFrame, output: str, batch_id: str) -> bool:
         log.info("The batch %s is already in %s", batch_id, output)
         return False
 
-    orders = materialize(distinct_orders(batch))
+    orders = materialize(order_keys(batch).distinct())
     if applied:
         known = join_null_safe(table.read_part("orders"), orders, orders.columns, "left_semi")
         orders = materialize(join_null_safe(orders, known, orders.columns, "left_anti"))

@@ -4,12 +4,11 @@ from collections.abc import Mapping, Sequence
 from datetime import date, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from patronage.functions.dates import purchased_within
-from patronage.operators.actions import default_catalog, rule_actions
+from patronage.operators.actions import rule_actions, standard_entries
 from patronage.operators.metrics import calendar_metrics
-from patronage.operators.rules import RULE_LABELS, rule_segments
+from patronage.operators.rules import rule_segments
 from patronage.operators.scores import order_customers, total_score
 from patronage.operators.summaries import segment_distribution
 from patronage.operators.tiles import ntile_scores
@@ -39,7 +38,7 @@ def segment_by_rules(
     purchases: DataFrame, as_of: date | None = None, catalog: DataFrame | None = None, window_days: int | None = None
 ) -> DataFrame:
     """The customers of `segment_purchases` with their recommended action, sorted and numbered best first."""
-    catalog = (catalog or default_catalog(purchases.sparkSession)).where(F.col("segment").isin(*RULE_LABELS))
+    catalog = standard_entries(purchases.sparkSession, catalog)
     segments = segment_purchases(purchases, as_of, window_days)
     advised = rule_actions(order_customers(segments), catalog)
     return advised.select(*segments.columns, "recommended_action", "sort_position")

@@ -4,6 +4,7 @@ A path is one file or a folder of parts with the same header.
 """
 
 from collections.abc import Sequence
+from fnmatch import fnmatchcase
 
 from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
@@ -14,8 +15,9 @@ from patronage.functions.text import non_empty
 from patronage.schema import PURCHASES, SCORE_FILE, SCORE_TABLE, SEGMENT_FILE
 from patronage.sources.csv_lines import read_records
 from patronage.sources.tables import require_columns
+from patronage.support import filesystem
 
-MAX_ROWS_PER_PART = 2_000_000
+MAX_ROWS_PER_PART = 1_000_000
 MAX_UNSPLIT_BYTES = 256 * 1024 * 1024
 
 _DIALECT = {"header": True, "escape": '"', "encoding": "UTF-8"}
@@ -24,7 +26,11 @@ _ABSENT = "\0absent\0"
 
 
 def write_csv(rows: DataFrame, path: str, folders: Sequence[str] = ()) -> None:
-    """Replace the export at `path`, with one subfolder per value of the `folders` columns."""
+    """Write an export, with one subfolder per value of the `folders` columns.
+
+    An earlier export at `path` is replaced. A path that holds anything else is refused.
+    """
+    _require_export_or_nothing(rows.sparkSession, path, folders)
     writer = rows.write.mode("overwrite").options(
         **_DIALECT,
         ignoreLeadingWhiteSpace=False,
@@ -76,6 +82,13 @@ def write_segments(segments: DataFrame, path: str) -> None:
     write_csv(segments.select(*SEGMENT_FILE.names), path)
 
 
+def _require_export_or_nothing(spark: SparkSession, path: str, folders: Sequence[str]) -> None:
+    own = ["part-*.csv", "_SUCCESS", "_FINISHED*", "_temporary", *[f"{name}=*" for name in folders[:1]]]
+    for name in filesystem.entry_names(spark, path):
+        if not any(fnmatchcase(name, pattern) for pattern in own):
+            raise ValueError(f"{path} is not an earlier export and will not be replaced: it holds {name}")
+
+
 def _typed(field: StructField) -> Column:
     text = F.col(field.name)
     if field.dataType == StringType():

@@ -35,6 +35,8 @@ def as_purchases(rows: DataFrame, columns: Mapping[str, str] | None = None, sour
     sources = {name: (columns or {}).get(name, name) for name in PURCHASES.names}
     require_columns(map(str.lower, rows.columns), map(str.lower, sources.values()), source)
     purchases = rows.select(*[F.col(f"`{own}`").alias(name) for name, own in sources.items()])
+    if dict(purchases.dtypes)["order_value"] == "string":
+        purchases = purchases.withColumn("order_value", F.col("order_value").cast("double"))
     return purchases.withColumn("purchase_date", F.col("purchase_date").cast("timestamp_ntz"))
 
 

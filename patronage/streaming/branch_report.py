@@ -8,6 +8,7 @@ from patronage.operators.deliveries import read_branch_lists
 from patronage.operators.reports import merge_sums, segment_report
 from patronage.sources.stored import CommitLog, KeyedTable
 from patronage.streaming.runner import start_batches, table_folder
+from patronage.support.joins import lookup
 
 
 def start_branch_report(
@@ -25,11 +26,11 @@ def start_branch_report(
         applied = counting.tags()
         if tag not in applied:
             lists = read_branch_lists(batch)
-            versions = lists.sums.select("file_name", "file_id")
+            newest = _newest_per_name(lists.sums)
             if applied:
-                versions = versions.unionByName(counting.read(only=versions).select("file_name", "file_id"))
-            newest = versions.groupBy("file_name").agg(F.max("file_id").alias("file_id"))
-            counting.upsert(lists.sums.join(newest, "file_id", "left_semi"), tag, quarantine=lists.refused(batch))
+                newest = _newest_per_name(newest.unionByName(counting.read(only=newest).select(*newest.columns)))
+            winners = lookup(lists.sums, newest, ["file_id"], "left_semi")
+            counting.upsert(winners, tag, quarantine=lists.refused(batch))
         reports.commit(tag, report=segment_report(merge_sums(counting.read()), catalog))
 
     return start_batches(files, output, handle, every)
@@ -45,5 +46,9 @@ def read_refused_files(spark: SparkSession, output: str) -> DataFrame:
     return _counting_files(spark, output).read_part("quarantine")
 
 
+def _newest_per_name(files: DataFrame) -> DataFrame:
+    return files.groupBy("file_name").agg(F.max("file_id").alias("file_id"))
+
+
 def _counting_files(spark: SparkSession, output: str) -> KeyedTable:
     return KeyedTable(spark, f"{output}/files", ["file_name"])

@@ -6,20 +6,21 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from patronage.operators.actions import default_catalog, rule_actions
+from patronage.operators.actions import rule_actions, standard_entries
 from patronage.operators.metrics import (
     additive_totals,
     as_calendar_metrics,
     as_elapsed_metrics,
     dated,
-    distinct_orders,
     is_known_customer,
+    order_keys,
     without_empty_orders,
 )
 from patronage.operators.quantiles import ScoreEdges
-from patronage.operators.rules import RULE_LABELS, rule_segments
+from patronage.operators.rules import rule_segments
 from patronage.sources.stored import KeyedTable
 from patronage.streaming.runner import start_upserts, table_folder
+from patronage.streaming.sightings import first_sightings
 
 
 def running_customer_totals(purchases: DataFrame) -> DataFrame:
@@ -28,7 +29,7 @@ def running_customer_totals(purchases: DataFrame) -> DataFrame:
     State is one small entry per order and one per customer. No entry grows with a customer's
     purchases, and a busy account's orders are spread over all partitions.
     """
-    return additive_totals(purchases, distinct_orders(purchases))
+    return additive_totals(purchases, first_sightings(order_keys(purchases)))
 
 
 def start_customer_totals(purchases: DataFrame, output: str, every: str | None = None) -> StreamingQuery:
@@ -45,7 +46,7 @@ def start_customer_segments(
     every: str | None = None,
 ) -> StreamingQuery:
     """Keep each known, dated customer's scores against fixed edges, rule segment and action current."""
-    catalog = (catalog or default_catalog(purchases.sparkSession)).where(F.col("segment").isin(*RULE_LABELS))
+    catalog = standard_entries(purchases.sparkSession, catalog)
     known = without_empty_orders(purchases).where(is_known_customer())
     scores = edges.score(dated(as_elapsed_metrics(running_customer_totals(known), as_of)))
     return start_upserts(rule_actions(rule_segments(scores), catalog), output, ["customer_id"], every)

@@ -6,10 +6,11 @@ from pyspark.sql.streaming import StreamingQuery
 
 from patronage.functions.dates import loaded_late
 from patronage.functions.money import exact_sum, rounded
-from patronage.functions.text import non_empty
+from patronage.operators.metrics import is_known_customer
 from patronage.schema import LEDGER, PURCHASES
 from patronage.sources.stored import KeyedTable
 from patronage.streaming.runner import start_appends, start_upserts, table_folder
+from patronage.streaming.sightings import first_sightings
 
 
 def start_clean_ledger(purchases: DataFrame, output: str, every: str | None = None) -> StreamingQuery:
@@ -17,7 +18,7 @@ def start_clean_ledger(purchases: DataFrame, output: str, every: str | None = No
     # State keys are compared as bytes, so equal amounts must be made bit for bit the same: zeros and NaNs.
     amount = F.nanvl(F.col("order_value") + 0.0, F.lit(float("nan")))
     rows = purchases.select(*PURCHASES.names, amount.alias("amount"))
-    first_copies = rows.dropDuplicates(["customer_id", "order_id", "purchase_date", "amount"])
+    first_copies = first_sightings(rows, ["customer_id", "order_id", "purchase_date", "amount"])
     return start_appends(first_copies.drop("amount"), output, every)
 
 
@@ -32,12 +33,12 @@ def start_daily_profile(ledger: DataFrame, output: str, every: str | None = None
     A second query quarantines the undated rows.
     """
     rows = ledger.where(F.col("purchase_date").isNotNull()).withColumn("purchase_day", F.to_date("purchase_date"))
-    buyers = rows.select("purchase_day", non_empty(F.col("customer_id")).alias("new_buyer")).dropna().dropDuplicates()
+    buyers = first_sightings(rows.where(is_known_customer()).select("purchase_day", "customer_id"))
     purchases = rows.select("purchase_day", "purchase_date", "order_value", loaded_late().alias("late"))
     days = purchases.unionByName(buyers, allowMissingColumns=True).groupBy("purchase_day")
     profile = days.agg(
         F.count("purchase_date").alias("transactions"),
-        F.count("new_buyer").alias("customers"),
+        F.count("customer_id").alias("customers"),
         rounded(exact_sum("order_value")).alias("revenue"),
         F.count_if("late").alias("late_rows"),
     )

@@ -30,6 +30,12 @@ def matching(spark: SparkSession, pattern: str) -> list[str]:
     return sorted(status.getPath().toString() for status in system.globStatus(location) or [])
 
 
+def entry_names(spark: SparkSession, path: str) -> list[str]:
+    """The names in a folder, the name of a file, or nothing if the path does not exist."""
+    system, location = _locate(spark, path)
+    return [status.getPath().getName() for status in system.listStatus(location)] if system.exists(location) else []
+
+
 def size_in_bytes(spark: SparkSession, path: str) -> int:
     """The size of a file, or of everything under a folder."""
     system, location = _locate(spark, path)

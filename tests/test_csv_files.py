@@ -29,6 +29,14 @@ def test_any_text_survives_writing_and_reading(spark, out):
     assert_same_rows(csv_files.read_csv(spark, out, table.schema), table)
 
 
+def test_only_an_earlier_export_is_replaced(spark, tmp_path):
+    precious = file_with(tmp_path, "keep me", "notes.txt")
+    for path in (precious, str(tmp_path)):
+        with pytest.raises(ValueError, match="not an earlier export"):
+            csv_files.write_csv(spark.range(1), path)
+    assert (tmp_path / "notes.txt").read_text() == "keep me"
+
+
 def test_purchases_are_found_by_column_name(spark, tmp_path):
     text = "order_value,note,purchase_date,order_id,customer_id\r\n"
     text += "1.5,x,2024-01-02T03:04:05,007, C1\r\n,,2024-01-02,,\r\n"

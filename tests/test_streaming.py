@@ -83,6 +83,17 @@ def test_zero_and_minus_zero_are_the_same_amount(spark, out):
     assert ledger.read_clean_ledger(spark, out).count() == 2
 
 
+def test_copies_of_a_row_are_thinned_out_before_they_reach_the_state(spark, out):
+    copies = spark.range(60_000).selectExpr(
+        "'a' AS customer_id", "'1' AS order_id", "timestamp_ntz'2025-03-09 02:30' AS purchase_date", "1D AS order_value"
+    )
+    query = ledger.start_clean_ledger(replay(copies, PURCHASES), out)
+    finish(query)
+    assert ledger.read_clean_ledger(spark, out).collect() == [("a", "1", datetime(2025, 3, 9, 2, 30), 1.0)]
+    dropped = [batch.stateOperators[0].customMetrics["numDroppedDuplicateRows"] for batch in query.recentProgress]
+    assert sum(dropped) < 20
+
+
 def test_daily_profile(spark, odd_folder, odd_ledger, tmp_path, out):
     feed_with_restarts(odd_ledger, tmp_path, out, ledger.start_daily_profile)
     assert_matches_sql(ledger.read_daily_profile(spark, out), odd_folder, streams_sql.STREAM_DAILY_PROFILE)
