@@ -4,7 +4,9 @@ This module imports nothing from the package and travels to the executors by val
 NumPy but no copy of the library.
 """
 
+import math
 import sys
+from collections.abc import Sequence
 
 import numpy as np
 from pyspark import cloudpickle
@@ -17,6 +19,21 @@ def squared_distances(points: np.ndarray, others: np.ndarray) -> np.ndarray:
     return sum((points[:, [axis]] - others[:, axis]) ** 2 for axis in range(points.shape[1]))
 
 
+def fit(
+    points: np.ndarray, weights: np.ndarray, k: int, seed: Sequence[int], iterations: int
+) -> tuple[float, np.ndarray, np.ndarray]:
+    """One start's squared error, its centres from best to worst, and each point's cluster.
+
+    Renumbering can move a point that is equally far from two centres, so the fit settles once more after it.
+    """
+    centres = seed_centres(points, weights, k, np.random.default_rng(seed))
+    centres = settle(points, weights, centres, iterations, refill=True)
+    best_first = centres[np.argsort(-centres.sum(axis=1), kind="stable")]
+    centres = settle(points, weights, best_first, iterations, refill=True)
+    distances = squared_distances(points, centres)
+    return math.fsum(weights * distances.min(axis=1)), centres, distances.argmin(axis=1)
+
+
 def seed_centres(points: np.ndarray, weights: np.ndarray, k: int, random: np.random.Generator) -> np.ndarray:
     """Greedy k-means++ (Arthur and Vassilvitskii, 2007): of a few far-flung draws, keep the most useful."""
     chosen = [random.choice(len(points), p=weights / weights.sum())]
@@ -51,7 +68,9 @@ def settle(points: np.ndarray, weights: np.ndarray, centres: np.ndarray, iterati
     return centres
 
 
-def silhouettes(points: np.ndarray, weights: np.ndarray, spreads: np.ndarray, labels: np.ndarray, rows: np.ndarray):
+def silhouettes(
+    points: np.ndarray, weights: np.ndarray, spreads: np.ndarray, labels: np.ndarray, rows: np.ndarray
+) -> np.ndarray:
     """The Euclidean silhouette (Rousseeuw, 1987) of a customer in each of the cells `rows`.
 
     `labels` number the clusters from 0. Adding two cells' spreads to the squared distance of their

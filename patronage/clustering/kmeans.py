@@ -1,6 +1,6 @@
 """Fitting k-means with many random starts, at the cost of one aggregation over the customers.
 
-Every start is a separate group of a Spark job and works on the bounded cell table. When the cells
+The starts are spread over the tasks of one Spark job and work on the bounded cell table. When the cells
 are only a summary of the points, the best start is finished by Lloyd's iterations over all points,
 each of which is a Spark aggregation.
 """
@@ -20,7 +20,7 @@ from patronage.clustering.features import standardize_cells
 from patronage.clustering.model import Centroid, centroids_from_table, merit, nearest_centre
 from patronage.functions.money import repeatable_sum
 from patronage.schema import FEATURES, RANKED_LABELS, SCORES
-from patronage.support.joins import lookup
+from patronage.support.joins import lookup, shuffle_partitions
 from patronage.support.scratch import checkpoint
 from patronage.support.small import small_table
 
@@ -42,7 +42,8 @@ def fit_kmeans(features: DataFrame, k: int = 5, restarts: int = 20, seed: int =
 def fit_cells(cells: Cells, k: int = 5, restarts: int = 20, seed: int = 42) -> list[Centroid]:
     """`fit_kmeans` for customers who are condensed already."""
     require_points(cells, k)
-    centroids = centroids_from_table(fitted_centres(best_start(fit_starts(cells.summary, [k], restarts, seed))))
+    best = best_fits(cells.summary, cells.summary_count, [k], restarts, seed)
+    centroids = centroids_from_table(fitted_centres(best))
     return centroids if cells.exact else _iterate(cells.points, centroids, MAX_ITERATIONS, SETTLED_SHARE)
 
 
@@ -53,39 +54,49 @@ def require_points(cells: Cells, k: int) -> None:
 
 
 def fit_starts(
-    cells: DataFrame, cluster_counts: Sequence[int], restarts: int, seed: int, by: Sequence[str] = ()
+    cells: DataFrame,
+    cluster_counts: Sequence[int],
+    restarts: int,
+    seed: int,
+    by: Sequence[str] = (),
+    starts_per_batch: int = 1,
 ) -> DataFrame:
     """Run every start for every cluster count and `by` group of a bounded cell table.
 
-    The result has a row per cell and fit (`k`, `start_no`), with the cell's `cluster`, that cluster's
-    `CENTRE` and the fit's `squared_error`. Clusters are numbered from the best centre down.
+    The starts run in batches, and only the best of each is kept. The result has a row per cell and kept
+    fit (`k`, `start_no`), with the cell's `cluster`, that cluster's `CENTRE` and the fit's `squared_error`.
     """
     if restarts < 1 or any(k < 1 for k in cluster_counts):
         raise ValueError("the numbers of clusters and of starts must be at least 1")
 
-    def fit(group: pd.DataFrame) -> pd.DataFrame:
+    def run_batch(group: pd.DataFrame) -> pd.DataFrame:
         group = group.sort_values(list(FEATURES), ignore_index=True)
         points, weights = group[list(FEATURES)].to_numpy(), group["weight"].to_numpy(float)
-        random = np.random.default_rng([seed, group["k"][0], group["start_no"][0]])
-        centres = kernels.seed_centres(points, weights, group["k"][0], random)
-        centres = kernels.settle(points, weights, centres, MAX_ITERATIONS, refill=True)
-        best_first = centres[np.argsort(-centres.sum(axis=1), kind="stable")]
-        centres = kernels.settle(points, weights, best_first, MAX_ITERATIONS, refill=True)
-        distances = kernels.squared_distances(points, centres)
-        nearest = distances.argmin(axis=1)
-        error = math.fsum(weights * distances.min(axis=1))
-        return group.assign(cluster=nearest, **dict(zip(CENTRE, centres[nearest].T)), squared_error=error)
-
-    fits = (
-        cells.withColumn("k", F.explode(F.lit(list(cluster_counts)).cast("array<int>")))
-        .withColumn("start_no", F.explode(F.sequence(F.lit(1), F.lit(restarts))))
-        .groupBy(*by, "k", "start_no")
-    )
-    return fits.applyInPandas(fit, StructType([*cells.schema, *_FIT_COLUMNS]))
-
+        k, first = group["k"][0], group["start_no"][0]
+        starts = range(first, min(first + starts_per_batch, restarts + 1))
+        fits = {no: kernels.fit(points, weights, k, [seed, k, no], MAX_ITERATIONS) for no in starts}
+        winner = min(starts, key=lambda no: fits[no][0])
+        error, centres, nearest = fits[winner]
+        own_centre = dict(zip(CENTRE, centres[nearest].T))
+        return group.assign(start_no=winner, cluster=nearest, **own_centre, squared_error=error)
+
+    counts = F.explode(F.lit(list(cluster_counts)).cast("array<int>"))
+    first_starts = F.explode(F.sequence(F.lit(1), F.lit(restarts), F.lit(starts_per_batch)))
+    batch = [*by, "k", "start_no"]
+    # Batches are small in bytes but slow to run, so they must not be coalesced by size.
+    batches = cells.withColumn("k", counts).withColumn("start_no", first_starts)
+    spread = batches.repartition(shuffle_partitions(cells.sparkSession), *batch)
+    return spread.groupBy(*batch).applyInPandas(run_batch, StructType([*cells.schema, *_FIT_COLUMNS]))
+
+
+def best_fits(
+    cells: DataFrame, cell_count: int, cluster_counts: Sequence[int], restarts: int, seed: int, by: Sequence[str] = ()
+) -> DataFrame:
+    """The rows of `fit_starts` for the start with the lowest error, per group and `k`; ties go to the first.
 
-def best_start(fits: DataFrame, by: Sequence[str] = ()) -> DataFrame:
-    """Keep the rows of the start with the lowest error, per group and cluster count; ties go to the first."""
+    `cell_count` is the size of the largest group. The fewer its cells, the more starts share a batch.
+    """
+    fits = fit_starts(cells, cluster_counts, restarts, seed, by, math.ceil(MAX_CELLS / max(cell_count, 1)))
     place = F.rank().over(Window.partitionBy(*by, "k").orderBy("squared_error", "start_no"))
     return fits.withColumn("place", place).where(F.col("place") == 1).drop("place")
 
@@ -135,11 +146,12 @@ def cluster_within_groups(
     """
     cells = standardize_cells(scores.groupBy(*by, *SCORES).agg(F.count("*").alias("weight")), by)
     cells = checkpoint(cells.withColumn("triples", F.count("*").over(Window.partitionBy(*by))))
-    if not cells.where(F.col("triples") > MAX_CELLS).isEmpty():
+    most = cells.agg(F.max("triples")).first()[0] or 0
+    if most > MAX_CELLS:
         raise ValueError(f"a group has more than {MAX_CELLS} distinct score triples: use fewer tiles")
-    fits = fit_starts(cells.where(F.col("triples") >= len(labels)), [len(labels)], restarts, seed, by)
+    fits = best_fits(cells.where(F.col("triples") >= len(labels)), most, [len(labels)], restarts, seed, by)
     rank = F.dense_rank().over(Window.partitionBy(*by, "k").orderBy(merit(*map(F.col, CENTRE)).desc(), "cluster"))
-    named = best_start(fits, by).select(*by, *SCORES, "cluster", F.lit(list(labels))[rank - 1].alias("segment"))
+    named = fits.select(*by, *SCORES, "cluster", F.lit(list(labels))[rank - 1].alias("segment"))
     return lookup(scores, named, [*by, *SCORES], "left")
 
 

@@ -11,7 +11,7 @@ from pyspark.sql.types import DoubleType
 
 from patronage.clustering import kernels
 from patronage.clustering.cells import MAX_CELLS, Cells, condense
-from patronage.clustering.kmeans import best_start, fit_starts, fitted_centres, require_points
+from patronage.clustering.kmeans import best_fits, fit_starts, fitted_centres, require_points
 from patronage.functions.money import ratio, repeatable_sum
 from patronage.schema import FEATURES
 from patronage.support.scratch import materialize
@@ -44,7 +44,7 @@ def compare_cluster_counts(
     """The best fit for each feasible `k`, a row per cluster; `chosen` marks the `k` with the best silhouette."""
     cells = _require_exact(condense(features))
     feasible = [k for k in cluster_counts if k <= cells.point_count]
-    fits = materialize(best_start(fit_starts(cells.summary, feasible, restarts, seed)))
+    fits = materialize(best_fits(cells.summary, cells.summary_count, feasible, restarts, seed))
     overall = _cell_silhouettes(fits, cells.point_count, "cluster", by=["k"]).groupBy("k").agg(_mean_silhouette())
     compared = overall.withColumn("chosen", F.row_number().over(Window.orderBy(F.desc("silhouette"), "k")) == 1)
     described = fitted_centres(fits).join(compared, "k")
@@ -105,7 +105,7 @@ def _cell_silhouettes(cells: DataFrame, cell_count: int, label: str, by: Sequenc
 
     copies = cells.select(*kept, *FEATURES, "spread", F.explode(F.sequence(F.lit(0), F.lit(blocks - 1))).alias("block"))
     layout = cells.select(*kept).schema.add("silhouette", DoubleType())
-    return copies.groupBy(*by, "block").applyInPandas(measure, layout)
+    return copies.repartitionById(blocks, "block").groupBy(*by, "block").applyInPandas(measure, layout)
 
 
 def _mean_silhouette() -> Column:

@@ -44,11 +44,11 @@ def running_totals(
     For each amount, `<name>` is its sum up to and including the row, and `<name>_total` its sum
     over the group. The ranges are checkpointed because Spark samples new limits on every evaluation.
     """
-    ranged = rows.withColumns(dict(amounts)).repartitionByRange(*by, *order)
+    tasks = shuffle_partitions(rows.sparkSession)
+    ranged = rows.withColumns(dict(amounts)).repartitionByRange(tasks, *by, *order)
     ranged = checkpoint(ranged.withColumn("_range", F.spark_partition_id()))
     piece = [*by, "_range"]
-    one_per_task = ranged.repartitionById(shuffle_partitions(rows.sparkSession), "_range")
-    summed = _sum_within(one_per_task, piece, order, amounts)
+    summed = _sum_within(ranged.repartitionById(tasks, "_range"), piece, order, amounts)
     return _add_offsets(summed, _offsets(ranged, piece, amounts), piece, amounts)
 
 
