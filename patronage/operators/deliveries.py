@@ -59,18 +59,20 @@ def read_shop_exports(files: DataFrame) -> ShopExports:
     date, amount = F.col("purchase_date"), F.col("order_value")
     typed = texts.withColumns(
         {
-            "when": F.when(date.rlike(_DATE), date.try_cast("timestamp_ntz")),
-            "value": F.when(amount.rlike(_AMOUNT), amount.try_cast("double")),
+            "parsed_date": F.when(date.rlike(_DATE), date.try_cast("timestamp_ntz")),
+            "parsed_amount": F.when(amount.rlike(_AMOUNT), amount.try_cast("double")),
             "status": F.coalesce("damage", F.when(F.col("missing_column").isNotNull(), "missing_column"), F.lit(OK)),
         }
     )
     reason = (
         F.when(F.col("status") != OK, F.col("status"))
         .when(F.col("ragged"), "field_count")
-        .when(date.isNotNull() & F.col("when").isNull(), "bad_date")
-        .when(amount.isNotNull() & F.col("value").isNull(), "bad_amount")
+        .when(date.isNotNull() & F.col("parsed_date").isNull(), "bad_date")
+        .when(amount.isNotNull() & F.col("parsed_amount").isNull(), "bad_amount")
+    )
+    decided = typed.withColumns(
+        {"reason": reason, "purchase_date": F.col("parsed_date"), "order_value": F.col("parsed_amount")}
     )
-    decided = typed.withColumns({"reason": reason, "purchase_date": F.col("when"), "order_value": F.col("value")})
     evidence = F.when(F.col("reason").isNotNull(), F.col("record")).alias("record")
     outcomes = materialize(
         decided.select("file_id", "file_name", "status", "record_no", *PURCHASES.names, "reason", evidence)

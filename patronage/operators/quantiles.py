@@ -70,9 +70,9 @@ def approx_quantile_scores(metrics: DataFrame, tiles: int = 5, rank_error: float
 
 
 def exact_edges(metrics: DataFrame, tiles: int = 5) -> ScoreEdges:
-    """Cut exact edges from a customer table."""
+    """Cut exact edges from a customer table. It is read twice, so it should be cheap to read."""
     require_tiles(tiles)
-    found = interpolated_quantiles(metric_values(materialize(metrics)), [tiles], by=["metric"]).collect()
+    found = interpolated_quantiles(metric_values(metrics), [tiles], by=["metric"]).collect()
     found.sort(key=lambda row: row.edge_no)
 
     def per_metric(column: str) -> dict[str, list]:
@@ -83,7 +83,7 @@ def exact_edges(metrics: DataFrame, tiles: int = 5) -> ScoreEdges:
 
 def quantile_edges(metrics: DataFrame, tile_counts: Sequence[int]) -> DataFrame:
     """Every exact edge of every metric for each tile count, with `repeated` marking those that ties merge."""
-    edges = interpolated_quantiles(metric_values(materialize(metrics)), tile_counts, by=["metric"])
+    edges = interpolated_quantiles(metric_values(materialize(metrics.select(*METRICS))), tile_counts, by=["metric"])
     previous = F.lag("edge").over(Window.partitionBy("metric", "tiles").orderBy("edge_no"))
     repeated = F.col("edge").eqNullSafe(previous).alias("repeated")
     return edges.select("metric", "tiles", "edge_no", "edge", repeated, "customers_up_to")

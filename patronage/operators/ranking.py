@@ -65,12 +65,13 @@ def values_at(
     `rank_total`. Nulls sort first. Ties are ordered by the unique column `tiebreak`; without one, equal
     values form one step that covers several positions.
 
-    The result has a row per wanted position that exists: the group, the struct's fields, `value`,
-    the tiebreak, `rank` (the rows up to and including this step), `rank_total`,
-    and each of `amounts` summed as in `running_totals`.
+    The result has a row per wanted position that exists: the group, the struct's fields, `value`, the
+    tiebreak, `rank` (the rows up to and including this step), `rank_total`, and each of `amounts`
+    summed as in `running_totals`.
 
     A histogram on a logarithmic scale shows which buckets hold the positions, and only the rows
-    of those buckets are shuffled. `rows` is read twice, so it should be cheap to read.
+    of those buckets are shuffled. If ties make such a bucket too large for one task, it is cut into
+    ranges. `rows` is read twice, so it should be cheap to read.
     """
     amounts = {"rank": F.lit(1), **(amounts or {})}
     order = ["value", tiebreak] if tiebreak else ["value"]

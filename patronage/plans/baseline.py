@@ -11,6 +11,7 @@ from patronage.operators.quantiles import ScoreEdges, exact_edges
 from patronage.operators.scores import score_drift
 from patronage.schema import METRICS
 from patronage.sources.stored import CommitLog
+from patronage.support.scratch import materialize
 from patronage.support.small import collect_small, small_table
 
 _LAYOUT = "as_of date, tiles int, metric string, edges array<double>, customers_up_to array<bigint>"
@@ -19,7 +20,8 @@ _LAYOUT = "as_of date, tiles int, metric string, edges array<double>, customers_
 def run_edge_freeze(purchases: DataFrame, output: str, as_of: date, tiles: int = 5) -> None:
     """Cut edges from the purchases before `as_of` and store them, with that day, as the newest at `output`."""
     spark = purchases.sparkSession
-    frozen = exact_edges(elapsed_metrics(purchases.where(F.col("purchase_date") < moment(as_of)), as_of), tiles)
+    earlier = purchases.where(F.col("purchase_date") < moment(as_of))
+    frozen = exact_edges(materialize(elapsed_metrics(earlier, as_of).select(*METRICS)), tiles)
     rows = [(as_of, tiles, metric, frozen.edges[metric], frozen.customers_up_to[metric]) for metric in METRICS]
     CommitLog(spark, output).commit(as_of.isoformat(), edges=small_table(spark, rows, _LAYOUT).coalesce(1))
 

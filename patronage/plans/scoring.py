@@ -15,7 +15,7 @@ from patronage.operators.metrics import (
     purchase_totals,
     without_empty_orders,
 )
-from patronage.operators.quantiles import quantile_scores
+from patronage.operators.quantiles import exact_edges, quantile_scores
 from patronage.operators.scores import rf_code, score_summary, top_customers, total_score
 from patronage.sources.csv_files import read_transactions, write_csv, write_scores
 from patronage.support.filesystem import require_apart
@@ -68,7 +68,9 @@ def run_scoring(spark: SparkSession, source: str, output: str, as_of: date | dat
     log.info("Read %d rows of %d customers from %s", transactions, customers, source)
 
     metrics = as_elapsed_metrics(totals.drop("transactions"), as_of)
-    scores = score_metrics(metrics, tiles)
+    edges = exact_edges(dated(metrics), tiles)
+    edges.require_distinct()
+    scores = edges.score(dated(metrics)).transform(total_score).transform(rf_code)
     set_aside = metrics.where(F.col("recency").isNull())
     write_csv(set_aside, set_aside_path)
     write_scores(scores, output)
