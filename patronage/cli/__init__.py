@@ -7,7 +7,7 @@ from contextlib import nullcontext
 
 from pyspark.sql import SparkSession
 
-from patronage.cli import batch, streams
+from patronage.cli import analyses, batch, streams
 from patronage.session import job_session
 from patronage.support.scratch import scratch_scope
 
@@ -18,7 +18,7 @@ def main(arguments: Sequence[str] | None = None, spark: SparkSession | None = No
     """Run the job that the arguments name, by default in a session of its own. Refused input gives status 1."""
     parser = argparse.ArgumentParser(prog="patronage", description="Score, segment and follow customers on Spark.")
     commands = parser.add_subparsers(required=True, metavar="job")
-    for command in (*batch.COMMANDS, *streams.COMMANDS):
+    for command in (*batch.COMMANDS, *streams.COMMANDS, *analyses.COMMANDS):
         command.add_to(commands)
     options = parser.parse_args(arguments)
 

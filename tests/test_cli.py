@@ -66,6 +66,14 @@ def test_file_commands(run, spark, small_folder, tmp_path, capsys):
     assert [spark.read.parquet(str(tmp_path / name)).count() for name in ("points", "report")] == [14, 5]
 
 
+def test_ready_made_queries_can_be_listed_and_run(run, spark, small_folder, tmp_path, capsys):
+    with pytest.raises(SystemExit, match="0"):
+        main(["query", "--list"])
+    assert "winback_targets" in capsys.readouterr().out
+    run(f"query rf_grid {small_folder} --output %grid")
+    assert_matches_sql(spark.read.parquet(str(tmp_path / "grid")), small_folder, warehouse_sql.RF_GRID)
+
+
 def test_refused_input_is_logged_and_gives_a_failing_status(run, caplog):
     run("report %absent.csv", status=1)
     run("rules @orders", status=1)

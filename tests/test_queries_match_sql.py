@@ -1,28 +1,21 @@
 """Every query that has a SQL statement beside it gives that statement's columns, types and rows."""
 
-import inspect
-import pkgutil
 from importlib import import_module
+from importlib.util import find_spec
 
 import pyarrow.parquet as pq
 import pytest
 
-from patronage import queries
+from patronage.queries.index import all_queries
 from tests.compare import assert_matches_sql
 
 
-def stated_queries():
-    modules = {module.name for module in pkgutil.iter_modules(queries.__path__)}
-    found = {}
-    for area in sorted(area for area in modules if f"{area}_sql" in modules):
-        code, statements = (import_module(f"{queries.__name__}.{name}") for name in (area, f"{area}_sql"))
-        for name, query in inspect.getmembers(code, inspect.isfunction):
-            if query.__module__ == code.__name__ and not name.startswith("_") and hasattr(statements, name.upper()):
-                found[name] = query, getattr(statements, name.upper())
-    return found
+def sql_beside(query):
+    module = f"{query.__module__}_sql"
+    return find_spec(module) and getattr(import_module(module), query.__name__.upper(), None)
 
 
-STATED = stated_queries()
+STATED = {name: (query, sql_beside(query)) for name, query in all_queries().items() if sql_beside(query)}
 
 
 @pytest.fixture(scope="module")
