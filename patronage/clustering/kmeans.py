@@ -1,8 +1,8 @@
 """Fitting k-means with many random starts, at the cost of one aggregation over the customers.
 
-The starts are spread over the tasks of one Spark job and work on the bounded cell table. When the cells
-are only a summary of the points, the best start is finished by Lloyd's iterations over all points,
-each of which is a Spark aggregation.
+The starts run in the tasks of one Spark job and work on the bounded cell table. When the cells are
+only a summary of the points, the best start is finished by Lloyd's iterations over all points, each
+of which is a Spark aggregation.
 """
 
 import math
@@ -83,8 +83,8 @@ def fit_starts(
     counts = F.explode(F.lit(list(cluster_counts)).cast("array<int>"))
     first_starts = F.explode(F.sequence(F.lit(1), F.lit(restarts), F.lit(starts_per_batch)))
     batch = [*by, "k", "start_no"]
-    # Batches are small in bytes but slow to run, so they must not be coalesced by size.
     batches = cells.withColumn("k", counts).withColumn("start_no", first_starts)
+    # Batches are small in bytes but slow to run, so they must not be coalesced by size.
     spread = batches.repartition(shuffle_partitions(cells.sparkSession), *batch)
     return spread.groupBy(*batch).applyInPandas(run_batch, StructType([*cells.schema, *_FIT_COLUMNS]))
 

@@ -1,6 +1,5 @@
 """Scoring, clustering and the report as one job that picks up where a stopped run left off."""
 
-import hashlib
 import logging
 from collections.abc import Callable
 from datetime import date, datetime
@@ -13,7 +12,7 @@ from patronage.plans.report import run_report
 from patronage.plans.scoring import run_scoring
 from patronage.schema import SCORES, SEGMENT_FILE
 from patronage.sources.csv_files import read_csv
-from patronage.support import filesystem
+from patronage.sources.stages import is_finished, mark_finished
 
 log = logging.getLogger(__name__)
 
@@ -42,18 +41,14 @@ def run_chain(
 
 
 def _stage(spark: SparkSession, run: Callable[..., object], source: str, output: str, *settings: object) -> None:
-    """Run a stage unless its output holds the marker for this input and these settings.
-
-    The marker is written last and lies inside the output, so replacing the output removes it first.
-    """
+    """Run a stage unless its output was finished for these input files and settings."""
     files = spark.read.format("binaryFile").load(source).select("path", "length", "modificationTime")
-    recipe = [_digest(part) if isinstance(part, DataFrame) else part for part in (files, *settings)]
-    marker = f"{output}/_FINISHED-{hashlib.sha256(repr(recipe).encode()).hexdigest()}"
-    if filesystem.exists(spark, marker):
+    recipe = repr([_digest(part) if isinstance(part, DataFrame) else part for part in (files, *settings)])
+    if is_finished(spark, output, recipe):
         log.info("Keeping the finished stage %s", output)
         return
     run(spark, source, output, *settings)
-    filesystem.create_marker(spark, marker)
+    mark_finished(spark, output, recipe)
 
 
 def _digest(table: DataFrame) -> int | None:

@@ -11,11 +11,10 @@ from patronage.functions.dates import month_ends
 from patronage.operators.spells import SPELL_KEY, spell_changes, spells_from_snapshots
 from patronage.operators.views import metrics_per_day
 from patronage.plans.warehouse import segment_metrics
+from patronage.sources.stages import is_finished, mark_finished
 from patronage.sources.stored import KeyedTable
 from patronage.support import filesystem
 
-_MARKER = "_FINISHED"
-
 log = logging.getLogger(__name__)
 
 
@@ -40,8 +39,8 @@ def run_snapshot_backfill(
 
 def finished_snapshots(spark: SparkSession, path: str) -> list[date]:
     """The days whose snapshot is completely written, in order."""
-    markers = filesystem.matching(spark, f"{_folder(path, '*')}/{_MARKER}")
-    return [date.fromisoformat(marker.removesuffix(f"/{_MARKER}").rsplit("=", 1)[1]) for marker in markers]
+    folders = filesystem.matching(spark, _folder(path, "*"))
+    return [date.fromisoformat(folder.rsplit("=", 1)[1]) for folder in folders if is_finished(spark, folder)]
 
 
 def read_snapshots(spark: SparkSession, path: str) -> DataFrame:
@@ -80,7 +79,7 @@ def _replace_months(snapshots: DataFrame, path: str, days: Sequence[date]) -> No
     for day in days:
         if day in untouched or not filesystem.exists(spark, _folder(path, day)):
             snapshots.drop("snapshot_date").limit(0).write.mode("overwrite").parquet(_folder(path, day))
-        filesystem.create_marker(spark, f"{_folder(path, day)}/{_MARKER}")
+        mark_finished(spark, _folder(path, day))
 
 
 def _folder(path: str, day: date | str) -> str:

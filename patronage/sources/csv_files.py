@@ -14,6 +14,7 @@ from patronage.functions.csv_text import CsvColumns, quote_count
 from patronage.functions.text import non_empty
 from patronage.schema import PURCHASES, SCORE_FILE, SCORE_TABLE, SEGMENT_FILE
 from patronage.sources.csv_lines import read_records
+from patronage.sources.stages import MARKER_PREFIX
 from patronage.sources.tables import require_columns
 from patronage.support import filesystem
 
@@ -83,7 +84,7 @@ def write_segments(segments: DataFrame, path: str) -> None:
 
 
 def _require_export_or_nothing(spark: SparkSession, path: str, folders: Sequence[str]) -> None:
-    own = ["part-*.csv", "_SUCCESS", "_FINISHED*", "_temporary", *[f"{name}=*" for name in folders[:1]]]
+    own = ["part-*.csv", "_SUCCESS", f"{MARKER_PREFIX}*", "_temporary", *[f"{name}=*" for name in folders[:1]]]
     for name in filesystem.entry_names(spark, path):
         if not any(fnmatchcase(name, pattern) for pattern in own):
             raise ValueError(f"{path} is not an earlier export and will not be replaced: it holds {name}")

@@ -17,6 +17,7 @@ from patronage.support.joins import join_null_safe, lookup
 
 _MARKER = "_COMMITTED"
 _FULL, _CHANGES = "full", "changes"
+_ANY_COMMIT = "[0-9]" * 10 + "-*-*"
 
 
 class Commit(NamedTuple):
@@ -37,7 +38,7 @@ class CommitLog:
 
     def commits(self) -> list[Commit]:
         """The finished commits, oldest first."""
-        markers = filesystem.matching(self.spark, f"{self.path}/[0-9]*/{_MARKER}")
+        markers = filesystem.matching(self.spark, f"{self.path}/{_ANY_COMMIT}/{_MARKER}")
         return [_parse(marker.removesuffix(f"/{_MARKER}")) for marker in markers]
 
     def tags(self) -> list[str]:
@@ -46,7 +47,7 @@ class CommitLog:
 
     def next_number(self) -> int:
         """A number above that of every commit, finished or abandoned."""
-        folders = filesystem.matching(self.spark, f"{self.path}/[0-9]*")
+        folders = filesystem.matching(self.spark, f"{self.path}/{_ANY_COMMIT}")
         return _parse(folders[-1]).number + 1 if folders else 1
 
     def commit(self, tag: str, kind: str = _CHANGES, **parts: DataFrame) -> Commit:

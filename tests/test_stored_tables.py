@@ -10,6 +10,7 @@ from patronage.operators.metrics import calendar_metrics
 from patronage.operators.spells import spell_changes, spells_from_snapshots
 from patronage.plans import history, upkeep
 from patronage.schema import PURCHASES, SCORE_TABLE
+from patronage.sources.stages import is_finished, mark_finished
 from patronage.sources.stored import CommitLog, KeyedTable
 from patronage.sources.tables import load_table
 from tests.compare import assert_same_rows
@@ -47,6 +48,15 @@ def test_an_unmarked_commit_is_invisible(spark, out):
     assert log.tags() == ["kept"] and log.read_part("rows").count() == 2
 
 
+def test_a_folder_that_lost_a_file_is_no_longer_finished(spark, out):
+    spark.range(0, 10, 1, 2).write.parquet(out)
+    assert not is_finished(spark, out, "recipe")
+    mark_finished(spark, out, "recipe")
+    assert is_finished(spark, out, "recipe") and not is_finished(spark, out, "another recipe")
+    next(Path(out).glob("*.parquet")).unlink()
+    assert not is_finished(spark, out, "recipe")
+
+
 def test_a_tag_cannot_leave_the_folder(spark, out):
     with pytest.raises(ValueError, match="a tag may hold only"):
         CommitLog(spark, out).commit("../elsewhere", rows=spark.range(1))
