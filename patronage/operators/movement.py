@@ -8,7 +8,7 @@ from collections.abc import Mapping
 from datetime import date, timedelta
 
 import numpy as np
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from patronage.functions.dates import moment, purchased_by
@@ -19,7 +19,6 @@ from patronage.operators.summaries import share_of_total
 from patronage.operators.tiles import ntile_scores, ntile_scores_per_view
 from patronage.operators.views import LedgerView, metrics_and_outcomes, metrics_per_view
 from patronage.schema import PURCHASES
-from patronage.support.scratch import materialize
 from patronage.support.small import collect_small, small_table
 
 BEST_SEGMENTS = ("Champions", "Loyal")
@@ -66,13 +65,11 @@ def segment_share_forecast(migration: DataFrame, steps: int = 8) -> DataFrame:
 
 def winback_targets(purchases: DataFrame, earlier: date, later: date) -> DataFrame:
     """Known customers who were among the best on the earlier day and have gone quiet, biggest spender first."""
-    quiet = _from_and_to(purchases, earlier, later).where(
-        F.col("customer_id").isNotNull()
-        & (F.col("to_r_score") <= QUIET_RECENCY_SCORE)
-        & F.col("from_segment").isin(*BEST_SEGMENTS)
-    )
+    was_best = F.col("customer_id").isNotNull() & F.col("from_segment").isin(*BEST_SEGMENTS)
+    is_quiet = F.col("to_r_score") <= QUIET_RECENCY_SCORE
+    quiet = _where_computed(_from_and_to(purchases, earlier, later), was_best & is_quiet)
     today = [F.col(f"to_{name}").alias(name) for name in ("segment", "recency", "monetary")]
-    targets = materialize(quiet.select("customer_id", F.col("from_segment").alias("past_segment"), *today))
+    targets = quiet.select("customer_id", F.col("from_segment").alias("past_segment"), *today)
     return with_position(targets, [F.desc_nulls_last("monetary"), "customer_id"])
 
 
@@ -123,4 +120,14 @@ def _differences(purchases: DataFrame, views: Mapping[str, LedgerView]) -> DataF
     """The customers on whom two views disagree. One who is absent from a view has a null segment there."""
     customers = segments_per_view(purchases, views)
     spends, segments = ([F.col(f"{view}_{name}") for view in views] for name in ("monetary", "segment"))
-    return customers.where(~(F.equal_null(*spends) & F.equal_null(*segments))).select("customer_id", *spends, *segments)
+    agree = F.equal_null(*spends) & F.equal_null(*segments)
+    return _where_computed(customers, ~agree).select("customer_id", *spends, *segments)
+
+
+def _where_computed(rows: DataFrame, condition: Column) -> DataFrame:
+    """Filter on scores and segments after they have been computed.
+
+    A plain filter is pushed below them with a copy of each score's expression for every rule that
+    uses it, which makes the generated method too long for the JVM to compile.
+    """
+    return rows.withColumn("_kept", F.explode(F.when(condition, F.array(F.lit(True))))).drop("_kept")

@@ -26,8 +26,8 @@ def run_campaign_export(segments: DataFrame, output: str, catalog: DataFrame | N
     contacts = texts.unpivot(["customer_id", "segment"], list(LANGUAGES), "language", "action").dropna(subset="action")
     write_csv(contacts, output, folders=["segment", "language"])
 
-    unreached = texts.where(F.coalesce(*LANGUAGES).isNull()).groupBy("segment").agg(F.count("*").alias("customers"))
-    return dict(log_table(log, "Customers left without an action", unreached))
+    unreached = texts.groupBy("segment").agg(F.count_if(F.coalesce(*LANGUAGES).isNull()).alias("customers"))
+    return dict(log_table(log, "Customers left without an action", unreached.where(F.col("customers") > 0)))
 
 
 def read_campaign_lists(spark: SparkSession, path: str) -> DataFrame:
