@@ -21,8 +21,9 @@ from patronage.functions.money import exact_sum, ratio, rounded
 from patronage.operators.views import metrics_and_outcomes
 from patronage.schema import METRICS
 
-# Recencies in days at which buying habits tend to change: a month, a quarter, half a year and a year.
-RECENCY_STEPS = (30, 90, 180, 365)
+# Recencies in days at which buying habits tend to change: a month, a quarter and half a year.
+RECENCY_STEPS = (30, 90, 180)
+DORMANT_AFTER_DAYS = RECENCY_STEPS[-1]
 # The ridge penalty weighs as much as this many customers: it steadies a small base and leaves a large one alone.
 _PRIOR_CUSTOMERS = 2
 _LEAST_SIZE = 0.25
@@ -56,12 +57,13 @@ def predict_spend(periods: Periods) -> DataFrame:
     """The test period with each customer's `predicted_spend`: their size times a rate of spending.
 
     Size is past spend relative to the period's mean, so it does not creep up as the ledger gets
-    longer. The rate is fitted by least squares weighted by size. That has a closed form, which an
-    account with a third of all spend cannot upset, and it keeps the learning period's total.
+    longer. Dormant customers all get the same size, as their past says little about what they will spend.
+    The rate is fitted by least squares weighted by size. That has a closed form, which an account
+    with a third of all spend cannot upset, and it keeps the learning period's total.
     """
     examples = _with_size(periods.learning).withColumn("label", F.col("later_spend") / F.col("size"))
     smallness = 1 / F.col("size")
-    features = [smallness, *_recency_steps(), *[step * smallness for step in _recency_steps()]]
+    features = [smallness, *_recency_steps(), *[step * smallness for step in _recency_steps()[:-1]]]
     rate, mean = _fit(LinearRegression(solver="normal", weightCol="size"), examples, features)
     spend = F.col("size") * F.greatest(F.lit(mean) if rate is None else rate, F.lit(0.0))
     return _with_size(periods.testing).select("customer_id", *METRICS, "later_spend", spend.alias("predicted_spend"))
@@ -74,7 +76,8 @@ def _recency_steps() -> list[Column]:
 def _with_size(customers: DataFrame) -> DataFrame:
     spend = "greatest(monetary, 0)"
     mean = customers.agg(ratio(exact_sum(spend), F.count("*"))).first()[0]
-    return customers.withColumn("size", F.expr(spend) / (mean or 1.0) + _LEAST_SIZE)
+    size = F.expr(spend) / (mean or 1.0) + _LEAST_SIZE
+    return customers.withColumn("size", F.when(F.col("recency") > DORMANT_AFTER_DAYS, 1.0).otherwise(size))
 
 
 def _fit(estimator: Estimator, examples: DataFrame, candidates: Sequence[Column]) -> tuple[Column | None, float]:
