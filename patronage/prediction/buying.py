@@ -5,6 +5,7 @@ known on the day it predicts from. MLlib fits the models, and their coefficients
 plain column expressions.
 """
 
+import math
 from collections.abc import Sequence
 from datetime import date, timedelta
 from typing import NamedTuple
@@ -24,6 +25,8 @@ from patronage.schema import METRICS
 # Recencies in days at which buying habits tend to change: a month, a quarter and half a year.
 RECENCY_STEPS = (30, 90, 180)
 DORMANT_AFTER_DAYS = RECENCY_STEPS[-1]
+# An account that has spent this many times the mean, such as a walk-in till, is not an ordinary customer.
+KEY_ACCOUNT_SIZE = 100
 # The ridge penalty weighs as much as this many customers: it steadies a small base and leaves a large one alone.
 _PRIOR_CUSTOMERS = 2
 _LEAST_SIZE = 0.25
@@ -54,30 +57,45 @@ def predict_repurchase(periods: Periods) -> DataFrame:
 
 
 def predict_spend(periods: Periods) -> DataFrame:
-    """The test period with each customer's `predicted_spend`: their size times a rate of spending.
+    """The test period with each customer's `predicted_spend`.
 
-    Size is past spend relative to the period's mean, so it does not creep up as the ledger gets
-    longer. Dormant customers all get the same size, as their past says little about what they will spend.
-    The rate is fitted by least squares weighted by size. That has a closed form, which an account
-    with a third of all spend cannot upset, and it keeps the learning period's total.
+    An ordinary customer's is their size times a rate of spending. The rate is fitted by least squares
+    weighted by size, which has a closed form and keeps the learning period's total. Key accounts stay
+    out of that fit, so their swings move nobody else: they share what key accounts spent last time.
     """
-    examples = _with_size(periods.learning).withColumn("label", F.col("later_spend") / F.col("size"))
+    learning = _with_size(periods.learning, KEY_ACCOUNT_SIZE)
+    is_key = F.col("key_share").isNotNull()
+    examples = learning.where(~is_key).withColumn("label", F.col("later_spend") / F.col("size"))
     smallness = 1 / F.col("size")
     features = [smallness, *_recency_steps(), *[step * smallness for step in _recency_steps()[:-1]]]
     rate, mean = _fit(LinearRegression(solver="normal", weightCol="size"), examples, features)
-    spend = F.col("size") * F.greatest(F.lit(mean) if rate is None else rate, F.lit(0.0))
-    return _with_size(periods.testing).select("customer_id", *METRICS, "later_spend", spend.alias("predicted_spend"))
+    ordinary = F.col("size") * F.greatest(F.lit(mean) if rate is None else rate, F.lit(0.0))
+
+    key_spend = learning.where(is_key).agg(exact_sum("later_spend", empty=None).cast("double")).first()[0]
+    testing = _with_size(periods.testing, math.inf if key_spend is None else KEY_ACCOUNT_SIZE)
+    spend = F.when(is_key, F.col("key_share") * F.lit(key_spend)).otherwise(ordinary)
+    return testing.select("customer_id", *METRICS, "later_spend", spend.alias("predicted_spend"))
 
 
 def _recency_steps() -> list[Column]:
     return [(F.col("recency") > days).cast("double") for days in RECENCY_STEPS]
 
 
-def _with_size(customers: DataFrame) -> DataFrame:
-    spend = "greatest(monetary, 0)"
-    mean = customers.agg(ratio(exact_sum(spend), F.count("*"))).first()[0]
-    size = F.expr(spend) / (mean or 1.0) + _LEAST_SIZE
-    return customers.withColumn("size", F.when(F.col("recency") > DORMANT_AFTER_DAYS, 1.0).otherwise(size))
+def _with_size(customers: DataFrame, key_account_size: float) -> DataFrame:
+    """Add a key account's `key_share` of all their past spend, null for others, and everyone's `size`.
+
+    Size is past spend relative to the period's ordinary customers, so it does not creep up as the ledger
+    gets longer. Dormant customers all get the same size, as their past says little about their future.
+    """
+    customers = customers.withColumn("past", F.greatest("monetary", F.lit(0.0)))
+    mean_past = ratio(exact_sum("past"), F.count("*")).alias("mean")
+    is_dormant = F.col("recency") > DORMANT_AFTER_DAYS
+    is_key = ~is_dormant & (F.col("past") > key_account_size * (customers.agg(mean_past).first().mean or 1.0))
+    kinds = customers.groupBy(is_key.alias("is_key")).agg(mean_past, exact_sum("past").alias("total")).collect()
+    ordinary_mean = sum(kind.mean for kind in kinds if not kind.is_key) or 1.0
+    key_total = float(sum(kind.total for kind in kinds if kind.is_key)) or 1.0
+    size = F.when(is_dormant, 1.0).otherwise(F.col("past") / ordinary_mean + _LEAST_SIZE)
+    return customers.withColumns({"size": size, "key_share": F.when(is_key, F.col("past") / key_total)})
 
 
 def _fit(estimator: Estimator, examples: DataFrame, candidates: Sequence[Column]) -> tuple[Column | None, float]:

@@ -75,13 +75,14 @@ def test_predicted_spend_holds_up_on_the_later_period(spark, medium_folder):
     assert 1 / 1.5 <= rows.predicted_spend.sum() / rows.later_spend.sum() <= 1.5
 
 
-def test_an_account_with_most_of_the_spend_does_not_upset_the_spend_model(spark):
+@pytest.mark.parametrize("later_spend", [7e7, 7e9])
+def test_an_account_with_most_of_the_spend_does_not_upset_the_spend_model(spark, later_spend):
     rows = [
         (f"C{no}", no % 400, 1 + no % 9, 20.0 + no % 70, no % 400 < 90, 9.0 * (no % 400 < 90)) for no in range(2_000)
     ]
-    customers = spark.createDataFrame([*rows, ("walk-in", 0, 9_000_000, 5e8, True, 7e7)], CUSTOMERS)
+    customers = spark.createDataFrame([*rows, ("walk-in", 0, 9_000_000, 5e8, True, later_spend)], CUSTOMERS)
     predicted = predict_spend(Periods(customers, customers)).toPandas().set_index("customer_id")
-    assert predicted.predicted_spend["walk-in"] == pytest.approx(7e7, rel=0.05)
+    assert predicted.predicted_spend["walk-in"] == pytest.approx(later_spend, rel=0.05)
     others = predicted.drop("walk-in")
     assert others.predicted_spend.sum() == pytest.approx(others.later_spend.sum(), rel=0.25)
     assert area_under_roc(others.later_spend > 0, others.predicted_spend) > 0.95
