@@ -24,6 +24,12 @@ def is_local(spark: SparkSession, path: str) -> bool:
     return system.getUri().getScheme() == "file"
 
 
+def uri(spark: SparkSession, path: str) -> str:
+    """`path` with its scheme and authority, as libraries other than Spark need it."""
+    system, location = _locate(spark, path)
+    return system.makeQualified(location).toUri().toASCIIString()
+
+
 def matching(spark: SparkSession, pattern: str) -> list[str]:
     """The paths that match a glob pattern, in name order."""
     system, location = _locate(spark, pattern)
