@@ -22,7 +22,10 @@ def labelled_sample(docs: DataFrame, labels: DataFrame, label: str, max_rows: in
     """
     known = labels.select("doc_id", F.col(label).cast("int").alias("label")).dropna()
     present = known.groupBy("doc_id").agg(F.max("label").alias("label")).join(docs.select("doc_id"), "doc_id", "semi")
-    chosen = present.withColumn("draw", F.xxhash64("doc_id")).orderBy("draw").limit(max_rows)
+    drawn = materialize(present.withColumn("draw", F.xxhash64("doc_id")))
+    # Only the low draws that can be among the smallest meet in one task, however many labels there are.
+    share = 2 * (max_rows + 100) / max(drawn.count(), 1)
+    chosen = drawn.where(F.col("draw") < (share - 0.5) * 2**64).orderBy("draw").limit(max_rows)
     texts = lookup(docs.select("doc_id", text_bytes().alias("text")), chosen, ["doc_id"])
     return materialize(texts.groupBy("draw", "label").agg(F.max("text").alias("text")))
 
