@@ -1,5 +1,7 @@
 """K-means segments: scaling, fitting, naming and measuring clusters.
 
 Customers with the same features are interchangeable, so Spark first reduces them to weighted
-*cells*. Three scores from 1 to 5 make at most 125 cells, whatever the number of customers.
+*cells*. Three scores from 1 to 5 make at most 125 cells, whatever the number of customers, so
+`kmeans` and `quality` work on those within tasks. Continuous features do not shrink like that; for them
+`lloyd` and `estimates` keep the points spread over the cluster.
 """

@@ -1,4 +1,4 @@
-"""Reducing any number of customers to a bounded table of weighted cells."""
+"""Reducing customers to weighted cells."""
 
 from collections.abc import Sequence
 from typing import NamedTuple
@@ -7,70 +7,23 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from patronage.schema import FEATURES
-from patronage.support.scratch import checkpoint, materialize
-
-MAX_CELLS = 16_000
-_FIRST_WIDTH = 0.25
-_FINEST_WIDTH = 1e-9
-_STEPS_PER_BOX = 1024
+from patronage.support.scratch import materialize
 
 
 class Cells(NamedTuple):
-    """`points` are the distinct feature vectors with their `weight`; `summary` is at most `MAX_CELLS` of them.
-
-    If the points are too many, the summary merges neighbours and is no longer `exact`. Its `spread`
-    is the mean squared distance of a cell's customers from the cell's centre.
-    """
+    """A stored table of the distinct feature vectors, each with its number of customers as `weight`."""
 
     points: DataFrame
     point_count: int
-    summary: DataFrame
-    summary_count: int
-
-    @property
-    def exact(self) -> bool:
-        """Whether the summary is the points themselves."""
-        return self.summary is self.points
 
 
 def condense(customers: DataFrame, keep: Sequence[str] = ()) -> Cells:
-    """Group customers into cells by their standardised features, never merging different `keep` values."""
-    grouped = customers.groupBy(*keep, *FEATURES).agg(F.count("*").alias("weight"))
-    points = materialize(grouped.withColumn("spread", F.lit(0.0)))
-    count = points.count()
-    summary, summary_count = (points, count) if count <= MAX_CELLS else _fitting_grid(points, keep)
-    return Cells(points, count, summary, summary_count)
-
-
-def _fitting_grid(points: DataFrame, keep: Sequence[str]) -> tuple[DataFrame, int]:
-    """Adjust the box width until the occupied boxes use a fair part of the budget, but no more.
-
-    Halving the width splits a box in eight at most, so refining from a sixteenth never overshoots.
-    """
-    width = _FIRST_WIDTH
-    while width < 1 / _FINEST_WIDTH:
-        grid = checkpoint(_grid(points, keep, width))
-        boxes = grid.count()
-        if boxes > MAX_CELLS:
-            width *= 1.3
-        elif boxes < MAX_CELLS / 16 and _FINEST_WIDTH < width <= _FIRST_WIDTH:
-            width /= 2
-        else:
-            return grid, boxes
-    raise ValueError(f"{', '.join(keep)} has too many values to fit in {MAX_CELLS} cells")
+    """Group customers by their standardised features and `keep` values. Nothing is lost by it."""
+    points = materialize(customers.groupBy(*keep, *FEATURES).agg(F.count("*").alias("weight")))
+    return Cells(points, points.count())
 
 
-def _grid(points: DataFrame, keep: Sequence[str], width: float) -> DataFrame:
-    """Each occupied box's weight, centre and spread. Places within a box are whole numbers, so sums are exact."""
-    weight = F.sum("weight")
-    boxes, centres, variances = [], [], []
-    for feature in FEATURES:
-        box = F.floor(F.col(feature) / width)
-        step = F.floor((F.col(feature) / width - box) * _STEPS_PER_BOX + 0.5)
-        mean_step = F.sum(F.col("weight") * step) / weight
-        boxes.append(box.alias(f"{feature}_box"))
-        centres.append(((F.first(box) + mean_step / _STEPS_PER_BOX) * width).alias(feature))
-        variances.append(F.sum(F.col("weight") * step * step) / weight - mean_step * mean_step)
-    spread = F.greatest(sum(variances) * (width / _STEPS_PER_BOX) ** 2, F.lit(0.0))
-    merged = points.groupBy(*keep, *boxes).agg(*centres, weight.alias("weight"), spread.alias("spread"))
-    return merged.select(*points.columns)
+def require_points(cells: Cells, k: int) -> None:
+    """Fail if there are too few distinct points to fill `k` clusters."""
+    if cells.point_count < k:
+        raise ValueError(f"{k} clusters need at least {k} distinct points, but there are {cells.point_count}")

@@ -1,4 +1,4 @@
-"""The NumPy steps that run inside tasks, on one bounded table of weighted cells.
+"""The NumPy steps that run inside tasks, on weighted cells.
 
 This module imports nothing from the package and travels to the executors by value, so they need
 NumPy but no copy of the library.
@@ -9,10 +9,18 @@ import sys
 from collections.abc import Sequence
 
 import numpy as np
+import pyarrow as pa
 from pyspark import cloudpickle
 
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
+_DISTANCES_AT_ONCE = 1_000_000
+
+
+def matrix(rows: pa.Table | pa.RecordBatch, names: Sequence[str]) -> np.ndarray:
+    """The named columns side by side."""
+    return np.column_stack([rows[name].to_numpy() for name in names])
+
 
 def squared_distances(points: np.ndarray, others: np.ndarray) -> np.ndarray:
     """A row per point and a column per other point."""
@@ -68,23 +76,25 @@ def settle(points: np.ndarray, weights: np.ndarray, centres: np.ndarray, iterati
     return centres
 
 
-def silhouettes(
-    points: np.ndarray, weights: np.ndarray, spreads: np.ndarray, labels: np.ndarray, rows: np.ndarray
+def distance_totals(
+    points: np.ndarray, cells: np.ndarray, weights: np.ndarray, labels: np.ndarray, spreads: np.ndarray | float = 0
 ) -> np.ndarray:
-    """The Euclidean silhouette (Rousseeuw, 1987) of a customer in each of the cells `rows`.
+    """Each point's summed distance from the customers of each cluster, in blocks of bounded size.
 
-    `labels` number the clusters from 0. Adding two cells' spreads to the squared distance of their
-    centres gives the mean squared distance of their customers; without spread the result is exact.
+    `labels` number the cells' clusters from 0. `spreads` are added to the squared distances.
     """
-    membership = np.zeros((len(points), labels.max() + 1))
-    membership[np.arange(len(points)), labels] = weights
-    sizes = membership.sum(axis=0)
-    distances = np.sqrt(squared_distances(points[rows], points) + spreads[rows, None] + spreads)
-    totals = np.einsum("ij,jk->ik", distances, membership)
-    own = np.arange(len(rows)), labels[rows]
-    companions = sizes[labels[rows]] - 1
-    inside = totals[own] / np.maximum(companions, 1)
-    totals[own] = np.inf
-    outside = (totals / sizes).min(axis=1)
+    membership = np.zeros((len(cells), labels.max() + 1))
+    membership[np.arange(len(cells)), labels] = weights
+    blocks = np.array_split(points, 1 + len(points) * len(cells) // _DISTANCES_AT_ONCE)
+    distances = (np.sqrt(squared_distances(block, cells) + spreads) for block in blocks)
+    return np.concatenate([np.einsum("ij,jk->ik", block, membership) for block in distances])
+
+
+def silhouettes(own_totals: np.ndarray, other_totals: np.ndarray, labels: np.ndarray, sizes: np.ndarray) -> np.ndarray:
+    """The silhouette (Rousseeuw, 1987) of points, from `distance_totals` for their own and for other clusters."""
+    is_own = labels[:, None] == np.arange(len(sizes))
+    companions = sizes[labels] - 1
+    inside = own_totals[is_own] / np.maximum(companions, 1)
+    outside = np.where(is_own, np.inf, other_totals / sizes).min(axis=1)
     widest = np.maximum(inside, outside)
-    return np.divide(outside - inside, widest, out=np.zeros(len(rows)), where=(companions > 0) & (widest > 0))
+    return np.divide(outside - inside, widest, out=np.zeros(len(labels)), where=(companions > 0) & (widest > 0))

@@ -1,8 +1,7 @@
-"""Fitting k-means with many random starts, at the cost of one aggregation over the customers.
+"""Fitting k-means on scores with many random starts, at the cost of one aggregation over the customers.
 
-The starts run in the tasks of one Spark job and work on the bounded cell table. When the cells are
-only a summary of the points, the best start is finished by Lloyd's iterations over all points, each
-of which is a Spark aggregation.
+The starts run in the tasks of one Spark job, each on all cells, of which there are at most tiles cubed.
+For continuous features see `patronage.clustering.lloyd`.
 """
 
 import math
@@ -15,19 +14,19 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, IntegerType, StructField, StructType
 
 from patronage.clustering import kernels
-from patronage.clustering.cells import MAX_CELLS, Cells, condense
+from patronage.clustering.cells import Cells, condense, require_points
 from patronage.clustering.features import standardize_cells
 from patronage.clustering.model import Centroid, centroids_from_table, merit, nearest_centre
-from patronage.functions.money import repeatable_sum
 from patronage.schema import FEATURES, RANKED_LABELS, SCORES
 from patronage.support.joins import lookup, shuffle_partitions
 from patronage.support.scratch import checkpoint
 from patronage.support.small import small_table
 
 MAX_ITERATIONS = 300
-SETTLED_SHARE = 0.002
 CENTRE = tuple(f"centre_{feature}" for feature in FEATURES)
 
+# Starts share a task until they add up to about this many cells. It affects balance, never the result.
+_CELLS_PER_BATCH = 16_000
 _FIT_COLUMNS = [
     *[StructField(name, IntegerType()) for name in ("k", "start_no", "cluster")],
     *[StructField(name, DoubleType()) for name in (*CENTRE, "squared_error")],
@@ -42,15 +41,7 @@ def fit_kmeans(features: DataFrame, k: int = 5, restarts: int = 20, seed: int =
 def fit_cells(cells: Cells, k: int = 5, restarts: int = 20, seed: int = 42) -> list[Centroid]:
     """`fit_kmeans` for customers who are condensed already."""
     require_points(cells, k)
-    best = best_fits(cells.summary, cells.summary_count, [k], restarts, seed)
-    centroids = centroids_from_table(fitted_centres(best))
-    return centroids if cells.exact else _iterate(cells.points, centroids, MAX_ITERATIONS, SETTLED_SHARE)
-
-
-def require_points(cells: Cells, k: int) -> None:
-    """Fail if there are too few distinct points to fill `k` clusters."""
-    if cells.point_count < k:
-        raise ValueError(f"{k} clusters need at least {k} distinct points, but there are {cells.point_count}")
+    return centroids_from_table(fitted_centres(best_fits(cells.points, cells.point_count, [k], restarts, seed)))
 
 
 def fit_starts(
@@ -96,7 +87,7 @@ def best_fits(
 
     `cell_count` is the size of the largest group. The fewer its cells, the more starts share a batch.
     """
-    fits = fit_starts(cells, cluster_counts, restarts, seed, by, math.ceil(MAX_CELLS / max(cell_count, 1)))
+    fits = fit_starts(cells, cluster_counts, restarts, seed, by, math.ceil(_CELLS_PER_BATCH / max(cell_count, 1)))
     place = F.rank().over(Window.partitionBy(*by, "k").orderBy("squared_error", "start_no"))
     return fits.withColumn("place", place).where(F.col("place") == 1).drop("place")
 
@@ -112,8 +103,6 @@ def refine_centroids(cells: Cells, start: Sequence[Centroid], iterations: int =
     start = sorted(start)
     if not cells.point_count:
         return start
-    if not cells.exact:
-        return _iterate(cells.points, start, iterations, settled_share=0)
     ids, initial = [centroid.cluster for centroid in start], np.array([centroid.centre for centroid in start])
 
     def refine(group: pd.DataFrame) -> pd.DataFrame:
@@ -123,7 +112,7 @@ def refine_centroids(cells: Cells, start: Sequence[Centroid], iterations: int =
         return pd.DataFrame(centres, columns=FEATURES).assign(cluster=ids)
 
     layout = "cluster bigint, r_z double, f_z double, m_z double"
-    return centroids_from_table(cells.summary.groupBy().applyInPandas(refine, layout))
+    return centroids_from_table(cells.points.groupBy().applyInPandas(refine, layout))
 
 
 def cluster_sizes(cells: Cells, centroids: Sequence[Centroid]) -> DataFrame:
@@ -147,30 +136,7 @@ def cluster_within_groups(
     cells = standardize_cells(scores.groupBy(*by, *SCORES).agg(F.count("*").alias("weight")), by)
     cells = checkpoint(cells.withColumn("triples", F.count("*").over(Window.partitionBy(*by))))
     most = cells.agg(F.max("triples")).first()[0] or 0
-    if most > MAX_CELLS:
-        raise ValueError(f"a group has more than {MAX_CELLS} distinct score triples: use fewer tiles")
     fits = best_fits(cells.where(F.col("triples") >= len(labels)), most, [len(labels)], restarts, seed, by)
     rank = F.dense_rank().over(Window.partitionBy(*by, "k").orderBy(merit(*map(F.col, CENTRE)).desc(), "cluster"))
     named = fits.select(*by, *SCORES, "cluster", F.lit(list(labels))[rank - 1].alias("segment"))
     return lookup(scores, named, [*by, *SCORES], "left")
-
-
-def _iterate(points: DataFrame, centroids: Sequence[Centroid], iterations: int, settled_share: float) -> list[Centroid]:
-    """Lloyd's iterations over any number of points, until at most `settled_share` of the customers move."""
-    weight, previous = F.col("weight"), None
-    totals = [repeatable_sum(weight * F.col(feature)) for feature in FEATURES]
-    for _ in range(iterations):
-        assigned = points.withColumn("cluster", nearest_centre(centroids)["cluster"])
-        stayed = F.col("cluster") == nearest_centre(previous)["cluster"] if previous else F.lit(False)
-        clusters = assigned.groupBy("cluster").agg(
-            F.sum(weight).alias("size"),
-            F.sum(F.when(stayed, 0).otherwise(weight)).alias("moved"),
-            F.array(*[total / F.sum(weight) for total in totals]).alias("mean"),
-        )
-        found = clusters.collect()
-        means = {row.cluster: tuple(row.mean) for row in found}
-        previous = centroids
-        centroids = [Centroid(cluster, means.get(cluster, centre)) for cluster, centre in previous]
-        if sum(row.moved for row in found) <= settled_share * sum(row.size for row in found):
-            break
-    return list(centroids)

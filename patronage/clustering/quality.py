@@ -10,8 +10,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType
 
 from patronage.clustering import kernels
-from patronage.clustering.cells import MAX_CELLS, Cells, condense
-from patronage.clustering.kmeans import best_fits, fit_starts, fitted_centres, require_points
+from patronage.clustering.cells import Cells, condense, require_points
+from patronage.clustering.kmeans import best_fits, fit_starts, fitted_centres
 from patronage.functions.money import ratio, repeatable_sum
 from patronage.schema import FEATURES
 from patronage.support.scratch import materialize
@@ -24,16 +24,8 @@ def silhouette(features: DataFrame, label: str = "cluster") -> DataFrame:
     """The exact mean Euclidean silhouette per cluster and, in a row with a null label, over all customers.
 
     `misplaced` counts the customers with a negative silhouette. With fewer than two clusters the
-    silhouette is null. The work depends on the number of distinct points, not of customers; features
-    with too many of those need `estimated_silhouette`.
-    """
-    return _per_cluster(_require_exact(condense(features, [label])), label)
-
-
-def estimated_silhouette(features: DataFrame, label: str = "cluster") -> DataFrame:
-    """As `silhouette`, for any standardised features. Beyond `MAX_CELLS` points, neighbours are merged.
-
-    Every customer takes part and nothing is random, so reruns give the same figures.
+    silhouette is null. The work grows with the square of the distinct points, not with the customers,
+    so for continuous features `estimates.estimated_silhouette` is far cheaper.
     """
     return _per_cluster(condense(features, [label]), label)
 
@@ -42,9 +34,9 @@ def compare_cluster_counts(
     features: DataFrame, cluster_counts: Sequence[int] = range(2, 9), restarts: int = 20, seed: int = 42
 ) -> DataFrame:
     """The best fit for each feasible `k`, a row per cluster; `chosen` marks the `k` with the best silhouette."""
-    cells = _require_exact(condense(features))
+    cells = condense(features)
     feasible = [k for k in cluster_counts if k <= cells.point_count]
-    fits = materialize(best_fits(cells.summary, cells.summary_count, feasible, restarts, seed))
+    fits = materialize(best_fits(cells.points, cells.point_count, feasible, restarts, seed))
     overall = _cell_silhouettes(fits, cells.point_count, "cluster", by=["k"]).groupBy("k").agg(_mean_silhouette())
     compared = overall.withColumn("chosen", F.row_number().over(Window.orderBy(F.desc("silhouette"), "k")) == 1)
     described = fitted_centres(fits).join(compared, "k")
@@ -53,9 +45,9 @@ def compare_cluster_counts(
 
 def cluster_stability(features: DataFrame, k: int = 5, restarts: int = 20, seed: int = 42) -> DataFrame:
     """Every start's centres and error, and its `agreement` with the best start (the adjusted Rand index)."""
-    cells = _require_exact(condense(features))
+    cells = condense(features)
     require_points(cells, k)
-    fits = materialize(fit_starts(cells.summary, [k], restarts, seed))
+    fits = materialize(fit_starts(cells.points, [k], restarts, seed))
     winner = F.min(F.struct("squared_error", "start_no", "cluster")).over(Window.partitionBy(*FEATURES))
     compared = fits.withColumn("winner", winner).select(
         "start_no",
@@ -68,15 +60,9 @@ def cluster_stability(features: DataFrame, k: int = 5, restarts: int = 20, seed:
     return described.select("start_no", "cluster", *FEATURES, "squared_error", "best", "agreement")
 
 
-def _require_exact(cells: Cells) -> Cells:
-    if not cells.exact:
-        raise ValueError(f"exact measures need at most {MAX_CELLS} distinct points, not {cells.point_count}")
-    return cells
-
-
 def _per_cluster(cells: Cells, label: str) -> DataFrame:
     """A weightless extra cell makes sure of the overall row when there are no customers."""
-    measured = _cell_silhouettes(cells.summary, cells.summary_count, label)
+    measured = _cell_silhouettes(cells.points, cells.point_count, label)
     nobody = small_table(measured.sparkSession, [(0,)], "weight bigint")
     levels = measured.unionByName(nobody, allowMissingColumns=True).rollup(label)
     described = levels.agg(
@@ -100,10 +86,11 @@ def _cell_silhouettes(cells: DataFrame, cell_count: int, label: str, by: Sequenc
         points, weights = group[list(FEATURES)].to_numpy(), group["weight"].to_numpy(float)
         if len(names) < 2:
             return group.loc[rows, kept].assign(silhouette=None)
-        widths = kernels.silhouettes(points, weights, group["spread"].to_numpy(), labels, rows)
+        totals = kernels.distance_totals(points[rows], points, weights, labels)
+        widths = kernels.silhouettes(totals, totals, labels[rows], np.bincount(labels, weights))
         return group.loc[rows, kept].assign(silhouette=widths)
 
-    copies = cells.select(*kept, *FEATURES, "spread", F.explode(F.sequence(F.lit(0), F.lit(blocks - 1))).alias("block"))
+    copies = cells.select(*kept, *FEATURES, F.explode(F.sequence(F.lit(0), F.lit(blocks - 1))).alias("block"))
     layout = cells.select(*kept).schema.add("silhouette", DoubleType())
     return copies.repartitionById(blocks, "block").groupBy(*by, "block").applyInPandas(measure, layout)
 

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from patronage.clustering import features, kmeans, quality
+from patronage.clustering import estimates, features, kmeans, quality
 from patronage.clustering.cells import condense
 from patronage.clustering.model import distance_moved
 from patronage.operators import summaries
@@ -60,8 +60,8 @@ def cluster_silhouette(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def approx_metric_silhouette(spark: SparkSession, sf_dir: str) -> DataFrame:
     """An estimate of how well the saved model's clusters separate in actual days, orders and spend."""
-    estimate = quality.estimated_silhouette(features.standardize_metrics(_by_saved_model(spark, sf_dir)))
-    return estimate.select(F.col("cluster").alias("cluster_id"), "customers", "silhouette")
+    estimate = estimates.estimated_silhouette(features.standardize_metrics(_by_saved_model(spark, sf_dir)))
+    return estimate.withColumnRenamed("cluster", "cluster_id")
 
 
 def refine_centroids(spark: SparkSession, sf_dir: str) -> DataFrame:

@@ -5,9 +5,11 @@ import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
-from patronage.clustering import cells, quality
+from patronage.clustering import quality
+from patronage.clustering.estimates import estimated_silhouette
 from patronage.clustering.features import standardize_metrics, standardize_scores
 from patronage.clustering.kmeans import fit_kmeans
+from patronage.clustering.lloyd import fit_continuous
 from patronage.clustering.model import ClusterModel
 from patronage.plans.clustering import fit_model, run_model_fit
 from patronage.queries import clusters, retailer, steps
@@ -65,16 +67,15 @@ def test_a_reloaded_model_assigns_every_customer_alike(spark, odd_folder, out):
     assert reloaded.segment(scores).collect() == fitted.segment(scores).collect()
 
 
-@pytest.mark.parametrize("standardize", [standardize_scores, standardize_metrics])
-def test_row_order_and_partitioning_change_no_fit(spark, odd_folder, monkeypatch, standardize):
-    monkeypatch.setattr(cells, "MAX_CELLS", 150)
+@pytest.mark.parametrize("fit, standardize", [(fit_kmeans, standardize_scores), (fit_continuous, standardize_metrics)])
+def test_row_order_and_partitioning_change_no_fit(spark, odd_folder, request, fit, standardize):
     scores = retailer.stored_scores(spark, odd_folder)
-    assert fit_kmeans(standardize(scores)) == fit_kmeans(standardize(scores.repartition(7, "monetary")))
+    in_one_task = fit(standardize(scores))
+    request.getfixturevalue("as_if_huge")
+    assert fit(standardize(scores.repartition(7, "monetary"))) == in_one_task
 
 
-@pytest.mark.parametrize("max_cells", [cells.MAX_CELLS, 60])
-def test_refining_equals_lloyd_on_single_customers(spark, folder, points, monkeypatch, max_cells):
-    monkeypatch.setattr(cells, "MAX_CELLS", max_cells)
+def test_refining_equals_lloyd_on_single_customers(spark, folder, points):
     ids, start = map(np.array, zip(*retailer.saved_centroids(spark, folder)))
     centres = laws.lloyd(points, start)
     nearest = laws.distances(points, centres).argmin(axis=1)
@@ -116,14 +117,18 @@ def test_starts_are_compared_by_the_adjusted_rand_index(spark, folder, points):
         assert list(fit.agreement) == pytest.approx([(pairs(table) - chance) / ((own + other) / 2 - chance)] * 5)
 
 
-@pytest.mark.parametrize("max_cells", [cells.MAX_CELLS, 200])
-def test_raw_metrics_cluster_well_even_from_merged_cells(spark, folder, stored, metric_points, monkeypatch, max_cells):
-    monkeypatch.setattr(cells, "MAX_CELLS", max_cells)
+def test_raw_metrics_cluster_well(spark, folder, stored, metric_points):
     segments = aligned(clusters.cluster_raw_metrics(spark, folder), stored)
     np.testing.assert_allclose(segments[list(FEATURES)], metric_points, atol=1e-11)
     laws.assert_good_segments(metric_points, segments.segment, slack=0.03, settled=0.99)
 
 
+def test_tens_of_thousands_of_distinct_points_cluster_well(spark, large_folder):
+    segments = clusters.cluster_raw_metrics(spark, large_folder).toPandas()
+    assert len(segments[list(FEATURES)].drop_duplicates()) > 30_000
+    laws.assert_good_segments(segments[list(FEATURES)].to_numpy(), segments.segment, slack=0.03, settled=0.99)
+
+
 def test_each_market_gets_its_own_tiles_and_model(spark, folder):
     segments = clusters.clusters_per_market(spark, folder)
     buyers = f"""(
@@ -138,24 +143,30 @@ def test_each_market_gets_its_own_tiles_and_model(spark, folder):
             laws.assert_good_segments(laws.standardized(market[list(SCORES)]), market.segment, slack=0.1)
 
 
-@pytest.mark.parametrize(("max_cells", "error"), [(cells.MAX_CELLS, 1e-9), (2_000, 0.01)])
-def test_the_silhouette_in_raw_metrics_is_close(spark, folder, stored, metric_points, monkeypatch, max_cells, error):
-    monkeypatch.setattr(cells, "MAX_CELLS", max_cells)
+def test_the_silhouette_in_raw_metrics_is_close(spark, folder, stored, metric_points):
     labels = aligned(clusters.assign_saved_centroids(spark, folder), stored).cluster_id.to_numpy()
     truth = laws.silhouettes(metric_points, labels)
     estimates = clusters.approx_metric_silhouette(spark, folder).collect()
     assert {row.cluster_id for row in estimates} == {None, *labels}
     for cluster, customers, silhouette in estimates:
         members = truth if cluster is None else truth[labels == cluster]
-        assert customers == len(members) and silhouette == pytest.approx(members.mean(), abs=error)
+        assert customers == len(members) and silhouette == pytest.approx(members.mean(), abs=0.01)
 
 
 def test_one_cluster_has_no_silhouette(spark, odd_folder):
     features = clusters.standardize_scores(spark, odd_folder).limit(9).withColumn("cluster", F.lit(3))
     assert_same_rows(quality.silhouette(features), [(3, 9, None, 0), (None, 9, None, 0)])
-
-
-def test_the_exact_silhouette_is_never_silently_an_estimate(spark, odd_folder, monkeypatch):
-    monkeypatch.setattr(cells, "MAX_CELLS", 200)
-    with pytest.raises(ValueError, match="exact measures need"):
-        quality.silhouette(clusters.cluster_raw_metrics(spark, odd_folder))
+    assert_same_rows(estimated_silhouette(features), [(3, 9, None), (None, 9, None)])
+    assert_same_rows(estimated_silhouette(features.limit(0)), [(None, 0, None)])
+
+
+def test_with_many_distinct_points_the_silhouette_is_exact_and_its_estimate_keeps_any_bound(spark):
+    labels = np.repeat([0, 1, 2, 3], [9_000, 6_000, 1_999, 1])
+    places = np.random.default_rng(4).normal(size=(len(labels), 3)) * np.array([1, 0.02, 0.02, 1])[labels, None]
+    places[labels == 2] += 0.03
+    features = spark.createDataFrame(pd.DataFrame(places, columns=FEATURES).assign(cluster=labels))
+    widths = laws.silhouettes(places, labels)
+    truth = {None: widths.mean(), **{label: widths[labels == label].mean() for label in range(4)}}
+    for error in (1e-9, 0.02, 0.002):
+        result = quality.silhouette(features) if error < 1e-4 else estimated_silhouette(features, max_error=error)
+        assert dict(result.select("cluster", "silhouette").collect()) == pytest.approx(truth, abs=error)
