@@ -9,7 +9,7 @@ from patronage.cli.arguments import ACTIONS, AS_OF, OUTPUT, Commands, argument,
 from patronage.clustering.model import ClusterModel
 from patronage.plans.baseline import load_edges
 from patronage.schema import DELIVERIES, LEDGER, PURCHASES, SCORE_TABLE
-from patronage.sources.file_streams import arriving_files
+from patronage.sources.file_streams import MAX_BATCH_BYTES, arriving_files
 from patronage.streaming import branch_report, clusters, customers, ledger
 from patronage.streaming.runner import finish
 
@@ -20,7 +20,7 @@ _STREAM = (
     argument("landing", "the folder in which Parquet files arrive"),
     OUTPUT,
     argument("--every", "the time between batches, such as '5 minutes' (default: catch up and stop)"),
-    argument("--files-per-batch", "the most files that one batch takes", type=int, default=1_000),
+    argument("--batch-bytes", "the most bytes that one batch takes", type=int, default=MAX_BATCH_BYTES),
 )
 
 
@@ -79,4 +79,4 @@ def stream_centres(spark: SparkSession, options: Namespace) -> None:
 
 
 def _stream(spark: SparkSession, options: Namespace, schema: StructType) -> DataFrame:
-    return arriving_files(spark, options.landing, schema, options.files_per_batch)
+    return arriving_files(spark, options.landing, schema, options.batch_bytes)

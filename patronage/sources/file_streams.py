@@ -9,16 +9,17 @@ from pyspark.sql.types import StructType
 from patronage.support import filesystem
 from patronage.support.scratch import scratch_path
 
+MAX_BATCH_BYTES = 64 * 1024**3
 _FILES_PER_BATCH = 4
 
 
-def arriving_files(spark: SparkSession, folder: str, schema: StructType, files_per_batch: int = 1_000) -> DataFrame:
-    """The rows of the Parquet files that land in a folder, oldest file first."""
-    return spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_batch).parquet(folder)
+def arriving_files(spark: SparkSession, folder: str, schema: StructType, max_bytes: int = MAX_BATCH_BYTES) -> DataFrame:
+    """The rows of the Parquet files that land in a folder, oldest file first, in batches of at most `max_bytes`."""
+    return spark.readStream.schema(schema).option("maxBytesPerTrigger", max_bytes).parquet(folder)
 
 
 def replay(table: DataFrame, schema: StructType, batches: int = 3) -> DataFrame:
-    """All rows of a stored table as a stream of about `batches` batches.
+    """A stored table as a stream of about `batches` batches, or more if `MAX_BATCH_BYTES` asks for it.
 
     The rows are copied without a shuffle into files of a landing folder, which are stamped in name
     order so that every replay delivers them in the table's own order.
@@ -31,4 +32,6 @@ def replay(table: DataFrame, schema: StructType, batches: int = 3) -> DataFrame:
     now = int(time.time() * 1000)
     for age, file in enumerate(reversed(files)):
         filesystem.set_modified(spark, file, now - age)
-    return arriving_files(spark, landing, schema, math.ceil(len(files) / batches))
+    batches = max(batches, filesystem.size_in_bytes(spark, landing) / MAX_BATCH_BYTES)
+    reader = spark.readStream.schema(schema).option("maxFilesPerTrigger", math.ceil(len(files) / batches))
+    return reader.parquet(landing)

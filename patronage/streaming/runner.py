@@ -1,4 +1,4 @@
-"""Starting streaming queries with a checkpoint, a trigger and a state store that suits their size."""
+"""Starting streaming queries with a checkpoint, a trigger and one state store for streams of any size."""
 
 from collections.abc import Callable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
@@ -9,27 +9,15 @@ from pyspark.sql.types import StructType
 
 from patronage.sources.file_streams import replay
 from patronage.sources.stored import KeyedTable
-from patronage.support import filesystem
-from patronage.support.joins import shuffle_partitions
 from patronage.support.scratch import scratch_scope
 
 Started = StreamingQuery | Sequence[StreamingQuery]
 
-# A row leaves at most two state entries, so this many make a few gigabytes over all executors.
-MAX_ROWS_FOR_HEAP_STATE = 8_000_000
-
-_SETTING = "spark.sql.streaming"
-_PACKAGE = "org.apache.spark.sql.execution.streaming"
-_STATE_ON_HEAP = {f"{_SETTING}.stateStore.providerClass": f"{_PACKAGE}.state.HDFSBackedStateStoreProvider"}
+_SETTING = "spark.sql.streaming.stateStore"
 _STATE_ON_DISK = {
-    f"{_SETTING}.stateStore.providerClass": f"{_PACKAGE}.state.RocksDBStateStoreProvider",
-    f"{_SETTING}.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
-    f"{_SETTING}.stateStore.rocksdb.trackTotalNumberOfRows": "false",
-}
-# A local disk has atomic renames and checksum files anyway, and the defaults start many processes per file there.
-_LOCAL_CHECKPOINTS = {
-    f"{_SETTING}.checkpointFileManagerClass": f"{_PACKAGE}.checkpointing.FileSystemBasedCheckpointFileManager",
-    f"{_SETTING}.checkpoint.fileChecksum.enabled": "false",
+    f"{_SETTING}.providerClass": "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+    f"{_SETTING}.rocksdb.changelogCheckpointing.enabled": "true",
+    f"{_SETTING}.rocksdb.trackTotalNumberOfRows": "false",
 }
 
 
@@ -78,44 +66,25 @@ def finish(started: Started) -> None:
 
 
 def run_on_table(table: DataFrame, schema: StructType, start: Callable[..., Started], *arguments: object) -> None:
-    """Run a streaming job once over a stored table, in several batches. `arguments` follow the stream.
-
-    Here the size of the stream is known. A small one keeps its state on the heap, which is about
-    three times as fast, and in no more partitions than there are cores.
-    """
-    spark, settings = table.sparkSession, {}
-    stream = replay(table, schema)
-    if table.count() <= MAX_ROWS_FOR_HEAP_STATE:
-        partitions = min(shuffle_partitions(spark), spark.sparkContext.defaultParallelism)
-        settings = {**_not_chosen(spark, _STATE_ON_HEAP), "spark.sql.shuffle.partitions": str(partitions)}
-    with _lent(spark, settings):
-        started = start(stream, *arguments)
-    finish(started)
+    """Run a streaming job once over a stored table, in several batches. `arguments` follow the stream."""
+    finish(start(replay(table, schema), *arguments))
 
 
 def _start(spark: SparkSession, writer: DataStreamWriter, output: str, every: str | None) -> StreamingQuery:
     """State is never evicted, so by default it lives in RocksDB and only its changes are checkpointed."""
     writer = writer.trigger(processingTime=every) if every else writer.trigger(availableNow=True)
-    defaults = _STATE_ON_DISK | (_LOCAL_CHECKPOINTS if filesystem.is_local(spark, output) else {})
-    with _lent(spark, _not_chosen(spark, defaults)):
+    with _defaults(spark, _STATE_ON_DISK):
         return writer.option("checkpointLocation", f"{output}/checkpoint").start()
 
 
-def _not_chosen(spark: SparkSession, defaults: Mapping[str, str]) -> dict[str, str]:
-    return {name: value for name, value in defaults.items() if spark.conf.get(name, None) is None}
-
-
 @contextmanager
-def _lent(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
-    """Apply settings for the length of the block. A query that starts within it keeps its own copy."""
-    before = {name: spark.conf.get(name, None) for name in settings}
-    for name, value in settings.items():
-        spark.conf.set(name, value)
+def _defaults(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
+    """Apply the settings that the session has not chosen itself. A query started in the block keeps them."""
+    unset = [name for name in settings if spark.conf.get(name, None) is None]
+    for name in unset:
+        spark.conf.set(name, settings[name])
     try:
         yield
     finally:
-        for name, value in before.items():
-            if value is None:
-                spark.conf.unset(name)
-            else:
-                spark.conf.set(name, value)
+        for name in unset:
+            spark.conf.unset(name)
