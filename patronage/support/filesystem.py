@@ -18,12 +18,6 @@ def exists(spark: SparkSession, path: str) -> bool:
     return system.exists(location)
 
 
-def is_local(spark: SparkSession, path: str) -> bool:
-    """Whether `path` is on a mounted file system, as opposed to HDFS or an object store."""
-    system, _ = _locate(spark, path)
-    return system.getUri().getScheme() == "file"
-
-
 def uri(spark: SparkSession, path: str) -> str:
     """`path` with its scheme and authority, as libraries other than Spark need it."""
     system, location = _locate(spark, path)
@@ -36,6 +30,13 @@ def matching(spark: SparkSession, pattern: str) -> list[str]:
     return sorted(status.getPath().toString() for status in system.globStatus(location) or [])
 
 
+def matching_backwards(spark: SparkSession, pattern: str) -> Iterator[str]:
+    """The paths that match a glob pattern, last name first. Each is fetched from the JVM only when asked for."""
+    system, location = _locate(spark, pattern)
+    for status in reversed(system.globStatus(location) or []):
+        yield status.getPath().toString()
+
+
 def entry_names(spark: SparkSession, path: str) -> list[str]:
     """The names in a folder, the name of a file, or nothing if the path does not exist."""
     system, location = _locate(spark, path)

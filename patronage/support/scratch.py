@@ -5,15 +5,18 @@ import shutil
 import tempfile
 import uuid
 from collections.abc import Iterator
-from contextlib import contextmanager
+from contextlib import ExitStack, contextmanager, suppress
 from contextvars import ContextVar
 from weakref import WeakKeyDictionary
 
+from py4j.protocol import Py4JError
 from pyspark.sql import DataFrame, SparkSession
 
 from patronage.support import filesystem
 
 _stored_at: WeakKeyDictionary[DataFrame, str] = WeakKeyDictionary()
+_process_folders: dict[str, str] = {}
+_cleanups = ExitStack()
 _scope: ContextVar[str | None] = ContextVar("scratch_scope", default=None)
 
 
@@ -37,7 +40,22 @@ def shared_folder(spark: SparkSession) -> str:
 
 def scratch_path(spark: SparkSession, purpose: str) -> str:
     """A path in the shared folder that nothing else uses."""
-    return f"{_scope.get() or shared_folder(spark)}/{purpose}-{uuid.uuid4().hex}"
+    return f"{_scope.get() or _process_folder(spark)}/{purpose}-{uuid.uuid4().hex}"
+
+
+def _process_folder(spark: SparkSession) -> str:
+    """This process's own part of the shared folder."""
+    parent = shared_folder(spark)
+    if parent not in _process_folders:
+        _process_folders[parent] = _cleanups.enter_context(filesystem.temporary_folder(spark, parent))
+    return _process_folders[parent]
+
+
+@atexit.register
+def _remove_process_folders() -> None:
+    """If the JVM has died first, nothing can reach the storage any more and the folders stay."""
+    with suppress(Py4JError, ConnectionError):
+        _cleanups.close()
 
 
 @contextmanager
@@ -45,7 +63,7 @@ def scratch_scope(spark: SparkSession) -> Iterator[None]:
     """Remove the intermediate tables that this thread makes within the block when it ends.
 
     DataFrames are lazy, so results must be written or collected inside the block. Outside of any
-    scope, intermediate tables stay in the shared folder.
+    scope, intermediate tables stay until the process ends.
     """
     with filesystem.temporary_folder(spark, shared_folder(spark)) as folder:
         outer = _scope.set(folder)

@@ -23,13 +23,25 @@ def spark(tmp_path_factory):
 
 
 @pytest.fixture(scope="session")
-def small_folder():
-    return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.001")
+def data_root():
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.exit("set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1")
+    return Path(os.environ["TEST_DATA_DIR"])
 
 
 @pytest.fixture(scope="session")
-def medium_folder():
-    return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.01")
+def small_folder(data_root):
+    return str(data_root / "sf0.001")
+
+
+@pytest.fixture(scope="session")
+def medium_folder(data_root):
+    return str(data_root / "sf0.01")
+
+
+@pytest.fixture(scope="session")
+def large_folder(data_root):
+    return str(data_root / "sf0.1")
 
 
 @pytest.fixture(scope="session")

@@ -1,3 +1,5 @@
+import subprocess
+import sys
 from types import SimpleNamespace
 
 import pytest
@@ -51,6 +53,19 @@ def test_a_scope_removes_its_own_tables_only(spark):
     assert before.count() == materialize(spark.range(3)).count() == 3
 
 
+def test_tables_outside_a_scope_go_when_the_process_ends(tmp_path, request):
+    (tmp_path / "someone else's").touch()
+    script = f"""
+from patronage.session import local_session
+from patronage.support.scratch import materialize
+spark = local_session(1, "1g", {{"spark.checkpoint.dir": {str(tmp_path)!r}}})
+materialize(spark.range(3))
+spark.stop()
+"""
+    subprocess.run([sys.executable, "-c", script], cwd=request.config.rootpath, check=True, timeout=300)
+    assert [path.name for path in tmp_path.rglob("*") if path.is_file()] == ["someone else's"]
+
+
 def test_a_cluster_must_name_a_shared_folder():
     cluster = SimpleNamespace(conf={}, sparkContext=SimpleNamespace(master="yarn", getCheckpointDir=lambda: None))
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
