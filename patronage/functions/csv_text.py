@@ -7,6 +7,8 @@ run in linear time and constant stack on texts of any length.
 
 from collections.abc import Sequence
 from dataclasses import dataclass
+from functools import reduce
+from operator import and_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -23,6 +25,12 @@ def quote_count(text: Column) -> Column:
     return F.octet_length(text) - F.octet_length(F.replace(text, F.lit('"')))
 
 
+def field_count(record: Column) -> Column:
+    """How many fields a well-quoted record has."""
+    bare = F.when(record.contains('"'), F.regexp_replace(record, '"[^"]*+"', "")).otherwise(record)
+    return F.octet_length(bare) - F.octet_length(F.replace(bare, F.lit(","))) + 1
+
+
 def split_records(text: Column) -> Column:
     """The records of a well-quoted file, without line ends and empty lines."""
     return F.regexp_extract_all(text, F.lit(_RECORD), 0)
@@ -43,6 +51,11 @@ class CsvColumns:
         """Whether every quote of a file or record opens a field, closes one or is doubled inside one."""
         return ~text.contains('"') | text.rlike(rf"\A{self._field}(?:(?:,|\r?\n){self._field})*+\r?\z")
 
+    def may_be_header(self, record: Column) -> Column:
+        """Whether all names occur somewhere in the record, as they do in any usable header."""
+        found = [record.rlike(rf"(?iu)\Q{name}\E") if self.hand_kept else record.contains(name) for name in self.names]
+        return reduce(and_, found)
+
     def with_layout(self, files: DataFrame, header: Column) -> DataFrame:
         """Add what a header record says: its `width`, each name's `slots` and the first `missing_column`."""
         titled = files.withColumn("titles", F.transform(self._fields(header), _unquote))

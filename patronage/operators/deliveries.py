@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from patronage.functions.csv_text import CsvColumns, split_records
+from patronage.functions.spellings import STRICT, Spellings
 from patronage.functions.text import non_empty
 from patronage.operators.reports import SUMS, label_sums
 from patronage.schema import PURCHASES, REPORT_INPUT
@@ -46,20 +47,21 @@ class BranchLists(NamedTuple):
         return lookup(files.select("file_id", "csv_text"), refusals, ["file_id"]).select(*refusals.columns, "csv_text")
 
 
-def read_shop_exports(files: DataFrame) -> ShopExports:
+def read_shop_exports(files: DataFrame, spellings: Spellings = STRICT) -> ShopExports:
     """Type the purchases in shop exports. Nothing is trimmed, and empty fields become null.
 
     Header names must match exactly, and the first of a repeated name wins. A file that is unreadable,
     badly quoted or lacks a column is rejected whole. A record is rejected for a wrong number of
-    fields, an impossible date or an amount that is not a plain decimal number.
+    fields, an impossible date or an amount that is not a plain decimal number, unless `spellings` allow it.
     """
     unmarked = files.withColumn("csv_text", F.regexp_replace("csv_text", _BYTE_ORDER_MARK, ""))
     records = _records(unmarked, SHOP_COLUMNS)
     texts = records.withColumns({name: non_empty(F.col(name)) for name in PURCHASES.names})
-    date, amount = F.col("purchase_date"), F.col("order_value")
+    date, amount = spellings.present(F.col("purchase_date")), spellings.present(F.col("order_value"))
+    iso_date = F.when(date.rlike(_DATE), date.try_cast("timestamp_ntz"))
     typed = texts.withColumns(
         {
-            "parsed_date": F.when(date.rlike(_DATE), date.try_cast("timestamp_ntz")),
+            "parsed_date": F.coalesce(iso_date, spellings.local_time(date)),
             "parsed_amount": F.when(amount.rlike(_AMOUNT), amount.try_cast("double")),
             "status": F.coalesce("damage", F.when(F.col("missing_column").isNotNull(), "missing_column"), F.lit(OK)),
         }

@@ -6,7 +6,7 @@ Rows are first reduced to additive sums per label. Sums from different files or
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Row, Window
 from pyspark.sql import functions as F
 
 from patronage.functions.money import exact_sum, percent
@@ -77,10 +77,13 @@ def segment_totals(sums: DataFrame) -> DataFrame:
     )
 
 
-def segment_report(sums: DataFrame, catalog: DataFrame | None = None) -> DataFrame:
-    """Size, shares, means and action per label, in business order. Nothing is rounded."""
+def segment_report(sums: DataFrame, catalog: DataFrame | None = None, totals: Row | None = None) -> DataFrame:
+    """Size, shares, means and action per label, in business order. Nothing is rounded.
+
+    `totals` is the row of `segment_totals`, if the caller has it already.
+    """
     sums = materialize(sums)
-    totals = segment_totals(sums).first()
+    totals = totals or segment_totals(sums).first()
     ordered = with_position(report_actions(sums, catalog), segment_order("priority"))
     return ordered.select(*_report_columns(F.lit(totals.customers), F.lit(totals.total_revenue)))
 

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from patronage.operators.actions import localized_actions
-from patronage.sources.csv_files import csv_reader, write_csv
+from patronage.sources.csv_files import export_reader, write_csv
 from patronage.support.small import log_table
 
 LANGUAGES = ("en", "es")
@@ -32,5 +32,5 @@ def run_campaign_export(segments: DataFrame, output: str, catalog: DataFrame | N
 
 def read_campaign_lists(spark: SparkSession, path: str) -> DataFrame:
     """All lists of an export as one table."""
-    lists = csv_reader(spark, multiline=True).csv(path, _LAYOUT)
+    lists = export_reader(spark).csv(path, _LAYOUT)
     return lists.select("customer_id", "language", "segment", "action")

@@ -7,12 +7,17 @@ from datetime import date, datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from patronage.functions.spellings import STRICT, Spellings
+from patronage.operators.reports import label_sums, merge_sums
 from patronage.plans.clustering import DEFAULT_SETTINGS, ClusterSettings, run_clustering
-from patronage.plans.report import run_report
+from patronage.plans.report import report_on_sums
 from patronage.plans.scoring import run_scoring
-from patronage.schema import SCORES, SEGMENT_FILE
-from patronage.sources.csv_files import read_csv
+from patronage.schema import SCORES
+from patronage.sources.segment_file import read_segments
 from patronage.sources.stages import is_finished, mark_finished
+from patronage.support.scratch import materialize
+
+TILES = 5
 
 log = logging.getLogger(__name__)
 
@@ -24,6 +29,7 @@ def run_chain(
     as_of: date | datetime,
     settings: ClusterSettings = DEFAULT_SETTINGS,
     catalog: DataFrame | None = None,
+    spellings: Spellings = STRICT,
 ) -> DataFrame:
     """Turn the purchase CSV at `source` into `<folder>/scores`, `<folder>/segments` and the report.
 
@@ -31,13 +37,12 @@ def run_chain(
     the same input files and settings. `run_scoring`, `run_clustering` and `run_report` start a stage alone.
     """
     scores, segments = f"{folder}/scores", f"{folder}/segments"
-    _stage(spark, run_scoring, source, scores, as_of)
+    _stage(spark, run_scoring, source, scores, as_of, TILES, spellings)
     _stage(spark, run_clustering, scores, segments, settings, catalog)
-    report = run_report(spark, segments, catalog=catalog).report
-
-    triples = read_csv(spark, segments, SEGMENT_FILE).select("segment", F.concat_ws("", *SCORES).alias("triple"))
-    listed = F.array_join(F.sort_array(F.collect_list("triple")), ",").alias("triples")
-    return report.join(triples.distinct().groupBy("segment").agg(listed), "segment").orderBy("sort_position")
+    sums = materialize(label_sums(read_segments(spark, segments, extra=SCORES), by=SCORES))
+    report = report_on_sums(merge_sums(sums), segments, None, catalog).report
+    triples = F.array_join(F.sort_array(F.collect_list(F.concat(*SCORES))), ",").alias("triples")
+    return report.join(sums.groupBy("segment").agg(triples), "segment").orderBy("sort_position")
 
 
 def _stage(spark: SparkSession, run: Callable[..., object], source: str, output: str, *settings: object) -> None:

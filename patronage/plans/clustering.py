@@ -10,12 +10,13 @@ from pyspark.sql import functions as F
 from patronage.clustering.cells import condense
 from patronage.clustering.features import Scaling, standardize_metrics
 from patronage.clustering.kmeans import cluster_sizes, fit_cells, fit_kmeans
+from patronage.clustering.lloyd import fit_continuous
 from patronage.clustering.model import ClusterModel, assign_clusters, label_clusters
 from patronage.clustering.quality import silhouette
 from patronage.operators.actions import localized_actions
 from patronage.operators.scores import rf_code, total_score
 from patronage.operators.summaries import cluster_summary
-from patronage.schema import RANKED_LABELS, SEGMENT_FILE
+from patronage.schema import RANKED_LABELS, SCORES, SEGMENT_FILE
 from patronage.sources.csv_files import read_scores, write_segments
 from patronage.support.filesystem import require_apart
 from patronage.support.scratch import materialize
@@ -74,7 +75,7 @@ def segment_by_clusters(
 def segment_by_raw_metrics(metrics: DataFrame, settings: ClusterSettings = DEFAULT_SETTINGS) -> DataFrame:
     """Add features, `cluster` and `segment` from actual days, orders and spend instead of their scores."""
     features = standardize_metrics(metrics)
-    centroids = fit_kmeans(features, settings.k, settings.restarts, settings.seed)
+    centroids = fit_continuous(features, settings.k, settings.restarts, settings.seed)
     segments = label_clusters(assign_clusters(features, centroids), centroids, settings.labels)
     return segments.withColumn("cluster", F.col("cluster").cast("int"))
 
@@ -85,17 +86,24 @@ def run_clustering(
     output: str,
     settings: ClusterSettings = DEFAULT_SETTINGS,
     catalog: DataFrame | None = None,
+    missing_texts: Sequence[str] = (),
 ) -> ClusteringRun:
-    """Cluster the score file at `source` and replace the segment file at `output`."""
+    """Cluster the score file at `source` and replace the segment file at `output`, once all else has succeeded.
+
+    Metrics may be missing, but scores may not.
+    """
     require_apart(spark, source, output)
-    scores = materialize(read_scores(spark, source))
+    scores = materialize(read_scores(spark, source, missing_texts))
+    if unscored := scores.where(" OR ".join(f"{score} IS NULL" for score in SCORES)).first():
+        raise ValueError(f"{source}: the customer {unscored.customer_id} lacks a score")
     model = fit_model(scores, settings)
     segments = segment_file_rows(scores, model, catalog)
-    write_segments(segments, output)
-
     overall = silhouette(model.segment(scores)).where(F.col("cluster").isNull()).first()
+    summary = log_table(log, "Segments", cluster_summary(segments))
+
+    write_segments(segments, output)
     log.info("Wrote %d customers to %s; mean silhouette %s", overall.customers, output, overall.silhouette)
-    return ClusteringRun(segments, overall.silhouette, log_table(log, "Segments", cluster_summary(segments)))
+    return ClusteringRun(segments, overall.silhouette, summary)
 
 
 def run_model_fit(scores: DataFrame, output: str, settings: ClusterSettings = DEFAULT_SETTINGS) -> DataFrame:

@@ -38,13 +38,18 @@ def run_report(
     """
     if not path:
         raise ValueError("the report needs the path of a segment file")
-    sums = materialize(label_sums(read_segments(spark, path), segment))
+    return report_on_sums(label_sums(read_segments(spark, path), segment), path, segment, catalog)
+
+
+def report_on_sums(sums: DataFrame, path: str, segment: str | None, catalog: DataFrame | None) -> ReportRun:
+    """Finish `run_report` from the file's sums per label."""
+    sums = materialize(sums)
     totals = segment_totals(sums).first()
     if totals.customers:
         log.info("%s: %d customers in %d segments, total revenue %.2f", path, *totals)
     else:
         log.warning("%s has no customers in the segment %r", path, segment)
-    return ReportRun(segment_report(sums, catalog), totals, sums)
+    return ReportRun(segment_report(sums, catalog, totals), totals, sums)
 
 
 def run_chart_points(spark: SparkSession, path: str) -> DataFrame:

@@ -7,6 +7,8 @@ from datetime import date, datetime
 from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
+from patronage.functions.spellings import STRICT, Spellings
+from patronage.operators.deliveries import read_shop_exports
 from patronage.operators.metrics import (
     as_elapsed_metrics,
     dated,
@@ -17,7 +19,9 @@ from patronage.operators.metrics import (
 )
 from patronage.operators.quantiles import exact_edges, quantile_scores
 from patronage.operators.scores import rf_code, score_summary, top_customers, total_score
+from patronage.schema import PURCHASES
 from patronage.sources.csv_files import read_transactions, write_csv, write_scores
+from patronage.sources.stored import CommitLog
 from patronage.support.filesystem import require_apart
 from patronage.support.scratch import materialize
 from patronage.support.small import log_table
@@ -49,29 +53,53 @@ def score_customers(
     return score_metrics(elapsed_metrics(purchases, as_of), tiles, allow_equal_edges)
 
 
-def run_scoring(spark: SparkSession, source: str, output: str, as_of: date | datetime, tiles: int = 5) -> ScoringRun:
+def run_scoring(
+    spark: SparkSession, source: str, output: str, as_of: date | datetime, tiles: int = 5, spellings: Spellings = STRICT
+) -> ScoringRun:
     """Score the purchase CSV at `source` and replace the score file at `output`.
 
-    The purchases are read once. Customers who cannot be scored are listed in `<output>_set_aside`.
-    Equal edges stop the job before either file is touched.
+    The purchases are parsed once. Customers who cannot be scored are listed in `<output>_set_aside`.
+    A refused file or equal edges stop the job before either output is touched.
     """
-    set_aside_path = f"{output.rstrip('/')}_set_aside"
-    for path in (output, set_aside_path):
+    for path in (output, _beside(output, "set_aside")):
         require_apart(spark, source, path)
-    purchases = without_empty_orders(read_transactions(spark, source))
-    totals = materialize(purchase_totals(purchases, transactions=F.count("*")))
+    return _score_to_file(read_transactions(spark, source, spellings), output, as_of, tiles)
+
+
+def run_scoring_with_exports(
+    ledger: DataFrame,
+    files: DataFrame,
+    output: str,
+    as_of: date | datetime,
+    tiles: int = 5,
+    spellings: Spellings = STRICT,
+) -> ScoringRun:
+    """As `run_scoring`, for a ledger together with the records of delivered shop exports.
+
+    Rejected files and records do not stop the job. They go to the store `<output>_quarantine`.
+    """
+    exports = read_shop_exports(files, spellings)
+    purchases = ledger.select(*PURCHASES.names).union(exports.purchases.select(*PURCHASES.names))
+    run = _score_to_file(purchases, output, as_of, tiles)
+    CommitLog(files.sparkSession, _beside(output, "quarantine")).commit("scoring", quarantine=exports.quarantine)
+    return run
+
+
+def _score_to_file(purchases: DataFrame, output: str, as_of: date | datetime, tiles: int) -> ScoringRun:
+    totals = materialize(purchase_totals(without_empty_orders(purchases), transactions=F.count("*")))
     transactions, customers, undated = totals.agg(
         F.coalesce(F.sum("transactions"), F.lit(0)),
         F.count_if(is_known_customer()),
         F.count_if(is_known_customer() & F.col("last_purchase").isNull()),
     ).first()
-    log.info("Read %d rows of %d customers from %s", transactions, customers, source)
+    log.info("Read %d rows of %d customers", transactions, customers)
 
     metrics = as_elapsed_metrics(totals.drop("transactions"), as_of)
     edges = exact_edges(dated(metrics), tiles)
     edges.require_distinct()
     scores = edges.score(dated(metrics)).transform(total_score).transform(rf_code)
     set_aside = metrics.where(F.col("recency").isNull())
+    set_aside_path = _beside(output, "set_aside")
     write_csv(set_aside, set_aside_path)
     write_scores(scores, output)
     log.info("Wrote %d customers to %s and set %d aside in %s", customers - undated, output, undated, set_aside_path)
@@ -79,3 +107,7 @@ def run_scoring(spark: SparkSession, source: str, output: str, as_of: date | dat
     statistics = log_table(log, "Score statistics", score_summary(scores))
     best = log_table(log, "Top customers", top_customers(scores))
     return ScoringRun(transactions, customers, scores, set_aside, statistics, best)
+
+
+def _beside(output: str, name: str) -> str:
+    return f"{output.rstrip('/')}_{name}"

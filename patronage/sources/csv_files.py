@@ -1,6 +1,6 @@
 """Headed UTF-8 CSV files that read back exactly as they were written.
 
-A path is one file or a folder of parts with the same header.
+A path is one file or a folder of parts, each with a header.
 """
 
 from collections.abc import Sequence
@@ -8,18 +8,16 @@ from fnmatch import fnmatchcase
 
 from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType, StructField, StructType
+from pyspark.sql.types import StringType, StructField, StructType, TimestampNTZType
 
-from patronage.functions.csv_text import CsvColumns, quote_count
-from patronage.functions.text import non_empty
+from patronage.functions.csv_text import CsvColumns
+from patronage.functions.spellings import STRICT, Spellings
 from patronage.schema import PURCHASES, SCORE_FILE, SCORE_TABLE, SEGMENT_FILE
 from patronage.sources.csv_lines import read_records
 from patronage.sources.stages import MARKER_PREFIX
-from patronage.sources.tables import require_columns
 from patronage.support import filesystem
 
 MAX_ROWS_PER_PART = 1_000_000
-MAX_UNSPLIT_BYTES = 256 * 1024 * 1024
 
 _DIALECT = {"header": True, "escape": '"', "encoding": "UTF-8"}
 # With any other null text than the empty one, the reader tells a quoted empty field from an absent value.
@@ -43,34 +41,29 @@ def write_csv(rows: DataFrame, path: str, folders: Sequence[str] = ()) -> None:
     writer.partitionBy(*folders).csv(path)
 
 
-def csv_reader(spark: SparkSession, multiline: bool) -> DataFrameReader:
-    """A reader for the dialect of `write_csv`. Quoted line breaks need `multiline`, which gives up splitting files."""
-    return spark.read.options(**_DIALECT, nullValue=_ABSENT, multiLine=multiline)
+def export_reader(spark: SparkSession) -> DataFrameReader:
+    """Spark's own reader for what `write_csv` wrote into subfolders. It checks nothing."""
+    return spark.read.options(**_DIALECT, nullValue=_ABSENT, multiLine=True)
 
 
-def read_csv(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
-    """Read the columns of `schema` by name. A missing column, or a value that is not of its type, is an error.
+def read_csv(spark: SparkSession, path: str, schema: StructType, spellings: Spellings = STRICT) -> DataFrame:
+    """Read the columns of `schema` by name.
 
-    Spark's reader takes each file whole, which allows quoted line breaks. If a file is too large for
-    that, it is split: by the same reader where every line is a record, and otherwise by `read_records`.
+    Bad quoting, a wrong number of fields or a missing column raises `RefusedFile` at once. A value that is
+    not of its type fails the job that uses it. Either error names the file.
     """
-    lines = spark.read.text(path)
-    are_small = lines.where(F.col("_metadata.file_size") > MAX_UNSPLIT_BYTES).isEmpty()
-    texts = csv_reader(spark, multiline=are_small).csv(path, enforceSchema=False)
-    require_columns(texts.columns, schema.names, path)
-    if not are_small and not lines.where(quote_count(F.col("value")) % 2 == 1).isEmpty():
-        texts = read_records(spark, path, CsvColumns(schema.names))
-    return texts.select(*map(_typed, schema))
+    texts = read_records(spark, path, CsvColumns(schema.names))
+    return texts.select(*[_typed(field, spellings) for field in schema])
 
 
-def read_transactions(spark: SparkSession, path: str) -> DataFrame:
+def read_transactions(spark: SparkSession, path: str, spellings: Spellings = STRICT) -> DataFrame:
     """Read purchases."""
-    return read_csv(spark, path, PURCHASES)
+    return read_csv(spark, path, PURCHASES, spellings)
 
 
-def read_scores(spark: SparkSession, path: str) -> DataFrame:
+def read_scores(spark: SparkSession, path: str, missing_texts: Sequence[str] = ()) -> DataFrame:
     """Read each customer's metrics and three scores from a score file or a segment file."""
-    return read_csv(spark, path, SCORE_TABLE)
+    return read_csv(spark, path, SCORE_TABLE, Spellings(missing_texts=missing_texts))
 
 
 def write_scores(scores: DataFrame, path: str) -> None:
@@ -90,9 +83,12 @@ def _require_export_or_nothing(spark: SparkSession, path: str, folders: Sequence
             raise ValueError(f"{path} is not an earlier export and will not be replaced: it holds {name}")
 
 
-def _typed(field: StructField) -> Column:
+def _typed(field: StructField, spellings: Spellings) -> Column:
     text = F.col(field.name)
     if field.dataType == StringType():
-        return text.cast("string")
-    problem = F.raise_error(F.concat(F.lit(f"{field.name} is not a {field.dataType.simpleString()}: "), text))
-    return F.when(non_empty(text).isNotNull(), F.coalesce(text.try_cast(field.dataType), problem)).alias(field.name)
+        return text
+    readings = [text.try_cast(field.dataType)]
+    if field.dataType == TimestampNTZType():
+        readings.append(spellings.local_time(text))
+    problem = F.raise_error(F.concat("file", F.lit(f": {field.name} is not a {field.dataType.simpleString()}: "), text))
+    return F.when(spellings.present(text).isNotNull(), F.coalesce(*readings, problem)).alias(field.name)

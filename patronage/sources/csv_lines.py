@@ -1,15 +1,17 @@
-"""Strict reading of stored CSV files that splits even one huge file with quoted line breaks over all tasks.
+"""Strict reading of stored CSV files, by one set of rules for files of any size.
 
-The files are read as lines. Whether a line starts inside a quoted field follows from the quotes
-before it, which is a running sum, so the lines of a record can be put together without any task
-reading a file from its start. Files in which every line is a whole record skip that step.
+The files are read as lines, so even one huge file is split over all tasks. A first pass checks quotes and
+counts commas without splitting anything, and a damaged file is refused before any of its rows is used.
+
+Lines are copied and numbered only where their order matters. Whether a line starts inside a quoted field
+then follows from a running sum of the quotes before it, so no task reads a file from its start.
 """
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
-from patronage.functions.csv_text import CsvColumns, quote_count
+from patronage.functions.csv_text import CsvColumns, field_count, quote_count
 from patronage.operators.ranking import running_totals
 from patronage.support.joins import lookup
 from patronage.support.scratch import materialize
@@ -23,55 +25,103 @@ class RefusedFile(ValueError):
         self.status = status
 
 
-def read_records(spark: SparkSession, path: str, columns: CsvColumns) -> DataFrame:
-    """One row per data record with the named fields, `ragged` and its file's `missing_column`."""
+def read_records(spark: SparkSession, path: str, columns: CsvColumns, allow_empty: bool = True) -> DataFrame:
+    """One row per data record, with its `file` and the named fields as text. Each file has its own header.
+
+    `RefusedFile` names a file with a stray or unclosed quote, with a record that has more or fewer fields
+    than its header, or without one of the columns.
+    """
     try:
         text = spark.read.text(path, lineSep="\n")
     except AnalysisException as error:
         raise RefusedFile(path, "unreadable", error.getCondition()) from error
-    # How files are split depends on the executors alive at the time, so the lines are numbered only once.
-    place = F.struct("_metadata.file_block_start", F.monotonically_increasing_id().alias("line_id"))
-    lines = materialize(text.select("value", "_metadata.file_path", place).toDF("line", "file", "place"))
-    records = _records(lines)
-    headers = _headers(records, columns)
-    if not headers.where("irregular").isEmpty():
-        records = _records(_join_quoted_lines(lines, columns, path))
-        headers = _headers(records, columns)
-    body = lookup(records, headers, ["file"]).where(F.col("place") != F.col("header_place"))
-    return columns.with_values(body).select(*columns.names, "ragged", "missing_column")
+    lines = text.select("value", "_metadata.file_path", "_metadata.file_block_start").toDF("line", "file", "block")
+    numbered = lines.withColumn("number", F.monotonically_increasing_id())
+    files = _describe_files(_records(numbered), columns, columns.may_be_header(F.col("record")))
+    verdict, records, is_header = _verdict(files), _records(lines), F.col("record") == F.col("header")
+    if verdict.irregular or (verdict.unclear and not verdict.ragged):
+        # How files are split depends on the executors alive at the time, so the lines are numbered only once.
+        numbered = materialize(numbered)
+        records = _mark_headers(_records(_join_quoted_lines(numbered, columns) if verdict.irregular else numbered))
+        files = _describe_files(records, columns, is_header := F.col("is_header"))
+        verdict = _verdict(files)
+    if verdict.ragged:
+        raise RefusedFile(verdict.ragged, "malformed", "some records do not have as many fields as the header")
+    if verdict.records is None or not (verdict.records or allow_empty):
+        raise RefusedFile(path, "no_data", "there is no header" if verdict.records is None else "there is no record")
+    if verdict.lacking:
+        raise RefusedFile(verdict.lacking.file, "missing_column", f"it has no column {verdict.lacking.missing_column}")
+    return columns.with_values(lookup(records, files, ["file"]).where(~is_header)).select("file", *columns.names)
 
 
 def _records(lines: DataFrame) -> DataFrame:
     record = F.expr(r"if(endswith(line, '\r'), left(line, length(line) - 1), line)")
-    return lines.select("file", "place", record.alias("record")).where(F.col("record") != "")
+    return lines.where(~F.col("line").isin("", "\r")).withColumn("record", record).drop("line")
 
 
-def _headers(records: DataFrame, columns: CsvColumns) -> DataFrame:
-    files = records.groupBy("file").agg(
-        F.min("place").alias("header_place"),
-        F.min_by("record", "place").alias("header"),
-        F.bool_or(~columns.is_well_quoted(F.col("record"))).alias("irregular"),
+def _describe_files(records: DataFrame, columns: CsvColumns, may_be_header: Column) -> DataFrame:
+    """A stored table of each file's header, layout and faults.
+
+    The header is `unclear` unless the first record is the only one that may be a header. Texts are part of
+    the first grouping, not of its sums, which keeps it a hash aggregation.
+    """
+    record = F.col("record")
+    kinds = records.groupBy(
+        "file",
+        "block",
+        F.when(may_be_header, record).alias("header"),
+        field_count(record).alias("fields"),
+        columns.is_well_quoted(record).alias("regular"),
+    ).agg(F.min("number").alias("number"), F.count("*").alias("rows"))
+    header = F.min_by("header", _place())
+    files = kinds.groupBy("file").agg(
+        header.alias("header"),
+        (F.sum("rows") - 1).alias("records"),
+        (~F.bool_and("regular")).alias("irregular"),
+        (F.min("fields") < F.max("fields")).alias("uneven"),
+        (header.isNull() | (F.sum(F.when(F.col("header").isNotNull(), F.col("rows"))) > 1)).alias("unclear"),
     )
-    return materialize(columns.with_layout(files, F.col("header")).drop("header"))
+    return materialize(columns.with_layout(files, F.col("header")))
+
+
+def _verdict(files: DataFrame) -> Row:
+    return files.coalesce(1).agg(
+        F.sum("records").alias("records"),
+        F.bool_or("irregular").alias("irregular"),
+        F.bool_or("unclear").alias("unclear"),
+        F.min(F.when(F.col("uneven"), F.col("file"))).alias("ragged"),
+        F.min(F.when(F.col("missing_column").isNotNull(), F.struct("file", "missing_column"))).alias("lacking"),
+    ).first()
+
+
+def _place() -> Column:
+    return F.struct("block", "number")
+
+
+def _mark_headers(records: DataFrame) -> DataFrame:
+    firsts = records.groupBy("file").agg(F.min(_place()).alias("first"))
+    return lookup(records, firsts, ["file"]).withColumn("is_header", _place() == F.col("first"))
 
 
-def _join_quoted_lines(lines: DataFrame, columns: CsvColumns, path: str) -> DataFrame:
+def _join_quoted_lines(lines: DataFrame, columns: CsvColumns) -> DataFrame:
     """Merge the lines of each record. A line with an odd number of quotes flips between inside and outside.
 
     Each line is first checked with the quotes that its neighbours supply, so a stray quote is
     refused before it could make the rest of a file look like one record.
     """
     flip = quote_count(F.col("line")) % 2
-    counted = materialize(running_totals(lines, ["place"], {"flips": flip}, by=["file"]))
+    counted = materialize(running_totals(lines, ["block", "number"], {"flips": flip}, by=["file"]))
     starts_inside, ends_inside = (F.col("flips") - flip) % 2 == 1, F.col("flips") % 2 == 1
     completed = F.concat(_quote_if(starts_inside), F.col("line"), _quote_if(ends_inside))
-    if not counted.where(~columns.is_well_quoted(completed) | (F.col("flips_total") % 2 == 1)).isEmpty():
-        raise RefusedFile(path, "malformed", "a stray or unclosed quote")
+    damaged = counted.where(~columns.is_well_quoted(completed) | (F.col("flips_total") % 2 == 1))
+    if first := damaged.select("file").first():
+        raise RefusedFile(first.file, "malformed", "a stray or unclosed quote")
 
     pieces = counted.where(starts_inside | ends_inside).groupBy("file", F.ceil(F.col("flips") / 2))
-    in_order = F.sort_array(F.collect_list(F.struct("place", "line")))
-    merged = pieces.agg(F.min("place").alias("place"), F.array_join(in_order["line"], "\n").alias("line"))
-    return counted.where(~starts_inside & ~ends_inside).select(*lines.columns).union(merged.select(*lines.columns))
+    in_order = F.sort_array(F.collect_list(F.struct("block", "number", "line")))
+    merged = pieces.agg(F.min(_place()).alias("place"), F.array_join(in_order["line"], "\n").alias("line"))
+    whole = counted.where(~starts_inside & ~ends_inside).select(*lines.columns)
+    return whole.unionByName(merged.select("line", "file", "place.*"))
 
 
 def _quote_if(condition: Column) -> Column:

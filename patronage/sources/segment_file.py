@@ -1,24 +1,19 @@
 """The report's strict reading of a segment file of any size."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from patronage.operators.deliveries import SEGMENT_COLUMNS
-from patronage.sources.csv_lines import RefusedFile, read_records
+from patronage.functions.csv_text import CsvColumns
+from patronage.schema import REPORT_INPUT
+from patronage.sources.csv_lines import read_records
 
 
-def read_segments(spark: SparkSession, path: str) -> DataFrame:
-    """Validate a segment file, or a folder of its parts, and return the label and the three metrics as text.
+def read_segments(spark: SparkSession, path: str, extra: Sequence[str] = ()) -> DataFrame:
+    """Validate a segment file, or a folder of its parts, and return label, metrics and `extra` columns as text.
 
     The rules are those for delivered branch lists: header names are trimmed and lower-cased, may
     stand in any order, and the last of a repeated name wins. A bad file raises `RefusedFile`.
     """
-    rows = read_records(spark, path, SEGMENT_COLUMNS)
-    count, ragged, missing = rows.agg(F.count("*"), F.count_if("ragged"), F.min("missing_column")).first()
-    if ragged:
-        raise RefusedFile(path, "malformed", f"{ragged} records do not have as many fields as their header")
-    if not count:
-        raise RefusedFile(path, "no_data", "a header and at least one record are needed")
-    if missing:
-        raise RefusedFile(path, "missing_column", missing)
-    return rows.select(*SEGMENT_COLUMNS.names)
+    columns = CsvColumns([*REPORT_INPUT, *extra], hand_kept=True)
+    return read_records(spark, path, columns, allow_empty=False).drop("file")

@@ -5,7 +5,8 @@ from datetime import datetime
 
 import pytest
 
-from patronage.operators.deliveries import read_branch_lists
+from patronage.functions.spellings import Spellings
+from patronage.operators.deliveries import read_branch_lists, read_shop_exports
 from patronage.operators.reports import SUMS, label_sums
 from patronage.schema import DELIVERIES, PURCHASES
 from patronage.sources import csv_files
@@ -54,14 +55,47 @@ def test_a_missing_column_and_a_mistyped_value_are_errors(spark, tmp_path):
 
 
 @pytest.mark.parametrize("customer", ['"C,1"', '"C\r\n\n1"'])
-def test_a_large_file_is_split_even_if_records_span_lines(spark, tmp_path, monkeypatch, small_splits, customer):
-    monkeypatch.setattr(csv_files, "MAX_UNSPLIT_BYTES", 1_000)
+def test_a_large_file_is_split_even_if_records_span_lines(spark, tmp_path, small_splits, customer):
     path = file_with(tmp_path, SHOP_HEADER + f"\n{customer},W1,2024-01-01,1" * 200)
     purchases = csv_files.read_csv(spark, path, PURCHASES)
     assert purchases.rdd.getNumPartitions() > 1
     assert purchases.groupBy("customer_id").count().collect() == [(customer.strip('"'), 200)]
 
 
+@pytest.mark.parametrize("other_part", ["A,W,2025-01-01,1", '"A\nB",W,2025-01-01,1'])
+@pytest.mark.parametrize(
+    "text, status",
+    [
+        (f'{SHOP_HEADER}\nA,W,2025-01-01,1\n"B,W,2025-01-01,1' + "\nC,W,2025-01-01,1" * 1_000, "malformed"),
+        (f'{SHOP_HEADER}\nA,12" pipe,2025-01-01,1\n', "malformed"),
+        (f"{SHOP_HEADER}\nA,W,2025-01-01,1,204.50\n", "malformed"),
+        (f'{SHOP_HEADER}\n"A,W",2025-01-01,1\n', "malformed"),
+        ("customer_id,order_id,purchase_date\nA,W,2025-01-01\n", "missing_column"),
+    ],
+    ids=["unclosed quote", "stray quote", "long record", "short record", "missing column"],
+)
+def test_a_damaged_part_is_refused_by_name(spark, tmp_path, text, status, other_part):
+    file_with(tmp_path, f"{SHOP_HEADER}\n{other_part}\n", "a-sound.csv")
+    file_with(tmp_path, text, "damaged.csv")
+    with pytest.raises(RefusedFile, match=f"damaged.csv: {status}"):
+        csv_files.read_transactions(spark, str(tmp_path))
+
+
+def test_local_dates_and_missing_texts_count_only_when_named(spark, tmp_path):
+    text = f'{SHOP_HEADER}\nNA,null,02/03/2026,N/A\nB,W,26/02/2026,"NA"\nC,W,9.3.2025 02:30,1\nD,W,NA,2\n'
+    spellings = Spellings(["MM/dd/yyyy", "dd/MM/yyyy", "d.M.yyyy HH:mm"], ["NA", "N/A", "null"])
+    expected = [("NA", "null", datetime(2026, 2, 3), None), ("B", "W", datetime(2026, 2, 26), None)]
+    expected += [("C", "W", datetime(2025, 3, 9, 2, 30), 1.0), ("D", "W", None, 2.0)]
+    assert_same_rows(csv_files.read_transactions(spark, file_with(tmp_path, text), spellings), expected)
+    with pytest.raises(Exception, match="file.csv: purchase_date is not a timestamp_ntz: 02/03/2026"):
+        csv_files.read_transactions(spark, str(tmp_path)).collect()
+
+    unreal = "".join(f"E,W,{day},1\n" for day in ("02/30/2026", "2/3/2026", "01/01/0000", "02/03/2026 ", "02/03/20261"))
+    files = spark.createDataFrame([(1, "shop.csv", text + unreal)], DELIVERIES)
+    assert_same_rows(read_shop_exports(files, spellings).purchases.select(*PURCHASES.names), expected)
+    assert read_shop_exports(files).purchases.isEmpty()
+
+
 @pytest.fixture
 def small_splits(spark):
     spark.conf.set("spark.sql.files.maxPartitionBytes", "1000")

@@ -1,12 +1,14 @@
 """The scoring, clustering and report jobs, alone and as a chain."""
 
 import logging
+import re
 from datetime import timedelta
 from pathlib import Path
 
 import pytest
 from pyspark.sql import functions as F
 
+from patronage.functions.spellings import Spellings
 from patronage.plans.chain import run_chain
 from patronage.plans.clustering import ClusterSettings, run_clustering
 from patronage.plans.report import run_report
@@ -14,6 +16,7 @@ from patronage.plans.scoring import run_scoring, score_customers
 from patronage.queries import reports, retailer
 from patronage.schema import RANKED_LABELS, SCORE_FILE, SCORE_TABLE, SCORES, SEGMENT_FILE
 from patronage.sources.csv_files import read_csv
+from patronage.sources.csv_lines import RefusedFile
 from tests.compare import assert_same_rows
 from tests.kmeans_laws import assert_good_segments, standardized
 from tests.odd_tables import BRANCH_HEADER
@@ -53,6 +56,20 @@ def test_equal_edges_stop_the_scoring_before_anything_is_written(spark, tmp_path
     assert list(tmp_path.iterdir()) == [source]
 
 
+def test_a_local_file_scores_like_its_iso_twin_and_a_refusal_leaves_the_scores_alone(spark, tmp_path, out):
+    iso, local = tmp_path / "iso.csv", tmp_path / "local.csv"
+    iso.write_text(PURCHASE_FILE)
+    local.write_text(re.sub(r"(\d{4})-(\d\d)-(\d\d)", r"\2/\3/\1", PURCHASE_FILE).replace(",\n", ",N/A\n"))
+    expected = run_scoring(spark, str(iso), out, AS_OF, 2).scores
+    assert_same_rows(run_scoring(spark, str(local), out, AS_OF, 2, Spellings(["MM/dd/yyyy"], ["N/A"])).scores, expected)
+
+    written = parts(out)
+    iso.write_text(PURCHASE_FILE.replace("B,b1", '"B,b1'))
+    with pytest.raises(RefusedFile, match="iso.csv"):
+        run_scoring(spark, str(iso), out, AS_OF, 2)
+    assert parts(out) == written
+
+
 def test_an_output_may_not_replace_the_input(spark, tmp_path):
     source = tmp_path / "purchases.csv"
     source.write_text(PURCHASE_FILE)
@@ -80,6 +97,13 @@ def test_clustering_recovers_planted_groups_under_given_names(spark, out):
         run_clustering(spark, source, out)
 
 
+def test_a_score_file_with_thirty_tiles_is_clustered(spark, out):
+    levels = [F.expr(f"1 + id div {30**no} % 30") for no in range(3)]
+    scores = spark.range(18_000).select("id", F.lit("NA"), F.lit(1), F.lit(1.0), *levels).toDF(*SCORE_TABLE.names)
+    run = run_clustering(spark, retailer.csv_export(scores), out, ClusterSettings(restarts=2), missing_texts=["NA"])
+    assert 0.2 < run.silhouette < 0.4 and sum(row.customers for row in run.summary) == 18_000
+
+
 def test_labels_and_clusters_must_agree_in_number():
     with pytest.raises(ValueError, match="4 clusters need 4 labels"):
         ClusterSettings(k=4)
