@@ -3,15 +3,19 @@
 Amounts travel as doubles but are added as decimals, so a total never depends on how the rows
 were partitioned and a half cent is recognised as one. Arguments given as text are SQL expressions,
 usually just a column name.
+
+Amounts too large for a decimal, such as a mistyped 1e30, are added beside it as doubles. A *total* is
+the struct of both sums, so such an amount blurs only the figures that it is part of.
 """
 
-from pyspark.sql import Column
+from pyspark.sql import Column, WindowSpec
 from pyspark.sql import functions as F
 
 EXACT = "decimal(38, 10)"
 
 # Below this, nine trillion amounts can be added as cents before a 64-bit sum overflows.
 _EVERYDAY_LIMIT = 10_000
+_DECIMAL_LIMIT = 1e21
 
 
 def is_finite(amount: str) -> Column:
@@ -20,12 +24,44 @@ def is_finite(amount: str) -> Column:
 
 
 def exact(amount: str) -> Column:
-    """The amount as a decimal, or null where it is not finite."""
+    """The amount as a decimal; 0 where it is `oversized`, and null where it is not finite."""
     return F.expr(_exact(amount))
 
 
+def oversized(amount: str) -> Column:
+    """The amount where it is finite but too large for `exact`, else 0."""
+    return F.expr(f"if(abs({amount}) >= {_DECIMAL_LIMIT} AND {_finite(amount)}, double({amount}), 0D)")
+
+
+def total_of(amount: str, empty: int | None = 0) -> Column:
+    """The total of a group's finite amounts, or `empty` if there is none."""
+    return as_total(exact_sum(amount, empty), F.sum(oversized(amount)))
+
+
+def as_total(exact_part: Column, oversized_part: Column) -> Column:
+    """A total from the sums of `exact` and of `oversized` amounts."""
+    return F.struct(exact_part.alias("exact"), F.coalesce(oversized_part, F.lit(0.0)).alias("oversized"))
+
+
+def merge_totals(total: str, over: WindowSpec | None = None) -> Column:
+    """The total of the totals in a column, as an aggregate or over a window."""
+    sums = [F.sum(F.col(total)[part]) for part in ("exact", "oversized")]
+    return as_total(*[own.over(over) if over else own for own in sums])
+
+
+def total_value(total: Column, places: int | None = None, half_even: bool = False) -> Column:
+    """A total as a double, rounded as in `rounded` if `places` is given."""
+    exact_part = total["exact"].cast("double") if places is None else rounded(total["exact"], places, half_even)
+    return exact_part + total["oversized"]
+
+
+def money_sum(amount: str, places: int | None = None, empty: int | None = 0) -> Column:
+    """The `total_value` of a group's finite amounts."""
+    return total_value(total_of(amount, empty), places)
+
+
 def exact_sum(amount: str, empty: int | None = 0) -> Column:
-    """The decimal sum of a group's finite amounts, or `empty` if there is none."""
+    """The decimal sum of a group's `exact` amounts, or `empty` if there is none."""
     return F.coalesce(join_amount(*map(F.sum, split_amount(amount))), F.lit(empty))
 
 
@@ -85,4 +121,4 @@ def _finite(amount: str) -> str:
 
 
 def _exact(amount: str) -> str:
-    return f"if({_finite(amount)}, cast({amount} AS {EXACT}), NULL)"
+    return f"if(abs({amount}) < {_DECIMAL_LIMIT}, cast({amount} AS {EXACT}), if({_finite(amount)}, 0, NULL))"

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from patronage.functions.dates import loaded_late, month_start, purchased_by
-from patronage.functions.money import exact_sum, is_finite, rounded
+from patronage.functions.money import is_finite, money_sum
 from patronage.functions.text import loosely_spelled, non_empty
 from patronage.schema import PURCHASES
 from patronage.support.joins import lookup
@@ -20,10 +20,14 @@ def transaction_quality(ledger: DataFrame, as_of: date) -> DataFrame:
     """Per load month, the number of rows with each fault that bends scores.
 
     A repeated row is any copy of a purchase but the first one loaded. A shared order is one that
-    occurs with several customers. Both are found by aggregation, so a row that comes a million
-    times shrinks before it is shuffled.
+    occurs with several customers. The ledger is read once and aggregated by purchase and load month, so a
+    row that comes a million times shrinks before it is shuffled, and both windows span load months only.
     """
-    rows = ledger.withColumn("load_month", month_start("loaded_at"))
+    rows = F.col("rows")
+    purchases = ledger.groupBy(*PURCHASES.names, month_start("loaded_at").alias("load_month")).agg(
+        F.count("*").alias("rows"), F.count_if(loaded_late()).alias("late_rows")
+    )
+    first_month = F.min("load_month").over(Window.partitionBy(*PURCHASES.names))
     faults = {
         "null_customers": F.col("customer_id").isNull(),
         "null_orders": F.col("order_id").isNull(),
@@ -31,16 +35,26 @@ def transaction_quality(ledger: DataFrame, as_of: date) -> DataFrame:
         "bad_amounts": ~is_finite("order_value"),
         "refunds": is_finite("order_value") & (F.col("order_value") < 0),
         "future_rows": ~purchased_by(as_of),
-        "late_rows": loaded_late(),
     }
-    plain = rows.groupBy("load_month").agg(
-        F.count("*").alias("transactions"), *[F.count_if(fault).alias(name) for name, fault in faults.items()]
+    counts = {
+        "transactions": rows,
+        **{name: F.when(fault, rows).otherwise(0) for name, fault in faults.items()},
+        "late_rows": F.col("late_rows"),
+        "repeated_rows": rows - F.col("load_month").eqNullSafe(F.col("first_month")).cast("long"),
+    }
+    orders = (
+        purchases.withColumn("first_month", first_month)
+        .groupBy("order_id", "load_month")
+        .agg(
+            *[F.sum(count).alias(name) for name, count in counts.items()],
+            F.min("customer_id").alias("low"),
+            F.max("customer_id").alias("high"),
+        )
     )
-    first_copies = rows.groupBy(*PURCHASES.names).agg(F.min("load_month").alias("load_month"))
-    originals = first_copies.groupBy("load_month").agg(F.count("*").alias("originals"))
-    months = plain.join(originals, "load_month", "left").join(_shared_order_rows(rows), "load_month", "left")
-    repeated = (F.col("transactions") - F.col("originals")).alias("repeated_rows")
-    return months.fillna(0).select(*plain.columns, repeated, "shared_order_rows")
+    order = Window.partitionBy("order_id")
+    is_shared = F.col("order_id").isNotNull() & (F.min("low").over(order) != F.max("high").over(order))
+    marked = orders.withColumn("shared_order_rows", F.when(is_shared, F.col("transactions")).otherwise(0))
+    return marked.groupBy("load_month").agg(*[F.sum(name).alias(name) for name in [*counts, "shared_order_rows"]])
 
 
 def customer_id_variants(purchases: DataFrame) -> DataFrame:
@@ -50,7 +64,7 @@ def customer_id_variants(purchases: DataFrame) -> DataFrame:
     `monetary` are what the variant would add to it.
     """
     ids = purchases.dropna(subset="customer_id").groupBy("customer_id")
-    counted = ids.agg(F.count("*").alias("transactions"), rounded(exact_sum("order_value")).alias("monetary"))
+    counted = ids.agg(F.count("*").alias("transactions"), money_sum("order_value", 2).alias("monetary"))
     spelled = materialize(counted.withColumn("spelling", loosely_spelled(F.col("customer_id"))))
     busiest = F.min_by("customer_id", F.struct(-F.col("transactions"), "customer_id")).alias("likely_id")
     shared = spelled.groupBy("spelling").agg(busiest, F.count("*").alias("ids")).where(F.col("ids") > 1)
@@ -98,14 +112,3 @@ def winning_changes(corrections: DataFrame) -> DataFrame:
     change = F.struct("changed_at", "change_id", "change_kind", "customer_id", "purchase_date", "order_value")
     latest = corrections.where(is_known_change()).groupBy("order_id").agg(F.max(change).alias("change"))
     return latest.select("order_id", "change.*")
-
-
-def _shared_order_rows(rows: DataFrame) -> DataFrame:
-    """An order has several customers if its lowest and highest differ. The window spans its load months."""
-    per_month = rows.where(F.col("order_id").isNotNull()).groupBy("order_id", "load_month")
-    spans = per_month.agg(
-        F.count("*").alias("rows"), F.min("customer_id").alias("low"), F.max("customer_id").alias("high")
-    )
-    order = Window.partitionBy("order_id")
-    shared = spans.withColumn("shared", F.min("low").over(order) != F.max("high").over(order)).where("shared")
-    return shared.groupBy("load_month").agg(F.sum("rows").alias("shared_order_rows"))

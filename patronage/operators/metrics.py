@@ -9,14 +9,14 @@ an account with a third of the ledger is spread over all tasks. A ledger that is
 `customer_id` is not shuffled at all.
 """
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Mapping
 from datetime import date, datetime
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from patronage.functions.dates import calendar_days, elapsed_days
-from patronage.functions.money import exact_sum, rounded
+from patronage.functions.money import total_of, total_value
 from patronage.functions.text import non_empty
 from patronage.support.scratch import materialize
 
@@ -65,18 +65,18 @@ def dated(metrics: DataFrame) -> DataFrame:
 
 
 def purchase_totals(purchases: DataFrame, **extra: Column) -> DataFrame:
-    """Per customer: the last purchase, the distinct orders, the exact unrounded spend and any `extra` aggregates."""
+    """Per customer: the last purchase, the distinct orders, the spend as an exact total and any `extra` aggregates."""
     return purchases.groupBy("customer_id").agg(*_totals(F.count_distinct("order_id"), extra))
 
 
-def additive_totals(purchases: DataFrame, new_orders: DataFrame, by: Sequence[str] = (), **extra: Column) -> DataFrame:
-    """Totals per customer and `by` group in which only `new_orders`, one row per order, count as orders.
+def additive_totals(purchases: DataFrame, new_orders: DataFrame, **extra: Column) -> DataFrame:
+    """Totals per customer in which only `new_orders`, one row per order, count as orders.
 
-    A distinct count cannot be added across batches or months. Counting each order only where it is
+    A distinct count cannot be added across batches. Counting each order only where it is
     first seen makes it additive.
     """
     rows = purchases.drop("order_id").unionByName(new_orders, allowMissingColumns=True)
-    return rows.groupBy("customer_id", *by).agg(*_totals(F.count("order_id"), extra))
+    return rows.groupBy("customer_id").agg(*_totals(F.count("order_id"), extra))
 
 
 def order_keys(purchases: DataFrame) -> DataFrame:
@@ -86,17 +86,17 @@ def order_keys(purchases: DataFrame) -> DataFrame:
 
 def as_calendar_metrics(totals: DataFrame, as_of: date | Column) -> DataFrame:
     """Replace the totals of each row by calendar metrics."""
-    return _replace_totals(totals, calendar_days(F.col("last_purchase"), as_of), rounded(F.col("spend")))
+    return _replace_totals(totals, calendar_days(F.col("last_purchase"), as_of), total_value(F.col("spend"), 2))
 
 
 def as_elapsed_metrics(totals: DataFrame, as_of: date | datetime) -> DataFrame:
     """Replace the totals of each known customer by elapsed metrics."""
-    monetary = F.coalesce(rounded(F.col("spend"), half_even=True), F.lit(0.0))
+    monetary = F.coalesce(total_value(F.col("spend"), 2, half_even=True), F.lit(0.0))
     return _replace_totals(totals.where(is_known_customer()), elapsed_days(F.col("last_purchase"), as_of), monetary)
 
 
 def _totals(orders: Column, extra: Mapping[str, Column]) -> list[Column]:
-    totals = dict(zip(TOTALS, (F.max("purchase_date"), orders, exact_sum("order_value", empty=None))))
+    totals = dict(zip(TOTALS, (F.max("purchase_date"), orders, total_of("order_value", empty=None))))
     return [aggregate.alias(name) for name, aggregate in {**totals, **extra}.items()]
 
 

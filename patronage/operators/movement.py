@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from patronage.functions.dates import moment, purchased_by
-from patronage.functions.money import exact_sum, percent, ratio, rounded
+from patronage.functions.money import as_total, merge_totals, percent, ratio, total_of, total_value
 from patronage.operators.ranking import with_position
 from patronage.operators.rules import RULE_LABELS, rule_label, rule_segments
 from patronage.operators.summaries import share_of_total
@@ -34,7 +34,8 @@ def segments_per_view(purchases: DataFrame, views: Mapping[str, LedgerView]) ->
 
 def segment_migration(purchases: DataFrame, earlier: date, later: date) -> DataFrame:
     """Customers and change in spend per pair of earlier and later segment; newcomers come from null."""
-    change = (exact_sum("to_monetary") - exact_sum("from_monetary")).cast("double")
+    before, after = total_of("from_monetary"), total_of("to_monetary")
+    change = total_value(as_total(after["exact"] - before["exact"], after["oversized"] - before["oversized"]))
     moves = _from_and_to(purchases, earlier, later).groupBy("from_segment", "to_segment")
     counted = moves.agg(F.count("*").alias("customers"), change.alias("revenue_change"))
     shares = share_of_total(counted, "customers", "pct_of_from", by=["from_segment"])
@@ -80,7 +81,7 @@ def segment_backtest(purchases: DataFrame, cutoff: date, horizon_days: int = 90)
     counted = segments.groupBy("segment").agg(
         F.count("*").alias("customers"),
         F.count_if("repurchased").alias("repurchasers"),
-        rounded(F.sum("later_amount")).alias("later_revenue"),
+        total_value(merge_totals("later_amount"), 2).alias("later_revenue"),
     )
     all_segments = Window.partitionBy()
     rate = percent(F.col("repurchasers"), F.col("customers"))

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from patronage.functions.dates import month_start, purchased_by
-from patronage.functions.money import exact_sum, percent, rounded
+from patronage.functions.money import merge_totals, percent, total_of, total_value
 from patronage.operators.metrics import is_known_customer
 
 WAITING_DAYS = (7, 14, 30, 60, 90, 120, 180, 270, 365)
@@ -19,11 +19,11 @@ def cohort_retention(purchases: DataFrame, as_of: date) -> DataFrame:
     Rows are summed per customer and month first, so the windows span months only.
     """
     rows = purchases.where(is_known_customer() & purchased_by(as_of)).withColumn("month", month_start("purchase_date"))
-    active = rows.groupBy("customer_id", "month").agg(exact_sum("order_value").alias("spend"))
+    active = rows.groupBy("customer_id", "month").agg(total_of("order_value").alias("spend"))
     members = active.withColumn("cohort_month", F.min("month").over(Window.partitionBy("customer_id")))
     age = F.months_between("month", "cohort_month").cast("int").alias("months_later")
     cells = members.groupBy("cohort_month", age).agg(
-        F.count("*").alias("customers"), rounded(F.sum("spend")).alias("revenue")
+        F.count("*").alias("customers"), total_value(merge_totals("spend"), 2).alias("revenue")
     )
     won = F.max("customers").over(Window.partitionBy("cohort_month"))
     return cells.withColumn("pct_of_cohort", percent(F.col("customers"), won))

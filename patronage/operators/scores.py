@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from patronage.functions.money import exact_sum, percent, ratio, rounded, rounded_ratio
+from patronage.functions.money import money_sum, percent, ratio, rounded, rounded_ratio
 from patronage.operators.quantiles import ScoreEdges, interpolated_quantiles, metric_values
 from patronage.operators.ranking import with_position
 from patronage.schema import METRICS, SCORES
@@ -65,8 +65,8 @@ def rf_grid(scores: DataFrame, tiles: int = 5) -> DataFrame:
     cells = members.unionByName(grid, allowMissingColumns=True).groupBy("r_score", "f_score")
     filled = cells.agg(
         F.count("member").alias("customers"),
-        exact_sum("monetary").cast("double").alias("total_revenue"),
-        ratio(exact_sum("monetary"), F.count("monetary")).alias("avg_monetary"),
+        money_sum("monetary").alias("total_revenue"),
+        ratio(money_sum("monetary"), F.count("monetary")).alias("avg_monetary"),
     )
     return rf_code(filled).select("rf_score", *filled.columns)
 

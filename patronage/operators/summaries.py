@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from patronage.functions.dates import month_start
-from patronage.functions.money import exact, exact_sum, percent, rounded, rounded_ratio
+from patronage.functions.money import exact, exact_sum, money_sum, oversized, percent, ratio, rounded, rounded_ratio
 from patronage.operators.rules import rule_label
 from patronage.schema import METRICS, RANKED_LABELS
 from patronage.support.joins import lookup
@@ -19,7 +19,9 @@ from patronage.support.joins import lookup
 
 def share_of_total(summary: DataFrame, column: str, name: str, by: Sequence[str] = ()) -> DataFrame:
     """Add `name`: `column` as a percentage of its sum over the summary's rows with the same `by` values."""
-    return summary.withColumn(name, percent(F.col(column), F.sum(exact(column)).over(Window.partitionBy(*by))))
+    group = Window.partitionBy(*by)
+    whole = F.sum(exact(column)).over(group).cast("double") + F.sum(oversized(column)).over(group)
+    return summary.withColumn(name, percent(F.col(column), whole))
 
 
 def segment_order(by: str) -> list[Column]:
@@ -50,8 +52,8 @@ def segment_distribution(segments: DataFrame) -> DataFrame:
         _rounded_mean("recency", 1).alias("avg_recency_days"),
         _rounded_mean("frequency", 1).alias("avg_frequency"),
         _rounded_mean("monetary", 2).alias("avg_monetary"),
-        rounded(F.col("monetary_sum")).alias("total_revenue"),
-        _rounded_share(F.col("monetary_sum")).alias("pct_revenue"),
+        (rounded(F.col("monetary_sum")) + F.col("oversized")).alias("total_revenue"),
+        _revenue_share(F.col("monetary_sum")).alias("pct_revenue"),
     )
     return order_segments(summary, "revenue")
 
@@ -67,8 +69,8 @@ def cluster_summary(segments: DataFrame) -> DataFrame:
         "customers",
         _rounded_share(F.col("customers"), half_even=True).alias("pct_customers"),
         *[_rounded_mean(metric, 1, half_even=True).alias(f"avg_{metric}") for metric in METRICS],
-        revenue.cast("double").alias("total_revenue"),
-        _rounded_share(revenue, half_even=True).alias("pct_revenue"),
+        (revenue.cast("double") + F.col("oversized")).alias("total_revenue"),
+        _revenue_share(revenue, half_even=True).alias("pct_revenue"),
     )
     return order_segments(summary, "name")
 
@@ -76,14 +78,14 @@ def cluster_summary(segments: DataFrame) -> DataFrame:
 def rule_cluster_crosstab(clustered: DataFrame) -> DataFrame:
     """Customers and revenue for each pair of standard rule segment and cluster `segment`."""
     pairs = clustered.groupBy(rule_label().alias("rule_segment"), F.col("segment").alias("cluster_segment"))
-    counted = pairs.agg(F.count("*").alias("customers"), rounded(exact_sum("monetary")).alias("revenue"))
+    counted = pairs.agg(F.count("*").alias("customers"), money_sum("monetary", 2).alias("revenue"))
     return share_of_total(counted, "customers", "pct_of_rule_segment", by=["rule_segment"])
 
 
 def cohort_segment_mix(segments: DataFrame) -> DataFrame:
     """Customers and revenue per segment and month of `first_purchase`."""
     cohorts = segments.groupBy(month_start("first_purchase").alias("cohort_month"), "segment").agg(
-        F.count("*").alias("customers"), exact_sum("monetary").cast("double").alias("total_revenue")
+        F.count("*").alias("customers"), money_sum("monetary").alias("total_revenue")
     )
     mix = share_of_total(cohorts, "customers", "pct_of_cohort", by=["cohort_month"])
     return mix.select("cohort_month", "segment", "customers", "pct_of_cohort", "total_revenue")
@@ -96,7 +98,7 @@ def segment_monthly_revenue(purchases: DataFrame, segments: DataFrame) -> DataFr
         F.count("*").alias("transactions"),
         F.count_distinct("customer_id").alias("buyers"),
         F.count_distinct("order_id").alias("order_count"),
-        rounded(exact_sum("order_value")).alias("revenue"),
+        money_sum("order_value", 2).alias("revenue"),
     )
     return share_of_total(monthly, "revenue", "pct_of_month", by=["purchase_month"])
 
@@ -107,13 +109,24 @@ def _sums(segments: DataFrame, counted: str = "*") -> DataFrame:
         F.sum("recency").alias("recency_sum"),
         F.sum("frequency").alias("frequency_sum"),
         exact_sum("monetary", empty=None).alias("monetary_sum"),
+        F.sum(oversized("monetary")).alias("oversized"),
         *[F.count(metric).alias(f"{metric}_count") for metric in METRICS],
     )
 
 
 def _rounded_mean(metric: str, places: int, half_even: bool = False) -> Column:
-    return rounded_ratio(F.col(f"{metric}_sum"), F.col(f"{metric}_count"), places, half_even)
+    count = F.col(f"{metric}_count")
+    mean = rounded_ratio(F.col(f"{metric}_sum"), count, places, half_even)
+    return mean + ratio(F.col("oversized"), count) if metric == "monetary" else mean
 
 
 def _rounded_share(part: Column, half_even: bool = False) -> Column:
     return rounded_ratio(part * 100, F.sum(part).over(Window.partitionBy()), 1, half_even)
+
+
+def _revenue_share(revenue: Column, half_even: bool = False) -> Column:
+    """Shares are taken in doubles if some segment has an oversized amount."""
+    everyone, whole = Window.partitionBy(), revenue.cast("double") + F.col("oversized")
+    blurred = rounded(percent(whole, F.sum(whole).over(everyone)), 1, half_even)
+    is_blurred = F.bool_or(F.col("oversized") != 0).over(everyone)
+    return F.when(is_blurred, blurred).otherwise(_rounded_share(revenue, half_even))

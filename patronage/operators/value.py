@@ -1,11 +1,15 @@
-"""Where the revenue comes from: concentration, the vital few and each segment's best customers."""
+"""Where the revenue comes from: concentration, the vital few, each segment's best customers and outliers."""
 
-from pyspark.sql import DataFrame
+from decimal import Decimal
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from patronage.functions.money import exact, percent
+from patronage.functions.money import exact, money_sum, oversized, percent
+from patronage.operators.quantiles import exact_edges
 from patronage.operators.ranking import running_totals, top_per_group, values_at
 from patronage.schema import METRICS
+from patronage.support.joins import lookup
 from patronage.support.scratch import materialize
 
 
@@ -16,16 +20,18 @@ def revenue_concentration(metrics: DataFrame) -> DataFrame:
             'position', (rank_total * top - 1) div 100,
             'top_percent', top))""")
     spends = materialize(metrics.select("monetary")).withColumn("value", -F.col("monetary"))
-    found = values_at(spends, last_of_each_percent, amounts={"spend": exact("monetary")})
+    found = values_at(spends, last_of_each_percent, amounts=_spend_parts())
     customers = F.col("position") + 1
     tied_beyond_cut = F.col("rank") - customers
-    revenue = F.col("spend") - tied_beyond_cut * exact("min_monetary")
+    revenue = sum(
+        (F.col(name) - tied_beyond_cut * part).cast("double") for name, part in _spend_parts("min_monetary").items()
+    )
     return found.withColumn("min_monetary", 0.0 - F.col("value")).select(
         "top_percent",
         customers.alias("customers"),
-        revenue.cast("double").alias("revenue"),
+        revenue.alias("revenue"),
         "min_monetary",
-        percent(revenue, F.col("spend_total")).alias("pct_revenue"),
+        percent(revenue, _summed_spend("_total")).alias("pct_revenue"),
     )
 
 
@@ -35,11 +41,14 @@ def pareto_customers(segments: DataFrame, target_percent: int = 80) -> DataFrame
     ranked = running_totals(
         spenders.select("customer_id", "monetary", "segment"),
         [F.desc("monetary"), "customer_id"],
-        {"sort_position": F.lit(1), "spend": exact("monetary")},
+        {"sort_position": F.lit(1), **_spend_parts()},
+    )
+    shortfall = sum(
+        (F.col(f"{name}_total") * target_percent - (F.col(name) - own) * 100).cast("double")
+        for name, own in _spend_parts().items()
     )
-    still_short = (F.col("spend") - exact("monetary")) * 100 < F.col("spend_total") * target_percent
-    running_pct = percent(F.col("spend"), F.col("spend_total")).alias("running_pct")
-    return ranked.where(still_short).select("customer_id", "sort_position", "monetary", "segment", running_pct)
+    running_pct = percent(_summed_spend(), _summed_spend("_total")).alias("running_pct")
+    return ranked.where(shortfall > 0).select("customer_id", "sort_position", "monetary", "segment", running_pct)
 
 
 def top_customers_per_segment(segments: DataFrame, count: int = 10) -> DataFrame:
@@ -48,3 +57,34 @@ def top_customers_per_segment(segments: DataFrame, count: int = 10) -> DataFrame
     best_first = [F.desc("rfm_score"), F.desc_nulls_last("monetary"), "customer_id"]
     best = top_per_group(known, ["segment"], best_first, count, "sort_position")
     return best.select("segment", "sort_position", "customer_id", *METRICS, "rfm_score")
+
+
+def outlier_accounts(segments: DataFrame, reach: int = 3) -> DataFrame:
+    """The customers whose orders or spend lie more than `reach` interquartile ranges outside the quartiles.
+
+    These are typically pooled or trade accounts. `reason` is frequency, monetary or both, and
+    `pct_of_segment_revenue` shows how much of their segment's revenue is theirs alone.
+    """
+    customers = materialize(segments.select("customer_id", *METRICS, "segment"))
+    quartiles = exact_edges(customers, tiles=4).edges
+
+    def is_far_out(metric: str) -> Column:
+        if not quartiles[metric]:
+            return F.lit(False)
+        low, high = (Decimal(repr(quartiles[metric][edge_no])) for edge_no in (1, 3))
+        return ~F.col(metric).between(float(low - reach * (high - low)), float(high + reach * (high - low)))
+
+    by_orders, by_spend = is_far_out("frequency"), is_far_out("monetary")
+    reason = F.when(by_orders & by_spend, "both").when(by_orders, "frequency").otherwise("monetary")
+    revenues = customers.groupBy("segment").agg(money_sum("monetary").alias("revenue"))
+    share = percent(F.col("monetary"), F.col("revenue")).alias("pct_of_segment_revenue")
+    outliers = lookup(customers.where(by_orders | by_spend), revenues, ["segment"])
+    return outliers.select("customer_id", "frequency", "monetary", "segment", reason.alias("reason"), share)
+
+
+def _spend_parts(amount: str = "monetary") -> dict[str, Column]:
+    return {"exact": exact(amount), "oversized": oversized(amount)}
+
+
+def _summed_spend(suffix: str = "") -> Column:
+    return sum(F.col(name + suffix).cast("double") for name in _spend_parts())

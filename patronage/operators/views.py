@@ -8,8 +8,16 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from patronage.functions.dates import calendar_days, purchased_by, purchased_within
-from patronage.functions.money import is_finite, join_amount, rounded, split_amount
-from patronage.operators.metrics import TOTALS, additive_totals, as_calendar_metrics
+from patronage.functions.money import (
+    as_total,
+    is_finite,
+    join_amount,
+    merge_totals,
+    oversized,
+    split_amount,
+    total_value,
+)
+from patronage.operators.metrics import TOTALS, as_calendar_metrics
 from patronage.schema import METRICS
 from patronage.support.scratch import materialize
 
@@ -31,24 +39,23 @@ class LedgerView:
 def metrics_per_view(purchases: DataFrame, views: Mapping[str, LedgerView]) -> DataFrame:
     """One row per customer with the metrics of every view side by side.
 
-    Each view gives `<view>_recency`, `<view>_frequency` and `<view>_monetary`, the unrounded
+    Each view gives `<view>_recency`, `<view>_frequency` and `<view>_monetary`, the exact total
     `<view>_spend`, and `<view>_present`, which says whether the customer has any row in it.
     """
     per_order, per_customer = [], []
     for name, view in views.items():
-        present, last, cents, rest = (f"{name}_{part}" for part in ("present", "last", "cents", "rest"))
-        amounts = [F.sum(F.when(view.includes, part * view.copies)) for part in split_amount("order_value")]
+        present, last = f"{name}_present", f"{name}_last"
         per_order += [
             F.bool_or(F.coalesce(view.includes, F.lit(False))).alias(present),
             F.max(F.when(view.includes, F.col("purchase_date"))).alias(last),
-            *[amount.alias(part) for amount, part in zip(amounts, (cents, rest))],
+            *[F.sum(F.when(view.includes, own * view.copies)).alias(part) for part, own in _parts(name).items()],
         ]
-        spend = join_amount(F.sum(cents), F.sum(rest))
+        spend = _spend(name)
         per_customer += [
             F.bool_or(present).alias(present),
             calendar_days(F.max(last), view.as_of).alias(f"{name}_recency"),
             F.count(F.when(F.col(present), F.col("order_id"))).alias(f"{name}_frequency"),
-            rounded(spend).alias(f"{name}_monetary"),
+            total_value(spend, 2).alias(f"{name}_monetary"),
             spend.alias(f"{name}_spend"),
         ]
     return purchases.groupBy("customer_id", "order_id").agg(*per_order).groupBy("customer_id").agg(*per_customer)
@@ -58,7 +65,7 @@ def metrics_and_outcomes(purchases: DataFrame, cutoffs: Sequence[date], horizon_
     """For each cut-off day, a table of its customers' metrics and what they did next.
 
     `repurchased` says whether a positive amount followed within the horizon, and `later_amount` is
-    the exact sum of all that followed, refunds included.
+    the exact total of all that followed, refunds included.
     """
     views, tables = {}, []
     for no, day in enumerate(cutoffs):
@@ -66,10 +73,11 @@ def metrics_and_outcomes(purchases: DataFrame, cutoffs: Sequence[date], horizon_
         views[f"known{no}"] = LedgerView.on(day)
         views[f"later{no}"] = LedgerView(later, day)
         views[f"bought{no}"] = LedgerView(later & is_finite("order_value") & (F.col("order_value") > 0), day)
+        spent = F.col(f"later{no}_spend")
         columns = F.struct(
             *[F.col(f"known{no}_{metric}").alias(metric) for metric in METRICS],
             F.col(f"bought{no}_present").alias("repurchased"),
-            F.coalesce(f"later{no}_spend", F.lit(0)).alias("later_amount"),
+            as_total(F.coalesce(spent["exact"], F.lit(0)), spent["oversized"]).alias("later_amount"),
         )
         tables.append(F.when(F.col(f"known{no}_present"), columns).alias(f"cutoff{no}"))
     relevant = purchases.where(purchased_by(max(cutoffs) + timedelta(days=horizon_days)))
@@ -80,23 +88,42 @@ def metrics_and_outcomes(purchases: DataFrame, cutoffs: Sequence[date], horizon_
 def metrics_per_day(purchases: DataFrame, days: Sequence[date]) -> DataFrame:
     """The metrics at the end of each of `days`, one row per `snapshot_date` and customer.
 
-    A purchase is counted once, at the first day that includes it, and carried forward by a running
-    sum over the customer's days. So the shuffled rows do not widen as days are added.
+    The ledger is read once. A purchase is counted at the first day that includes it, and carried forward by
+    a running sum over the customer's days. So the shuffled rows do not widen as days are added.
     """
     days = sorted(set(days))
     step = F.coalesce(*[F.when(purchased_by(day), index) for index, day in enumerate(days)])
     rows = purchases.where(purchased_by(days[-1])).withColumn("step", step)
-    with_order = rows.where(F.col("order_id").isNotNull())
-    new_orders = with_order.groupBy("customer_id", "order_id").agg(F.min("step").alias("step"))
+    orders = rows.groupBy("customer_id", "order_id", "step").agg(
+        F.max("purchase_date").alias("last_purchase"), *[F.sum(own).alias(part) for part, own in _parts("step").items()]
+    )
+    is_new = F.col("step") == F.min("step").over(Window.partitionBy("customer_id", "order_id"))
+    counted = orders.withColumn("order_id", F.when(is_new, F.col("order_id"))).groupBy("customer_id", "step")
+    steps = counted.agg(
+        F.max("last_purchase").alias("last_purchase"),
+        F.count("order_id").alias("frequency"),
+        _spend("step").alias("spend"),
+    )
 
     history = Window.partitionBy("customer_id").orderBy("step")
-    standing = additive_totals(rows, new_orders, by=["step"]).select(
+    standing = steps.select(
         "customer_id",
         F.max("last_purchase").over(history).alias("last_purchase"),
         F.sum("frequency").over(history).alias("frequency"),
-        F.sum("spend").over(history).alias("spend"),
+        merge_totals("spend", history).alias("spend"),
         F.sequence("step", F.lead("step", 1, len(days)).over(history) - 1).alias("steps"),
     )
     daily = standing.withColumn("step", F.explode("steps"))
     daily = daily.select(F.lit(days)[F.col("step")].alias("snapshot_date"), "customer_id", *TOTALS)
     return as_calendar_metrics(daily, F.col("snapshot_date"))
+
+
+def _parts(prefix: str) -> dict[str, Column]:
+    """The parts of a purchase's amount that are summed side by side, under names with this prefix."""
+    cents, rest = split_amount("order_value")
+    return {f"{prefix}_cents": cents, f"{prefix}_rest": rest, f"{prefix}_oversized": oversized("order_value")}
+
+
+def _spend(prefix: str) -> Column:
+    cents, rest, too_large = map(F.sum, _parts(prefix))
+    return as_total(join_amount(cents, rest), too_large)

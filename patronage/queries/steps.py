@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from patronage.clustering import model, quality
 from patronage.clustering.features import standardize_scores
-from patronage.functions.money import exact_sum
+from patronage.functions.money import money_sum
 from patronage.operators import actions, quantiles, reports, rules, scores, summaries, tiles
 from patronage.operators.metrics import calendar_metrics, dated, elapsed_metrics
 from patronage.plans.clustering import fit_model, segment_file_rows
@@ -98,7 +98,7 @@ def localized_actions(spark: SparkSession, sf_dir: str) -> DataFrame:
 def share_of_total(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The revenue of each rule segment of the stored scores, and its share."""
     segments = rule_segments(spark, sf_dir).groupBy("segment")
-    revenue = segments.agg(exact_sum("monetary").cast("double").alias("total_revenue"))
+    revenue = segments.agg(money_sum("monetary").alias("total_revenue"))
     return summaries.share_of_total(revenue, "total_revenue", "pct_revenue")
 
 

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from patronage.functions.dates import loaded_late
-from patronage.functions.money import exact_sum, rounded
+from patronage.functions.money import money_sum
 from patronage.operators.metrics import is_known_customer
 from patronage.schema import LEDGER, PURCHASES
 from patronage.sources.stored import KeyedTable
@@ -39,7 +39,7 @@ def start_daily_profile(ledger: DataFrame, output: str, every: str | None = None
     profile = days.agg(
         F.count("purchase_date").alias("transactions"),
         F.count("customer_id").alias("customers"),
-        rounded(exact_sum("order_value")).alias("revenue"),
+        money_sum("order_value", 2).alias("revenue"),
         F.count_if("late").alias("late_rows"),
     )
     return [
