@@ -14,11 +14,11 @@ from pyspark.ml import Estimator
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.functions import array_to_vector
 from pyspark.ml.regression import LinearRegression
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from patronage.clustering.features import log_scale
-from patronage.functions.money import exact_sum, ratio, rounded
+from patronage.functions.money import money_sum, ratio, total_value
 from patronage.operators.views import metrics_and_outcomes
 from patronage.schema import METRICS
 
@@ -27,6 +27,8 @@ RECENCY_STEPS = (30, 90, 180)
 DORMANT_AFTER_DAYS = RECENCY_STEPS[-1]
 # An account that has spent this many times the mean, such as a walk-in till, is not an ordinary customer.
 KEY_ACCOUNT_SIZE = 100
+# The predicted total may differ by this factor from what customers of the same recency spent last time.
+MAX_TOTAL_DRIFT = 1.25
 # The ridge penalty weighs as much as this many customers: it steadies a small base and leaves a large one alone.
 _PRIOR_CUSTOMERS = 2
 _LEAST_SIZE = 0.25
@@ -43,7 +45,7 @@ def split_periods(purchases: DataFrame, cutoff: date, horizon_days: int = 90) ->
     """Build the test period at `cutoff` and the learning period one horizon before, in one ledger pass."""
     known = purchases.where(F.col("customer_id").isNotNull())
     periods = metrics_and_outcomes(known, [cutoff - timedelta(days=horizon_days), cutoff], horizon_days)
-    later_spend = F.greatest(rounded(F.col("later_amount")), F.lit(0.0))
+    later_spend = F.greatest(total_value(F.col("later_amount"), 2), F.lit(0.0))
     return Periods(*[customers.withColumn("later_spend", later_spend) for customers in periods])
 
 
@@ -62,6 +64,7 @@ def predict_spend(periods: Periods) -> DataFrame:
     An ordinary customer's is their size times a rate of spending. The rate is fitted by least squares
     weighted by size, which has a closed form and keeps the learning period's total. Key accounts stay
     out of that fit, so their swings move nobody else: they share what key accounts spent last time.
+    Last, all predictions are scaled alike where a few windfalls have carried their total too far.
     """
     learning = _with_size(periods.learning, KEY_ACCOUNT_SIZE)
     is_key = F.col("key_share").isNotNull()
@@ -71,10 +74,30 @@ def predict_spend(periods: Periods) -> DataFrame:
     rate, mean = _fit(LinearRegression(solver="normal", weightCol="size"), examples, features)
     ordinary = F.col("size") * F.greatest(F.lit(mean) if rate is None else rate, F.lit(0.0))
 
-    key_spend = learning.where(is_key).agg(exact_sum("later_spend", empty=None).cast("double")).first()[0]
+    key_spend = learning.where(is_key).agg(money_sum("later_spend", empty=None)).first()[0]
     testing = _with_size(periods.testing, math.inf if key_spend is None else KEY_ACCOUNT_SIZE)
     spend = F.when(is_key, F.col("key_share") * F.lit(key_spend)).otherwise(ordinary)
-    return testing.select("customer_id", *METRICS, "later_spend", spend.alias("predicted_spend"))
+    predicted = testing.select("customer_id", *METRICS, "later_spend", spend.alias("predicted_spend"))
+    return _calibrated(predicted, periods.learning)
+
+
+def _calibrated(predicted: DataFrame, learning: DataFrame) -> DataFrame:
+    """Hold the total near the one that the learning period's mean spend per recency band would give."""
+
+    def per_band(customers: DataFrame, amount: str) -> list[Row]:
+        bands = customers.groupBy(sum(_recency_steps()).alias("band"))
+        return bands.agg(F.count("*").alias("customers"), money_sum(amount).alias("total")).collect()
+
+    learned, bands = per_band(learning, "later_spend"), per_band(predicted, "predicted_spend")
+    if not learned or not bands:
+        return predicted
+    means = {row.band: row.total / row.customers for row in learned}
+    overall = sum(row.total for row in learned) / sum(row.customers for row in learned)
+    expected = math.fsum(row.customers * means.get(row.band, overall) for row in bands)
+    if not (total := math.fsum(row.total for row in bands)):
+        return predicted.withColumn("predicted_spend", F.lit(expected / sum(row.customers for row in bands)))
+    allowed = min(max(total, expected / MAX_TOTAL_DRIFT), expected * MAX_TOTAL_DRIFT)
+    return predicted.withColumn("predicted_spend", F.col("predicted_spend") * (allowed / total))
 
 
 def _recency_steps() -> list[Column]:
@@ -88,12 +111,12 @@ def _with_size(customers: DataFrame, key_account_size: float) -> DataFrame:
     gets longer. Dormant customers all get the same size, as their past says little about their future.
     """
     customers = customers.withColumn("past", F.greatest("monetary", F.lit(0.0)))
-    mean_past = ratio(exact_sum("past"), F.count("*")).alias("mean")
+    mean_past = ratio(money_sum("past"), F.count("*")).alias("mean")
     is_dormant = F.col("recency") > DORMANT_AFTER_DAYS
     is_key = ~is_dormant & (F.col("past") > key_account_size * (customers.agg(mean_past).first().mean or 1.0))
-    kinds = customers.groupBy(is_key.alias("is_key")).agg(mean_past, exact_sum("past").alias("total")).collect()
+    kinds = customers.groupBy(is_key.alias("is_key")).agg(mean_past, money_sum("past").alias("total")).collect()
     ordinary_mean = sum(kind.mean for kind in kinds if not kind.is_key) or 1.0
-    key_total = float(sum(kind.total for kind in kinds if kind.is_key)) or 1.0
+    key_total = sum(kind.total for kind in kinds if kind.is_key) or 1.0
     size = F.when(is_dormant, 1.0).otherwise(F.col("past") / ordinary_mean + _LEAST_SIZE)
     return customers.withColumns({"size": size, "key_share": F.when(is_key, F.col("past") / key_total)})
 

@@ -75,6 +75,13 @@ def test_predicted_spend_holds_up_on_the_later_period(spark, medium_folder):
     assert 1 / 1.5 <= rows.predicted_spend.sum() / rows.later_spend.sum() <= 1.5
 
 
+def test_predicted_spend_stays_near_the_yardstick_even_among_windfalls(spark, folder):
+    rows = prediction.spend_model(spark, folder).toPandas()
+    ranks, yardstick = rows.later_spend.rank(), band_means(folder, "later_spend", rows.recency)
+    assert ranks.corr(rows.predicted_spend.rank()) >= ranks.corr(yardstick.rank()) - 0.2
+    assert 1 / 1.5 <= rows.predicted_spend.sum() / yardstick.sum() <= 1.5
+
+
 @pytest.mark.parametrize("later_spend", [7e7, 7e9])
 def test_an_account_with_most_of_the_spend_does_not_upset_the_spend_model(spark, later_spend):
     rows = [
