@@ -20,7 +20,7 @@ def run_export_load(files: DataFrame, output: str) -> ShopExports:
     the record of loaded files, so neither a rerun nor a restart loads a `file_id` twice.
     """
     store = CommitLog(files.sparkSession, output)
-    is_first = not store.commits()
+    is_first = not store.latest()
     if not is_first:
         files = files.join(store.read_part("files"), "file_id", "left_anti")
     if is_first or not files.isEmpty():

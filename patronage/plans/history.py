@@ -1,5 +1,6 @@
 """Segment history: a table of month-end snapshots, and the spells that summarise it."""
 
+import hashlib
 import logging
 from collections.abc import Sequence
 from datetime import date
@@ -14,6 +15,7 @@ from patronage.plans.warehouse import segment_metrics
 from patronage.sources.stages import is_finished, mark_finished
 from patronage.sources.stored import KeyedTable
 from patronage.support import filesystem
+from patronage.support.scratch import scratch_path
 
 log = logging.getLogger(__name__)
 
@@ -24,16 +26,23 @@ def run_snapshot_backfill(
     """Write the segments at each month end from `first`'s month to `last`'s, and return the days written.
 
     The table at `output` has a folder per `snapshot_date`. Finished months are kept unless `redo`,
-    which replaces the given months and no others. One ledger pass serves `months_per_pass` months,
-    so a stopped run loses at most that many.
+    which replaces the given months and no others. One ledger pass saves the segments of `months_per_pass`
+    months. Each month is then written and marked on its own, so a stopped run keeps all that it finished.
     """
-    finished = [] if redo else finished_snapshots(purchases.sparkSession, output)
+    spark = purchases.sparkSession
+    finished = [] if redo else finished_snapshots(spark, output)
     missing = [day for day in month_ends(first, last) if day not in finished]
     for start in range(0, len(missing), months_per_pass):
         days = missing[start : start + months_per_pass]
         snapshots = segment_metrics(metrics_per_day(purchases, days), by=["snapshot_date"]).drop("rfm_score")
-        _replace_months(snapshots, output, days)
-        log.info("Wrote the snapshots from %s to %s", days[0], days[-1])
+        saved = scratch_path(spark, "snapshots")
+        snapshots.write.parquet(saved, partitionBy="snapshot_date")
+        by_month = spark.read.schema(snapshots.schema).parquet(saved)
+        for day in days:
+            month = by_month.where(F.col("snapshot_date") == day).drop("snapshot_date")
+            month.write.parquet(_folder(output, day), "overwrite")
+            mark_finished(spark, _folder(output, day))
+            log.info("Wrote the snapshot of %s", day)
     return missing
 
 
@@ -55,31 +64,31 @@ def read_snapshots(spark: SparkSession, path: str) -> DataFrame:
 def run_spell_update(spark: SparkSession, snapshots: str, output: str) -> DataFrame:
     """Merge each snapshot that is newer than the spell table at `output` into it, and return the table.
 
-    A new table takes all snapshots but the newest in one pass. Merging a snapshot again changes nothing.
+    Merging a snapshot again changes nothing. The table records which versions of the snapshots it holds.
+    If it is new, or one of its months was since redone or filled in, it is built anew: all snapshots but the
+    newest in one pass, and then that one.
     """
     history = read_snapshots(spark, snapshots)
     days = finished_snapshots(spark, snapshots)
+    tags = _version_tags(spark, snapshots, days)
     spells = KeyedTable(spark, output, SPELL_KEY)
-    if not spells.commits():
-        through = days[max(len(days) - 2, 0)]
-        spells.replace(spells_from_snapshots(history.where(F.col("snapshot_date") <= through)), through.isoformat())
-    merged_through = date.fromisoformat(spells.tags()[-1])
-    for day in days:
-        if day > merged_through:
-            changes = spell_changes(spells.read(), history.where(F.col("snapshot_date") == day), day)
-            spells.upsert(changes, day.isoformat())
+    if (latest := spells.latest()) and latest.tag in tags:
+        merged = tags.index(latest.tag)
+    else:
+        merged = max(len(days) - 2, 0)
+        spells.replace(spells_from_snapshots(history.where(F.col("snapshot_date") <= days[merged])), tags[merged])
+    for day, tag in zip(days[merged + 1 :], tags[merged + 1 :]):
+        spells.upsert(spell_changes(spells.read(), history.where(F.col("snapshot_date") == day), day), tag)
     return spells.read()
 
 
-def _replace_months(snapshots: DataFrame, path: str, days: Sequence[date]) -> None:
-    """Replacing a month's folder takes its marker along. A month without customers is replaced by an empty one."""
-    spark = snapshots.sparkSession
-    snapshots.write.option("partitionOverwriteMode", "dynamic").parquet(path, "overwrite", partitionBy="snapshot_date")
-    untouched = finished_snapshots(spark, path)
+def _version_tags(spark: SparkSession, path: str, days: Sequence[date]) -> list[str]:
+    """For each day, a tag that changes with any snapshot up to it. Every write gives its files new names."""
+    digest, tags = hashlib.sha256(), []
     for day in days:
-        if day in untouched or not filesystem.exists(spark, _folder(path, day)):
-            snapshots.drop("snapshot_date").limit(0).write.mode("overwrite").parquet(_folder(path, day))
-        mark_finished(spark, _folder(path, day))
+        digest.update(repr((day, sorted(filesystem.entry_names(spark, _folder(path, day))))).encode())
+        tags.append(f"{day}-{digest.hexdigest()[:16]}")
+    return tags
 
 
 def _folder(path: str, day: date | str) -> str:

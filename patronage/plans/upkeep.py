@@ -6,21 +6,25 @@ started again.
 
 import logging
 from dataclasses import dataclass
-from datetime import date, timedelta
+from datetime import date, datetime
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from patronage.functions.dates import moment, month_ends, month_start
+from patronage.functions.dates import moment, month_start
+from patronage.functions.money import merge_totals
 from patronage.operators.ledger import is_known_change, winning_changes
 from patronage.operators.metrics import additive_totals, as_calendar_metrics, order_keys
 from patronage.schema import PURCHASES, SCORE_TABLE
-from patronage.sources.stored import KeyedTable
-from patronage.support.joins import join_null_safe
+from patronage.sources.key_sets import read_keys, unknown_keys, write_keys
+from patronage.sources.stored import KeyedTable, plain_tag
 from patronage.support.scratch import materialize
-from patronage.support.small import collect_small, log_table
+from patronage.support.small import log_table
 
-_MERGES = {"last_purchase": F.max, "frequency": F.sum, "spend": F.sum, "last_loaded_at": F.max}
+_MERGES = {"last_purchase": F.max, "frequency": F.sum, "spend": merge_totals, "last_loaded_at": F.max}
+# The tag of a monthly refresh: the last load time that it covers, and the rows of that month up to then.
+_LOADS_TAG, _TAG_TIME = "loads-through-{}-{}", "%Y%m%dT%H%M%S.%f"
 
 log = logging.getLogger(__name__)
 
@@ -28,41 +32,67 @@ log = logging.getLogger(__name__)
 def run_metrics_refresh(batch: DataFrame, output: str, batch_id: str) -> bool:
     """Merge a batch of ledger rows into the customer totals at `output`, unless that batch is in them already.
 
-    The store also keeps the orders it has seen, so an order that spans batches counts once. Stored
-    state is narrowed to the batch's keys first, which needs no shuffle of it while the batch is small.
+    The store also keeps the orders it has seen, so an order that spans batches counts once. They are
+    bucketed, so only the batch is shuffled to meet them, and they are compacted along with the totals.
     Returns whether the batch was applied.
     """
     table = KeyedTable(batch.sparkSession, output, ["customer_id"])
-    applied = table.tags()
-    if batch_id in applied:
+    if table.latest(plain_tag(batch_id)):
         log.info("The batch %s is already in %s", batch_id, output)
         return False
-
-    orders = materialize(order_keys(batch).distinct())
-    if applied:
-        known = join_null_safe(table.read_part("orders"), orders, orders.columns, "left_semi")
-        orders = materialize(join_null_safe(orders, known, orders.columns, "left_anti"))
-    changed = additive_totals(batch, orders, last_loaded_at=F.max("loaded_at"))
-    if applied:
-        changed = materialize(changed)
-        both = changed.unionByName(table.read(only=changed))
-        changed = both.groupBy("customer_id").agg(*[merge(name).alias(name) for name, merge in _MERGES.items()])
-    table.upsert(changed, batch_id, orders=orders)
+    _merge_batch(batch, table, batch_id, from_scratch=not table.latest())
     return True
 
 
 def run_monthly_refreshes(ledger: DataFrame, output: str, first_month: date) -> None:
-    """Apply all rows loaded before `first_month` as one batch, then each later load month as its own.
+    """Apply the rows loaded since the last run: those before `first_month` as one batch, then month by month.
 
-    Applied batches are skipped, so a month should be passed in only once it is over.
+    Each batch records how far it reaches, so an unfinished month can be passed in again as it grows. If that
+    month has gained rows whose load time was covered already, the totals are rebuilt from the whole `ledger`.
     """
-    loaded, first_month = F.col("loaded_at"), first_month.replace(day=1)
-    run_metrics_refresh(ledger.where(loaded < moment(first_month)), output, f"before-{first_month:%Y-%m}")
-    later = ledger.where(loaded >= moment(first_month)).select(month_start("loaded_at")).distinct()
-    for (month,) in sorted(collect_small(later, "load months")):
-        following = month_ends(month, month)[0] + timedelta(days=1)
-        batch = ledger.where((loaded >= moment(month)) & (loaded < moment(following)))
-        run_metrics_refresh(batch, output, f"{month:%Y-%m}")
+    table, loaded = KeyedTable(ledger.sparkSession, output, ["customer_id"]), F.col("loaded_at")
+    through, month_rows, from_scratch = None, {}, not table.latest()
+    if last := table.latest(_LOADS_TAG.format("*", "*")):
+        *_, time, rows = last.tag.split("-")
+        through = datetime.strptime(time, _TAG_TIME)
+        month_rows = {through.date().replace(day=1): int(rows)}
+        if ledger.where(loaded.between(moment(*month_rows), moment(through))).count() > int(rows):
+            log.warning("Rows have appeared among the loads that %s holds already; rebuilding it", output)
+            through, month_rows, from_scratch = None, {}, True
+
+    def loaded_after(time: datetime | None) -> DataFrame:
+        return ledger.where(loaded > moment(time) if time else loaded.isNotNull())
+
+    months = sorted(loaded_after(through).groupBy(month_start("loaded_at")).agg(F.max(loaded), F.count("*")).collect())
+    earlier = sum(month < first_month.replace(day=1) for month, _, _ in months)
+    for month, end, rows in months[max(earlier - 1, 0) :]:
+        tag = _LOADS_TAG.format(end.strftime(_TAG_TIME), month_rows.get(month, 0) + rows)
+        _merge_batch(loaded_after(through).where(loaded <= moment(end)), table, tag, from_scratch)
+        through, from_scratch = end, False
+    if from_scratch:
+        _merge_batch(ledger.limit(0), table, "no-loads", from_scratch)
+
+
+def _merge_batch(batch: DataFrame, table: KeyedTable, tag: str, from_scratch: bool) -> None:
+    stored_orders = [] if from_scratch else [f"{commit.folder}/order_keys" for commit in table.live()]
+    keyed = order_keys(batch).distinct().withColumn("key", F.to_json(F.struct("customer_id", "order_id")))
+    with unknown_keys(keyed, stored_orders) as new_orders:
+        orders = materialize(new_orders)
+    totals, keys = additive_totals(batch, orders.drop("key"), last_loaded_at=F.max("loaded_at")), orders.select("key")
+
+    def added_to(stored: DataFrame) -> DataFrame:
+        merges = [merge(name).alias(name) for name, merge in _MERGES.items()]
+        return totals.unionByName(stored).groupBy("customer_id").agg(*merges)
+
+    if from_scratch:
+        table.replace(totals, tag, order_keys=partial(write_keys, keys))
+    elif len(stored_orders) < table.compact_after:
+        totals = materialize(totals)
+        write_alike = partial(write_keys, keys, like=stored_orders[0])
+        table.upsert(added_to(table.read(only=totals)), tag, order_keys=write_alike)
+    else:
+        keys = keys.union(read_keys(table.spark, stored_orders))
+        table.replace(added_to(table.read()), tag, order_keys=partial(write_keys, keys))
 
 
 def stored_metrics(spark: SparkSession, path: str, as_of: date) -> DataFrame:
@@ -78,12 +108,11 @@ def run_order_corrections(ledger: DataFrame, corrections: DataFrame, output: str
     already applied, has no effect. Changes of unknown kind go to the store's `quarantine` table.
     """
     table = KeyedTable(ledger.sparkSession, output, ["order_id"])
-    merged = table.tags()
-    if not merged:
+    if not table.latest():
         table.replace(ledger.select(*PURCHASES.names), "ledger")
     winners = winning_changes(corrections)
     unknown = corrections.where(~is_known_change()).dropDuplicates(["change_id"])
-    if "corrections" in merged:
+    if table.latest("corrections"):
         earlier = table.read_part("winners")
         contested = earlier.join(corrections.select("order_id").distinct(), "order_id", "left_semi")
         winners = winning_changes(winners.unionByName(contested)).join(earlier, "change_id", "left_anti")
@@ -108,26 +137,28 @@ class ScoreMerge:
 def run_score_upsert(stored: DataFrame, fresh: DataFrame, output: str) -> ScoreMerge:
     """Upsert fresh scores into the score table at `output`, which starts as a copy of `stored`.
 
-    A customer is inserted, updated, unchanged, or kept for lack of fresh scores. Only the first two
-    kinds are written, and nobody is deleted.
+    Compared with `stored`, a customer is inserted, updated, unchanged, or kept for lack of fresh scores, so
+    merging again gives the same outcomes. Only values that the table lacks are written, nobody is deleted,
+    and the scores that are returned are read back from the table.
     """
     table = KeyedTable(stored.sparkSession, output, ["customer_id"])
-    if not table.commits():
+    if not table.latest():
         table.replace(stored.select(*SCORE_TABLE.names), "stored")
 
     def packed(scores: DataFrame, name: str) -> DataFrame:
         return scores.select("customer_id", F.struct(*SCORE_TABLE.names[1:]).alias(name))
 
     old, new = F.col("old"), F.col("new")
-    outcome = (
-        F.when(old.isNull(), "inserted").when(new.isNull(), "kept").when(old == new, "unchanged").otherwise("updated")
+    outcome = F.when(old.isNull(), "inserted").when(old == new, "unchanged").otherwise("updated")
+    compared = materialize(
+        packed(fresh, "new")
+        .join(packed(stored, "old"), "customer_id", "left")
+        .join(packed(table.read(), "current"), "customer_id", "left")
+        .select("customer_id", "new.*", outcome.alias("outcome"), new.eqNullSafe(F.col("current")).alias("is_stored"))
     )
-    both = packed(table.read(), "old").join(packed(fresh, "new"), "customer_id", "full")
-    merged = both.select("customer_id", F.coalesce(new, old).alias("values"), outcome.alias("outcome"))
-    merged = materialize(merged.select("customer_id", "values.*", "outcome"))
-
-    outcomes = dict(log_table(log, f"Scores merged into {output}", merged.groupBy("outcome").count()))
-    written = [name for name in ("inserted", "updated") if name in outcomes]
-    if written:
-        table.upsert(merged.where(F.col("outcome").isin(written)).drop("outcome"), "fresh")
-    return ScoreMerge(merged, outcomes)
+    changes = compared.where(~F.col("is_stored")).select(*SCORE_TABLE.names)
+    if not changes.isEmpty():
+        table.upsert(changes, "fresh")
+    merged = table.read().join(compared.select("customer_id", "outcome"), "customer_id", "left")
+    merged = merged.fillna({"outcome": "kept"})
+    return ScoreMerge(merged, dict(log_table(log, f"Scores merged into {output}", merged.groupBy("outcome").count())))

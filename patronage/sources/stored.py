@@ -5,8 +5,9 @@ Nothing is ever rewritten or deleted in place. One job at a time may write to a
 """
 
 import re
-from collections.abc import Sequence
+from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
+from itertools import islice
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -17,7 +18,10 @@ from patronage.support.joins import join_null_safe, lookup
 
 _MARKER = "_COMMITTED"
 _FULL, _CHANGES = "full", "changes"
-_ANY_COMMIT = "[0-9]" * 10 + "-*-*"
+_ANY_NUMBER, _ANY_KIND = "[0-9]" * 10, f"{{{_FULL},{_CHANGES}}}"
+
+# A table of a commit, or a function that writes one to a given path.
+Part = DataFrame | Callable[[str], None]
 
 
 class Commit(NamedTuple):
@@ -36,27 +40,35 @@ class CommitLog:
     spark: SparkSession
     path: str
 
+    def newest_first(self, tag: str = "*") -> Iterator[Commit]:
+        """The finished commits whose tag matches a glob pattern. Older ones are not visited until asked for."""
+        for folder in filesystem.matching_backwards(self.spark, f"{self.path}/{_ANY_NUMBER}-{_ANY_KIND}-{tag}"):
+            if filesystem.exists(self.spark, f"{folder}/{_MARKER}"):
+                yield _parse(folder)
+
+    def latest(self, tag: str = "*") -> Commit | None:
+        """The newest finished commit whose tag matches, if there is any."""
+        return next(self.newest_first(tag), None)
+
     def commits(self) -> list[Commit]:
-        """The finished commits, oldest first."""
-        markers = filesystem.matching(self.spark, f"{self.path}/{_ANY_COMMIT}/{_MARKER}")
-        return [_parse(marker.removesuffix(f"/{_MARKER}")) for marker in markers]
+        """All finished commits, oldest first."""
+        return list(self.newest_first())[::-1]
 
     def tags(self) -> list[str]:
-        """The tags of the finished commits, oldest first."""
+        """The tags of all finished commits, oldest first."""
         return [commit.tag for commit in self.commits()]
 
     def next_number(self) -> int:
         """A number above that of every commit, finished or abandoned."""
-        folders = filesystem.matching(self.spark, f"{self.path}/{_ANY_COMMIT}")
-        return _parse(folders[-1]).number + 1 if folders else 1
+        folder = next(filesystem.matching_backwards(self.spark, f"{self.path}/{_ANY_NUMBER}-{_ANY_KIND}-*"), None)
+        return _parse(folder).number + 1 if folder else 1
 
-    def commit(self, tag: str, kind: str = _CHANGES, **parts: DataFrame) -> Commit:
+    def commit(self, tag: str, kind: str = _CHANGES, **parts: Part) -> Commit:
         """Write the tables and then make them visible."""
-        if not re.fullmatch(r"[\w.-]+", tag, re.ASCII):
-            raise ValueError(f"a tag may hold only letters, digits, points, hyphens and underscores: {tag!r}")
-        folder = f"{self.path}/{self.next_number():010d}-{kind}-{tag}"
-        for name, rows in parts.items():
-            rows.write.parquet(f"{folder}/{name}")
+        folder = f"{self.path}/{self.next_number():010d}-{kind}-{plain_tag(tag)}"
+        for name, part in parts.items():
+            write = part.write.parquet if isinstance(part, DataFrame) else part
+            write(f"{folder}/{name}")
         filesystem.create_marker(self.spark, f"{folder}/{_MARKER}")
         return _parse(folder)
 
@@ -70,7 +82,7 @@ class CommitLog:
 
     def read_latest(self, name: str) -> DataFrame:
         """The table `name` of the newest commit."""
-        return self.read_part(name, self.commits()[-1:])
+        return self.read_part(name, list(islice(self.newest_first(), 1)))
 
 
 @dataclass(frozen=True)
@@ -84,17 +96,17 @@ class KeyedTable(CommitLog):
     key: Sequence[str]
     compact_after: int = 16
 
-    def replace(self, rows: DataFrame, tag: str, **attachments: DataFrame) -> None:
+    def replace(self, rows: DataFrame, tag: str, **attachments: Part) -> None:
         """Make `rows` the whole table. Attachments are further tables of the same commit."""
         self.commit(tag, _FULL, rows=rows, **attachments)
 
-    def upsert(self, rows: DataFrame, tag: str, removed: DataFrame | None = None, **attachments: DataFrame) -> None:
+    def upsert(self, rows: DataFrame, tag: str, removed: DataFrame | None = None, **attachments: Part) -> None:
         """Replace the stored rows of every key in `rows`, and drop those of the keys in `removed`."""
         changes = rows.withColumn("_deleted", F.lit(False))
         if removed is not None:
             changes = changes.unionByName(removed.withColumn("_deleted", F.lit(True)), allowMissingColumns=True)
         self.commit(tag, _CHANGES, rows=changes.withColumn("_commit", F.lit(self.next_number())), **attachments)
-        if len(self._live()) > self.compact_after:
+        if len(self.live()) > self.compact_after:
             self.replace(self.read(), tag)
 
     def read(self, only: DataFrame | None = None) -> DataFrame:
@@ -104,7 +116,7 @@ class KeyedTable(CommitLog):
             rows = self.read_part("rows", commits)
             return rows if only is None else join_null_safe(rows, only.select(*self.key), self.key, "left_semi")
 
-        live = self._live()
+        live = self.live()
         changes = [commit for commit in live if commit.kind == _CHANGES]
         if not changes:
             return rows_of(live)
@@ -120,12 +132,24 @@ class KeyedTable(CommitLog):
 
     def superseded(self) -> list[str]:
         """Folders of rows that `read` no longer needs. They may be expired once older readers have finished."""
-        live = self._live()
+        live = self.live()
         return [f"{commit.folder}/rows" for commit in self.commits() if commit.number < live[0].number]
 
-    def _live(self) -> list[Commit]:
-        commits = self.commits()
-        return commits[max((no for no, commit in enumerate(commits) if commit.kind == _FULL), default=0) :]
+    def live(self) -> list[Commit]:
+        """The commits from the last full version on, oldest first."""
+        commits = []
+        for commit in self.newest_first():
+            commits.insert(0, commit)
+            if commit.kind == _FULL:
+                break
+        return commits
+
+
+def plain_tag(tag: str) -> str:
+    """The tag, if it is safe as part of a path and of a glob pattern."""
+    if not re.fullmatch(r"[\w.-]+", tag, re.ASCII):
+        raise ValueError(f"a tag may hold only letters, digits, points, hyphens and underscores: {tag!r}")
+    return tag
 
 
 def _parse(folder: str) -> Commit:

@@ -23,8 +23,8 @@ def start_branch_report(
     reports = CommitLog(files.sparkSession, table_folder(output))
 
     def handle(batch: DataFrame, tag: str) -> None:
-        applied = counting.tags()
-        if tag not in applied:
+        applied = counting.latest()
+        if not applied or applied.tag != tag:
             lists = read_branch_lists(batch)
             newest = _newest_per_name(lists.sums)
             if applied:

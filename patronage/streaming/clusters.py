@@ -46,7 +46,7 @@ def start_moving_centres(
         versions.commit(tag, centres=small_table(spark, rows, _CENTRE_LAYOUT).coalesce(1))
 
     def handle(batch: DataFrame, tag: str) -> None:
-        if tag in versions.tags():
+        if tag == versions.latest().tag:
             return
         stored = collect_small(versions.read_latest("centres"), "cluster centres")
         centroids = [Centroid(row.cluster, tuple(row[feature] for feature in FEATURES)) for row in stored]
@@ -64,7 +64,7 @@ def start_moving_centres(
             states.append((Centroid(cluster, centre), kept + count, row.customers + count))
         store(tag, states)
 
-    if not versions.commits():
+    if not versions.latest():
         store("start", [(centroid, 1.0, 0) for centroid in model.centroids])
     return start_batches(scores, output, handle, every)
 
