@@ -1,16 +1,18 @@
 """Segments from ordered business rules on the three scores."""
 
 from collections.abc import Sequence
-from dataclasses import dataclass, fields
+from dataclasses import astuple, dataclass
 from functools import reduce
 from itertools import product
 from operator import and_
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from patronage.schema import SCORES
-from patronage.support.small import collect_small, small_table
+from patronage.support.joins import lookup
+from patronage.support.scratch import materialize
+from patronage.support.small import small_table
 
 
 @dataclass(frozen=True)
@@ -47,10 +49,10 @@ FALLBACK_SEGMENT = "Potential"
 RULE_LABELS = (*[rule.segment for rule in DEFAULT_RULES], FALLBACK_SEGMENT)
 
 
-def rules_from_table(table: DataFrame) -> list[Rule]:
-    """The rules of a table with the columns of `Rule`, lowest id first."""
-    rows = collect_small(table.select(*[field.name for field in fields(Rule)]), "rules")
-    return sorted((Rule(*row) for row in rows), key=lambda rule: rule.rule_id)
+def rule_table(spark: SparkSession, rules: Sequence[Rule]) -> DataFrame:
+    """Rules as a table with the columns of `Rule`."""
+    layout = "rule_id bigint, segment string, r_min int, r_max int, f_min int, f_max int, m_min int, m_max int"
+    return small_table(spark, map(astuple, rules), layout)
 
 
 def rule_label(rules: Sequence[Rule] = DEFAULT_RULES, prefix: str = "") -> Column:
@@ -63,31 +65,48 @@ def rule_segments(scores: DataFrame, rules: Sequence[Rule] = DEFAULT_RULES) -> D
     return scores.withColumn("segment", rule_label(rules))
 
 
-def explained_rule_segments(scores: DataFrame, rules: Sequence[Rule]) -> DataFrame:
-    """Add `segment`, the `rule_id` that decided it and the number of `matching_rules`."""
-    hits = _matching_ids(rules)
-    return scores.withColumns({"rule_id": F.get(hits, 0), "segment": rule_label(rules), "matching_rules": F.size(hits)})
+def explained_rule_segments(scores: DataFrame, rules: DataFrame) -> DataFrame:
+    """Add the lowest matching `rule_id` of a rule table of any length, its `segment` and the `matching_rules`.
+
+    The rules are tried once per distinct score triple, not per customer. `scores` is read twice.
+    """
+    hits = _matches(scores.select(*SCORES).distinct(), rules)
+    decisions = hits.groupBy(*SCORES).agg(
+        F.min("rule_id").alias("rule_id"),
+        F.min_by("segment", "rule_id").alias("segment"),
+        F.count("*").cast("int").alias("matching_rules"),
+    )
+    decided = lookup(scores.drop("rule_id", "segment", "matching_rules"), decisions, SCORES, "left")
+    return decided.fillna({"segment": FALLBACK_SEGMENT, "matching_rules": 0})
 
 
-def rule_coverage(scores: DataFrame, rules: Sequence[Rule], tiles: int = 5) -> DataFrame:
+def rule_coverage(scores: DataFrame, rules: DataFrame, tiles: int = 5) -> DataFrame:
     """Per rule: the customers it matches, those it decides, and the possible score triples it would decide.
 
     A rule that decides no triple is dead: it is impossible, or earlier rules take all that it matches.
     """
-    spark = scores.sparkSession
-    triples = [(*triple, 0, 1) for triple in product(range(1, tiles + 1), repeat=len(SCORES))]
-    possible = small_table(spark, triples, "r_score int, f_score int, m_score int, customers bigint, triples int")
+    layout = "r_score int, f_score int, m_score int, customers bigint, triples int"
+    possible = [(*triple, 0, 1) for triple in product(range(1, tiles + 1), repeat=len(SCORES))]
     present = scores.groupBy(*SCORES).agg(F.count("*").alias("customers"), F.lit(0).alias("triples"))
-    hits = present.unionByName(possible).select("*", F.posexplode(_matching_ids(rules)).alias("turn", "rule_id"))
-    decides = F.col("turn") == 0
-    counts = hits.groupBy("rule_id").agg(
-        F.sum("customers").alias("matched_customers"),
-        F.sum(F.when(decides, F.col("customers"))).alias("decided_customers"),
-        F.sum(F.when(decides, F.col("triples"))).alias("decided_triples"),
+    hits = materialize(_matches(present.unionByName(small_table(scores.sparkSession, possible, layout)), rules))
+    matched = hits.groupBy("rule_id").agg(F.sum("customers").alias("matched_customers"))
+    decisions = hits.groupBy(*present.columns).agg(F.min("rule_id").alias("rule_id"))
+    decided = decisions.groupBy("rule_id").agg(
+        F.sum("customers").alias("decided_customers"), F.sum("triples").alias("decided_triples")
     )
-    listed = small_table(spark, [(rule.rule_id, rule.segment) for rule in rules], "rule_id bigint, segment string")
-    return listed.join(counts, "rule_id", "left").fillna(0)
+    listed = rules.select("rule_id", "segment")
+    return listed.join(matched, "rule_id", "left").join(decided, "rule_id", "left").fillna(0)
+
+
+def _matches(triples: DataFrame, rules: DataFrame) -> DataFrame:
+    """Each rule's id and label with each row of `triples` that it matches. There are at most tiles cubed of those."""
 
+    def is_within_limits(triple: Column) -> Column:
+        tests = []
+        for score in SCORES:
+            lowest, highest = F.col(f"{score[0]}_min"), F.col(f"{score[0]}_max")
+            tests += [lowest.isNull() | (triple[score] >= lowest), highest.isNull() | (triple[score] <= highest)]
+        return reduce(and_, tests)
 
-def _matching_ids(rules: Sequence[Rule]) -> Column:
-    return F.array_compact(F.array(*[F.when(rule.matches(), rule.rule_id) for rule in rules]).cast("array<bigint>"))
+    candidates = rules.withColumn("candidates", triples.agg(F.collect_list(F.struct(*triples.columns))).scalar())
+    return candidates.select("rule_id", "segment", F.inline(F.filter("candidates", is_within_limits)))

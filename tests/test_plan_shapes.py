@@ -5,9 +5,11 @@ import re
 import pytest
 from pyspark.sql import functions as F
 
+from patronage.operators.ledger import transaction_quality
 from patronage.operators.metrics import calendar_metrics, elapsed_metrics
 from patronage.operators.views import metrics_per_day
 from patronage.queries import clusters, ledger, retailer, scoring, steps, warehouse
+from patronage.sources.key_sets import read_keys, unknown_keys, write_keys
 from tests.six_customers import AS_OF
 
 
@@ -48,10 +50,35 @@ def test_counting_customers_reads_one_column(spark, small_folder, plan):
     assert "ReadSchema: struct<customer_id:string>" in plan(ledger.transaction_profile(spark, small_folder))
 
 
-@pytest.mark.parametrize(
-    "query",
-    [steps.ntile_scores, steps.quantile_scores, warehouse.custom_rule_segments, clusters.assign_saved_centroids],
-)
+def test_the_audit_and_the_daily_metrics_read_the_ledger_once(odd_ledger, plan):
+    for result in (transaction_quality(odd_ledger, AS_OF), metrics_per_day(odd_ledger, [retailer.YEAR_END, AS_OF])):
+        assert plan(result).count("ReadSchema") == 1
+
+
+def test_customers_meet_a_rule_table_without_being_shuffled(spark, small_folder, plan):
+    text = plan(warehouse.custom_rule_segments(spark, small_folder))
+    assert "BroadcastHashJoin" in text and not re.search(r"\bExchange|Window|Python|Pandas", text)
+
+
+def test_stored_keys_are_never_shuffled(spark, tmp_path, plan, monkeypatch, as_if_huge):
+    def keys(first, last):
+        return spark.range(first, last).select(F.col("id").cast("string").alias("key"))
+
+    paths = [str(tmp_path / "it's one"), str(tmp_path / "two")]
+    with monkeypatch.context() as smaller_cluster:
+        smaller_cluster.setattr("patronage.sources.key_sets.shuffle_partitions", lambda _: 3)
+        write_keys(keys(0, 50), paths[0])
+    write_keys(keys(50, 98), paths[1], like=paths[0])
+    with unknown_keys(keys(40, 100), paths) as unknown:
+        text = plan(unknown)
+        assert sorted(unknown.collect()) == [("98",), ("99",)]
+    (looked_up,) = re.findall(r"AS (key#\d+)", text)
+    assert set(re.findall(r"hashpartitioning\((key#\d+)", text)) == {looked_up}
+    assert text.count("Bucketed: true") == 2 and "Broadcast" not in text
+    assert read_keys(spark, paths).count() == 98 and not spark.catalog.listTables(pattern="patronage_keys_*")
+
+
+@pytest.mark.parametrize("query", [steps.ntile_scores, steps.quantile_scores, clusters.assign_saved_centroids])
 def test_customers_are_labelled_without_a_shuffle_a_join_or_python(spark, small_folder, plan, query):
     assert not re.search("Exchange|Join|Window|Python|Pandas", plan(query(spark, small_folder)))
 

@@ -5,7 +5,7 @@ from pathlib import Path
 import pytest
 
 from patronage.operators import actions
-from patronage.operators.rules import Rule, explained_rule_segments, rule_segments
+from patronage.operators.rules import Rule, explained_rule_segments, rule_segments, rule_table
 from patronage.plans.campaigns import read_campaign_lists, run_campaign_export
 from patronage.plans.warehouse import run_rule_segments, run_segment_distribution
 from patronage.schema import METRICS, SCORES
@@ -73,8 +73,15 @@ def test_the_standard_rules_divide_all_score_triples(triples):
 
 
 @pytest.mark.parametrize(("rules", "outcome"), [([], (None, "Potential", 0)), ([Rule(4, "All")], (4, "All", 1))])
-def test_no_rules_and_a_rule_without_limits(triples, rules, outcome):
-    assert explained_rule_segments(triples, rules).drop(*SCORES).distinct().collect() == [outcome]
+def test_no_rules_and_a_rule_without_limits(spark, triples, rules, outcome):
+    assert explained_rule_segments(triples, rule_table(spark, rules)).drop(*SCORES).distinct().collect() == [outcome]
+
+
+def test_two_thousand_rules(spark, triples):
+    rules = [Rule(no, f"rule {no}", r_min=6 - no // 400) for no in reversed(range(2_000))]
+    decided = explained_rule_segments(triples, rule_table(spark, rules)).drop("f_score", "m_score").distinct()
+    expected = [(r, 2_400 - 400 * r, f"rule {2_400 - 400 * r}", 400 * r - 400) for r in range(2, 6)]
+    assert sorted(decided.collect()) == [(1, None, "Potential", 0), *expected]
 
 
 def test_a_long_action_catalog_gives_the_same_texts(spark, monkeypatch):
