@@ -21,14 +21,16 @@ from patronage.cli.arguments import (
     table,
 )
 from patronage.clustering.model import ClusterModel
+from patronage.functions.spellings import Spellings
 from patronage.operators.ledger import transaction_quality
 from patronage.operators.points import sample_points
 from patronage.operators.summaries import segment_distribution
 from patronage.plans import baseline, clustering, deliveries, history, upkeep, warehouse
 from patronage.plans.campaigns import run_campaign_export
 from patronage.plans.chain import run_chain
+from patronage.plans.nightly import run_nightly
 from patronage.plans.report import run_chart_points, run_report
-from patronage.plans.scoring import run_scoring, score_customers
+from patronage.plans.scoring import run_scoring, run_scoring_with_exports, score_customers
 from patronage.sources.tables import as_purchases
 
 COMMANDS = Commands()
@@ -38,6 +40,12 @@ _SEGMENT_FILE = argument("source", "a segment file")
 _FILES = table("files", "delivered files, one per row")
 _SCORES = table("scores", "scored customers")
 _EDGES = argument("edges", "the folder of frozen edges")
+_CORRECTIONS = table("corrections", "changes to orders")
+_MISSING = argument("--missing", "a text that stands for no date or number, such as N/A", action="append", default=[])
+_SPELLINGS = (
+    argument("--date-format", "a further date pattern, such as MM/dd/yyyy", action="append", default=[]),
+    _MISSING,
+)
 _RULE_INPUT = (
     LEDGER,
     argument("--column", "a purchase column's name in the table", action="append", default=[], metavar="NAME=OWN"),
@@ -65,17 +73,31 @@ def campaigns(spark: SparkSession, options: Namespace) -> None:
     run_campaign_export(_rule_segments(spark, options), options.output, read(spark, options.actions))
 
 
-@COMMANDS.taking(_PURCHASE_FILE, OUTPUT, AS_OF, TILES)
+@COMMANDS.taking(_PURCHASE_FILE, OUTPUT, AS_OF, TILES, *_SPELLINGS)
 def score(spark: SparkSession, options: Namespace) -> None:
     """Write a score file by exact quantiles."""
-    run_scoring(spark, options.source, options.output, options.as_of, options.tiles)
+    run_scoring(spark, options.source, options.output, options.as_of, options.tiles, _spellings(options))
+
+
+@COMMANDS.taking(LEDGER, _FILES, OUTPUT, AS_OF, TILES, *_SPELLINGS)
+def score_with_exports(spark: SparkSession, options: Namespace) -> None:
+    """Write a score file for the ledger together with the shops' exports."""
+    ledger, files = read(spark, options.ledger), read(spark, options.files)
+    run_scoring_with_exports(ledger, files, options.output, options.as_of, options.tiles, _spellings(options))
+
+
+@COMMANDS.taking(LEDGER, _FILES, _CORRECTIONS, OUTPUT, AS_OF, ACTIONS)
+def nightly(spark: SparkSession, options: Namespace) -> None:
+    """Reconcile the ledger, shop exports and corrections, and publish every customer's segment."""
+    sources = [read(spark, source) for source in (options.ledger, options.files, options.corrections)]
+    run_nightly(*sources, options.output, options.as_of, read(spark, options.actions))
 
 
-@COMMANDS.taking(argument("source", "a score file"), OUTPUT, *CLUSTERING, ACTIONS)
+@COMMANDS.taking(argument("source", "a score file"), OUTPUT, *CLUSTERING, ACTIONS, _MISSING)
 def cluster(spark: SparkSession, options: Namespace) -> None:
     """Write a segment file by k-means."""
-    catalog = read(spark, options.actions)
-    clustering.run_clustering(spark, options.source, options.output, cluster_settings(options), catalog)
+    settings, catalog = cluster_settings(options), read(spark, options.actions)
+    clustering.run_clustering(spark, options.source, options.output, settings, catalog, options.missing)
 
 
 @COMMANDS.taking(_SEGMENT_FILE, argument("--segment", "report on this label only, in any case"), ACTIONS, RESULT)
@@ -94,11 +116,14 @@ def points(spark: SparkSession, options: Namespace) -> None:
     deliver(sample_points(everything, options.sample) if options.sample else everything, options)
 
 
-@COMMANDS.taking(_PURCHASE_FILE, argument("folder", "where the stages are kept"), AS_OF, *CLUSTERING, ACTIONS, RESULT)
+@COMMANDS.taking(
+    _PURCHASE_FILE, argument("folder", "where the stages are kept"), AS_OF, *CLUSTERING, *_SPELLINGS, ACTIONS, RESULT
+)
 def chain(spark: SparkSession, options: Namespace) -> None:
     """Score, cluster and report, resuming from finished stages."""
     settings, catalog = cluster_settings(options), read(spark, options.actions)
-    deliver(run_chain(spark, options.source, options.folder, options.as_of, settings, catalog), options)
+    result = run_chain(spark, options.source, options.folder, options.as_of, settings, catalog, _spellings(options))
+    deliver(result, options)
 
 
 @COMMANDS.taking(_SCORES, argument("model", "the folder to save the model in"), *CLUSTERING, RESULT)
@@ -173,7 +198,7 @@ def refresh_metrics(spark: SparkSession, options: Namespace) -> None:
     upkeep.run_metrics_refresh(read(spark, options.batch), options.output, options.batch_id)
 
 
-@COMMANDS.taking(LEDGER, table("corrections", "changes to orders"), OUTPUT)
+@COMMANDS.taking(LEDGER, _CORRECTIONS, OUTPUT)
 def correct_orders(spark: SparkSession, options: Namespace) -> None:
     """Merge cancelled and replaced orders into a stored copy of the ledger."""
     upkeep.run_order_corrections(read(spark, options.ledger), read(spark, options.corrections), options.output)
@@ -186,6 +211,10 @@ def merge_scores(spark: SparkSession, options: Namespace) -> None:
     upkeep.run_score_upsert(read(spark, options.scores), fresh, options.output)
 
 
+def _spellings(options: Namespace) -> Spellings:
+    return Spellings(tuple(options.date_format), tuple(options.missing))
+
+
 def _purchases(spark: SparkSession, options: Namespace) -> DataFrame:
     columns = dict(pair.partition("=")[::2] for pair in options.column)
     return as_purchases(read(spark, options.ledger), columns, options.ledger)

@@ -1,6 +1,7 @@
 """The results of `patronage.queries.deliveries` in DuckDB SQL."""
 
 from patronage.queries.reports_sql import SPACE_IN_LINE, cleaned, report, trimmed
+from patronage.queries.retailer import SHOP_SPELLINGS
 from patronage.schema import PURCHASES, REPORT_INPUT
 
 
@@ -26,17 +27,37 @@ _BRANCH_RECORDS = f"""(
     SELECT * REPLACE ([lower({trimmed("title")}) FOR title IN header] AS header)
     FROM {_records("segment_files", f"{SPACE_IN_LINE}*")})"""
 _BRANCH_FIELDS = ", ".join(f"fields[-list_position(list_reverse(header), '{name}')] AS {name}" for name in REPORT_INPUT)
+_SHOP_TEXTS = f"""(
+    SELECT file_id, record_no, {_SHOP_FIELDS} FROM {_SHOP_RECORDS}
+    WHERE well_quoted AND list_has_all(header, {PURCHASES.names}) AND record_no > 0 AND len(fields) = len(header))"""
+_MISSING_TEXTS = tuple(SHOP_SPELLINGS.missing_texts)
+_RESPELLED_SHOP_TEXTS = rf"""(
+    SELECT * REPLACE (
+        CASE WHEN regexp_full_match(purchase_date, '\d\d/\d\d/\d\d\d\d')
+             THEN coalesce(try_strptime(purchase_date, ['%m/%d/%Y', '%d/%m/%Y'])::VARCHAR, purchase_date)
+             WHEN purchase_date NOT IN {_MISSING_TEXTS} THEN purchase_date END AS purchase_date,
+        CASE WHEN order_value NOT IN {_MISSING_TEXTS} THEN order_value END AS order_value)
+    FROM {_SHOP_TEXTS})"""
+
 
-LOAD_TRANSACTION_FILES = rf"""
+def _accepted(texts: str) -> str:
+    return rf"""
 SELECT * REPLACE (try_cast(purchase_date AS TIMESTAMP) AS purchase_date, try_cast(order_value AS DOUBLE) AS order_value)
-FROM (
-    SELECT file_id, record_no, {_SHOP_FIELDS} FROM {_SHOP_RECORDS}
-    WHERE well_quoted AND list_has_all(header, {PURCHASES.names}) AND record_no > 0 AND len(fields) = len(header))
+FROM {texts}
 WHERE (order_value IS NULL OR regexp_full_match(order_value, '-?\d+(\.\d+)?'))
   AND (purchase_date IS NULL
        OR regexp_full_match(purchase_date, '\d\d\d\d-\d\d-\d\d([ T]([01]\d|2[0-3]):[0-5]\d:[0-5]\d)?')
           AND year(try_cast(purchase_date AS TIMESTAMP)) > 0)"""
 
+
+def ledger_and_exports(local_spellings: bool) -> str:
+    """The ledger's purchases together with the accepted records of the shops' exports."""
+    columns, texts = ", ".join(PURCHASES.names), _RESPELLED_SHOP_TEXTS if local_spellings else _SHOP_TEXTS
+    return f"(SELECT {columns} FROM customer_transactions UNION ALL SELECT {columns} FROM ({_accepted(texts)}))"
+
+
+LOAD_TRANSACTION_FILES = _accepted(_SHOP_TEXTS)
+
 VALIDATE_SEGMENT_FILES = f"""
 SELECT file_id, status, CASE status WHEN 'missing_column' THEN absent END AS missing_column,
        CASE status WHEN 'ok' THEN records END AS records

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from patronage.operators import ledger, metrics, movement
+from patronage.plans.nightly import run_nightly
 from patronage.plans.scoring import score_customers
 from patronage.plans.upkeep import run_monthly_refreshes, run_order_corrections, run_score_upsert, stored_metrics
 from patronage.queries import retailer
@@ -59,6 +60,13 @@ def apply_order_corrections(spark: SparkSession, sf_dir: str) -> DataFrame:
     return metrics.calendar_metrics(corrected, AS_OF, transactions=F.count("*"))
 
 
+def sources_to_segments(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Reconcile the ledger, the shops' exports and the order corrections, and publish each customer's segment."""
+    files, corrections = (load_table(spark, sf_dir, name) for name in ("transaction_files", "order_corrections"))
+    output, catalog = scratch_path(spark, "nightly"), retailer.action_catalog(spark, sf_dir)
+    return run_nightly(retailer.ledger(spark, sf_dir), files, corrections, output, AS_OF, catalog).segments
+
+
 def upsert_stored_scores(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The stored score table after fresh scores have been merged in, with what happened to each customer."""
     fresh = score_customers(retailer.ledger(spark, sf_dir), AS_OF)

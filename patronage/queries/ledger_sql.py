@@ -1,11 +1,13 @@
 """The results of `patronage.queries.ledger` in DuckDB SQL, except for the estimates."""
 
+from patronage.queries.deliveries_sql import ledger_and_exports
 from patronage.queries.reports_sql import trimmed
 from patronage.queries.retailer import AS_OF, YEAR_END
 from patronage.queries.shared_sql import (
     AMOUNT,
     CALENDAR_METRICS,
     QUANTILE_SCORES,
+    RECOMMENDED_ACTION,
     RULE_SEGMENTS,
     calendar_metrics,
     purchases_by,
@@ -22,6 +24,20 @@ FROM {first_segments} a RIGHT JOIN {second_segments} b ON a.customer_id IS NOT D
 WHERE a.monetary IS DISTINCT FROM b.monetary OR a.segment IS DISTINCT FROM b.segment"""
 
 
+def _corrected_metrics(purchases: str) -> str:
+    return f"""
+WITH winners AS (
+    FROM order_corrections WHERE change_kind IN ('cancel', 'replace')
+    QUALIFY row_number() OVER (PARTITION BY order_id ORDER BY changed_at DESC, change_id DESC) = 1),
+corrected AS (
+    SELECT customer_id, order_id, purchase_date, order_value FROM {purchases} ANTI JOIN winners USING (order_id)
+    UNION ALL SELECT customer_id, order_id, purchase_date, order_value FROM winners WHERE change_kind = 'replace')
+SELECT metrics.customer_id, transactions, recency, frequency, monetary
+FROM {calendar_metrics("corrected", AS_OF)} metrics
+JOIN (SELECT customer_id, count(*) AS transactions FROM corrected GROUP BY customer_id) counts
+  ON metrics.customer_id IS NOT DISTINCT FROM counts.customer_id"""
+
+
 DISTINCT_PURCHASES = "(SELECT DISTINCT * EXCLUDE (loaded_at) FROM customer_transactions)"
 _LOADED_IN_TIME = f"(FROM {purchases_by(YEAR_END)} WHERE loaded_at::DATE <= DATE '{YEAR_END}')"
 
@@ -68,17 +84,13 @@ FROM {CALENDAR_METRICS} metrics
 JOIN (SELECT customer_id, max(loaded_at) AS last_loaded_at FROM customer_transactions GROUP BY customer_id) loads
   ON metrics.customer_id IS NOT DISTINCT FROM loads.customer_id"""
 
-APPLY_ORDER_CORRECTIONS = f"""
-WITH winners AS (
-    FROM order_corrections WHERE change_kind IN ('cancel', 'replace')
-    QUALIFY row_number() OVER (PARTITION BY order_id ORDER BY changed_at DESC, change_id DESC) = 1),
-corrected AS (
-    SELECT * EXCLUDE (loaded_at) FROM customer_transactions ANTI JOIN winners USING (order_id)
-    UNION ALL SELECT customer_id, order_id, purchase_date, order_value FROM winners WHERE change_kind = 'replace')
-SELECT metrics.customer_id, transactions, recency, frequency, monetary
-FROM {calendar_metrics("corrected", AS_OF)} metrics
-JOIN (SELECT customer_id, count(*) AS transactions FROM corrected GROUP BY customer_id) counts
-  ON metrics.customer_id IS NOT DISTINCT FROM counts.customer_id"""
+APPLY_ORDER_CORRECTIONS = _corrected_metrics("customer_transactions")
+
+_RECONCILED_METRICS = _corrected_metrics(f"(SELECT DISTINCT * FROM {ledger_and_exports(local_spellings=False)})")
+
+SOURCES_TO_SEGMENTS = f"""
+SELECT customers.*, {RECOMMENDED_ACTION} AS recommended_action
+FROM {rule_segments(f"({_RECONCILED_METRICS})")} customers LEFT JOIN segment_actions USING (segment)"""
 
 UPSERT_STORED_SCORES = f"""
 WITH fresh AS (SELECT * EXCLUDE (rfm_score, rf_score) FROM {QUANTILE_SCORES})

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from patronage.clustering.features import Scaling
 from patronage.clustering.model import Centroid, ClusterModel, centroids_from_table
+from patronage.functions.spellings import Spellings
 from patronage.sources.csv_files import write_csv
 from patronage.sources.tables import as_purchases, load_table
 from patronage.support.scratch import scratch_path
@@ -21,6 +22,9 @@ SNAPSHOT_MONTHS = (date(2025, 2, 1), date(2026, 1, 1))
 ORDERS_AS_OF = date(2001, 8, 2)
 EVENTS_AS_OF = date(2024, 1, 31)
 
+# How the shops write dates and missing values.
+SHOP_SPELLINGS = Spellings(("MM/dd/yyyy", "dd/MM/yyyy"), ("NA", "N/A", "n/a", "NaN", "nan", "null", "NULL"))
+
 ORDER_COLUMNS = {
     "customer_id": "o_custkey",
     "order_id": "o_orderkey",

@@ -3,13 +3,13 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from patronage.functions.money import exact
+from patronage.functions.money import money_sum
 from patronage.operators import metrics, quantiles, scores, value
 from patronage.operators.tiles import ntile_scores
 from patronage.plans import scoring
 from patronage.plans.baseline import run_drift_check, run_edge_freeze, run_frozen_scoring
 from patronage.queries import retailer
-from patronage.queries.retailer import AS_OF, BASELINE_DAY, ORDERS_AS_OF
+from patronage.queries.retailer import AS_OF, BASELINE_DAY, ORDERS_AS_OF, SHOP_SPELLINGS
 from patronage.schema import SCORE_FILE
 from patronage.sources.csv_files import read_csv
 from patronage.sources.tables import load_table
@@ -28,10 +28,17 @@ def score_customers(spark: SparkSession, sf_dir: str) -> DataFrame:
     return read_csv(spark, output, SCORE_FILE)
 
 
+def score_with_shop_exports(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Score the ledger together with the shops' exports, reading their local dates and missing-value texts."""
+    files, output = load_table(spark, sf_dir, "transaction_files"), scratch_path(spark, "scores")
+    scoring.run_scoring_with_exports(retailer.ledger(spark, sf_dir), files, output, AS_OF, spellings=SHOP_SPELLINGS)
+    return read_csv(spark, output, SCORE_FILE)
+
+
 def order_line_scores(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Quantile scores from order lines. Lines are summed per order first, so the join to the headers is one to one."""
     lines = load_table(spark, sf_dir, "lineitem").groupBy(F.col("l_orderkey").alias("order_id"))
-    amounts = lines.agg(F.sum(exact("l_extendedprice")).alias("order_value"))
+    amounts = lines.agg(money_sum("l_extendedprice").alias("order_value"))
     headers = retailer.order_purchases(spark, sf_dir).drop("order_value")
     return scoring.score_customers(headers.join(amounts, "order_id"), ORDERS_AS_OF)
 

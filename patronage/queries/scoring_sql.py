@@ -1,7 +1,8 @@
 """The results of `patronage.queries.scoring` in DuckDB SQL."""
 
 from patronage.queries import shared_sql as shared
-from patronage.queries.retailer import ORDERS_AS_OF
+from patronage.queries.deliveries_sql import ledger_and_exports
+from patronage.queries.retailer import AS_OF, ORDERS_AS_OF
 from patronage.queries.shared_sql import CENTS, FROZEN_SCORES, QUANTILE_SCORES, metric_values, quantile_scores, rounded
 
 
@@ -28,6 +29,9 @@ ELAPSED_METRICS = f"SELECT * FROM {shared.ELAPSED_METRICS}"
 
 SCORE_CUSTOMERS = f"SELECT * FROM {QUANTILE_SCORES}"
 
+SCORE_WITH_SHOP_EXPORTS = f"""
+SELECT * FROM {quantile_scores(shared.elapsed_metrics(ledger_and_exports(local_spellings=True), AS_OF))}"""
+
 ORDER_LINE_SCORES = f"SELECT * FROM {quantile_scores(shared.elapsed_metrics(_ORDER_LINES, ORDERS_AS_OF))}"
 
 QUANTILE_EDGES = f"""

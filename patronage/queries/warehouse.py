@@ -4,13 +4,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from patronage.functions.dates import elapsed_days
-from patronage.operators import metrics, rules, scores, summaries, value
+from patronage.operators import metrics, recommendations, rules, scores, summaries, value
 from patronage.plans.campaigns import read_campaign_lists, run_campaign_export
 from patronage.plans.warehouse import run_rule_segments, run_segment_distribution, segment_metrics, segment_purchases
 from patronage.queries import retailer
 from patronage.queries.retailer import AS_OF, EVENTS_AS_OF, ORDERS_AS_OF
 from patronage.schema import METRICS, SCORES
 from patronage.sources.tables import as_purchases, load_table, register_table
+from patronage.support.joins import lookup
 from patronage.support.scratch import scratch_path
 
 
@@ -65,13 +66,12 @@ def segments_within_nation(spark: SparkSession, sf_dir: str) -> DataFrame:
 def custom_rule_segments(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Segments by the marketing team's rule table, with the deciding rule and the number of matching ones."""
     customers = retailer.stored_scores(spark, sf_dir).select("customer_id", *SCORES)
-    return rules.explained_rule_segments(customers, rules.rules_from_table(load_table(spark, sf_dir, "segment_rules")))
+    return rules.explained_rule_segments(customers, load_table(spark, sf_dir, "segment_rules"))
 
 
 def rule_coverage(spark: SparkSession, sf_dir: str) -> DataFrame:
     """How many customers each of the marketing team's rules matches and decides, and which rules are dead."""
-    table = load_table(spark, sf_dir, "segment_rules")
-    return rules.rule_coverage(retailer.stored_scores(spark, sf_dir), rules.rules_from_table(table))
+    return rules.rule_coverage(retailer.stored_scores(spark, sf_dir), load_table(spark, sf_dir, "segment_rules"))
 
 
 def rf_grid(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -89,6 +89,19 @@ def top_customers_per_segment(spark: SparkSession, sf_dir: str) -> DataFrame:
     return value.top_customers_per_segment(_segments(spark, sf_dir))
 
 
+def outlier_accounts(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Pooled and trade accounts whose extreme orders or spend distort their segment's figures."""
+    return value.outlier_accounts(_segments(spark, sf_dir))
+
+
+def recommend_products(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """For each customer of the order book, the five favourites of their segment that they have not bought yet."""
+    orders = retailer.order_purchases(spark, sf_dir)
+    lines = load_table(spark, sf_dir, "lineitem").selectExpr("l_orderkey AS order_id", "l_partkey AS product_id")
+    bought = lookup(lines, orders.select("order_id", "customer_id"), ["order_id"])
+    return recommendations.recommend_products(segment_purchases(orders, ORDERS_AS_OF), bought)
+
+
 def campaign_lists(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Export a contact list per segment and language, and return the lists as read back."""
     output = scratch_path(spark, "campaigns")

@@ -42,6 +42,32 @@ SEGMENT_DISTRIBUTION = _distribution(RULE_SEGMENTS)
 
 ORDERS_SEGMENT_DISTRIBUTION = _distribution(rule_segments(_ORDER_METRICS))
 
+OUTLIER_ACCOUNTS = f"""
+WITH customers AS (SELECT *, sum({CENTS}) OVER (PARTITION BY segment) AS revenue FROM {RULE_SEGMENTS}),
+measured AS (FROM {shared.metric_values("customers")} WHERE metric <> 'recency' AND value IS NOT NULL),
+quartiles AS (
+    SELECT metric, [sorted[step // 4 + 1] * (4 - step % 4) + coalesce(sorted[step // 4 + 2], 0) * (step % 4)
+                    FOR step IN [len(sorted) - 1, 3 * (len(sorted) - 1)]] AS fourfold
+    FROM (SELECT metric, list(value ORDER BY value) AS sorted FROM measured GROUP BY metric))
+SELECT customer_id, frequency, monetary, segment, CASE count(*) WHEN 2 THEN 'both' ELSE min(metric) END AS reason,
+       100 * monetary / nullif(revenue, 0)::DOUBLE AS pct_of_segment_revenue
+FROM measured JOIN quartiles USING (metric)
+WHERE 4 * value NOT BETWEEN 4 * fourfold[1] - 3 * fourfold[2] AND 4 * fourfold[2] - 3 * fourfold[1]
+GROUP BY customer_id, frequency, monetary, segment, revenue"""
+
+RECOMMEND_PRODUCTS = f"""
+WITH customers AS (SELECT customer_id, segment FROM {rule_segments(_ORDER_METRICS)} WHERE customer_id IS NOT NULL),
+bought AS (
+    SELECT DISTINCT customer_id, segment, l_partkey AS product_id
+    FROM customers JOIN orders ON o_custkey = customer_id JOIN lineitem ON l_orderkey = o_orderkey
+    WHERE l_partkey IS NOT NULL),
+favourites AS (SELECT segment, product_id, count(*) AS segment_buyers FROM bought GROUP BY ALL)
+SELECT customer_id,
+       row_number() OVER (PARTITION BY customer_id ORDER BY segment_buyers DESC, product_id)::INT AS sort_position,
+       segment, product_id, segment_buyers
+FROM customers JOIN favourites USING (segment) ANTI JOIN bought USING (customer_id, product_id)
+QUALIFY sort_position <= 5"""
+
 TRAILING_YEAR_SEGMENTS = f"SELECT * EXCLUDE (rfm_score) FROM {rule_segments(calendar_metrics(_LAST_YEAR, AS_OF))}"
 
 EVENT_PURCHASE_SEGMENTS = f"""

@@ -1,6 +1,7 @@
 """Stored tables and the jobs that keep them current, including what happens when a job stops halfway."""
 
 from datetime import date, datetime
+from functools import partial
 from pathlib import Path
 
 import pytest
@@ -8,12 +9,13 @@ from pyspark.sql import functions as F
 
 from patronage.operators.metrics import calendar_metrics
 from patronage.operators.spells import spell_changes, spells_from_snapshots
-from patronage.plans import history, upkeep
-from patronage.schema import PURCHASES, SCORE_TABLE
+from patronage.plans import history, nightly, upkeep
+from patronage.queries import ledger_sql, retailer
+from patronage.schema import LEDGER, PURCHASES, SCORE_TABLE
 from patronage.sources.stages import is_finished, mark_finished
 from patronage.sources.stored import CommitLog, KeyedTable
 from patronage.sources.tables import load_table
-from tests.compare import assert_same_rows
+from tests.compare import assert_matches_sql, assert_same_rows
 from tests.six_customers import AS_OF
 from tests.stops import stopped_before_marking
 
@@ -78,6 +80,45 @@ def test_refreshes_give_the_full_metrics_whatever_the_batches_stops_and_replays(
     assert_same_rows(current(), calendar_metrics(odd_ledger, AS_OF))
 
 
+def test_a_month_may_grow_between_runs_and_orders_survive_compaction(spark, out, monkeypatch):
+    monkeypatch.setattr(upkeep, "KeyedTable", partial(KeyedTable, compact_after=2))
+    rows, store = [], CommitLog(spark, out)
+
+    def load(*times):
+        rows.extend(("a", f"order {time.day % 2}", time, 10.0 ** len(rows), time) for time in times)
+        ledger = spark.createDataFrame(rows, LEDGER).coalesce(1)
+        upkeep.run_monthly_refreshes(ledger, out, date(2026, 1, 1))
+        found = upkeep.stored_metrics(spark, out, AS_OF).drop("last_loaded_at")
+        assert_same_rows(found, calendar_metrics(ledger, AS_OF))
+        return [commit.kind for commit in store.commits()]
+
+    assert load(datetime(2025, 11, 1), datetime(2025, 12, 1), datetime(2026, 2, 2)) == load() == ["full", "changes"]
+    assert load(datetime(2026, 2, 20), datetime(2026, 3, 1))[2:] == ["full", "changes"]
+    assert load(datetime(2026, 3, 1))[4:] == ["full", "changes", "full"]
+
+
+def test_nightly_runs_on_parts_of_the_sources_add_up_to_one_run(spark, odd_folder, out):
+    names = "customer_transactions", "transaction_files", "order_corrections"
+    sources = [load_table(spark, odd_folder, name) for name in names]
+
+    def run(*thirds):
+        parts = [source.where(F.pmod(F.hash(*source.columns), 3).isin(*thirds)) for source in sources]
+        return nightly.run_nightly(*parts, out, AS_OF, retailer.action_catalog(spark, odd_folder))
+
+    first = run(0, 1).segments.collect()
+    with stopped_before_marking("/segments/"):
+        run(2)
+    assert_same_rows(nightly.published_segments(spark, out), first)
+
+    last = run(1, 2)
+    assert_matches_sql(last.segments, odd_folder, ledger_sql.SOURCES_TO_SEGMENTS)
+    counts = last.counts
+    assert counts.carried + counts.accepted - counts.repeated - counts.removed + counts.added == counts.kept
+    assert last.segments.agg(F.sum("transactions")).first() == (counts.kept,) and counts.removed and counts.added
+    unknown = sources[2].where("change_kind IN ('Cancel', 'void')").distinct().selectExpr("*", "'unknown_kind'")
+    assert_same_rows(CommitLog(spark, f"{out}/ledger").read_latest("quarantine"), unknown)
+
+
 def test_corrections_may_come_in_any_order_and_twice(spark, odd_folder, odd_ledger, tmp_path, out):
     corrections = load_table(spark, odd_folder, "order_corrections")
     at_once = upkeep.run_order_corrections(odd_ledger, corrections, str(tmp_path / "at-once")).collect()
@@ -108,7 +149,10 @@ def test_a_score_upsert_counts_its_outcomes_and_can_be_repeated(spark, out):
 
     merge = upkeep.run_score_upsert(stored, fresh, out)
     assert merge.outcomes == {"inserted": 1, "updated": 1, "unchanged": 1, "kept": 1}
-    assert upkeep.run_score_upsert(stored, fresh, out).outcomes == {"unchanged": 3, "kept": 1}
+    commits, again = table.commits(), upkeep.run_score_upsert(stored, fresh, out)
+    assert again.outcomes == merge.outcomes and table.commits() == commits
+    assert_same_rows(again.scores, merge.scores)
+    assert_same_rows(again.scores.drop("outcome"), table.read())
     assert_same_rows(table.read(), scores(same=1.0, changed=2.0, old=1.0, OLD=3.0))
 
 
@@ -118,13 +162,13 @@ def files_per_month(path):
 
 def test_a_stopped_backfill_resumes_with_the_missing_months(spark, odd_ledger, tmp_path, out):
     with stopped_before_marking(str(MAY)):
-        history.run_snapshot_backfill(odd_ledger, out, MARCH, JUNE, months_per_pass=2)
+        history.run_snapshot_backfill(odd_ledger, out, MARCH, JUNE)
     assert_same_rows(history.read_snapshots(spark, out).select("snapshot_date").distinct(), [(MARCH,), (APRIL,)])
 
     assert history.run_snapshot_backfill(odd_ledger, out, MARCH, JUNE) == [MAY, JUNE]
     assert history.run_snapshot_backfill(odd_ledger, out, MARCH, JUNE) == []
     unbroken = str(tmp_path / "unbroken")
-    history.run_snapshot_backfill(odd_ledger, unbroken, MARCH, JUNE)
+    history.run_snapshot_backfill(odd_ledger, unbroken, MARCH, JUNE, months_per_pass=2)
     assert_same_rows(history.read_snapshots(spark, out), history.read_snapshots(spark, unbroken))
 
 
@@ -150,6 +194,17 @@ def test_merging_snapshots_one_by_one_equals_building_spells_at_once(spark, odd_
     assert CommitLog(spark, out).commits() == commits
 
 
+def test_spells_follow_a_month_that_is_filled_in_or_redone(spark, odd_ledger, tmp_path, out):
+    snapshots = str(tmp_path / "snapshots")
+    for month in (MARCH, MAY):
+        history.run_snapshot_backfill(odd_ledger, snapshots, month, month)
+    history.run_spell_update(spark, snapshots, out)
+    for purchases in (odd_ledger, odd_ledger.withColumn("order_value", -F.col("order_value"))):
+        history.run_snapshot_backfill(purchases, snapshots, APRIL, APRIL, redo=True)
+        fresh = spells_from_snapshots(history.read_snapshots(spark, snapshots))
+        assert_same_rows(history.run_spell_update(spark, snapshots, out), fresh)
+
+
 def test_the_spell_of_a_customer_who_vanished_is_closed(spark):
     march = spark.createDataFrame([(MARCH, "gone", "Lost")], "snapshot_date date, customer_id string, segment string")
     changes = spell_changes(spells_from_snapshots(march), march.limit(0), APRIL)
