@@ -222,5 +222,5 @@ def _matching_windows(docs: DataFrame, benchmark: DataFrame, rule: LeakRule) ->
         .select("doc_id", "key", "start", F.slice("tokens", F.col("start") + 1, width).alias("found"))
         for width in widths
     ]
-    matches = lookup(reduce(DataFrame.unionByName, likely), index, ["key"])
+    matches = lookup(materialize(reduce(DataFrame.unionByName, likely)), index, ["key"])
     return matches.select("doc_id", "start", _lower("found").alias("found"), F.inline("entries"))

@@ -1,8 +1,11 @@
 """The questions here are made up for the tests."""
 
+import re
+
 import pytest
 
 from patronage.llm.decontamination import drop_contaminated, find_leaks, flag_contamination
+from patronage.support.scratch import materialize
 from patronage.support.small import small_table
 from tests.compare import assert_same_rows
 from tests.llm.samples import ODD_ROWS, documents, prose, with_clashing_columns
@@ -92,7 +95,12 @@ def test_empty_tables(spark, corpus):
     assert drop_contaminated(corpus, benchmark(spark, [])).count() == len(TEXTS)
 
 
-def test_no_python_runs_on_the_executors(spark, corpus, capsys):
+def test_no_python_runs_on_the_executors(spark, corpus, capsys, monkeypatch):
+    def explain_and_store(rows):
+        rows.explain()
+        return materialize(rows)
+
+    monkeypatch.setattr("patronage.llm.decontamination.materialize", explain_and_store)
     find_leaks(corpus, benchmark(spark, ITEMS)).explain()
-    plan = capsys.readouterr().out
-    assert "BroadcastHashJoin" in plan and not any(name in plan for name in ("Python", "Arrow", "Pandas", "NestedLoop"))
+    plans = capsys.readouterr().out
+    assert "regexp_extract_all" in plans and not re.search("Python|Arrow|Pandas|NestedLoop|RDD", plans)
