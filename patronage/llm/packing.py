@@ -105,10 +105,11 @@ def pack_sequences(
     top_up: bool = True,
     max_open: int = 8_192,
 ) -> DataFrame:
-    """Sequences of at most `length` tokens: sequence_id, n_tokens, ids and pieces.
+    """Sequences of at most `length` tokens: sequence_id, n_tokens, ids, pieces and padding.
 
     A document is the ids of its whole text, then `end_id`. `ids` holds little-endian unsigned numbers of
-    `id_bytes` each, without padding. `pieces` lists (doc_id, start, length, doc_tokens, offset) in order.
+    `id_bytes` each. `pieces` lists (doc_id, start, length, doc_tokens, offset) in order. `padding` is what
+    a sequence lacks of `length`, unless its own length is a power of two and so needs none.
 
     The windows still open at the end of a partition, or once there are `max_open` of them, are closed.
     `top_up` then trades a few more cuts for leaving only one of them partly filled.
@@ -139,7 +140,9 @@ def pack_sequences(
 
     texts = docs.select(F.col("doc_id").cast("long"), F.make_valid_utf8(F.col("text").cast("string")).alias("text"))
     ordered = texts.withColumn("text", text_bytes()).sortWithinPartitions("doc_id", "text")
-    return ordered.withColumn("partition", F.spark_partition_id()).mapInArrow(pack_partition, layout)
+    sequences = ordered.withColumn("partition", F.spark_partition_id()).mapInArrow(pack_partition, layout)
+    padding = F.when(F.bit_count("n_tokens") > 1, length - F.col("n_tokens")).otherwise(0)
+    return sequences.withColumn("padding", padding)
 
 
 def sequence_pieces(sequences: DataFrame) -> DataFrame:

@@ -114,6 +114,11 @@ def test_every_id_lies_in_exactly_one_piece(spark, file, plain_ids, options):
     assert options or sum(length < 256 for length in filled.values()) <= 3
 
 
+@pytest.mark.parametrize("text, figures", [("a b", (3, 1021)), ("a b c", (4, 0))])
+def test_a_short_sequence_is_padded_unless_its_length_is_a_power_of_two(spark, file, text, figures):
+    assert pack_sequences(documents(spark, [(1, text)]), file).select("n_tokens", "padding").collect() == [figures]
+
+
 def test_the_order_within_a_partition_does_not_matter(spark, file):
     rows = [(number, prose(number % 40, number)) for number in range(60)]
     packings = [pack_sequences(documents(spark, own).coalesce(1), file, length=64) for own in (rows, rows[::-1])]
