@@ -37,6 +37,8 @@ _MARKUP = re.compile(
     r"""<(?:!--.*?(?:-->|\Z)|[!?][^>]*>?|(/?)([a-zA-Z][^\s/>]*)((?:[^>=]+|=\s*"[^"]*"|=\s*'[^']*'|=)*)>?)""", re.DOTALL
 )
 _ATTRIBUTE = re.compile(r"""([^\s=/]+)(?:\s*=\s*("[^"]*"|'[^']*'|\S*))?""")
+# A reference with more digits than Python is willing to read as a number.
+_ABSURD_REFERENCE = re.compile("&#[0-9]{600,};?")
 _WORD = re.compile("[A-Z]?[a-z]+|[A-Z]+")
 
 Open = tuple[str, str, str]
@@ -83,7 +85,7 @@ class _Stream:
 
     def text(self, raw: str) -> None:
         if raw:
-            self._parts.append(text := html.unescape(raw))
+            self._parts.append(text := html.unescape(_ABSURD_REFERENCE.sub("\ufffd", raw)))
             self._linked += len(text.strip()) * self.in_link
             self._after_break &= text.isspace()
 

@@ -86,6 +86,10 @@ def test_references_white_space_and_broken_markup():
     assert extracted(html) == [["A & B &", "one", "two <p> éA 1 < 2", "loose link on", "next", "&lt;", "cut"]]
 
 
+def test_an_absurd_character_reference_is_replaced():
+    assert extracted(f"<p>a&#{'9' * 5_000};b&#xD800;") == [["a\ufffdb\ufffd"]]
+
+
 def test_deep_nesting_loses_no_text():
     assert extracted("<article>" + "<div>x" * 3_000) == [["x"] * 3_000]
 
