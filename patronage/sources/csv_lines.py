@@ -51,7 +51,7 @@ def read_records(spark: SparkSession, path: str, columns: CsvColumns, allow_empt
         raise RefusedFile(path, "no_data", "there is no header" if verdict.records is None else "there is no record")
     if verdict.lacking:
         raise RefusedFile(verdict.lacking.file, "missing_column", f"it has no column {verdict.lacking.missing_column}")
-    return columns.with_values(lookup(records, files, ["file"]).where(~is_header)).select("file", *columns.names)
+    return columns.with_values(_with_layout(records, files, verdict).where(~is_header)).select("file", *columns.names)
 
 
 def _records(lines: DataFrame) -> DataFrame:
@@ -60,7 +60,7 @@ def _records(lines: DataFrame) -> DataFrame:
 
 
 def _describe_files(records: DataFrame, columns: CsvColumns, may_be_header: Column) -> DataFrame:
-    """A stored table of each file's header, layout and faults.
+    """Each file's header, layout and faults.
 
     The header is `unclear` unless the first record is the only one that may be a header. Texts are part of
     the first grouping, not of its sums, which keeps it a hash aggregation.
@@ -81,11 +81,13 @@ def _describe_files(records: DataFrame, columns: CsvColumns, may_be_header: Colu
         (F.min("fields") < F.max("fields")).alias("uneven"),
         (header.isNull() | (F.sum(F.when(F.col("header").isNotNull(), F.col("rows"))) > 1)).alias("unclear"),
     )
-    return materialize(columns.with_layout(files, F.col("header")))
+    return columns.with_layout(files, F.col("header"))
 
 
 def _verdict(files: DataFrame) -> Row:
-    return files.coalesce(1).agg(
+    layout = F.struct("header", "width", "slots")
+    return files.agg(
+        F.when(F.min("header") == F.max("header"), F.min(layout)).alias("common_layout"),
         F.sum("records").alias("records"),
         F.bool_or("irregular").alias("irregular"),
         F.bool_or("unclear").alias("unclear"),
@@ -94,6 +96,13 @@ def _verdict(files: DataFrame) -> Row:
     ).first()
 
 
+def _with_layout(records: DataFrame, files: DataFrame, verdict: Row) -> DataFrame:
+    """Give each record its file's layout. If all files have the same header, that needs no join."""
+    if verdict.common_layout:
+        return records.withColumns({name: F.lit(value) for name, value in verdict.common_layout.asDict().items()})
+    return lookup(records, files, ["file"])
+
+
 def _place() -> Column:
     return F.struct("block", "number")
 

@@ -87,7 +87,7 @@ def materialize(rows: DataFrame) -> DataFrame:
     if rows in _stored_at:
         return rows
     path = scratch_path(rows.sparkSession, "table")
-    rows.write.parquet(path)
+    rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", False).parquet(path)
     table = rows.sparkSession.read.schema(rows.schema).parquet(path)
     _stored_at[table] = path
     return table
