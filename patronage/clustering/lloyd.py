@@ -1,7 +1,7 @@
 """K-means on continuous features, where nearly every customer is a point of their own.
 
 All starts work on all points, at every size. Each step is one Spark aggregation that serves all
-starts together, and only centres reach the driver.
+starts together, and only centres leave the cluster.
 """
 
 from collections.abc import Iterator

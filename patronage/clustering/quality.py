@@ -27,7 +27,7 @@ def silhouette(features: DataFrame, label: str = "cluster") -> DataFrame:
     silhouette is null. The work grows with the square of the distinct points, not with the customers,
     so for continuous features `estimates.estimated_silhouette` is far cheaper.
     """
-    return _per_cluster(condense(features, [label]), label)
+    return silhouette_of_cells(condense(features, [label]), label)
 
 
 def compare_cluster_counts(
@@ -60,8 +60,8 @@ def cluster_stability(features: DataFrame, k: int = 5, restarts: int = 20, seed:
     return described.select("start_no", "cluster", *FEATURES, "squared_error", "best", "agreement")
 
 
-def _per_cluster(cells: Cells, label: str) -> DataFrame:
-    """A weightless extra cell makes sure of the overall row when there are no customers."""
+def silhouette_of_cells(cells: Cells, label: str = "cluster") -> DataFrame:
+    """`silhouette` for labelled cells. A weightless extra cell makes sure of the overall row if there are none."""
     measured = _cell_silhouettes(cells.points, cells.point_count, label)
     nobody = small_table(measured.sparkSession, [(0,)], "weight bigint")
     levels = measured.unionByName(nobody, allowMissingColumns=True).rollup(label)

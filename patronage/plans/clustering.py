@@ -7,18 +7,19 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
-from patronage.clustering.cells import condense
+from patronage.clustering.cells import Cells, condense
 from patronage.clustering.features import Scaling, standardize_metrics
-from patronage.clustering.kmeans import cluster_sizes, fit_cells, fit_kmeans
+from patronage.clustering.kmeans import cluster_sizes, fit_cells
 from patronage.clustering.lloyd import fit_continuous
 from patronage.clustering.model import ClusterModel, assign_clusters, label_clusters
-from patronage.clustering.quality import silhouette
+from patronage.clustering.quality import silhouette_of_cells
 from patronage.operators.actions import localized_actions
 from patronage.operators.scores import rf_code, total_score
 from patronage.operators.summaries import cluster_summary
 from patronage.schema import RANKED_LABELS, SCORES, SEGMENT_FILE
 from patronage.sources.csv_files import read_scores, write_segments
 from patronage.support.filesystem import require_apart
+from patronage.support.overlap import overlapped
 from patronage.support.scratch import materialize
 from patronage.support.small import log_table
 
@@ -53,9 +54,7 @@ class ClusteringRun:
 
 def fit_model(scores: DataFrame, settings: ClusterSettings = DEFAULT_SETTINGS) -> ClusterModel:
     """Learn the scaling and the centres from scored customers."""
-    scaling = Scaling.fit(scores)
-    centroids = fit_kmeans(scaling.apply(scores), settings.k, settings.restarts, settings.seed)
-    return ClusterModel(scaling, centroids, settings.labels)
+    return _fit(scores, settings)[0]
 
 
 def segment_file_rows(scores: DataFrame, model: ClusterModel, catalog: DataFrame | None = None) -> DataFrame:
@@ -96,10 +95,14 @@ def run_clustering(
     scores = materialize(read_scores(spark, source, missing_texts))
     if unscored := scores.where(" OR ".join(f"{score} IS NULL" for score in SCORES)).first():
         raise ValueError(f"{source}: the customer {unscored.customer_id} lacks a score")
-    model = fit_model(scores, settings)
+    model, cells = _fit(scores, settings)
     segments = segment_file_rows(scores, model, catalog)
-    overall = silhouette(model.segment(scores)).where(F.col("cluster").isNull()).first()
-    summary = log_table(log, "Segments", cluster_summary(segments))
+    labelled = Cells(assign_clusters(cells.points, model.centroids), cells.point_count)
+    overall, summary = overlapped(
+        spark,
+        lambda: silhouette_of_cells(labelled).where(F.col("cluster").isNull()).first(),
+        lambda: log_table(log, "Segments", cluster_summary(segments)),
+    )
 
     write_segments(segments, output)
     log.info("Wrote %d customers to %s; mean silhouette %s", overall.customers, output, overall.silhouette)
@@ -109,9 +112,13 @@ def run_clustering(
 def run_model_fit(scores: DataFrame, output: str, settings: ClusterSettings = DEFAULT_SETTINGS) -> DataFrame:
     """Fit a model, save it at `output`, and describe each cluster of the saved model: name, centre, size, error."""
     spark = scores.sparkSession
-    scaling = Scaling.fit(scores)
-    cells = condense(scaling.apply(scores))
-    centroids = fit_cells(cells, settings.k, settings.restarts, settings.seed)
-    ClusterModel(scaling, centroids, settings.labels).save(spark, output)
+    model, cells = _fit(scores, settings)
+    model.save(spark, output)
     saved = ClusterModel.load(spark, output)
     return label_clusters(cluster_sizes(cells, saved.centroids), saved.centroids, saved.labels)
+
+
+def _fit(scores: DataFrame, settings: ClusterSettings) -> tuple[ClusterModel, Cells]:
+    scaling = Scaling.fit(scores)
+    cells = condense(scaling.apply(scores))
+    return ClusterModel(scaling, fit_cells(cells, settings.k, settings.restarts, settings.seed), settings.labels), cells

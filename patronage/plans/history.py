@@ -3,7 +3,9 @@
 import hashlib
 import logging
 from collections.abc import Sequence
+from contextlib import closing
 from datetime import date
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -15,6 +17,7 @@ from patronage.plans.warehouse import segment_metrics
 from patronage.sources.stages import is_finished, mark_finished
 from patronage.sources.stored import KeyedTable
 from patronage.support import filesystem
+from patronage.support.overlap import overlapped
 from patronage.support.scratch import scratch_path
 
 log = logging.getLogger(__name__)
@@ -38,11 +41,10 @@ def run_snapshot_backfill(
         saved = scratch_path(spark, "snapshots")
         snapshots.write.parquet(saved, partitionBy="snapshot_date")
         by_month = spark.read.schema(snapshots.schema).parquet(saved)
-        for day in days:
-            month = by_month.where(F.col("snapshot_date") == day).drop("snapshot_date")
-            month.write.parquet(_folder(output, day), "overwrite")
-            mark_finished(spark, _folder(output, day))
-            log.info("Wrote the snapshot of %s", day)
+        with closing(overlapped(spark, *[partial(_replace_month, by_month, output, day) for day in days])) as writes:
+            for day, _ in zip(days, writes):
+                mark_finished(spark, _folder(output, day))
+                log.info("Wrote the snapshot of %s", day)
     return missing
 
 
@@ -82,6 +84,11 @@ def run_spell_update(spark: SparkSession, snapshots: str, output: str) -> DataFr
     return spells.read()
 
 
+def _replace_month(snapshots: DataFrame, path: str, day: date) -> None:
+    """Replacing a month's folder takes its marker along. A month without customers gets an empty table."""
+    snapshots.where(F.col("snapshot_date") == day).drop("snapshot_date").write.parquet(_folder(path, day), "overwrite")
+
+
 def _version_tags(spark: SparkSession, path: str, days: Sequence[date]) -> list[str]:
     """For each day, a tag that changes with any snapshot up to it. Every write gives its files new names."""
     digest, tags = hashlib.sha256(), []

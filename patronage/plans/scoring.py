@@ -23,6 +23,7 @@ from patronage.schema import PURCHASES
 from patronage.sources.csv_files import read_transactions, write_csv, write_scores
 from patronage.sources.stored import CommitLog
 from patronage.support.filesystem import require_apart
+from patronage.support.overlap import overlapped
 from patronage.support.scratch import materialize
 from patronage.support.small import log_table
 
@@ -100,12 +101,14 @@ def _score_to_file(purchases: DataFrame, output: str, as_of: date | datetime, ti
     scores = edges.score(dated(metrics)).transform(total_score).transform(rf_code)
     set_aside = metrics.where(F.col("recency").isNull())
     set_aside_path = _beside(output, "set_aside")
-    write_csv(set_aside, set_aside_path)
-    write_scores(scores, output)
+    statistics, best, *_ = overlapped(
+        purchases.sparkSession,
+        lambda: log_table(log, "Score statistics", score_summary(scores)),
+        lambda: log_table(log, "Top customers", top_customers(scores)),
+        lambda: write_csv(set_aside, set_aside_path),
+        lambda: write_scores(scores, output),
+    )
     log.info("Wrote %d customers to %s and set %d aside in %s", customers - undated, output, undated, set_aside_path)
-
-    statistics = log_table(log, "Score statistics", score_summary(scores))
-    best = log_table(log, "Top customers", top_customers(scores))
     return ScoringRun(transactions, customers, scores, set_aside, statistics, best)
 
 

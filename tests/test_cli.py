@@ -6,9 +6,12 @@ import pytest
 
 from patronage.cli import main
 from patronage.plans.deliveries import loaded_exports
+from patronage.plans.nightly import published_segments
 from patronage.plans.upkeep import stored_metrics
-from patronage.queries import retailer, scoring_sql, streams_sql, warehouse_sql
+from patronage.queries import ledger_sql, retailer, scoring_sql, streams_sql, warehouse_sql
 from patronage.queries.retailer import AS_OF, BASELINE_DAY, ORDER_COLUMNS, ORDERS_AS_OF
+from patronage.schema import SCORE_FILE
+from patronage.sources.csv_files import read_csv
 from patronage.sources.stored import CommitLog
 from patronage.sources.tables import load_table
 from patronage.streaming import branch_report, clusters, customers, ledger
@@ -93,6 +96,20 @@ def test_upkeep_commands(run, spark, tmp_path):
         assert len(CommitLog(spark, str(tmp_path / name)).commits()) == 2
 
 
+def test_commands_that_combine_the_ledger_with_shop_exports(run, spark, small_folder, tmp_path):
+    sources = "@customer_transactions @transaction_files"
+    run(f"nightly {sources} @order_corrections %nightly --as-of {AS_OF} --actions @segment_actions")
+    published = published_segments(spark, str(tmp_path / "nightly"))
+    assert_matches_sql(published, small_folder, ledger_sql.SOURCES_TO_SEGMENTS)
+
+    options = [f"--date-format {pattern}" for pattern in retailer.SHOP_SPELLINGS.date_formats]
+    options += [f"--missing {text}" for text in retailer.SHOP_SPELLINGS.missing_texts]
+    run(f"score-with-exports {sources} %scores --as-of {AS_OF} {' '.join(options)}")
+    scores = read_csv(spark, str(tmp_path / "scores"), SCORE_FILE)
+    assert_matches_sql(scores, small_folder, scoring_sql.SCORE_WITH_SHOP_EXPORTS)
+    assert not CommitLog(spark, str(tmp_path / "scores_quarantine")).read_latest("quarantine").isEmpty()
+
+
 def test_commands_on_frozen_edges_and_purchase_streams(run, landing, spark, small_folder, tmp_path):
     run(f"freeze-edges @customer_transactions %edges --as-of {BASELINE_DAY}")
     run(f"score-frozen @customer_transactions %edges --as-of {AS_OF} --output %frozen")

@@ -6,6 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from patronage.support import filesystem, joins
+from patronage.support.overlap import overlapped
 from patronage.support.scratch import checkpoint, materialize, scratch_scope, shared_folder
 from patronage.support.small import collect_small
 from tests.compare import assert_same_rows
@@ -53,6 +54,14 @@ def test_a_scope_removes_its_own_tables_only(spark):
     assert before.count() == materialize(spark.range(3)).count() == 3
 
 
+def test_overlapped_actions_keep_their_order_their_scope_and_their_errors(spark):
+    with scratch_scope(spark):
+        table, number = overlapped(spark, lambda: materialize(spark.range(3)), lambda: 7)
+    assert number == 7 and not filesystem.exists(spark, table.inputFiles()[0])
+    with pytest.raises(ZeroDivisionError):
+        list(overlapped(spark, lambda: 1, lambda: 1 / 0))
+
+
 def test_tables_outside_a_scope_go_when_the_process_ends(tmp_path, request):
     (tmp_path / "someone else's").touch()
     script = f"""
