@@ -11,7 +11,7 @@ from patronage.llm.blocks import text_bytes
 from patronage.llm.components import connected_components
 from patronage.llm.corpus import with_ids, without_ids
 from patronage.llm.shingles import Similarity, describe_sets, shared_sets
-from patronage.llm.token_groups import TokenGroups
+from patronage.llm.token_groups import SETS_PER_GROUP, TokenGroups
 from patronage.support.joins import lookup
 from patronage.support.scratch import materialize
 
@@ -21,8 +21,8 @@ def similar_documents(docs: DataFrame, similarity: Similarity = Similarity(), co
 
     Similar documents are linked. `component_id` is the smallest id that links lead to, and `n_links` is
     the number of other documents that this one is similar to. Counting must compare all near copies
-    of a text with each other, in blocks. Without `count_links` that column is left out and documents
-    that are connected already are not compared, so millions of near copies take linear work.
+    of a text with each other, in blocks. Without `count_links` that column is left out, and the members
+    of a large group of near copies are not compared with each other once they are connected.
 
     A text of fewer words than a shingle is one shingle. Null, empty and blank texts have none and no
     links. Rows without an id are left out, rows with the same id are one document with the greatest of
@@ -38,7 +38,7 @@ def similar_documents(docs: DataFrame, similarity: Similarity = Similarity(), co
     )
     sieved = materialize(shared_sets(texts, distinct, similarity, sieve=True).select("doc_id", "size", "copies"))
     sets = materialize(shared_sets(lookup(texts, sieved, ["doc_id"], "left_semi"), sieved, similarity))
-    links = _all_links(sets, similarity) if count_links else _connecting_links(sets, similarity)
+    links = TokenGroups.build(sets, similarity).links() if count_links else _connecting_links(sets, similarity)
 
     roots = connected_components(links.select("doc_id", "linked_to")).toDF("doc_id", "root")
     totals = links.groupBy("doc_id").agg(F.sum("links").alias("links"))
@@ -80,21 +80,18 @@ def _one_row_per_id(docs: DataFrame) -> DataFrame:
     return without_ids(docs, repeated).union(chosen.select("row.*"))
 
 
-def _all_links(sets: DataFrame, similarity: Similarity) -> DataFrame:
-    matrix = TokenGroups.build(sets, similarity)
-    others = matrix.load(matrix.within_families().union(matrix.across_families()))
-    return matrix.open(matrix.pairs_with_self().union(others))
-
-
 def _connecting_links(sets: DataFrame, similarity: Similarity) -> DataFrame:
     """Enough links to connect every component.
 
-    Each family is first connected through one of its groups. The connected parts then become the
-    families, and only different ones are compared, so no link between two parts is missed.
+    Families are first connected through their first groups, which is all there is to do if none has more.
+    Otherwise each large component becomes a family of its own, and everything is compared except within those.
     """
     matrix = TokenGroups.build(sets, similarity)
-    inner = matrix.open(matrix.pairs_with_self().union(matrix.load(matrix.within_families(first_only=True))))
-    parts = connected_components(inner.select("doc_id", "linked_to")).toDF("doc_id", "root")
-    regrouped = lookup(sets, parts, ["doc_id"], "left").withColumn("family", F.coalesce("root", "doc_id"))
-    matrix = TokenGroups.build(regrouped, similarity)
-    return inner.union(matrix.open(matrix.load(matrix.across_families())))
+    first = matrix.links(first_only=True)
+    if matrix.families.where(F.col("parts") > 1).isEmpty():
+        return first
+    roots = connected_components(first.select("doc_id", "linked_to")).toDF("doc_id", "root")
+    large = roots.groupBy("root").count().where(F.col("count") >= SETS_PER_GROUP)
+    rooted = lookup(sets, lookup(roots, large, ["root"], "left_semi"), ["doc_id"], "left")
+    regrouped = rooted.withColumn("family", F.coalesce("root", "family"))
+    return first.union(TokenGroups.build(regrouped, similarity, connected=F.col("root").isNotNull()).links())

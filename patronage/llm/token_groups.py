@@ -11,11 +11,11 @@ from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from patronage.llm.shingles import Similarity
-from patronage.support.joins import lookup, shuffle_partitions
+from patronage.support.joins import lookup
 from patronage.support.scratch import materialize
 
 SETS_PER_GROUP = 512
@@ -25,19 +25,23 @@ _COLUMNS_PER_PRODUCT = 8_192
 
 @dataclass(frozen=True)
 class TokenGroups:
-    """Stored tables of families and of their groups. A pair of groups is a row (queries, group, same)."""
+    """Stored tables of families and of their groups. A group is named by its family and its part."""
 
     families: DataFrame
     groups: DataFrame
     similarity: Similarity
 
     @classmethod
-    def build(cls, sets: DataFrame, similarity: Similarity) -> "TokenGroups":
-        """Cut each family of `shared_sets` into groups that one task handles easily."""
+    def build(cls, sets: DataFrame, similarity: Similarity, connected: Column | bool = False) -> "TokenGroups":
+        """Cut each family of `shared_sets` into groups that one task handles easily.
+
+        The members of a family that is `connected` already are compared only with other families.
+        """
         fill = F.greatest(F.count("*") / SETS_PER_GROUP, F.sum(F.size("tokens")) / TOKENS_PER_GROUP)
         families = materialize(
             sets.groupBy("family").agg(
                 F.ceil(fill).alias("parts"),
+                F.bool_and(F.lit(connected)).alias("connected"),
                 F.sum("size").alias("weight"),
                 F.min("size").alias("smallest"),
                 F.max("size").alias("largest"),
@@ -45,7 +49,7 @@ class TokenGroups:
         )
         members = (
             lookup(sets, families, ["family"])
-            .groupBy("family", F.pmod(F.xxhash64("doc_id"), "parts").alias("part"))
+            .groupBy("family", "connected", F.pmod(F.xxhash64("doc_id"), "parts").alias("part"))
             .agg(F.collect_list(F.struct("doc_id", "size", "copies", "tokens", "prefix")).alias("members"))
         )
         prefixes = F.transform("members", lambda member: F.slice(member["tokens"], 1, member["prefix"].cast("int")))
@@ -55,22 +59,29 @@ class TokenGroups:
         }
         return cls(families, materialize(members.withColumns(unions)), similarity)
 
-    def pairs_with_self(self) -> DataFrame:
-        """Each group with itself."""
-        group = F.struct("members", "tokens")
-        return self.groups.where(F.size("members") > 1).select(
-            F.col("members").alias("queries"), group.alias("group"), F.lit(True).alias("same")
-        )
+    def links(self, first_only: bool = False) -> DataFrame:
+        """A stored table (doc_id, linked_to, links) that sums up which sets are similar.
 
-    def within_families(self, first_only: bool = False) -> DataFrame:
-        """The names of each group and of the earlier groups of its family, or only of the first."""
-        later = self.families.where(F.col("parts") > 1).select(
-            "family", F.explode(F.sequence(F.lit(1), F.col("parts") - 1)).alias("part")
-        )
-        earlier = F.explode(F.sequence(F.lit(0), F.lit(0) if first_only else F.col("part") - 1))
+        The rows connect the same sets as all links would, and `links` adds up to the number of documents
+        that a set is similar to. So a pair of groups gives at most one row per member.
+
+        With `first_only`, a group meets only itself and the first of its family, and different families
+        meet only through their first groups.
+        """
+        alone = self.groups.where((F.size("members") > 1) & ~F.col("connected"))
+        names = self._within_families(first_only).union(self._across_families(first_only))
+        pairs = self._load(names).union(alone.select("members", F.struct("members", "tokens"), F.lit(True)))
+        found = pairs.mapInArrow(partial(_open_pairs, self.similarity), "doc_id long, linked_to long, links long")
+        return materialize(found.groupBy("doc_id", "linked_to").agg(F.sum("links").alias("links")))
+
+    def _within_families(self, first_only: bool) -> DataFrame:
+        """The names of each group and of the earlier groups of its family."""
+        split = self.families.where((F.col("parts") > 1) & ~F.col("connected"))
+        later = split.select("family", F.explode(F.sequence(F.lit(1), F.col("parts") - 1)).alias("part"))
+        earlier = _parts_below(F.col("part"), first_only)
         return later.select(F.col("family").alias("query_family"), earlier.alias("query_part"), "family", "part")
 
-    def across_families(self) -> DataFrame:
+    def _across_families(self, first_only: bool) -> DataFrame:
         """The names of the groups of two families, where sizes fit and one holds a prefix token of the other."""
 
         def column_of_matrix(tokens: str, family: str) -> DataFrame:
@@ -90,29 +101,26 @@ class TokenGroups:
             (100 * light["largest"] >= percent * heavy["smallest"])
             & (100 * heavy["largest"] >= percent * light["smallest"])
         )
-        return fitting.withColumn("query_part", F.explode(F.sequence(F.lit(0), light["parts"] - 1))).select(
+        return fitting.withColumn("query_part", _parts_below(light["parts"], first_only)).select(
             light["family"].alias("query_family"),
             "query_part",
             heavy["family"].alias("family"),
-            F.explode(F.sequence(F.lit(0), heavy["parts"] - 1)).alias("part"),
+            _parts_below(heavy["parts"], first_only).alias("part"),
         )
 
-    def open(self, pairs: DataFrame) -> DataFrame:
-        """A stored table (doc_id, linked_to, links) that sums up the similar sets in the given pairs of groups.
+    def _load(self, names: DataFrame) -> DataFrame:
+        """The named pairs of groups. Only the first, the lighter one, is shuffled once per pair.
 
-        The rows connect the same sets as all links would, and `links` adds up to the number of documents
-        that a set is similar to. So a pair of groups gives at most one row per member.
+        These are plain joins, so adaptive execution splits the pairs of a group that very many others meet.
         """
-        found = pairs.mapInArrow(partial(_open_pairs, self.similarity), "doc_id long, linked_to long, links long")
-        return materialize(found.groupBy("doc_id", "linked_to").agg(F.sum("links").alias("links")))
-
-    def load(self, names: DataFrame) -> DataFrame:
-        """The named pairs of groups. Only the first, the lighter one, is shuffled once per pair."""
         queries = self.groups.select("family", "part", "members").toDF("query_family", "query_part", "queries")
         groups = self.groups.select("family", "part", F.struct("members", "tokens").alias("group"))
-        asking = names.join(queries, ["query_family", "query_part"])
-        spread = asking.repartition(shuffle_partitions(names.sparkSession), "family", "part")
-        return spread.join(groups, ["family", "part"]).select("queries", "group", F.lit(False).alias("same"))
+        pairs = names.join(queries, ["query_family", "query_part"]).join(groups, ["family", "part"])
+        return pairs.select("queries", "group", F.lit(False).alias("same"))
+
+
+def _parts_below(count: Column, first_only: bool) -> Column:
+    return F.lit(0).cast("long") if first_only else F.explode(F.sequence(F.lit(0), count - 1))
 
 
 class _Members:

@@ -54,6 +54,7 @@ def tangled_corpus():
 @pytest.fixture
 def tiny_groups(monkeypatch, as_if_huge):
     monkeypatch.setattr("patronage.llm.token_groups.SETS_PER_GROUP", 9)
+    monkeypatch.setattr("patronage.llm.jaccard.SETS_PER_GROUP", 9)
     monkeypatch.setattr("patronage.llm.token_groups._COLUMNS_PER_PRODUCT", 50)
     monkeypatch.setattr("patronage.llm.shingles.TOKENS_PER_BUCKET", 3_000)
     monkeypatch.setattr("patronage.llm.shingles.FREQUENT_IN_BLOCK", 4)
