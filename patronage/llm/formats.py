@@ -181,7 +181,7 @@ FORMATS: dict[str, tuple[str, Callable[[str, Cipher], str | None]]] = {
     "email": (r"(?<!\w)\w[\w.+-]{0,63}@(?:[\w-]{1,63}\.){1,6}[^\W\d_]{2,24}", _email),
     "access_key": (r"\b(?:A[KS]IA[A-Z0-9]{16}|gh[opsu]_[A-Za-z0-9]{36})\b", _access_key),
     "password": (
-        r"""(?i:password|passwd|secret|token|api_?key)["']? ?[=:] ?["']?[^\s"']{7,255}[^\s"'.,;]""",
+        r"""(?i:password|passwd|secret|token|api_?key)["']? ?[=:] ?["']?[^\s"']{6,255}[^\W_]""",
         _password,
     ),
     "iban": (_alone(r"[A-Z]{2}\d\d(?:[A-Z0-9]{11,30}|(?: [A-Z0-9]{4}){2,7}(?: \d{1,3})?)"), _iban),
