@@ -5,10 +5,12 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column
+from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
 BLOCK_BYTES = 2 * 1024 * 1024
+BATCH_BYTES = 12_000_000
+_BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 
 # For each byte value, whether it belongs to a word: all but ASCII white space, or only letters and digits.
 NOT_SPACE = bytes(not bytes([byte]).isspace() for byte in range(256))
@@ -24,6 +26,15 @@ def text_bytes(name: str = "text") -> Column:
     return F.coalesce(F.col(name).cast("string").cast("binary"), F.lit(b""))
 
 
+def limit_batches(spark: SparkSession) -> None:
+    """Hand texts to Python in batches of `BATCH_BYTES`, unless the session has chosen a size itself.
+
+    Each task holds several copies of a batch outside the JVM's heap, where Spark cannot spill them.
+    """
+    if spark.conf.get(_BATCH_SETTING, None) is None:
+        spark.conf.set(_BATCH_SETTING, BATCH_BYTES)
+
+
 def mix(values: np.ndarray) -> np.ndarray:
     """Scramble unsigned 64-bit numbers, one to one."""
     values = (values ^ (values >> np.uint64(30))) * _FIRST
@@ -116,11 +127,13 @@ class TextBlock:
 
 def text_blocks(texts: pa.Array, max_bytes: int = BLOCK_BYTES) -> Iterator[TextBlock]:
     """Cut a column made by `text_bytes` into blocks of whole texts. A longer text is a block of its own."""
-    _, offsets, data = texts.cast(pa.large_binary()).take(np.arange(len(texts))).buffers()
-    bounds = np.frombuffer(offsets, np.int64, len(texts) + 1)
+    texts = texts.cast(pa.large_binary())
+    _, offsets, data = texts.buffers()
+    bounds = np.frombuffer(offsets, np.int64)[texts.offset :][: len(texts) + 1]
     first = 0
     while first < len(texts):
         last = max(first + 1, int(np.searchsorted(bounds, bounds[first] + max_bytes, "right")) - 1)
         own = bounds[first : last + 1]
         yield TextBlock(slice(first, last), data[own[0] : own[-1]].to_pybytes(), own - own[0])
         first = last
+    pa.default_memory_pool().release_unused()

@@ -7,6 +7,7 @@ token. The lattice of each distinct word is summed once, however often the word
 import math
 from collections.abc import Iterator
 from functools import partial
+from itertools import accumulate
 
 import numpy as np
 import pyarrow as pa
@@ -14,15 +15,16 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from patronage.llm.blocks import TextBlock, text_blocks, text_bytes
+from patronage.llm.blocks import TextBlock, limit_batches, text_blocks, text_bytes
 from patronage.llm.lattice import Lattice, PieceModel
 from patronage.support.joins import lookup
 from patronage.support.scratch import materialize
 
 # The longest word that can be among the common ones, which bounds the size of their table.
 MAX_COMMON_WORD_BYTES = 40
-_TEXT_BLOCK_BYTES = 8 * 1024 * 1024
+_TEXT_BLOCK_BYTES = 4 * 1024 * 1024
 _LATTICE_BLOCK_BYTES = 128 * 1024
+_LEVELS_PER_DOUBLING = 8
 _SUMS = ("known", "log_count", "log_lattice")
 
 
@@ -41,12 +43,13 @@ def score_likelihood(
     are not `held_out`; the pieces themselves never change. `base_score` is the log10 probability by the
     word counts of those texts with add-one smoothing, and `n_known` counts the tokens seen there.
 
-    Each task holds the scores of the `common_words` most frequent words. All other words are joined to
+    Each task holds the scores of at most `common_words` frequent words. All other words are joined to
     the full table, where no key is hot any more, so the setting does not affect the result.
 
     A null text is empty and has only its end token. Repeated rows count and are scored each, a null in
     `held_out` means false, and other columns are ignored.
     """
+    limit_batches(docs.sparkSession)
     excluded = F.lit(False) if held_out is None else F.coalesce(held_out, F.lit(False))
     texts = docs.select("doc_id", excluded.alias("held_out"), text_bytes().alias("text"))
     counts = materialize(
@@ -125,10 +128,19 @@ def _score_words(model: PieceModel, batches: Iterator[pa.RecordBatch]) -> Iterat
         yield pa.record_batch([batch["word"], batch["uses"], *scores], ["word", "uses", *_SUMS])
 
 
+def _most_frequent(scores: DataFrame, limit: int) -> pa.Table:
+    """At most `limit` short words, chosen from a histogram of their counts so that nothing is sorted."""
+    short = scores.where(F.length("word") <= MAX_COMMON_WORD_BYTES)
+    level = F.floor(F.log2("uses") * _LEVELS_PER_DOUBLING)
+    histogram = sorted(short.groupBy(level).count().collect(), reverse=True)
+    so_far = accumulate(words for _, words in histogram)
+    too_many = next((own for (own, _), words in zip(histogram, so_far) if words > limit), -1)
+    return short.where(level > too_many).drop("uses").toArrow().combine_chunks()
+
+
 def _sum_per_document(texts: DataFrame, scores: DataFrame, common_words: int) -> DataFrame:
     """For each row of `texts`, its number of words and the sums of their scores."""
-    short = scores.where(F.length("word") <= MAX_COMMON_WORD_BYTES)
-    common = short.orderBy(F.desc("uses"), "word").limit(common_words).drop("uses").toArrow().combine_chunks()
+    common = _most_frequent(scores, common_words)
 
     def sum_common(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         values = {name: np.append(common[name].to_numpy(), 0) for name in _SUMS}

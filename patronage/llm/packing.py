@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from patronage.llm.blocks import text_blocks, text_bytes
+from patronage.llm.blocks import limit_batches, text_blocks, text_bytes
 from patronage.llm.tokens import Encoder, read_tokenizer
 
 # A sequence id is the number of its partition, followed by this many bits that count from 0 within it.
@@ -138,6 +138,7 @@ def pack_sequences(
                 next_id += len(windows)
         yield _sequence_rows(list(packer.close(top_up)), next_id, layout)
 
+    limit_batches(docs.sparkSession)
     texts = docs.select(F.col("doc_id").cast("long"), F.make_valid_utf8(F.col("text").cast("string")).alias("text"))
     ordered = texts.withColumn("text", text_bytes()).sortWithinPartitions("doc_id", "text")
     sequences = ordered.withColumn("partition", F.spark_partition_id()).mapInArrow(pack_partition, layout)
