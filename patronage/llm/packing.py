@@ -118,8 +118,8 @@ def pack_sequences(
     alone. Other columns are ignored. The result depends on which documents share a partition, but not on
     their order, so a retried task gives the same sequences.
     """
-    tokenizer, greatest_id = read_tokenizer(tokenizer_file)
-    if length < 1 or id_bytes not in (2, 4) or not 0 <= end_id or max(greatest_id, end_id) >= 256**id_bytes:
+    vocabulary = read_tokenizer(tokenizer_file)
+    if length < 1 or id_bytes not in (2, 4) or end_id < 0 or max(end_id, *vocabulary.ids.values()) >= 256**id_bytes:
         raise ValueError(f"cannot make sequences of {length} ids of {id_bytes} bytes each with this tokenizer")
     layout, id_type = StructType.fromDDL(_SEQUENCES), np.dtype(f"<u{id_bytes}")
 
@@ -127,7 +127,7 @@ def pack_sequences(
         packer, encoder, next_id = SumOfSquares(length), None, 0
         for batch in filter(len, batches):
             if encoder is None:
-                encoder, next_id = Encoder(tokenizer), batch["partition"][0].as_py() << POSITION_BITS
+                encoder, next_id = Encoder(vocabulary), batch["partition"][0].as_py() << POSITION_BITS
             for block in text_blocks(batch["text"], _BLOCK_BYTES):
                 windows = []
                 for doc_id, ids in zip(batch["doc_id"][block.rows].to_pylist(), encoder.encode(block)):

@@ -3,9 +3,11 @@
 import json
 import os
 from pathlib import Path
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import tiktoken
 from tokenizers import Tokenizer
 
@@ -24,8 +26,15 @@ def tokenizer_path(name: str) -> str:
     return str(Path(os.environ["TOKENIZER_DIR"], name))
 
 
-def read_tokenizer(path: str) -> tuple[str, int]:
-    """The content of a `tokenizers` JSON file and its greatest id. Only plain byte-level BPE is accepted."""
+class Vocabulary(NamedTuple):
+    """The content of a tokenizer file, and the id of each ordinary token by its bytes."""
+
+    content: str
+    ids: dict[bytes, int]
+
+
+def read_tokenizer(path: str) -> Vocabulary:
+    """Read a `tokenizers` JSON file. Only plain byte-level BPE is accepted."""
     content = Path(path).read_text(encoding="utf-8")
     parts = json.loads(content)
     splitter = parts.get("pre_tokenizer") or {}
@@ -33,24 +42,22 @@ def read_tokenizer(path: str) -> tuple[str, int]:
     only_special = all(token["special"] for token in parts.get("added_tokens", []))
     if not (parts["model"].get("type") == "BPE" and splitter.get("type") == "ByteLevel" and plain and only_special):
         raise ValueError(f"{path} is not a plain byte-level BPE tokenizer")
-    return content, max(parts["model"]["vocab"].values())
+    hidden = [byte for byte in range(256) if byte not in _VISIBLE_BYTES]
+    byte_of = {256 + place: byte for place, byte in enumerate(hidden)}
+    special = {token["id"] for token in parts.get("added_tokens", [])}
+    ordinary = {text: number for text, number in parts["model"]["vocab"].items() if number not in special}
+    return Vocabulary(content, {text.translate(byte_of).encode("latin-1"): number for text, number in ordinary.items()})
 
 
 class Encoder:
     """Gives the ids that `tokenizers` gives, about ten times as fast. Special tokens in a text are ordinary text.
 
-    No token reaches from a visible character across a following space. So texts are cut there, each
-    distinct word of a block is merged once, by tiktoken, and its ids are copied to where it occurs.
+    No token reaches from a visible character into white space, or from a letter into punctuation. So
+    texts are cut there, each distinct word of a block is merged once, by tiktoken, and its ids are copied.
     """
 
-    def __init__(self, content: str):
-        self._content = content
-        parts = json.loads(content)
-        hidden = [byte for byte in range(256) if byte not in _VISIBLE_BYTES]
-        byte_of = {256 + place: byte for place, byte in enumerate(hidden)}
-        special = {token["id"] for token in parts.get("added_tokens", [])}
-        vocabulary = parts["model"]["vocab"].items()
-        ranks = {text.translate(byte_of).encode("latin-1"): rank for text, rank in vocabulary if rank not in special}
+    def __init__(self, vocabulary: Vocabulary):
+        self._content, ranks = vocabulary
         self._merger = tiktoken.Encoding("byte_bpe", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={})
         self._token_bytes = np.zeros(max(ranks.values()) + 1, np.int64)
         self._token_bytes[list(ranks.values())] = [len(token) for token in ranks]
@@ -63,16 +70,16 @@ class Encoder:
         ).dictionary_encode()
         firsts = np.searchsorted(cuts, block.bounds)
         filled = np.diff(firsts) > 0
-        at_edge = np.zeros(len(words.dictionary), bool)
-        at_edge[words.indices.to_numpy()[np.append(firsts[:-1][filled], firsts[1:][filled] - 1)]] = True
+        apart = pc.binary_length(words.dictionary).to_numpy() == 1
+        apart[words.indices.to_numpy()[np.append(firsts[:-1][filled], firsts[1:][filled] - 1)]] = True
 
-        # Inner words begin with a space and end visibly, so they can be merged in one call. The first
-        # and last words of texts could run into their neighbours there.
-        order = np.argsort(at_edge, kind="stable")
+        # Inner words begin with white space and end visibly, so they can be merged in one call. Lone
+        # marks, and the first and last words of texts, could run into their neighbours there.
+        order = np.argsort(apart, kind="stable")
         distinct = words.dictionary.take(order)
         _, offsets, data = distinct.buffers()
         offsets = np.frombuffer(offsets, np.int64, len(distinct) + 1)
-        inner = len(order) - int(at_edge.sum())
+        inner = len(order) - int(apart.sum())
         ids = np.concatenate([self._ids(text) for text in [data[: offsets[inner]], *distinct[inner:].to_pylist()]])
         bounds = np.searchsorted(np.cumsum(self._token_bytes[ids]), offsets, "right")
         placed = pa.LargeListArray.from_arrays(bounds, ids).take(np.argsort(order)[words.indices.to_numpy()])
@@ -90,11 +97,18 @@ class Encoder:
 
 
 def _safe_cuts(block: TextBlock) -> np.ndarray:
-    """The bounds of the texts, and each space after visible ASCII or a character from U+00C0 to U+07FF."""
+    """The bounds of the texts, and the places within them that are easily seen to lie between two tokens.
+
+    These are a space or line feed after visible ASCII or a character from U+00C0 to U+07FF, and a comma or
+    point between a small letter and such white space.
+    """
     data = np.frombuffer(block.data, np.uint8)
-    last, before_last = data[1:-1], data[:-2]
-    visible = ((last > 0x20) & (last < 0x7F)) | ((before_last >= 0xC3) & (before_last <= 0xDF))
+    before_last, last, following = data[:-2], data[1:-1], data[2:]
+    is_space = (following == ord(" ")) | (following == ord("\n"))
+    is_visible = ((last > 0x20) & (last < 0x7F)) | ((before_last >= 0xC3) & (before_last <= 0xDF))
+    is_mark = ((last == ord(",")) | (last == ord("."))) & (before_last >= ord("a")) & (before_last <= ord("z"))
     cut = np.zeros(len(data) + 1, bool)
-    cut[2:-1] = visible & (data[2:] == 0x20)
+    cut[2:-1] = is_visible & is_space
+    cut[1:-2] |= is_mark & is_space
     cut[block.bounds] = True
     return np.flatnonzero(cut)

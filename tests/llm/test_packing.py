@@ -21,7 +21,7 @@ from patronage.support.scratch import materialize
 from tests.compare import assert_same_rows
 from tests.llm.samples import ODD_ROWS, documents, prose, with_clashing_columns
 
-FRAGMENTS = [*"  \n\t\r\x1c\x85  　aé日7.!'🙂", "'s", "'ll", " the", "ing", "<|endoftext|>"]
+FRAGMENTS = [*"  \n\t\r\x1c\x85  　aé日7.!'🙂", "'s", "'ll", " the", "ing,", "<|endoftext|>"]
 
 
 @pytest.fixture(scope="module")
@@ -31,7 +31,7 @@ def file():
 
 @pytest.fixture(scope="module")
 def encoder(file):
-    return Encoder(read_tokenizer(file)[0])
+    return Encoder(read_tokenizer(file))
 
 
 @pytest.fixture(scope="module")
