@@ -15,12 +15,11 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from patronage.llm.blocks import limit_batches, text_blocks, text_bytes
+from patronage.llm.blocks import BLOCK_BYTES, limit_batches, text_blocks, text_bytes
 from patronage.llm.tokens import Encoder, read_tokenizer
 
 # A sequence id is the number of its partition, followed by this many bits that count from 0 within it.
 POSITION_BITS = 32
-_BLOCK_BYTES = 6 * 1024 * 1024
 _SEQUENCES = """sequence_id long, n_tokens long, ids binary,
     pieces array<struct<doc_id: long, start: long, length: long, doc_tokens: long, offset: long>>"""
 
@@ -104,6 +103,7 @@ def pack_sequences(
     id_bytes: int = 4,
     top_up: bool = True,
     max_open: int = 8_192,
+    block_bytes: int = BLOCK_BYTES,
 ) -> DataFrame:
     """Sequences of at most `length` tokens: sequence_id, n_tokens, ids, pieces and padding.
 
@@ -112,7 +112,8 @@ def pack_sequences(
     a sequence lacks of `length`, unless its own length is a power of two and so needs none.
 
     The windows still open at the end of a partition, or once there are `max_open` of them, are closed.
-    `top_up` then trades a few more cuts for leaving only one of them partly filled.
+    `top_up` then trades a few more cuts for leaving only one of them partly filled. Texts are tokenized
+    `block_bytes` at a time; larger blocks are faster but take more memory, and change no result.
 
     Every row is packed, also a repeated one or one without an id. A null text is empty and gives `end_id`
     alone. Other columns are ignored. The result depends on which documents share a partition, but not on
@@ -128,7 +129,7 @@ def pack_sequences(
         for batch in filter(len, batches):
             if encoder is None:
                 encoder, next_id = Encoder(vocabulary), batch["partition"][0].as_py() << POSITION_BITS
-            for block in text_blocks(batch["text"], _BLOCK_BYTES):
+            for block in text_blocks(batch["text"], block_bytes):
                 windows = []
                 for doc_id, ids in zip(batch["doc_id"][block.rows].to_pylist(), encoder.encode(block)):
                     windows += packer.add(Piece(doc_id, 0, len(ids) + 1, np.append(ids, end_id).astype(id_type)))

@@ -90,5 +90,6 @@ def pseudonymized_documents(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def training_order(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Write all documents as shuffled shards of 16-bit token ids, and return where each sequence lies."""
-    sequences = pack_sequences(load_table(spark, sf_dir, "documents"), tokenizer_path(TOKENIZER), id_bytes=2)
+    docs = load_table(spark, sf_dir, "documents")
+    sequences = pack_sequences(docs, tokenizer_path(TOKENIZER), id_bytes=2, block_bytes=6 * 1024 * 1024)
     return write_training_order(sequences, scratch_path(spark, "training-order"), key=b"epoch 0")
