@@ -7,7 +7,7 @@ compared once. No step samples or caps anything, and no step lists the pairs wit
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from patronage.llm.blocks import text_bytes
+from patronage.llm.blocks import limit_batches, text_bytes
 from patronage.llm.components import connected_components
 from patronage.llm.corpus import with_ids, without_ids
 from patronage.llm.shingles import Similarity, describe_sets, shared_sets
@@ -28,6 +28,7 @@ def similar_documents(docs: DataFrame, similarity: Similarity = Similarity(), co
     links. Rows without an id are left out, rows with the same id are one document with the greatest of
     their texts, and other columns are ignored.
     """
+    limit_batches(docs.sparkSession)
     texts = _one_row_per_id(docs.select(F.col("doc_id").cast("long"), "text").where(F.col("doc_id").isNotNull()))
     texts = texts.withColumn("text", text_bytes())
     described = materialize(describe_sets(texts, similarity))
