@@ -38,9 +38,13 @@ def reidentify(docs: DataFrame, key: bytes) -> DataFrame:
 
 
 def replace_values(text: str, cipher: Cipher) -> tuple[str, list[tuple[str, int, int]]]:
-    """One text with its values replaced, and the kind, start and end of each replacement."""
-    parts, spans, copied, written = [], [], 0, 0
-    for match in _VALUE.finditer(text):
+    """One text with its values replaced, and the kind, start and end of each replacement.
+
+    A look-alike that fails validation is searched further, as a real value may begin inside it.
+    """
+    parts, spans, copied, written, searched = [], [], 0, 0, 0
+    while match := _VALUE.search(text, max(searched, copied)):
+        searched = match.start() + 1
         if pseudonym := FORMATS[match.lastgroup][1](match[0], cipher):
             start = written + match.start() - copied
             parts += [text[copied : match.start()], pseudonym]

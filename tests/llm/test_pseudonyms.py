@@ -65,6 +65,11 @@ def test_a_value_keeps_its_format_and_can_be_restored(kind, value):
     assert shape(new) == shape(text) and new != replaced(text, b"other key") and replaced(new, step=-1) == text
 
 
+def test_a_card_inside_a_look_alike_of_an_account_number_is_replaced():
+    card = "4111 1111 1111 1111"
+    assert replaced(f"order AB12 {card} paid") == f"order AB12 {replaced(card)} paid" != f"order AB12 {card} paid"
+
+
 def test_checksums_and_dates_stay_valid():
     for key in (bytes([number]) for number in range(30)):
         assert luhn_sum(replaced("4111111111111111", key)) == 0 != luhn_sum(replaced("4111111111111112", key))
