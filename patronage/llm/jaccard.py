@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from patronage.llm.blocks import limit_batches, text_bytes
+from patronage.llm.cliques import find_cliques
 from patronage.llm.components import connected_components
 from patronage.llm.corpus import with_ids, without_ids
 from patronage.llm.shingles import Similarity, describe_sets, shared_sets
@@ -20,9 +21,10 @@ def similar_documents(docs: DataFrame, similarity: Similarity = Similarity(), co
     """One row per document: doc_id, n_shingles, component_id and n_links.
 
     Similar documents are linked. `component_id` is the smallest id that links lead to, and `n_links` is
-    the number of other documents that this one is similar to. Counting must compare all near copies
-    of a text with each other, in blocks. Without `count_links` that column is left out, and the members
-    of a large group of near copies are not compared with each other once they are connected.
+    the number of other documents that this one is similar to. In a large group of near copies, the links
+    among those close to its centre are counted without comparing them; the rest are compared in blocks.
+    Without `count_links` that column is left out, and no members of such a group are compared with each
+    other once they are connected.
 
     A text of fewer words than a shingle is one shingle. Null, empty and blank texts have none and no
     links. Rows without an id are left out, rows with the same id are one document with the greatest of
@@ -39,7 +41,7 @@ def similar_documents(docs: DataFrame, similarity: Similarity = Similarity(), co
     )
     sieved = materialize(shared_sets(texts, distinct, similarity, sieve=True).select("doc_id", "size", "copies"))
     sets = materialize(shared_sets(lookup(texts, sieved, ["doc_id"], "left_semi"), sieved, similarity))
-    links = TokenGroups.build(sets, similarity).links() if count_links else _connecting_links(sets, similarity)
+    links = _links(sets, similarity, count_links)
 
     roots = connected_components(links.select("doc_id", "linked_to")).toDF("doc_id", "root")
     totals = links.groupBy("doc_id").agg(F.sum("links").alias("links"))
@@ -81,11 +83,11 @@ def _one_row_per_id(docs: DataFrame) -> DataFrame:
     return without_ids(docs, repeated).union(chosen.select("row.*"))
 
 
-def _connecting_links(sets: DataFrame, similarity: Similarity) -> DataFrame:
-    """Enough links to connect every component.
+def _links(sets: DataFrame, similarity: Similarity, count_links: bool) -> DataFrame:
+    """Rows like those of `TokenGroups.links`. They connect every component, and with `count_links` they add up.
 
     Families are first connected through their first groups, which is all there is to do if none has more.
-    Otherwise each large component becomes a family of its own, and everything is compared except within those.
+    Otherwise that shows the large components, within which most comparisons can be spared.
     """
     matrix = TokenGroups.build(sets, similarity)
     first = matrix.links(first_only=True)
@@ -93,6 +95,15 @@ def _connecting_links(sets: DataFrame, similarity: Similarity) -> DataFrame:
         return first
     roots = connected_components(first.select("doc_id", "linked_to")).toDF("doc_id", "root")
     large = roots.groupBy("root").count().where(F.col("count") >= SETS_PER_GROUP)
-    rooted = lookup(sets, lookup(roots, large, ["root"], "left_semi"), ["doc_id"], "left")
-    regrouped = rooted.withColumn("family", F.coalesce("root", "family"))
-    return first.union(TokenGroups.build(regrouped, similarity, connected=F.col("root").isNotNull()).links())
+    connected = lookup(roots, large, ["root"], "left_semi")
+    if not count_links:
+        return first.union(_links_except_within(connected, sets, similarity))
+    cliques = find_cliques(lookup(sets, connected, ["doc_id"]), similarity)
+    others = _links_except_within(cliques.drop("links"), sets, similarity)
+    return others.unionByName(cliques.withColumnRenamed("root", "linked_to"))
+
+
+def _links_except_within(settled: DataFrame, sets: DataFrame, similarity: Similarity) -> DataFrame:
+    """All links but those between sets that have the same root in `settled` (doc_id, root)."""
+    regrouped = lookup(sets, settled, ["doc_id"], "left").withColumn("family", F.coalesce("root", "family"))
+    return TokenGroups.build(regrouped, similarity, connected=F.col("root").isNotNull()).links()

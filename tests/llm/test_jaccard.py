@@ -3,9 +3,11 @@ from itertools import combinations
 
 import pytest
 
+from patronage.llm.cliques import find_cliques
 from patronage.llm.components import connected_components
 from patronage.llm.jaccard import drop_near_duplicates, similar_documents
 from patronage.llm.shingles import Similarity
+from patronage.llm.token_groups import SETS_PER_GROUP, TokenGroups
 from patronage.support.small import small_table
 from tests.compare import assert_same_rows
 from tests.llm.samples import ODD_ROWS, documents, prose, with_clashing_columns, words
@@ -73,6 +75,25 @@ def test_split_groups_and_salted_joins_lose_no_link(spark, tiny_groups, count_li
     assert_same_rows(similar_documents(documents(spark, rows), count_links=count_links), expected)
 
 
+def test_a_clique_holds_the_sets_close_to_the_centre_and_no_others(spark):
+    centre = list(range(90))
+    # Sets 2 and 3 lack different tokens and meet the threshold exactly: 80 in common of 100.
+    tokens = {1: centre, 2: centre[5:], 3: centre[:-5], 4: centre[:40] + centre[46:], 5: centre}
+    rows = [(doc_id, 102 if doc_id == 5 else 90, doc_id, own, 7) for doc_id, own in tokens.items()]
+    sets = spark.createDataFrame(rows, "doc_id long, size long, copies long, tokens array<long>, root long")
+    assert_same_rows(find_cliques(sets, Similarity()), [(1, 7, 5), (2, 7, 4), (3, 7, 3)])
+
+
+def test_the_links_of_very_many_close_copies_are_counted_in_one_pass(spark, monkeypatch):
+    text, count, opened = words(200, "form letter"), 6_000, []
+    rows = [(n, " ".join([*text[: n % 200], f"number{n}", *text[n % 200 + 1 :]])) for n in range(count)]
+    load = TokenGroups._load
+    monkeypatch.setattr(TokenGroups, "_load", lambda matrix, names: opened.append(names.count()) or load(matrix, names))
+    found = similar_documents(documents(spark, rows)).groupBy("component_id", "n_links").count()
+    assert_same_rows(found, [(0, count - 1, count)])
+    assert opened[-1] <= 2 * count / SETS_PER_GROUP
+
+
 def test_one_row_of_each_group_stays_among_odd_rows(spark):
     copies = [(9100, dict(ODD_ROWS)[9004] + " the end"), (9101, "THE same row twice"), (9102, ""), (9002, None)]
     kept = drop_near_duplicates(with_clashing_columns(documents(spark, ODD_ROWS + copies)))
