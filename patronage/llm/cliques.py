@@ -14,25 +14,27 @@ from patronage.support.scratch import materialize
 
 
 def find_cliques(sets: DataFrame, similarity: Similarity) -> DataFrame:
-    """Of `shared_sets` with the `root` of their component, those that are close to its centre.
+    """Of `shared_sets`, those close to the centre of a component. `root` names a set's component, if known.
 
-    Returns a stored table (doc_id, root, links). All returned sets of one root are similar to each other,
-    and `links` counts the documents behind the others.
+    A set without one tries the centre that holds its family's token. Returns a stored table (doc_id, root,
+    links), where `root` is the smallest id of the clique and `links` counts the documents of its other sets.
     """
-    lacking = F.size(F.array_except("centre", "tokens"))
+    usual = materialize(_usual_tokens(sets.where(F.col("root").isNotNull())))
+    centres = usual.groupBy("root").agg(F.collect_list("token").alias("centre"))
+    homes = usual.groupBy(F.col("token").alias("family")).agg(F.min("root").alias("home"))
+    placed = lookup(sets, homes, ["family"], "left").withColumn("root", F.coalesce("root", "home"))
+
     # Two sets are similar if (100 + percent) * overlap >= percent * (sum of their sizes). Each answers for half.
-    is_close = (100 + similarity.percent) * (F.size("centre").cast("long") - 2 * lacking) >= (
-        2 * similarity.percent * F.col("size")
-    )
-    members = materialize(lookup(sets, _centres(sets), ["root"]).where(is_close).select("doc_id", "root", "copies"))
-    totals = members.groupBy("root").agg(F.sum("copies").alias("documents"))
+    assured = F.size("centre").cast("long") - 2 * F.size(F.array_except("centre", "tokens"))
+    is_close = (100 + similarity.percent) * assured >= 2 * similarity.percent * F.col("size")
+    members = materialize(lookup(placed, centres, ["root"]).where(is_close).select("doc_id", "root", "copies"))
+    totals = members.groupBy("root").agg(F.min("doc_id").alias("smallest"), F.sum("copies").alias("documents"))
     links = (F.col("documents") - F.col("copies")).alias("links")
-    return materialize(lookup(members, totals, ["root"]).select("doc_id", "root", links))
+    return materialize(lookup(members, totals, ["root"]).select("doc_id", F.col("smallest").alias("root"), links))
 
 
-def _centres(sets: DataFrame) -> DataFrame:
+def _usual_tokens(sets: DataFrame) -> DataFrame:
     """The tokens that more than half the sets of each root hold: fewer than twice as many as an average set has."""
     members = sets.groupBy("root").agg(F.count("*").alias("members"))
     holders = sets.select("root", F.explode("tokens").alias("token")).groupBy("root", "token").count()
-    usual = lookup(holders, members, ["root"]).where(2 * F.col("count") > F.col("members"))
-    return usual.groupBy("root").agg(F.collect_list("token").alias("centre"))
+    return lookup(holders, members, ["root"]).where(2 * F.col("count") > F.col("members")).select("root", "token")

@@ -86,19 +86,19 @@ def _one_row_per_id(docs: DataFrame) -> DataFrame:
 def _links(sets: DataFrame, similarity: Similarity, count_links: bool) -> DataFrame:
     """Rows like those of `TokenGroups.links`. They connect every component, and with `count_links` they add up.
 
-    Families are first connected through their first groups, which is all there is to do if none has more.
-    Otherwise that shows the large components, within which most comparisons can be spared.
+    Families with too many sets for one group are first connected through their first groups. That shows
+    the large components, within which most comparisons can be spared.
     """
-    matrix = TokenGroups.build(sets, similarity)
-    first = matrix.links(first_only=True)
-    if matrix.families.where(F.col("parts") > 1).isEmpty():
-        return first
+    crowded = materialize(sets.groupBy("family").count().where(F.col("count") > SETS_PER_GROUP))
+    if crowded.isEmpty():
+        return TokenGroups.build(sets, similarity).links()
+    first = TokenGroups.build(lookup(sets, crowded, ["family"], "left_semi"), similarity).links(first_only=True)
     roots = connected_components(first.select("doc_id", "linked_to")).toDF("doc_id", "root")
     large = roots.groupBy("root").count().where(F.col("count") >= SETS_PER_GROUP)
     connected = lookup(roots, large, ["root"], "left_semi")
     if not count_links:
         return first.union(_links_except_within(connected, sets, similarity))
-    cliques = find_cliques(lookup(sets, connected, ["doc_id"]), similarity)
+    cliques = find_cliques(lookup(sets, connected, ["doc_id"], "left"), similarity)
     others = _links_except_within(cliques.drop("links"), sets, similarity)
     return others.unionByName(cliques.withColumnRenamed("root", "linked_to"))
 

@@ -79,9 +79,10 @@ def test_a_clique_holds_the_sets_close_to_the_centre_and_no_others(spark):
     centre = list(range(90))
     # Sets 2 and 3 lack different tokens and meet the threshold exactly: 80 in common of 100.
     tokens = {1: centre, 2: centre[5:], 3: centre[:-5], 4: centre[:40] + centre[46:], 5: centre}
-    rows = [(doc_id, 102 if doc_id == 5 else 90, doc_id, own, 7) for doc_id, own in tokens.items()]
-    sets = spark.createDataFrame(rows, "doc_id long, size long, copies long, tokens array<long>, root long")
-    assert_same_rows(find_cliques(sets, Similarity()), [(1, 7, 5), (2, 7, 4), (3, 7, 3)])
+    rows = [(n, 102 if n == 5 else 90, n, own, own[0], None if n == 2 else 7) for n, own in tokens.items()]
+    layout = "doc_id long, size long, copies long, tokens array<long>, family long, root long"
+    sets = spark.createDataFrame(rows, layout)
+    assert_same_rows(find_cliques(sets, Similarity()), [(1, 1, 5), (2, 1, 4), (3, 1, 3)])
 
 
 def test_the_links_of_very_many_close_copies_are_counted_in_one_pass(spark, monkeypatch):
