@@ -36,6 +36,8 @@ _NUMBER, _NAME, _UNIT = 1, 2, 3
 _MIN_FIXED_WORDS = 3
 # The rows of the broadcast filter, 16 bytes each, whatever the size of the benchmark.
 _FILTER_WORDS = 1 << 21
+# A window that more items share, such as an instruction, is spread over several rows of the index.
+ENTRIES_PER_ROW = 256
 
 
 @dataclass(frozen=True)
@@ -188,6 +190,12 @@ def _item_windows(items: DataFrame, width: int) -> DataFrame:
     return windows.select(F.explode(F.array_distinct(keys)).alias("key"), "entry")
 
 
+def _index(entries: DataFrame, keys: DataFrame) -> DataFrame:
+    """The item windows in lists of about `ENTRIES_PER_ROW` at most, one for each of a key's `parts`."""
+    part = F.pmod(F.xxhash64("entry.item", "entry.item_start"), "parts").alias("part")
+    return lookup(entries, keys, ["key"]).groupBy("key", part).agg(F.collect_list("entry").alias("entries"))
+
+
 def _matching_windows(docs: DataFrame, benchmark: DataFrame, rule: LeakRule) -> DataFrame:
     """Each window of a document (doc_id, start, found) with each item window of the same key.
 
@@ -209,11 +217,11 @@ def _matching_windows(docs: DataFrame, benchmark: DataFrame, rule: LeakRule) ->
         )
     )
     widths = items.agg(F.array_sort(F.collect_set("width"))).first()[0] or [rule.window]
-    entries = reduce(DataFrame.unionByName, [_item_windows(items, width) for width in widths])
-    index = materialize(entries.groupBy("key").agg(F.collect_list("entry").alias("entries")))
+    entries = materialize(reduce(DataFrame.unionByName, [_item_windows(items, width) for width in widths]))
+    keys = materialize(entries.groupBy("key").agg(F.ceil(F.count("*") / ENTRIES_PER_ROW).alias("parts")))
 
     word, bit = F.pmod(F.shiftright("key", 6), F.lit(_FILTER_WORDS)), F.expr("shiftleft(1L, int(key & 63))")
-    bit_filter = index.groupBy(word.alias("word")).agg(F.bit_or(bit).alias("bits"))
+    bit_filter = keys.groupBy(word.alias("word")).agg(F.bit_or(bit).alias("bits"))
     texts = docs.select("doc_id", _tokens().alias("tokens")).withColumn("template", _template("tokens"))
     likely = [
         texts.withColumn("start", _starts(width))
@@ -222,5 +230,7 @@ def _matching_windows(docs: DataFrame, benchmark: DataFrame, rule: LeakRule) ->
         .select("doc_id", "key", "start", F.slice("tokens", F.col("start") + 1, width).alias("found"))
         for width in widths
     ]
-    matches = lookup(materialize(reduce(DataFrame.unionByName, likely)), index, ["key"])
+    known = lookup(materialize(reduce(DataFrame.unionByName, likely)), keys, ["key"])
+    probes = known.withColumn("part", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)))
+    matches = lookup(probes, _index(entries, keys), ["key", "part"])
     return matches.select("doc_id", "start", _lower("found").alias("found"), F.inline("entries"))

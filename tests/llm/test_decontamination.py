@@ -4,7 +4,7 @@ import re
 
 import pytest
 
-from patronage.llm.decontamination import drop_contaminated, find_leaks, flag_contamination
+from patronage.llm.decontamination import ENTRIES_PER_ROW, drop_contaminated, find_leaks, flag_contamination
 from patronage.support.scratch import materialize
 from patronage.support.small import small_table
 from tests.compare import assert_same_rows
@@ -84,6 +84,14 @@ def test_a_benchmark_too_large_to_broadcast_gives_the_same(spark, corpus, flags,
     assert_same_rows(flag_contamination(corpus, benchmark(spark, ITEMS)), flags.values())
 
 
+def test_an_instruction_that_very_many_items_share_loses_none_of_them(spark):
+    instruction, count = prose(20, "instruction"), 3 * ENTRIES_PER_ROW
+    items = [(number, f"{instruction} {prose(20, f'item {number}')}") for number in range(count)]
+    leaks = find_leaks(documents(spark, [(1, items[7][1]), (2, PASSAGE)]), benchmark(spark, items)).collect()
+    assert sorted((row.doc_id, row.item_id) for row in leaks) == [(1, number) for number in range(count)]
+    assert [row.item_id for row in leaks if row.coverage == 1] == [7]
+
+
 def test_odd_rows_stay_and_a_leak_at_the_end_of_a_long_text_goes(spark):
     leaking = [(1, prose(200_000, "long") + " " + ORIGINAL), (2, PASSAGE), (2, PASSAGE)]
     kept = drop_contaminated(with_clashing_columns(documents(spark, ODD_ROWS + leaking)), benchmark(spark, ITEMS))
