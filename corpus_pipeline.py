@@ -14,7 +14,7 @@ from patronage.llm.quality import drop_low_quality, fit_quality
 from patronage.llm.queries import TOKENIZER, pseudonym_key
 from patronage.llm.tokens import tokenizer_path
 from patronage.sources.tables import load_table
-from patronage.support.scratch import materialize
+from patronage.support.scratch import scratch_path, scratch_scope
 
 
 def keep_good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -55,8 +55,15 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply all stages to the folder's documents. Each result is written to the shared folder and read back."""
+    """Apply all stages to the folder's documents. Each result is written to the shared folder and read back.
+
+    A stage's intermediate tables are removed as soon as its result is written.
+    """
     docs = load_table(spark, sf_dir, "documents")
-    for _, stage in STAGES:
-        docs = materialize(stage(spark, docs, sf_dir))
+    for name, stage in STAGES:
+        path = scratch_path(spark, name)
+        with scratch_scope(spark):
+            result = stage(spark, docs, sf_dir)
+            result.write.parquet(path)
+        docs = spark.read.schema(result.schema).parquet(path)
     return docs
