@@ -3,13 +3,14 @@
 import html
 import re
 import zlib
+from pathlib import Path
 
 import pytest
 
 import corpus_pipeline
 from patronage.llm import queries, queries_sql
 from patronage.sources.tables import load_table
-from patronage.support.scratch import materialize
+from patronage.support.scratch import materialize, shared_folder
 from tests.compare import assert_matches_sql, connect
 from tests.llm.samples import ODD_ROWS, documents, with_clashing_columns
 
@@ -105,6 +106,16 @@ def test_each_stage_acts_on_what_the_last_one_kept(spark, small_folder):
     assert set(packed.select("doc_id").collect()) == set(docs.select("doc_id").collect())
 
 
+def test_the_pipeline_keeps_only_the_results_of_its_stages(spark, small_folder):
+    def tables():
+        return set(Path(shared_folder(spark)).glob("temporary-*/*"))
+
+    before = tables()
+    pieces = corpus_pipeline.run(spark, small_folder)
+    assert sorted(path.name.split("-")[0] for path in tables() - before) == sorted(dict(corpus_pipeline.STAGES))
+    assert pieces.count() > 0
+
+
 def test_the_pipeline_on_empty_tables(spark, small_folder, tmp_path):
     for name in ("documents", "labels", "benchmark"):
         load_table(spark, small_folder, name).limit(0).write.parquet(str(tmp_path / f"{name}.parquet"))
