@@ -13,7 +13,7 @@ from operator import and_
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from patronage.functions.text import non_empty, strip
+from patronage.functions.text import strip
 
 _FIELD = r'"(?:[^"]++|"")*+"|[^",\n]*+'
 _PADDING = r"[\p{IsWhite_Space}&&[^\n]]*+"
@@ -58,10 +58,10 @@ class CsvColumns:
 
     def with_layout(self, files: DataFrame, header: Column) -> DataFrame:
         """Add what a header record says: its `width`, each name's `slots` and the first `missing_column`."""
-        titled = files.withColumn("titles", F.transform(self._fields(header), _unquote))
-        slots = F.array(*[self._slot(F.col("titles"), name) for name in self.names])
-        missing = F.coalesce(*[F.when(F.col("slots")[no].isNull(), name) for no, name in enumerate(self.names)])
-        located = titled.withColumns({"width": F.size("titles"), "slots": slots})
+        names = F.lit(list(self.names))
+        titled = files.withColumn("titles", self._fields(header))
+        located = titled.withColumns({"width": F.size("titles"), "slots": F.transform(names, self._slot)})
+        missing = F.get(F.filter(names, lambda _, no: F.get("slots", no).isNull()), 0)
         return located.withColumn("missing_column", missing).drop("titles")
 
     def with_values(self, records: DataFrame) -> DataFrame:
@@ -70,7 +70,7 @@ class CsvColumns:
         `ragged` says that the record does not have as many fields as the header.
         """
         split = records.withColumn("fields", self._fields(F.col("record")))
-        values = {name: _unquote(F.expr(f"get(fields, slots[{no}])")) for no, name in enumerate(self.names)}
+        values = {name: F.expr(_unquote(f"get(fields, slots[{no}])")) for no, name in enumerate(self.names)}
         ragged = F.col("record").isNotNull() & (F.size("fields") != F.col("width"))
         return split.withColumns({**values, "ragged": ragged}).drop("fields", "slots", "width")
 
@@ -82,12 +82,14 @@ class CsvColumns:
         matched = F.regexp_extract_all(F.concat(record, F.lit(",")), F.lit(f"{self._field},"), 1)
         return F.when(record.contains('"'), matched).otherwise(F.split(record, ","))
 
-    def _slot(self, titles: Column, name: str) -> Column:
+    def _slot(self, name: Column) -> Column:
+        titles = F.expr(f"transform(titles, title -> {_unquote('title')})")
         if self.hand_kept:
             return F.array_max(F.transform(titles, lambda title, no: F.when(F.lower(strip(title)) == name, no)))
         return F.array_min(F.transform(titles, lambda title, no: F.when(title == name, no)))
 
 
-def _unquote(field: Column) -> Column:
-    inner = F.substring(field, 2, F.length(field) - 2)
-    return F.when(field.startswith('"'), F.replace(inner, F.lit('""'), F.lit('"'))).otherwise(non_empty(field))
+def _unquote(field: str) -> str:
+    """SQL for the value of a field. Text reaches the JVM in one call, where a `Column` takes dozens per field."""
+    quoted = f"""replace(substring({field}, 2, length({field}) - 2), '""', '"')"""
+    return f"""CASE WHEN startswith({field}, '"') THEN {quoted} WHEN {field} != '' THEN {field} END"""
