@@ -1,5 +1,7 @@
 """Cluster models on a stream of scored customers: applying one, and letting one follow the stream."""
 
+import math
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -32,7 +34,8 @@ def start_moving_centres(
     """Let a model's centres follow the stream by mini-batch k-means, keeping its ids and scaling.
 
     Each batch moves a centre to the weighted mean of where it was and of the new customers nearest to
-    it. What was learned loses half its weight for every `half_life` customers that follow. The
+    it. A customer loses half their weight for every `half_life` customers that follow. Those of one batch
+    have no order and share their weight evenly, so the total does not depend on where batches end. The
     starting centres weigh as much as one customer. A redone batch is recognised and skipped.
     """
     if half_life <= 0:
@@ -53,15 +56,16 @@ def start_moving_centres(
         nearest = assign_clusters(model.scaling.apply(batch), centroids).groupBy("cluster")
         sums = nearest.agg(F.count("*"), F.array(*map(F.sum, FEATURES))).collect()
         arrivals = {cluster: (count, totals) for cluster, count, totals in sums}
-        fade = 0.5 ** (sum(count for count, _ in arrivals.values()) / half_life)
+        fade, share = _fading(sum(count for count, _ in arrivals.values()), half_life)
 
         states = []
         for row, (cluster, centre) in zip(stored, centroids):
             count, totals = arrivals.get(cluster, (0, None))
             kept = row.weight * fade
+            weight = kept + share * count
             if count:
-                centre = tuple((kept * old + total) / (kept + count) for old, total in zip(centre, totals))
-            states.append((Centroid(cluster, centre), kept + count, row.customers + count))
+                centre = tuple((kept * old + share * total) / weight for old, total in zip(centre, totals))
+            states.append((Centroid(cluster, centre), weight, row.customers + count))
         store(tag, states)
 
     if not versions.latest():
@@ -72,3 +76,9 @@ def start_moving_centres(
 def read_moving_centres(spark: SparkSession, output: str) -> DataFrame:
     """The newest centres, with their name by rank, their faded `weight` and all the `customers` they have taken."""
     return CommitLog(spark, table_folder(output)).read_latest("centres")
+
+
+def _fading(arrivals: int, half_life: float) -> tuple[float, float]:
+    """At the end of a batch: the factor on all earlier weights, and the mean weight of the batch's own customers."""
+    rate = -math.log(2) / half_life
+    return math.exp(rate * arrivals), math.expm1(rate * arrivals) / math.expm1(rate) / max(arrivals, 1)

@@ -116,19 +116,20 @@ def test_cluster_assignment(spark, odd_folder, tmp_path, out):
     assert_matches_sql(stored, odd_folder, streams_sql.STREAM_CLUSTER_ASSIGNMENT)
 
 
-def test_moving_centres_forget_old_customers_and_count_no_batch_twice(spark, tmp_path, out):
+@pytest.mark.parametrize("batch_ends", [[100], [100, 170]])
+def test_moving_centres_forget_old_customers_and_count_no_batch_twice(spark, tmp_path, out, batch_ends):
     model = ClusterModel(Scaling([0.0] * 3, [1.0] * 3), [Centroid(8, (1.0, 1.0, 1.0)), Centroid(9, (-9.0, 0.0, 0.0))])
-    landing = str(tmp_path / "landing")
-    for level in (1, 5):
-        arrivals = spark.createDataFrame([("c", 0, 0, 0.0, level, level, level)] * 100, SCORE_TABLE)
+    landing, levels = str(tmp_path / "landing"), np.repeat([1, 5], 100)
+    for batch in np.split(levels, batch_ends):
+        arrivals = spark.createDataFrame([("c", 0, 0, 0.0, *[level] * 3) for level in batch.tolist()], SCORE_TABLE)
         arrivals.write.mode("append").parquet(landing)
         forget_last_batch(out)
         finish(clusters.start_moving_centres(arriving_files(spark, landing, SCORE_TABLE), out, model, half_life=50))
 
     followed, idle = sorted(clusters.read_moving_centres(spark, out).collect())
-    remembered = (0.25 + 100) * 0.25
-    assert followed.r_z == pytest.approx((remembered + 500) / (remembered + 100))
-    assert (followed.customers, followed.weight) == (200, pytest.approx(remembered + 100))
+    one_by_one = 0.5 ** (np.arange(200, -1, -1) / 50)
+    assert followed.r_z == pytest.approx(np.average([1, *levels], weights=one_by_one))
+    assert (followed.customers, followed.weight) == (200, pytest.approx(one_by_one.sum()))
     assert (idle.r_z, idle.customers) == (-9.0, 0)
 
 
