@@ -18,7 +18,6 @@ from patronage.sources.stages import is_finished, mark_finished
 from patronage.sources.stored import KeyedTable
 from patronage.support import filesystem
 from patronage.support.overlap import overlapped
-from patronage.support.scratch import scratch_path
 
 log = logging.getLogger(__name__)
 
@@ -29,7 +28,7 @@ def run_snapshot_backfill(
     """Write the segments at each month end from `first`'s month to `last`'s, and return the days written.
 
     The table at `output` has a folder per `snapshot_date`. Finished months are kept unless `redo`,
-    which replaces the given months and no others. One ledger pass saves the segments of `months_per_pass`
+    which replaces the given months and no others. One ledger pass saves the metrics of `months_per_pass`
     months. Each month is then written and marked on its own, so a stopped run keeps all that it finished.
     """
     spark = purchases.sparkSession
@@ -37,11 +36,10 @@ def run_snapshot_backfill(
     missing = [day for day in month_ends(first, last) if day not in finished]
     for start in range(0, len(missing), months_per_pass):
         days = missing[start : start + months_per_pass]
-        snapshots = segment_metrics(metrics_per_day(purchases, days), by=["snapshot_date"]).drop("rfm_score")
-        saved = scratch_path(spark, "snapshots")
-        snapshots.write.parquet(saved, partitionBy="snapshot_date")
-        by_month = spark.read.schema(snapshots.schema).parquet(saved)
-        with closing(overlapped(spark, *[partial(_replace_month, by_month, output, day) for day in days])) as writes:
+        # The metrics are saved in order of month, so each month's scan skips the Parquet pages of the others.
+        metrics = metrics_per_day(purchases, days).sortWithinPartitions("snapshot_date")
+        snapshots = segment_metrics(metrics, by=["snapshot_date"]).drop("rfm_score")
+        with closing(overlapped(spark, *[partial(_replace_month, snapshots, output, day) for day in days])) as writes:
             for day, _ in zip(days, writes):
                 mark_finished(spark, _folder(output, day))
                 log.info("Wrote the snapshot of %s", day)
