@@ -32,7 +32,8 @@ UNITS = """
 """.split()
 
 _NUMBER, _NAME, _UNIT = 1, 2, 3
-# A window with fewer fixed words than this is too generic as a template, and must match word for word.
+# A window with fewer fixed words than this is too generic as a template. It must match word for word,
+# or as a template together with enough of its surroundings to hold this many.
 _MIN_FIXED_WORDS = 3
 # The rows of the broadcast filter, 16 bytes each, whatever the size of the benchmark.
 _FILTER_WORDS = 1 << 21
@@ -49,7 +50,8 @@ class LeakRule:
     the reverse, for at least `min_consistency` of the pairs. An item has leaked if one consistent
     alignment covers `min_tokens` tokens, or all of them together cover `min_coverage` of the item.
     An item shorter than a window must match whole; one under `min_item_tokens` cannot be told from
-    ordinary prose and never matches.
+    ordinary prose and never matches. Other values are recognised in any shared stretch that holds three
+    fixed words, however far apart. With fewer, as in a row of numbers, the values are all that marks an item.
     """
 
     window: int = 6
@@ -169,16 +171,48 @@ def _verbatim_key(width: int) -> Column:
     return F.xxhash64(*[F.lower(F.get("tokens", F.col("start") + step)) for step in range(width)])
 
 
-def _window_key(template: str, width: int) -> Column:
-    codes = [F.get(template, F.col("start") + step) for step in range(width)]
+def _keyed_windows(texts: DataFrame, template: str, width: int, reach: Column) -> DataFrame:
+    """A row per window (`start`) and `key`, with the `margin` of tokens that the key takes in on its longer side.
+
+    A window that lacks fixed words has its verbatim key, and one for each way to borrow the missing words
+    from the `reach` tokens on either side.
+    """
+    start, missing, left, before, after = map(F.col, ("start", "missing", "left", "before", "after"))
+    codes = [F.get(template, start + step) for step in range(width)]
     fixed_words = width - sum(_is_slot(code).cast("int") for code in codes)
-    return F.when(fixed_words >= _MIN_FIXED_WORDS, F.xxhash64(*codes)).otherwise(_verbatim_key(width))
+    # Bytes can be cut at any place without reading up to it, unlike a string.
+    marks = F.array_join(F.transform(template, lambda code: F.when(_is_slot(code), "_").otherwise("w")), "")
+    head = F.substring("marks", F.greatest(start - reach, F.lit(0)) + 1, F.least(start, reach)).cast("string")
+    tail = F.substring("marks", start + width + 1, reach).cast("string")
+
+    def distance(side: Column, words: Column) -> Column:
+        """The tokens up to so many fixed words, from the end if negative; null if there are too few."""
+        passed = F.octet_length(F.call_function("substring_index", side, F.lit("w"), words))
+        return F.when(words == 0, 0).when(passed < F.octet_length(side), passed + 1)
+
+    borrows = left.isNotNull()
+    key = (
+        F.when(missing <= 0, F.xxhash64(*codes))
+        .when(borrows, F.xxhash64(before, F.slice(template, start - before + 1, before + width + after)))
+        .otherwise(_verbatim_key(width))
+    )
+    ways = F.when(missing > 0, F.array_append(F.sequence(F.lit(0), missing), F.lit(None).cast("int")))
+    return (
+        texts.withColumn("marks", marks.cast("binary"))
+        .withColumn("start", _starts(width))
+        .withColumn("missing", _MIN_FIXED_WORDS - fixed_words)
+        .withColumn("left", F.explode_outer(ways))
+        .withColumn("before", F.when(borrows, distance(head, -left)).otherwise(0))
+        .withColumn("after", F.when(borrows, distance(tail, missing - left)).otherwise(0))
+        .where(before.isNotNull() & after.isNotNull())
+        .withColumns({"key": key, "margin": F.greatest(before, after)})
+    )
 
 
 def _item_windows(items: DataFrame, width: int) -> DataFrame:
     """The windows of the items, each under the keys that it has in a copy with the same, one or any case."""
     start = F.col("start")
-    keys = F.array(_window_key("template", width), _window_key("caseless", width), _verbatim_key(width))
+    keys = F.array("key", _verbatim_key(width))
     entry = F.struct(
         "item",
         start.alias("item_start"),
@@ -186,8 +220,11 @@ def _item_windows(items: DataFrame, width: int) -> DataFrame:
         F.transform(F.slice("template", start + 1, width), _is_slot).alias("is_slot"),
         _lower(F.slice("tokens", start + 1, width)).alias("expected"),
     )
-    windows = items.where(F.col("width") == width).withColumn("start", _starts(width)).withColumn("entry", entry)
-    return windows.select(F.explode(F.array_distinct(keys)).alias("key"), "entry")
+    spelling = F.explode(F.array_distinct(F.array("template", "caseless")))
+    spellings = items.where(F.col("width") == width).withColumn("spelling", spelling)
+    windows = _keyed_windows(spellings, "spelling", width, F.size("tokens")).withColumn("entry", entry)
+    keyed = windows.select(F.explode(F.array_distinct(keys)).alias("key"), "entry", "margin")
+    return keyed.groupBy("key", "entry").agg(F.max("margin").alias("margin"))
 
 
 def _index(entries: DataFrame, keys: DataFrame) -> DataFrame:
@@ -219,13 +256,14 @@ def _matching_windows(docs: DataFrame, benchmark: DataFrame, rule: LeakRule) ->
     widths = items.agg(F.array_sort(F.collect_set("width"))).first()[0] or [rule.window]
     entries = materialize(reduce(DataFrame.unionByName, [_item_windows(items, width) for width in widths]))
     keys = materialize(entries.groupBy("key").agg(F.ceil(F.count("*") / ENTRIES_PER_ROW).alias("parts")))
+    # Surroundings wider than any in the benchmark could match nothing.
+    reach = F.lit(entries.agg(F.max("margin")).first()[0] or 0)
 
     word, bit = F.pmod(F.shiftright("key", 6), F.lit(_FILTER_WORDS)), F.expr("shiftleft(1L, int(key & 63))")
     bit_filter = keys.groupBy(word.alias("word")).agg(F.bit_or(bit).alias("bits"))
     texts = docs.select("doc_id", _tokens().alias("tokens")).withColumn("template", _template("tokens"))
     likely = [
-        texts.withColumn("start", _starts(width))
-        .withColumn("key", _window_key("template", width))
+        _keyed_windows(texts, "template", width, reach)
         .join(F.broadcast(bit_filter), (word == F.col("word")) & (bit.bitwiseAND(F.col("bits")) != 0), "left_semi")
         .select("doc_id", "key", "start", F.slice("tokens", F.col("start") + 1, width).alias("found"))
         for width in widths

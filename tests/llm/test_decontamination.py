@@ -71,6 +71,20 @@ def test_a_question_with_other_numbers_names_and_units_is_caught(flags):
     assert flags[IDS["new_values"]][1:] == (True, 1, 1, 1, 11)
 
 
+def test_questions_that_are_mostly_values_are_caught_whole(spark):
+    questions = [
+        "{0} runs {1} km in {2} minutes. How many km does {0} run in {3} minutes?",
+        "add {4} and {4} to {4}",
+        "{4} is the list of {0}",
+    ]
+    old, new = (" ".join(map(str, range(first, first + 40))) for first in (100, 200))
+    items = [(number, text.format("Tom", 5, 20, 60, old)) for number, text in enumerate(questions)]
+    copies = [text.format("Ali", 8, 30, 90, new) for text in questions]
+    texts = [*copies, *[f"{prose(40, 1)} {text} {prose(40, 2)}" for text in copies], f"{new} " * 5_000]
+    leaks = find_leaks(documents(spark, enumerate(texts)), benchmark(spark, items))
+    assert_same_rows(leaks.select("doc_id", "item_id", "coverage"), [(number, number % 3, 1.0) for number in range(6)])
+
+
 def test_equally_full_leaks_give_the_smaller_item(flags):
     assert flags[IDS["both"]][1:4] == (True, 2, 1)
 
