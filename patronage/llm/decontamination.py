@@ -47,8 +47,9 @@ class LeakRule:
 
     Matching windows of `window` tokens that lie at the same distance in both texts form an alignment.
     It is consistent if each value of the item's placeholders goes with one value in the document and
-    the reverse, for at least `min_consistency` of the pairs. An item has leaked if one consistent
-    alignment covers `min_tokens` tokens, or all of them together cover `min_coverage` of the item.
+    the reverse, for at least `min_consistency` of the pairs. Of any other alignment only the windows
+    that match word for word count. An item has leaked if one alignment covers `min_tokens` tokens,
+    or all of them together cover `min_coverage` of the item.
     An item shorter than a window must match whole; one under `min_item_tokens` cannot be told from
     ordinary prose and never matches. Other values are recognised in any shared stretch that holds three
     fixed words, however far apart. With fewer, as in a row of numbers, the values are all that marks an item.
@@ -65,7 +66,7 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, rule: LeakRule = LeakRule(
     """One row per document and item of `benchmark` (item_id, text) that has leaked into it.
 
     Columns: doc_id, item_id, matched_tokens, coverage (their share of the item) and changed_slots (the
-    placeholders filled otherwise than in the item; 0 for a plain copy).
+    matched placeholders filled otherwise than in the item; 0 for a plain copy).
 
     Whole texts are searched, and only matching windows are shuffled. Null and empty texts match nothing.
     Rows with the same `doc_id`, null included, count as one document, and repeated items count once.
@@ -76,6 +77,7 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, rule: LeakRule = LeakRule(
         "doc_id",
         "item",
         (F.col("start") - F.col("item_start")).alias("shift"),
+        (F.col("expected") == F.col("found")).alias("verbatim"),
         F.explode(F.arrays_zip("position", "is_slot", "expected", "found")).alias("token"),
     )
     slots = F.filter("tokens", lambda own: own["is_slot"])
@@ -84,10 +86,12 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, rule: LeakRule = LeakRule(
         return F.size(F.array_distinct(F.transform(slots, lambda own: F.concat_ws(" ", *map(own.getField, fields)))))
 
     one_to_one = F.least(distinct_slots("expected"), distinct_slots("found"))
+    consistent = one_to_one >= rule.min_consistency * distinct_slots("expected", "found")
     alignments = (
         pairs.groupBy("doc_id", "item", "shift")
-        .agg(F.collect_set(token).alias("tokens"))
-        .where(one_to_one >= rule.min_consistency * distinct_slots("expected", "found"))
+        .agg(F.collect_set(token).alias("tokens"), F.collect_set(F.when(F.col("verbatim"), token)).alias("copied"))
+        .select("doc_id", "item", F.when(consistent, F.col("tokens")).otherwise(F.col("copied")).alias("tokens"))
+        .where(F.size("tokens") > 0)
     )
     positions = F.array_sort(F.array_distinct("tokens.position"))
     changed = F.size(F.filter(slots, lambda own: own["expected"] != own["found"]))

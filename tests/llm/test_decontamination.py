@@ -85,6 +85,17 @@ def test_questions_that_are_mostly_values_are_caught_whole(spark):
     assert_same_rows(leaks.select("doc_id", "item_id", "coverage"), [(number, number % 3, 1.0) for number in range(6)])
 
 
+def test_one_inconsistent_value_does_not_hide_the_copy_around_it(spark):
+    questions = [
+        "Tom keeps 3 red apples in a basket on the kitchen table and later buys {} green apples at the market "
+        "near the old station. How many apples does he have when he gets home?",
+        "a pond holds 3 frogs and then {} more jump in from the bank",
+    ]
+    items = benchmark(spark, [(number, text.format(3)) for number, text in enumerate(questions)])
+    docs = documents(spark, [(number, text.format(4)) for number, text in enumerate(questions)])
+    assert_same_rows(find_leaks(docs, items).select("doc_id", "item_id", "matched_tokens"), [(0, 0, 34), (1, 1, 13)])
+
+
 def test_equally_full_leaks_give_the_smaller_item(flags):
     assert flags[IDS["both"]][1:4] == (True, 2, 1)
 
