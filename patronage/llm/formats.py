@@ -6,6 +6,7 @@ import unicodedata
 from collections.abc import Callable
 from dataclasses import dataclass
 from datetime import date
+from itertools import pairwise
 
 from patronage.llm.feistel import Permutation
 
@@ -13,6 +14,8 @@ FIRST_DAY, LAST_DAY = date(1900, 1, 1).toordinal(), date(2099, 12, 31).toordinal
 MONTHS = "January February March April May June July August September October November December".split()
 # The values that an octet of an IP address can take with one, two and three digits.
 _OCTETS = {1: range(10), 2: range(10, 100), 3: range(100, 256)}
+# The most characters of a secret that are permuted as one number, as that work grows with their square.
+_SECRET_CHUNK = 256
 
 
 @dataclass(frozen=True)
@@ -161,11 +164,16 @@ def _access_key(value: str, cipher: Cipher) -> str:
 
 
 def _password(value: str, cipher: Cipher) -> str | None:
-    """A plain word after a colon is taken for prose."""
+    """A plain word after a colon is taken for prose.
+
+    A long secret is cut into even chunks, so that none is short enough to guess. Each has its own permutation.
+    """
     setting, secret = re.fullmatch(r"""(.*?[=:] ?["']?)(.*)""", value).groups()
     if secret.isalpha() and setting.rstrip().endswith(":"):
         return None
-    return setting + cipher.characters("password", secret)
+    count = math.ceil(len(secret) / _SECRET_CHUNK)
+    bounds = pairwise(len(secret) * number // count for number in range(count + 1))
+    return setting + "".join(cipher.characters(f"password{start or ''}", secret[start:end]) for start, end in bounds)
 
 
 def _alone(pattern: str) -> str:
@@ -181,7 +189,7 @@ FORMATS: dict[str, tuple[str, Callable[[str, Cipher], str | None]]] = {
     "email": (r"(?<!\w)\w[\w.+-]{0,63}@(?:[\w-]{1,63}\.){1,6}[^\W\d_]{2,24}", _email),
     "access_key": (r"\b(?:A[KS]IA[A-Z0-9]{16}|gh[opsu]_[A-Za-z0-9]{36})\b", _access_key),
     "password": (
-        r"""(?i:password|passwd|secret|token|api_?key)["']? ?[=:] ?["']?[^\s"']{6,255}[^\W_]""",
+        r"""(?i:password|passwd|secret|token|api_?key)["']? ?[=:] ?["']?[^\s"']{6,}[^\W_]""",
         _password,
     ),
     "iban": (_alone(r"[A-Z]{2}\d\d(?:[A-Z0-9]{11,30}|(?: [A-Z0-9]{4}){2,7}(?: \d{1,3})?)"), _iban),

@@ -65,6 +65,16 @@ def test_a_value_keeps_its_format_and_can_be_restored(kind, value):
     assert shape(new) == shape(text) and new != replaced(text, b"other key") and replaced(new, step=-1) == text
 
 
+@pytest.mark.parametrize("length", [257, 600, 20_001])
+def test_a_long_secret_is_replaced_to_its_end(length):
+    # The token is made up for the test.
+    text = f"token = {('eyJh0.bGc-9' * length)[: length - 1]}x, and more"
+    new, spans = replace_values(text, Cipher(KEY))
+    assert spans == [("password", 0, 8 + length)]
+    assert all(new[start : start + 12] != text[start : start + 12] for start in range(8, length - 3))
+    assert shape(new) == shape(text) and new.endswith(", and more") and replaced(new, step=-1) == text
+
+
 def test_a_card_inside_a_look_alike_of_an_account_number_is_replaced():
     card = "4111 1111 1111 1111"
     assert replaced(f"order AB12 {card} paid") == f"order AB12 {replaced(card)} paid" != f"order AB12 {card} paid"
