@@ -5,20 +5,18 @@ changes from page to page, menus hold links, and notices never change.
 """
 
 from collections import Counter
-from collections.abc import Iterator
+from collections.abc import Callable, Iterable, Iterator
 
 from patronage.llm.markup import FURNITURE_TAGS, PROSE_TAGS, TEXT, Token
-from patronage.llm.wrappers import Node, Wrapper
+from patronage.llm.wrappers import Node, Wrapper, fingerprint
 
 MAX_LINK_SHARE = 0.7
 
 
 def infer_wrapper(streams: list[list[Token]]) -> tuple[Wrapper, list[Node]]:
     """The wrapper of some pages of one host, and the pages with each node matched to its part."""
-    wrapper, pages, numbers = Wrapper(), [Node.from_tokens(tokens) for tokens in streams], {}
-    for page in pages:
-        wrapper.absorb(page, numbers.setdefault(tuple(node.text for node in page.walk()), len(numbers)))
-    return wrapper, pages
+    wrapper = Wrapper()
+    return wrapper, list(_absorbed(wrapper, streams))
 
 
 def article_blocks(streams: list[list[Token]]) -> list[list[str]]:
@@ -30,16 +28,36 @@ def article_blocks(streams: list[list[Token]]) -> list[list[str]]:
     return [profile.article(page) for page in pages]
 
 
+def streamed_article_blocks(read: Callable[[], Iterable[list[Token]]]) -> Iterator[list[str]]:
+    """`article_blocks` with one parsed page in memory at a time. `read` gives the same pages on each of three calls."""
+    matches = [[node.match for node in page.walk()] for page in _absorbed(Wrapper(), read())]
+
+    def pages() -> Iterator[Node]:
+        for page, parts in zip(map(Node.from_tokens, read()), matches):
+            for node, part in zip(page.walk(), parts):
+                node.match = part
+            _unmark_frames(page)
+            yield page
+
+    return map(_Profile(pages()).article, pages())
+
+
+def _absorbed(wrapper: Wrapper, streams: Iterable[list[Token]]) -> Iterator[Node]:
+    numbers = {}
+    for page in map(Node.from_tokens, streams):
+        texts = fingerprint("\n".join(node.text for node in page.walk()))
+        wrapper.absorb(page, numbers.setdefault(texts, len(numbers)))
+        yield page
+
+
 class _Profile:
     """How much text, linked text and changing prose the pages put into each part of their wrapper."""
 
-    def __init__(self, pages: list[Node]):
+    def __init__(self, pages: Iterable[Node]):
         self._characters, self._linked, self._own_prose, self._all_prose = Counter(), Counter(), Counter(), Counter()
-        blocks = [node for page in pages for node in _content(page) if node.tag == TEXT]
-        for block in blocks:
+        for block in (node for page in pages for node in _content(page) if node.tag == TEXT):
             self._characters[block.match] += len(block.text)
             self._linked[block.match] += block.linked
-        for block in blocks:
             prose = (len(block.text) - block.linked) * (0.01 if block.match.is_template(block.text) else 1)
             self._own_prose[_container(block).match] += prose
             for ancestor in _ancestors(block):

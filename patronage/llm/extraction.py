@@ -2,20 +2,21 @@
 
 import json
 import zlib
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from itertools import groupby
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from patronage.llm.articles import article_blocks
+from patronage.llm.articles import article_blocks, streamed_article_blocks
 from patronage.llm.blocks import text_bytes
 from patronage.llm.markup import tokenize
 from patronage.support.joins import lookup
 
-# A cohort is cut short at this many bytes of tokens, which bounds a task's memory whatever the pages are like.
+# A cohort with more bytes of tokens stays compressed and is parsed page by page. It affects memory, never the result.
 MAX_COHORT_BYTES = 8 * 1024 * 1024
+_BATCH_CHARACTERS = 8 * 1024 * 1024
 _HOST = r"^(?:[A-Za-z][A-Za-z0-9+.-]*://|//)?(?:[^/?#@]*@)?([^/?#:]*)"
 
 
@@ -37,7 +38,9 @@ def extract_articles(pages: DataFrame, pages_per_wrapper: int = 100) -> DataFram
     sizes = rows.groupBy("host").agg(F.ceil(F.count("*") / pages_per_wrapper).alias("cohorts"))
     tokenized = rows.withColumn("html", F.arrow_udf(_compressed_tokens, "binary")("html"))
     dealt = lookup(tokenized, sizes.where(F.col("cohorts") > 1), ["host"], "left")
-    cohort = F.xxhash64("host", F.pmod(F.xxhash64("page_id", "url"), F.coalesce("cohorts", F.lit(1))))
+    # Pages without an id are told apart by their tokens, or they might all fall into one cohort.
+    page = F.xxhash64("page_id", "url", F.when(F.col("page_id").isNull(), F.col("html")))
+    cohort = F.xxhash64("host", F.pmod(page, F.coalesce("cohorts", F.lit(1))))
     articles = (
         dealt.select("page_id", "url", F.col("html").alias("tokens"), cohort.alias("cohort"))
         .repartition("cohort")
@@ -55,18 +58,32 @@ def _compressed_tokens(pages: pa.Array) -> pa.Array:
 def _extract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     rows = (row for batch in batches for row in zip(batch["cohort"].to_pylist(), *batch.columns[:3]))
     for _, cohort in groupby(rows, lambda row: row[0]):
+        _, ids, urls, compressed = zip(*cohort)
         pages, size = [], 0
-        for _, page_id, url, compressed in cohort:
-            if size > MAX_COHORT_BYTES:
+        for page_id, url, blocks in zip(ids, urls, _cohort_blocks(compressed)):
+            if size > _BATCH_CHARACTERS:
                 yield _articles(pages)
                 pages, size = [], 0
-            tokens = zlib.decompress(compressed.as_buffer())
-            pages.append((page_id, url, json.loads(tokens)))
-            size += len(tokens) + 100
+            pages.append((page_id, url, text := "\n\n".join(blocks)))
+            size += len(text) + 100
         yield _articles(pages)
 
 
+def _cohort_blocks(compressed: tuple[pa.BinaryScalar, ...]) -> Iterable[list[str]]:
+    """The article of each page, by one wrapper for them all."""
+
+    def unpack() -> Iterator[bytes]:
+        return (zlib.decompress(page.as_buffer()) for page in compressed)
+
+    held, size = [], 0
+    for tokens in unpack():
+        size += len(tokens) + 100
+        if size > MAX_COHORT_BYTES:
+            return streamed_article_blocks(lambda: map(json.loads, unpack()))
+        held.append(tokens)
+    return article_blocks([json.loads(tokens) for tokens in held])
+
+
 def _articles(pages: list[tuple]) -> pa.RecordBatch:
-    ids, urls, streams = zip(*pages)
-    texts = ["\n\n".join(blocks) for blocks in article_blocks(streams)]
+    ids, urls, texts = zip(*pages)
     return pa.record_batch({"page_id": pa.array(ids, ids[0].type), "url": pa.array(urls, urls[0].type), "text": texts})

@@ -5,6 +5,7 @@ each further page. Where texts differ it gets a text slot. Where tags differ, a
 becomes a repeated group, and any other an optional group.
 """
 
+import hashlib
 from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass, field
@@ -79,26 +80,28 @@ class Wrapper:
         self.groups: list[Group] = []
         self.repeated = False
         self.uses = 0
-        self._pages: dict[int, set[str]] = {}
-        self._values: Counter[str] = Counter()
+        self._pages: dict[int, set[bytes]] = {}
+        self._values: Counter[bytes] = Counter()
+        self._only_text: str | None = None
 
     def __str__(self) -> str:
         if self.label == TEXT:
-            return repr(*self._values) if len(self._values) == 1 else TEXT
+            return TEXT if self._only_text is None else repr(self._only_text)
         return f"<{self.label}>{''.join(map(str, self.groups))}</>"
 
     def is_template(self, text: str) -> bool:
         """Whether nearly all pages have this text in this slot."""
-        return self._values[text] >= max(MIN_TEMPLATE_PAGES, TEMPLATE_SHARE * len(self._pages))
+        return self._values[fingerprint(text)] >= max(MIN_TEMPLATE_PAGES, TEMPLATE_SHARE * len(self._pages))
 
     def absorb(self, node: Node, page: int) -> None:
         """Generalise the wrapper until it matches `node` too. Copies of a page share their number."""
         node.match = self
         self.uses += 1
         if node.tag == TEXT:
-            given = self._pages.setdefault(page, set())
-            self._values[node.text] += node.text not in given
-            given.add(node.text)
+            given, value = self._pages.setdefault(page, set()), fingerprint(node.text)
+            self._values[value] += value not in given
+            given.add(value)
+            self._only_text = node.text if len(self._values) == 1 else None
             return
         stretches = list(_stretches(node.children, {group.labels for group in self.groups}))
         for group, (_, runs) in zip(self._align([labels for labels, _ in stretches]), stretches):
@@ -128,6 +131,11 @@ class Wrapper:
         return matched
 
 
+def fingerprint(text: str) -> bytes:
+    """A 128-bit hash by which texts are compared without being kept."""
+    return hashlib.blake2b(text.encode(errors="surrogatepass"), digest_size=16).digest()
+
+
 def _stretches(nodes: list[Node], known: set[tuple[str, ...]]) -> Iterator[tuple[tuple[str, ...], list[list[Node]]]]:
     """Cut siblings into runs of one label, and join runs whose labels repeat or form a known group."""
     runs = [list(run) for _, run in groupby(nodes, lambda node: node.label)]

@@ -1,9 +1,11 @@
 """The pages here are made up for the tests."""
 
+import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
+from patronage.llm import extraction
 from patronage.llm.articles import article_blocks, infer_wrapper
 from patronage.llm.extraction import extract_articles
 from patronage.llm.markup import tokenize
@@ -101,6 +103,16 @@ def test_any_markup_gives_clean_blocks(pages):
         assert all(block and block == " ".join(block.split()) for block in blocks)
 
 
+@pytest.mark.parametrize("max_bytes", [1, 12_000])
+def test_a_cohort_too_large_to_hold_still_shares_one_wrapper(monkeypatch, max_bytes):
+    monkeypatch.setattr(extraction, "MAX_COHORT_BYTES", max_bytes)
+    pages, articles = zip(*[page(layout, number) for number in range(12) for layout in LAYOUTS])
+    ids, tokens = range(len(pages)), extraction._compressed_tokens(pa.array(pages, pa.binary()))
+    cohort = pa.record_batch({"page_id": ids, "url": list(map(str, ids)), "tokens": tokens, "cohort": [0] * len(ids)})
+    texts = pa.Table.from_batches(extraction._extract([cohort]))["text"].to_pylist()
+    assert texts == ["\n\n".join(blocks) for blocks in articles]
+
+
 def test_hosts_cohorts_and_odd_pages(spark, as_if_huge):
     rows, expected = [], []
 
