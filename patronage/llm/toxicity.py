@@ -48,7 +48,6 @@ def fit_toxicity(
     label: str = "toxic",
     split_flag_into: int | None = None,
     max_rows: int = 20_000,
-    max_terms: int = 1_000,
     l1: float = 0.3,
 ) -> ToxicityModel:
     """Learn from at most `max_rows` labelled documents, whose `label` is a grade from 0 (clean) upwards.
@@ -56,12 +55,12 @@ def fit_toxicity(
     Where labels only flag toxic documents, `split_flag_into` divides these into that many grades of
     similar size, by how many abusive terms they hold.
 
-    Spark counts all terms of the sample and keeps the `max_terms` that are most typical of toxic
-    documents. The fit itself sees a sparse matrix of at most `max_rows` by `max_terms`. Null ids and
+    Spark counts all terms of the sample and keeps every one that is significantly more common in toxic
+    documents. The fit itself sees a sparse matrix of at most `max_rows` by those terms. Null ids and
     labels are passed over, and a repeated id counts once. Without toxic examples every text is clean.
     """
     sample = labelled_sample(docs, labels, label, max_rows)
-    terms, abusive = _typical_terms(sample, max_terms)
+    terms, abusive = _typical_terms(sample)
     layout = "draw long, label int, columns array<int>, values array<float>"
     examples = sample.mapInArrow(partial(_examples, terms), layout).toArrow().sort_by("draw")
     columns, values = (examples[name].combine_chunks() for name in ("columns", "values"))
@@ -98,8 +97,8 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
     )
 
 
-def _typical_terms(sample: DataFrame, max_terms: int) -> tuple[np.ndarray, np.ndarray]:
-    """The sorted hashes of the terms most over-represented in toxic documents, and which are abusive."""
+def _typical_terms(sample: DataFrame) -> tuple[np.ndarray, np.ndarray]:
+    """The sorted hashes of all terms significantly over-represented in toxic documents, and which are abusive."""
     base_rate = sample.agg(F.avg((F.col("label") > 0).cast("int"))).first()[0]
     if base_rate in (None, 0, 1):
         return np.zeros(0, np.int64), np.zeros(0, bool)
@@ -114,8 +113,6 @@ def _typical_terms(sample: DataFrame, max_terms: int) -> tuple[np.ndarray, np.nd
         .agg(F.sum(documents).alias("documents"), F.sum(toxic).alias("toxic"))
         .withColumn("g", surprise(toxic, base_rate) + surprise(documents - toxic, 1 - base_rate))
         .where((toxic > documents * base_rate) & (F.col("g") >= MIN_G_STATISTIC))
-        .orderBy(F.desc("g"), "term")
-        .limit(max_terms)
         .select("term", (toxic >= documents * ABUSIVE_SHARE).alias("abusive"))
         .toArrow()
         .sort_by("term")

@@ -131,6 +131,17 @@ def test_flags_are_split_into_grades_by_the_amount_of_abuse(spark, graded_docs):
     assert [round(means[grade]) for grade in range(4)] == [0, 1, 2, 3]
 
 
+def test_no_word_of_a_large_abusive_lexicon_is_lost(spark):
+    # The insults are random letters, made up for the test.
+    chance = random.Random(0)
+    insults = ["".join(chance.choices("bcdfghjqxz", k=9)) for _ in range(600)]
+    texts = [f"{prose(10, 'calm')} {word}" for word in insults * 4 + words(7_200, "clean")]
+    flags = labels(spark, [(number, int(number < 4 * len(insults))) for number in range(len(texts))], "toxic")
+    model = fit_toxicity(documents(spark, enumerate(texts)), flags)
+    unseen = documents(spark, enumerate(f"{word} {prose(10, word)}" for word in insults + words(50, "unseen")))
+    assert {row.doc_id for row in score_toxicity(unseen, model).collect() if row.toxic} == set(range(len(insults)))
+
+
 def test_toxicity_of_odd_rows(spark, toxicity_model):
     late_abuse = (1, prose(3_000, "calm") + " BLORFKA, znarklo!" * 30)
     docs = with_clashing_columns(documents(spark, [*ODD_ROWS, late_abuse]))
