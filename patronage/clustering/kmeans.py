@@ -16,13 +16,13 @@ from pyspark.sql.types import DoubleType, IntegerType, StructField, StructType
 from patronage.clustering import kernels
 from patronage.clustering.cells import Cells, condense, require_points
 from patronage.clustering.features import standardize_cells
+from patronage.clustering.lloyd import MAX_ITERATIONS, settle_centres
 from patronage.clustering.model import Centroid, centroids_from_table, merit, nearest_centre
 from patronage.schema import FEATURES, RANKED_LABELS, SCORES
 from patronage.support.joins import lookup, shuffle_partitions
 from patronage.support.scratch import checkpoint
 from patronage.support.small import small_table
 
-MAX_ITERATIONS = 300
 CENTRE = tuple(f"centre_{feature}" for feature in FEATURES)
 
 # Starts share a task until they add up to about this many cells. It affects balance, never the result.
@@ -103,16 +103,8 @@ def refine_centroids(cells: Cells, start: Sequence[Centroid], iterations: int =
     start = sorted(start)
     if not cells.point_count:
         return start
-    ids, initial = [centroid.cluster for centroid in start], np.array([centroid.centre for centroid in start])
-
-    def refine(group: pd.DataFrame) -> pd.DataFrame:
-        group = group.sort_values(list(FEATURES))
-        points, weights = group[list(FEATURES)].to_numpy(), group["weight"].to_numpy(float)
-        centres = kernels.settle(points, weights, initial, iterations, refill=False)
-        return pd.DataFrame(centres, columns=FEATURES).assign(cluster=ids)
-
-    layout = "cluster bigint, r_z double, f_z double, m_z double"
-    return centroids_from_table(cells.points.groupBy().applyInPandas(refine, layout))
+    centres = settle_centres(cells.points, np.array([centroid.centre for centroid in start], float), iterations)
+    return [Centroid(centroid.cluster, tuple(centre)) for centroid, centre in zip(start, centres.tolist())]
 
 
 def cluster_sizes(cells: Cells, centroids: Sequence[Centroid]) -> DataFrame:

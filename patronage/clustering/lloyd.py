@@ -13,10 +13,10 @@ from pyspark.sql import functions as F
 
 from patronage.clustering import kernels
 from patronage.clustering.cells import condense, require_points
-from patronage.clustering.kmeans import MAX_ITERATIONS
 from patronage.clustering.model import Centroid
 from patronage.schema import FEATURES
 
+MAX_ITERATIONS = 300
 # A start has settled once the squared moves of its centres add up to no more than this.
 TOLERANCE = 1e-4
 # Sums are taken in whole multiples of this, so that partitioning cannot change them.
@@ -47,6 +47,17 @@ def fit_continuous(features: DataFrame, k: int = 5, restarts: int = 20, seed: in
     return [Centroid(cluster, tuple(centre)) for cluster, centre in enumerate(best_first)]
 
 
+def settle_centres(points: DataFrame, centres: np.ndarray, iterations: int) -> np.ndarray:
+    """Lloyd's iterations on weighted points until no centre moves. A centre without points stays where it is."""
+    for _ in range(iterations):
+        sizes, _, sums = np.split(_cluster_sums(points, centres[None], digits=3)[0], [1, 2], axis=1)
+        means = np.divide(sums, sizes, out=centres.astype(float), where=sizes > 0)
+        if np.array_equal(means, centres):
+            break
+        centres = means
+    return centres
+
+
 def _draw_centres(points: DataFrame, centres: np.ndarray, seed: int) -> np.ndarray:
     """The next k-means++ centre of each start.
 
@@ -72,18 +83,26 @@ def _draw_centres(points: DataFrame, centres: np.ndarray, seed: int) -> np.ndarr
     return np.array([centre for _, centre in sorted(winners.collect())])
 
 
-def _cluster_sums(points: DataFrame, centres: np.ndarray) -> np.ndarray:
-    """For each start and centre: its nearest customers, their squared distances and their feature sums."""
+def _cluster_sums(points: DataFrame, centres: np.ndarray, digits: int = 1) -> np.ndarray:
+    """For each start and centre: its nearest customers, their squared distances and their feature sums.
+
+    Each further one of the `digits` sums what the one before rounded away; three match a double's precision.
+    """
+    shape = (len(centres), digits, centres.shape[1], 2 + len(FEATURES))
 
     def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        sums = np.zeros((*centres.shape[:2], 2 + len(FEATURES)), np.int64)
+        sums = np.zeros(shape, np.int64)
         for batch in batches:
             places, weights = kernels.matrix(batch, FEATURES), batch["weight"].to_numpy()
             for own_sums, own in zip(sums, centres):
                 distances = kernels.squared_distances(places, own)
-                terms = np.rint(np.column_stack([np.ones(len(batch)), distances.min(axis=1), places]) / _UNIT)
-                np.add.at(own_sums, distances.argmin(axis=1), terms.astype(np.int64) * weights[:, None])
+                rest = np.column_stack([np.ones(len(batch)), distances.min(axis=1), places])
+                for digit_sums in own_sums:
+                    terms = np.rint(rest / _UNIT)
+                    np.add.at(digit_sums, distances.argmin(axis=1), terms.astype(np.int64) * weights[:, None])
+                    rest = rest / _UNIT - terms
         yield pa.record_batch({"place": np.arange(sums.size), "units": sums.ravel()})
 
     totals = points.mapInArrow(add_up, "place long, units long").groupBy("place").sum("units")
-    return np.array([units for _, units in sorted(totals.collect())]).reshape(*centres.shape[:2], -1) * _UNIT
+    summed = np.array([units for _, units in sorted(totals.collect())]).reshape(shape)
+    return sum(summed[:, digit] * _UNIT ** (digit + 1) for digit in range(digits))

@@ -6,11 +6,12 @@ import pytest
 from pyspark.sql import functions as F
 
 from patronage.clustering import quality
+from patronage.clustering.cells import Cells
 from patronage.clustering.estimates import estimated_silhouette
 from patronage.clustering.features import standardize_metrics, standardize_scores
-from patronage.clustering.kmeans import fit_kmeans
+from patronage.clustering.kmeans import fit_kmeans, refine_centroids
 from patronage.clustering.lloyd import fit_continuous
-from patronage.clustering.model import ClusterModel
+from patronage.clustering.model import Centroid, ClusterModel
 from patronage.plans.clustering import fit_model, run_model_fit
 from patronage.queries import clusters, retailer, steps
 from patronage.queries.shared_sql import ORDER_PURCHASES, calendar_metrics, rule_segments
@@ -85,6 +86,16 @@ def test_refining_equals_lloyd_on_single_customers(spark, folder, points):
     np.testing.assert_allclose(sorted(clusters.refine_centroids(spark, folder).collect()), expected, atol=1e-9)
 
 
+def test_refining_never_gathers_the_cells_in_one_task(spark, monkeypatch):
+    monkeypatch.setattr("pyspark.sql.GroupedData.applyInPandas", lambda *_: pytest.fail("the cells were gathered"))
+    places = np.random.default_rng(2).normal(size=(6_000, 3)) + np.repeat([[-2], [2]], 3_000, axis=0)
+    table = spark.createDataFrame(pd.DataFrame(places, columns=FEATURES).assign(weight=3)).repartition(4)
+    start = [Centroid(2, (-1.0, 0.0, 0.0)), Centroid(5, (1.0, 0.0, 0.0)), Centroid(9, (90.0, 0.0, 0.0))]
+    ids, centres = zip(*refine_centroids(Cells(table, len(places)), start))
+    assert ids == (2, 5, 9)
+    np.testing.assert_allclose(centres, laws.lloyd(places, np.array([own.centre for own in start])), rtol=0, atol=1e-12)
+
+
 def test_cluster_counts_are_compared_by_exact_silhouette(spark, folder, points):
     compared = clusters.choose_cluster_count(spark, folder).toPandas()
     assert sorted(set(compared.k)) == list(range(2, 9))
