@@ -7,8 +7,10 @@ from pyspark.sql import DataFrame, SparkSession
 from patronage.clustering.features import Scaling
 from patronage.clustering.model import Centroid, ClusterModel, centroids_from_table
 from patronage.functions.spellings import Spellings
+from patronage.schema import PURCHASES
 from patronage.sources.csv_files import write_csv
-from patronage.sources.tables import as_purchases, load_table
+from patronage.sources.file_streams import replay_files
+from patronage.sources.tables import as_purchases, load_table, table_path
 from patronage.support.scratch import scratch_path
 
 AS_OF = date(2026, 2, 26)
@@ -39,6 +41,11 @@ def ledger(spark: SparkSession, sf_dir: str) -> DataFrame:
     return load_table(spark, sf_dir, "customer_transactions")
 
 
+def purchase_stream(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """All purchases of the ledger as a stream of several batches, in any order."""
+    return replay_files(spark, table_path(sf_dir, "customer_transactions"), PURCHASES)
+
+
 def stored_scores(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Metrics and scores from an earlier system: one row per customer."""
     return load_table(spark, sf_dir, "stored_scores")

@@ -9,14 +9,14 @@ from patronage.queries.retailer import AS_OF, BASELINE_DAY
 from patronage.schema import DELIVERIES, LEDGER, PURCHASES, SCORE_TABLE, SCORES
 from patronage.sources.tables import load_table
 from patronage.streaming import branch_report, clusters, customers, ledger
-from patronage.streaming.runner import run_on_table
+from patronage.streaming.runner import finish, run_on_table
 from patronage.support.scratch import scratch_path
 
 
 def stream_customer_metrics(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Every customer's last purchase, recency, frequency and spend, kept current as purchases stream in."""
     output = scratch_path(spark, "live-metrics")
-    run_on_table(retailer.ledger(spark, sf_dir), PURCHASES, customers.start_customer_totals, output)
+    finish(customers.start_customer_totals(retailer.purchase_stream(spark, sf_dir), output))
     return customers.read_customer_metrics(spark, output, AS_OF)
 
 
@@ -26,7 +26,7 @@ def stream_customer_segments(spark: SparkSession, sf_dir: str) -> DataFrame:
     saved, output = scratch_path(spark, "edges"), scratch_path(spark, "live-segments")
     run_edge_freeze(purchases, saved, BASELINE_DAY)
     edges = load_edges(spark, saved)
-    run_on_table(purchases, PURCHASES, customers.start_customer_segments, output, edges, AS_OF, catalog)
+    finish(customers.start_customer_segments(retailer.purchase_stream(spark, sf_dir), output, edges, AS_OF, catalog))
     return customers.read_customers(spark, output).select("customer_id", *SCORES, "segment", "recommended_action")
 
 

@@ -11,6 +11,8 @@ from patronage.support.scratch import scratch_path
 
 MAX_BATCH_BYTES = 64 * 1024**3
 _FILES_PER_BATCH = 4
+# A row group is read by one task, so large ones would leave a batch of few files to few cores.
+_ROW_GROUP_BYTES = 8 * 1024**2
 
 
 def arriving_files(spark: SparkSession, folder: str, schema: StructType, max_bytes: int = MAX_BATCH_BYTES) -> DataFrame:
@@ -27,11 +29,28 @@ def replay(table: DataFrame, schema: StructType, batches: int = 3) -> DataFrame:
     spark = table.sparkSession
     landing = scratch_path(spark, "landing")
     rows_per_file = math.ceil(table.count() / (batches * _FILES_PER_BATCH))
-    table.to(schema).write.option("maxRecordsPerFile", rows_per_file).parquet(landing)
+    writer = table.to(schema).write.option("parquet.block.size", _ROW_GROUP_BYTES)
+    writer.option("maxRecordsPerFile", rows_per_file).parquet(landing)
     files = filesystem.matching(spark, f"{landing}/*.parquet")
     now = int(time.time() * 1000)
     for age, file in enumerate(reversed(files)):
         filesystem.set_modified(spark, file, now - age)
-    batches = max(batches, filesystem.size_in_bytes(spark, landing) / MAX_BATCH_BYTES)
-    reader = spark.readStream.schema(schema).option("maxFilesPerTrigger", math.ceil(len(files) / batches))
-    return reader.parquet(landing)
+    return _in_batches(spark, landing, schema, len(files), batches)
+
+
+def replay_files(spark: SparkSession, path: str, schema: StructType, batches: int = 3) -> DataFrame:
+    """`replay` for the Parquet table at `path`, in any order.
+
+    Its files are read where they lie, unless they are too few to make the batches or their columns need a cast.
+    """
+    table = spark.read.parquet(path)
+    files = len(table.inputFiles())
+    types = {field.name: field.dataType for field in table.schema}
+    if files < batches * _FILES_PER_BATCH or any(types.get(field.name) != field.dataType for field in schema):
+        return replay(table, schema, batches)
+    return _in_batches(spark, path, schema, files, batches)
+
+
+def _in_batches(spark: SparkSession, folder: str, schema: StructType, files: int, batches: int) -> DataFrame:
+    batches = max(batches, filesystem.size_in_bytes(spark, folder) / MAX_BATCH_BYTES)
+    return spark.readStream.schema(schema).option("maxFilesPerTrigger", math.ceil(files / batches)).parquet(folder)

@@ -96,7 +96,7 @@ class KeyedTable(CommitLog):
     key: Sequence[str]
     compact_after: int = 16
 
-    def replace(self, rows: DataFrame, tag: str, **attachments: Part) -> None:
+    def replace(self, rows: Part, tag: str, **attachments: Part) -> None:
         """Make `rows` the whole table. Attachments are further tables of the same commit."""
         self.commit(tag, _FULL, rows=rows, **attachments)
 

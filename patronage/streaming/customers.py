@@ -1,5 +1,6 @@
 """Live customer metrics, segments and lapse alerts from a stream of purchases."""
 
+from collections.abc import Callable
 from datetime import date
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -8,33 +9,23 @@ from pyspark.sql.streaming import StreamingQuery
 
 from patronage.operators.actions import rule_actions, standard_entries
 from patronage.operators.metrics import (
-    additive_totals,
     as_calendar_metrics,
     as_elapsed_metrics,
     dated,
     is_known_customer,
-    order_keys,
     without_empty_orders,
 )
 from patronage.operators.quantiles import ScoreEdges
 from patronage.operators.rules import rule_segments
+from patronage.schema import PURCHASES
 from patronage.sources.stored import KeyedTable
-from patronage.streaming.runner import start_upserts, table_folder
-from patronage.streaming.sightings import first_sightings
-
-
-def running_customer_totals(purchases: DataFrame) -> DataFrame:
-    """Each customer's last purchase, exact order count and spend, updated as purchases arrive.
-
-    State is one small entry per order and one per customer. No entry grows with a customer's
-    purchases, and a busy account's orders are spread over all partitions.
-    """
-    return additive_totals(purchases, first_sightings(order_keys(purchases)))
+from patronage.streaming.runner import start_batches, start_upserts, table_folder
+from patronage.streaming.totals import running_customer_totals
 
 
 def start_customer_totals(purchases: DataFrame, output: str, every: str | None = None) -> StreamingQuery:
     """Keep every customer's totals current. They hold no recency, which would go stale, but the last purchase."""
-    return start_upserts(running_customer_totals(purchases), output, ["customer_id"], every)
+    return _start_from_totals(purchases, output, lambda totals: totals, every)
 
 
 def start_customer_segments(
@@ -48,8 +39,12 @@ def start_customer_segments(
     """Keep each known, dated customer's scores against fixed edges, rule segment and action current."""
     catalog = standard_entries(purchases.sparkSession, catalog)
     known = without_empty_orders(purchases).where(is_known_customer())
-    scores = edges.score(dated(as_elapsed_metrics(running_customer_totals(known), as_of)))
-    return start_upserts(rule_actions(rule_segments(scores), catalog), output, ["customer_id"], every)
+
+    def segments(totals: DataFrame) -> DataFrame:
+        scores = edges.score(dated(as_elapsed_metrics(totals, as_of)))
+        return rule_actions(rule_segments(scores), catalog)
+
+    return _start_from_totals(known, output, segments, every)
 
 
 def start_lapse_alerts(
@@ -94,3 +89,15 @@ def read_lapse_alerts(spark: SparkSession, output: str, as_of: date) -> DataFram
     """The stored alerts that are due by a day. One is open, with a null `returned_day`, until the customer is back."""
     alerts = read_customers(spark, output).select("customer_id", F.inline("alerts")).where(F.col("alert_day") <= as_of)
     return alerts.withColumn("returned_day", F.when(F.col("returned_day") <= as_of, F.col("returned_day")))
+
+
+def _start_from_totals(
+    purchases: DataFrame, output: str, derive: Callable[[DataFrame], DataFrame], every: str | None
+) -> StreamingQuery:
+    """After each batch, upsert the rows that `derive` makes of the running totals of the batch's customers."""
+    table = KeyedTable(purchases.sparkSession, table_folder(output), ["customer_id"])
+
+    def upsert(batch: DataFrame, tag: str) -> None:
+        table.upsert(derive(running_customer_totals(batch, f"{output}/totals", tag)), tag)
+
+    return start_batches(purchases.select(*PURCHASES.names), output, upsert, every)

@@ -6,6 +6,7 @@ from pathlib import Path
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from patronage.clustering.features import Scaling
 from patronage.clustering.model import Centroid, ClusterModel
@@ -13,12 +14,13 @@ from patronage.plans.baseline import load_edges, run_edge_freeze
 from patronage.queries import retailer, streams, streams_sql
 from patronage.queries.retailer import AS_OF, BASELINE_DAY
 from patronage.schema import FEATURES, PURCHASES, RANKED_LABELS, SCORE_TABLE, SCORES
-from patronage.sources.file_streams import arriving_files, replay
+from patronage.sources.file_streams import arriving_files, replay, replay_files
 from patronage.sources.tables import load_table
 from patronage.streaming import branch_report, clusters, customers, ledger
 from patronage.streaming.runner import finish, start_batches
 from tests import kmeans_laws as laws
-from tests.compare import assert_matches_sql
+from tests.compare import assert_matches_sql, assert_same_rows
+from tests.stops import stopped_before_marking
 
 
 def forget_last_batch(output):
@@ -57,6 +59,44 @@ def test_customer_segments(spark, odd_folder, odd_ledger, tmp_path, out):
     assert_matches_sql(stored, odd_folder, streams_sql.STREAM_CUSTOMER_SEGMENTS)
 
 
+def deliver(spark, tmp_path, output, rows):
+    """Land (customer, order, amount) rows, and let the totals catch up."""
+    landing = str(tmp_path / "landing")
+    if rows:
+        purchases = [(customer, order, None, amount) for customer, order, amount in rows]
+        spark.createDataFrame(purchases, PURCHASES).coalesce(1).write.mode("append").parquet(landing)
+    query = customers.start_customer_totals(arriving_files(spark, landing, PURCHASES), output)
+    finish(query)
+    return query
+
+
+def orders_and_spend(spark, output):
+    return customers.read_customer_metrics(spark, output, AS_OF).select("customer_id", "frequency", "monetary")
+
+
+def test_orders_count_once_without_a_state_entry_each(spark, tmp_path, out):
+    ids = [("a", "b1"), ("ab", "1"), ("", "ab1"), (None, "ab1"), ("é:1", ":2"), ("é:1", ""), ("none", None)]
+    for _ in range(2):
+        query = deliver(spark, tmp_path, out, [(*pair, 1.0) for pair in ids])
+        assert query.recentProgress and not any(batch.stateOperators for batch in query.recentProgress)
+    expected = [("a", 1, 2.0), ("ab", 1, 2.0), ("", 1, 2.0), (None, 1, 2.0), ("é:1", 2, 4.0), ("none", 0, 2.0)]
+    assert_same_rows(orders_and_spend(spark, out), expected)
+
+
+def test_totals_survive_a_stop_before_each_commit_and_compaction(spark, tmp_path, out, monkeypatch):
+    monkeypatch.setattr("patronage.streaming.totals.COMPACT_AFTER", 1)
+    deliver(spark, tmp_path, out, [("a", "1", 1.0), ("b", "2", 0.004)])
+    rows = [("a", "1", 2.0), ("a", "3", 4.0)]
+    for commit in ("/totals/orders/", "/totals/sums/", "-full-batch-1", "/table/"):
+        with stopped_before_marking(commit):
+            deliver(spark, tmp_path, out, rows)
+        rows = []
+    with stopped_before_marking("-full-compacted"):
+        deliver(spark, tmp_path, out, [("a", "3", 8.0), ("b", "2", 0.001), ("b", "4", None)])
+    deliver(spark, tmp_path, out, [])
+    assert_same_rows(orders_and_spend(spark, out), [("a", 2, 15.0), ("b", 2, 0.01)])
+
+
 def test_lapse_alerts(spark, odd_folder, odd_ledger, tmp_path, out):
     feed_with_restarts(odd_ledger, tmp_path, out, customers.start_lapse_alerts, slices=3)
     assert_matches_sql(customers.read_lapse_alerts(spark, out, AS_OF), odd_folder, streams_sql.STREAM_LAPSE_ALERTS)
@@ -145,3 +185,14 @@ def test_a_replay_delivers_every_row_in_order_in_several_batches(spark, out):
     table, batches = spark.range(0, 120, 1, 2), []
     finish(start_batches(replay(table, table.schema), out, lambda rows, _: batches.append(sorted(rows.toPandas().id))))
     assert batches == [list(range(0, 40)), list(range(40, 80)), list(range(80, 120))]
+
+
+@pytest.mark.parametrize("files, kind, in_place", [(12, "bigint", True), (2, "bigint", False), (12, "int", False)])
+def test_stored_files_are_replayed_without_a_copy_if_they_allow_it(spark, tmp_path, out, files, kind, in_place):
+    table, path, batches = spark.range(0, 120, 1, files), str(tmp_path / "stored"), []
+    table.select(F.col("id").cast(kind)).write.parquet(path)
+    stream = replay_files(spark, path, StructType().add("id", "long")).select("id", "_metadata.file_path")
+    finish(start_batches(stream, out, lambda rows, _: batches.append(rows.collect())))
+    rows = sorted(row for batch in batches for row in batch)
+    assert len(batches) == 3 and [row.id for row in rows] == list(range(120))
+    assert {path in row.file_path for row in rows} == {in_place}
