@@ -19,6 +19,7 @@ from patronage.operators.summaries import share_of_total
 from patronage.operators.tiles import ntile_scores, ntile_scores_per_view
 from patronage.operators.views import LedgerView, metrics_and_outcomes, metrics_per_view
 from patronage.schema import PURCHASES
+from patronage.support.scratch import materialize
 from patronage.support.small import collect_small, small_table
 
 BEST_SEGMENTS = ("Champions", "Loyal")
@@ -105,7 +106,7 @@ def late_row_restatement(ledger: DataFrame, closing_day: date) -> DataFrame:
 
 def repeated_row_impact(purchases: DataFrame, as_of: date) -> DataFrame:
     """Customers whose spend or segment would change if identical purchase rows were counted once."""
-    distinct = purchases.groupBy(*PURCHASES.names).agg(F.count("*").alias("copies"))
+    distinct = materialize(purchases.groupBy(*PURCHASES.names).agg(F.count("*").alias("copies")))
     views = {"raw": LedgerView(F.lit(True), as_of, F.col("copies")), "clean": LedgerView(F.lit(True), as_of)}
     return _differences(distinct, views)
 

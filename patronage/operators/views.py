@@ -1,5 +1,6 @@
 """Calendar metrics for several days, or under several views of the ledger, without a pass for each."""
 
+import math
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from datetime import date, timedelta
@@ -19,8 +20,11 @@ from patronage.functions.money import (
 )
 from patronage.operators.metrics import TOTALS, as_calendar_metrics
 from patronage.schema import METRICS
+from patronage.support.joins import has_hot_key, shuffle_partitions
 from patronage.support.scratch import materialize
 
+ROWS_PER_TASK = 250_000
+
 
 @dataclass(frozen=True)
 class LedgerView:
@@ -41,6 +45,7 @@ def metrics_per_view(purchases: DataFrame, views: Mapping[str, LedgerView]) -> D
 
     Each view gives `<view>_recency`, `<view>_frequency` and `<view>_monetary`, the exact total
     `<view>_spend`, and `<view>_present`, which says whether the customer has any row in it.
+    `purchases` is measured first, so it should be cheap to read.
     """
     per_order, per_customer = [], []
     for name, view in views.items():
@@ -58,7 +63,11 @@ def metrics_per_view(purchases: DataFrame, views: Mapping[str, LedgerView]) -> D
             total_value(spend, 2).alias(f"{name}_monetary"),
             spend.alias(f"{name}_spend"),
         ]
-    return purchases.groupBy("customer_id", "order_id").agg(*per_order).groupBy("customer_id").agg(*per_customer)
+    ordinary, busy = (
+        rows.groupBy("customer_id", "order_id").agg(*per_order).groupBy("customer_id").agg(*per_customer)
+        for rows in _ordinary_and_busy(purchases)
+    )
+    return ordinary.unionByName(busy)
 
 
 def metrics_and_outcomes(purchases: DataFrame, cutoffs: Sequence[date], horizon_days: int) -> list[DataFrame]:
@@ -118,6 +127,19 @@ def metrics_per_day(purchases: DataFrame, days: Sequence[date]) -> DataFrame:
     return as_calendar_metrics(daily, F.col("snapshot_date"))
 
 
+def _ordinary_and_busy(purchases: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The rows of ordinary customers, dealt out by customer, and those of accounts that would fill a task alone.
+
+    A task holds sums for every order that it meets, and there are nearly as many orders as rows. So the
+    number of tasks follows the ledger's size. Busy accounts are left to be spread by order. The probe for
+    them affects balance, never the result.
+    """
+    rows = purchases.count()
+    tasks = max(shuffle_partitions(purchases.sparkSession), math.ceil(rows / ROWS_PER_TASK))
+    is_busy = has_hot_key(purchases, ["customer_id"], min_rows=rows / tasks)
+    return purchases.where(~is_busy).repartition(tasks, "customer_id"), purchases.where(is_busy)
+
+
 def _parts(prefix: str) -> dict[str, Column]:
     """The parts of a purchase's amount that are summed side by side, under names with this prefix."""
     cents, rest = split_amount("order_value")

@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from patronage.support.scratch import materialize, stored_bytes
@@ -48,14 +48,18 @@ def salted_join(facts: DataFrame, table: DataFrame, keys: Sequence[str], how: st
     the facts at most. The salt is the row's input partition, which also separates identical rows
     and stays the same when a task is retried.
     """
-    key = F.xxhash64(*keys)
-    probe = facts.select(key.alias("key")).sample(_PROBE_FRACTION, seed=0).groupBy("key").count()
-    busiest = probe.where(F.col("count") >= MIN_HOT_ROWS * _PROBE_FRACTION).orderBy(F.desc("count"))
-    hot = key.isin([row.key for row in busiest.take(MAX_HOT_KEYS)])
-    salts = F.when(hot, shuffle_partitions(facts.sparkSession)).otherwise(1)
+    salts = F.when(has_hot_key(facts, keys), shuffle_partitions(facts.sparkSession)).otherwise(1)
     return join_null_safe(
         facts.withColumn("_salt", F.spark_partition_id() % salts),
         table.withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1))),
         [*keys, "_salt"],
         how,
     ).drop("_salt")
+
+
+def has_hot_key(facts: DataFrame, keys: Sequence[str], min_rows: float = 0) -> Column:
+    """Whether a row's key is among those that a probe finds busiest, with `min_rows` and `MIN_HOT_ROWS` at least."""
+    key = F.xxhash64(*keys)
+    probe = facts.select(key.alias("key")).sample(_PROBE_FRACTION, seed=0).groupBy("key").count()
+    busiest = probe.where(F.col("count") >= max(min_rows, MIN_HOT_ROWS) * _PROBE_FRACTION).orderBy(F.desc("count"))
+    return key.isin([row.key for row in busiest.take(MAX_HOT_KEYS)])

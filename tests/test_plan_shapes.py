@@ -7,9 +7,10 @@ from pyspark.sql import functions as F
 
 from patronage.operators.ledger import transaction_quality
 from patronage.operators.metrics import calendar_metrics, elapsed_metrics
-from patronage.operators.views import metrics_per_day
+from patronage.operators.views import LedgerView, metrics_per_day, metrics_per_view
 from patronage.queries import clusters, ledger, retailer, scoring, steps, warehouse
 from patronage.sources.key_sets import read_keys, unknown_keys, write_keys
+from tests.compare import assert_same_rows
 from tests.six_customers import AS_OF
 
 
@@ -41,6 +42,24 @@ def test_a_ledger_bucketed_by_customer_is_not_shuffled(spark, small_folder, plan
     assert "Exchange" not in plan(metrics(spark.table(name), AS_OF))
 
 
+@pytest.mark.parametrize("rows, tasks", [(30_000, 10), (60_000, 20)])
+def test_views_get_more_tasks_as_the_ledger_grows(spark, plan, monkeypatch, rows, tasks):
+    """A third of these made-up rows have no customer. They must not be dealt to one task."""
+    monkeypatch.setattr("patronage.operators.views.ROWS_PER_TASK", 3_000, raising=False)
+    purchases = spark.range(rows).selectExpr(
+        "if(id % 3 = 0, NULL, string(id div 30)) AS customer_id",
+        "string(id div 6) AS order_id",
+        f"timestamp_ntz'{AS_OF}' AS purchase_date",
+        "0.5D AS order_value",
+    )
+    metrics = metrics_per_view(purchases, {"now": LedgerView.on(AS_OF)})
+    text = plan(metrics)
+    assert re.search(rf"hashpartitioning\(customer_id#\d+, {tasks}\)", text)
+    assert ["customer_id", "order_id"] in shuffle_keys(text)
+    expected = [(None, rows // 6, rows / 6), *[(str(customer), 5, 10.0) for customer in range(rows // 30)]]
+    assert_same_rows(metrics.select("customer_id", "now_frequency", "now_monetary"), expected)
+
+
 def test_day_limits_reach_the_scan(odd_ledger, plan):
     scans = re.findall(r"PushedFilters: (.*)", plan(metrics_per_day(odd_ledger, [AS_OF])))
     assert scans and all("LessThan(purchase_date" in filters for filters in scans)
